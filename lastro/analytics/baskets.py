@@ -43,7 +43,7 @@ def checkouts(sales: DataFrame, gap: timedelta = CHECKOUT_GAP, crowded: Crowded
 def checkout_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's one-product transactions into checkouts: the real order size and value."""
     crowded = crowded_keys(read_bronze(spark, data_dir, TRANSACOES), "id_cliente")
-    return checkouts(Silver.from_bronze(spark, data_dir).sales, crowded=crowded)
+    return checkouts(Silver.at(spark, data_dir).sales, crowded=crowded)
 
 
 def daily_baskets(sales: DataFrame) -> Baskets:
@@ -75,7 +75,7 @@ def pair_affinities(baskets: Baskets, min_baskets: int = MIN_BASKETS_PER_PAIR) -
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_baskets: int = MIN_BASKETS_PER_PAIR) -> DataFrame:
     """Product pairs that customers buy on the same day, with confidence and lift, for cross-selling."""
-    return pair_affinities(daily_baskets(Silver.from_bronze(spark, data_dir).sales), min_baskets)
+    return pair_affinities(daily_baskets(Silver.at(spark, data_dir).sales), min_baskets)
 
 
 def bundles(baskets: Baskets, min_baskets: int = MIN_BASKETS_PER_SET) -> DataFrame:
@@ -90,4 +90,4 @@ def bundles(baskets: Baskets, min_baskets: int = MIN_BASKETS_PER_SET) -> DataFra
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int = MIN_BASKETS_PER_SET) -> DataFrame:
     """Sets of products, of any size, that are often bought on the same day: candidates for bundles."""
-    return bundles(daily_baskets(Silver.from_bronze(spark, data_dir).sales), min_baskets)
+    return bundles(daily_baskets(Silver.at(spark, data_dir).sales), min_baskets)

@@ -47,7 +47,7 @@ def rfm_scores(lifetime_values: DataFrame) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Score every buying customer from 1 to 5 on recency, frequency and spend."""
-    return rfm_scores(view("valor_vida_cliente", Silver.from_bronze(spark, data_dir), as_of))
+    return rfm_scores(view("valor_vida_cliente", Silver.at(spark, data_dir), as_of))
 
 
 def _cohorts(customers: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def retention(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Retention and cumulative revenue per customer for each sign-up month, by months since sign-up."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return retention(silver.sales, silver.clientes, as_of)
 
 
@@ -109,7 +109,7 @@ def growth_accounting(sales: DataFrame) -> DataFrame:
 
 def customer_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's buyers into new, retained and returning ones, and count those lost."""
-    return growth_accounting(Silver.from_bronze(spark, data_dir).sales)
+    return growth_accounting(Silver.at(spark, data_dir).sales)
 
 
 def purchase_rhythm(sales: DataFrame, as_of: date) -> DataFrame:
@@ -134,7 +134,7 @@ def purchase_rhythm(sales: DataFrame, as_of: date) -> DataFrame:
 
 def repurchase_intervals(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Each repeat buyer's usual time between purchases, and whether they are overdue."""
-    return purchase_rhythm(Silver.from_bronze(spark, data_dir).sales, as_of)
+    return purchase_rhythm(Silver.at(spark, data_dir).sales, as_of)
 
 
 def segment_moves(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
@@ -175,5 +175,5 @@ def segment_moves(sales: DataFrame, customers: DataFrame, as_of: date) -> DataFr
 
 def value_segment_migration(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Month by month, how many customers stay in or move between the lifetime value segments."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return segment_moves(silver.sales, silver.clientes, as_of)

@@ -47,7 +47,7 @@ def persons(customers: DataFrame, sales: DataFrame) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link accounts that share an e-mail or phone, through any chain, and add up each person's value."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return persons(silver.clientes, silver.sales)
 
 
@@ -76,4 +76,4 @@ def namesakes(customers: DataFrame) -> DataFrame:
 
 def customer_fuzzy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate accounts: customers of one city whose names differ only by typing errors."""
-    return namesakes(Silver.from_bronze(spark, data_dir).clientes)
+    return namesakes(Silver.at(spark, data_dir).clientes)

@@ -59,7 +59,7 @@ def cover(sales: DataFrame, products: DataFrame, as_of: date) -> DataFrame:
 
 def stock_cover(spark: SparkSession, data_dir: str, as_of: date = QUARTER_END) -> DataFrame:
     """Days of stock left per product, the units to reorder for 30 days, and dead stock."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return cover(silver.sales, silver.produtos, as_of)
 
 
@@ -103,4 +103,4 @@ def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was out of stock, with the demand in the 30 days before and during the gap."""
     crowded = crowded_products(spark, data_dir)
     snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS, crowded)
-    return stockouts(Silver.from_bronze(spark, data_dir).sales, snapshots, crowded)
+    return stockouts(Silver.at(spark, data_dir).sales, snapshots, crowded)

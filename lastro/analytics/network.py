@@ -20,7 +20,7 @@ def co_purchase_arcs(sales: DataFrame) -> DataFrame:
 
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank products by weighted PageRank in the network, with their neighbours and summed weights."""
-    scores = pagerank(co_purchase_arcs(Silver.from_bronze(spark, data_dir).sales))
+    scores = pagerank(co_purchase_arcs(Silver.at(spark, data_dir).sales))
     return scores.toDF("id_produto", "vizinhos", "peso", "centralidade")
 
 
@@ -53,5 +53,5 @@ def communities_against_categories(arcs: DataFrame, products: DataFrame) -> Data
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the network into communities, as a check on the hand-made category tree."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return communities_against_categories(co_purchase_arcs(silver.sales), silver.produtos)

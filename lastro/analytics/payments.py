@@ -44,7 +44,7 @@ def outcomes_by_method(transactions: DataFrame) -> DataFrame:
 
 def payment_method_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed, pending and cancelled transactions side by side, per payment method and month."""
-    return outcomes_by_method(Silver.from_bronze(spark, data_dir).transacoes)
+    return outcomes_by_method(Silver.at(spark, data_dir).transacoes)
 
 
 def transitions(transaction_versions: DataFrame, crowded: Crowded = True) -> DataFrame:
@@ -100,7 +100,7 @@ def value_outliers(sales: DataFrame) -> DataFrame:
 
 def sale_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose value is far above what is usual for their product."""
-    return value_outliers(Silver.from_bronze(spark, data_dir).sales)
+    return value_outliers(Silver.at(spark, data_dir).sales)
 
 
 def double_charges(sales: DataFrame, gap: timedelta = DOUBLE_CHARGE_GAP) -> DataFrame:
@@ -129,4 +129,4 @@ def double_charges(sales: DataFrame, gap: timedelta = DOUBLE_CHARGE_GAP) -> Data
 
 def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that repeat another under a different id within a minute, which Silver cannot catch."""
-    return double_charges(Silver.from_bronze(spark, data_dir).sales)
+    return double_charges(Silver.at(spark, data_dir).sales)

@@ -29,7 +29,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, count: int) -> DataFrame
 
 def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling products by revenue in each category and month."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return best_sellers(silver.sales, silver.produtos, count)
 
 
@@ -60,7 +60,7 @@ def abc_classes(performance: DataFrame) -> DataFrame:
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole catalog by revenue and split it into classes by cumulative share."""
-    return abc_classes(view("performance_produtos", Silver.from_bronze(spark, data_dir)))
+    return abc_classes(view("performance_produtos", Silver.at(spark, data_dir)))
 
 
 def supplier_figures(transactions: DataFrame, products: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def supplier_figures(transactions: DataFrame, products: DataFrame) -> DataFrame:
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare suppliers on range, stock-outs, stock value, revenue, reach and cancellations."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return supplier_figures(silver.transacoes, silver.produtos)
 
 
@@ -121,5 +121,5 @@ def elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the units in a sale respond to the price paid, comparing each product only with itself."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return elasticities(silver.sales, silver.produtos)

@@ -55,7 +55,7 @@ def cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFra
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and exact distinct buyers by month, category and state, with every subtotal."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return cube(silver.sales, silver.produtos, silver.clientes)
 
 
@@ -80,7 +80,7 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily revenue with moving means, the year to date and the same weekday a year earlier."""
-    return revenue_trend(Silver.from_bronze(spark, data_dir).sales)
+    return revenue_trend(Silver.at(spark, data_dir).sales)
 
 
 def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue, its share of the month, and growth on the last month and year."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return category_growth(silver.sales, silver.produtos)
 
 
@@ -127,4 +127,4 @@ def gross_profit(sales: DataFrame, product_versions: DataFrame, crowded: Crowded
 def gross_profit_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross profit and list value per category, at the cost and price in force at each sale."""
     snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS)
-    return gross_profit(Silver.from_bronze(spark, data_dir).sales, snapshots, crowded_products(spark, data_dir))
+    return gross_profit(Silver.at(spark, data_dir).sales, snapshots, crowded_products(spark, data_dir))

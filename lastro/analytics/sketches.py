@@ -54,7 +54,7 @@ def active_buyers(summaries: DataFrame) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one buyer sketch per day, and estimate daily, weekly and monthly active buyers from them."""
-    summaries = daily_summaries(Silver.from_bronze(spark, data_dir).sales)
+    summaries = daily_summaries(Silver.at(spark, data_dir).sales)
     return active_buyers(saved(summaries, f"{output or new_folder(spark, 'sketches')}/compradores_por_dia"))
 
 
@@ -69,7 +69,7 @@ def value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of sale value per category and month, which averages hide."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return value_quantiles(silver.sales, silver.produtos)
 
 
@@ -86,7 +86,7 @@ def heavy_hitters(sales: DataFrame) -> DataFrame:
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with about 1% or more of a month's sales, found with a fixed number of counters."""
-    return heavy_hitters(Silver.from_bronze(spark, data_dir).sales)
+    return heavy_hitters(Silver.at(spark, data_dir).sales)
 
 
 def audience_overlaps(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -112,5 +112,5 @@ def audience_overlaps(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many buyers each pair of categories shares, for campaign planning."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return audience_overlaps(silver.sales, silver.produtos)

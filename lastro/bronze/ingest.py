@@ -14,7 +14,6 @@ from lastro.bronze.store import BronzeStore
 from lastro.operators.frames import spread
 from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES, Entity
 from lastro.sources.landing import read_landing_folder
-from lastro.sources.stores import batch_name
 from lastro.sources.tables import read_landing
 from lastro.sources.workspace import new_folder
 
@@ -42,7 +41,7 @@ def ingest_entity(files: DataFrame, store: BronzeStore, entity: Entity) -> DataF
     arrays keeps the file out.
     """
     table = store.table(entity)
-    batch = batch_name("avulsa", table.batches_written("avulsa"))
+    batch = table.next_batch("avulsa")
     held = table.read(without=batch).select("arquivo", F.col("carregado_em").alias("recebido_em")).distinct()
     return table.write(batch, bronze_rows(judge(files.join(held, held.columns, "left_anti")), entity))
 

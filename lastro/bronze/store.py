@@ -20,7 +20,6 @@ QUARANTINE = schema_of(arquivo=TEXT, recebido_em=TIMESTAMP, motivo=TEXT, conteud
 ANNOUNCEMENTS = schema_of(arquivo=TEXT, **_COUNTS)
 
 _PROVENANCE = [optional("arquivo"), optional("posicao", INT)]
-_BATCH_WRITER = "carga"
 
 
 class RejectedFilesError(RuntimeError):
@@ -80,7 +79,7 @@ class BronzeStore:
         The audit is written last. A run that stopped before it left no trace there, so the next
         run takes the same batch name and replaces whatever had been written.
         """
-        batch = batch_name(_BATCH_WRITER, self.audit.batches_written(_BATCH_WRITER))
+        batch = self.audit.next_batch("carga")
         unseen = files.join(self.audit.read(without=batch), ["arquivo", "recebido_em"], "left_anti")
         return self.store(judge(unseen), batch, strict)
 

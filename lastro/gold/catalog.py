@@ -13,8 +13,9 @@ from lastro.gold.views import VIEWS, view_text
 from lastro.operators.frames import stacked
 from lastro.schemas import ENTITIES
 from lastro.session import side_by_side
-from lastro.silver.store import silver_path
+from lastro.silver.store import SilverTable
 from lastro.sources.files import qualified
+from lastro.sources.tables import quoted
 
 # The column whose sum tells at a glance whether a view shows what it should.
 CONTROL_COLUMNS = {
@@ -27,10 +28,6 @@ CONTROL_COLUMNS = {
 }
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def control_row(name: str, rows: DataFrame, control: Column) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("objeto"), F.count("*").alias("linhas"), control.cast("double").alias("total_controle")
@@ -38,35 +35,38 @@ def control_row(name: str, rows: DataFrame, control: Column) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class GoldSchema:
-    """The catalog schema that holds the views. They outlive the session if the catalog does."""
+class ViewSchema:
+    """A schema of views in the session's catalog. They outlive the session if the catalog does."""
 
     spark: SparkSession
     name: str
     location: str
 
     def create(self) -> None:
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION '{location}'")
-
-    def publish(self, silver_location: str, as_of: date | None = None) -> None:
-        """Create each view or replace its definition.
+        location = qualified(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION '{location}'")
 
-        A view names the Silver folders, which Spark lists anew for every query, so it shows a later
-        refresh without being published again. Without ``as_of`` it follows the calendar too.
-        """
+    def define(self, queries: dict[str, str]) -> None:
+        """Create each view, or replace its definition."""
         self.create()
-        root = qualified(self.spark, silver_location)
-        tables = {entity.name: f"parquet.{_quoted(silver_path(root, entity))}" for entity in ENTITIES}
+        statements = [f"CREATE OR REPLACE VIEW {quoted(self.name)}.{view} AS {sql}" for view, sql in queries.items()]
+        side_by_side(self.spark, self.spark.sql, statements)
 
-        def define(view: str) -> None:
-            query = view_text(view, as_of).format(**tables)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(self.name)}.{view} AS {query}")
+    def read(self, view: str) -> DataFrame:
+        return self.spark.table(f"{quoted(self.name)}.{view}")
 
-        side_by_side(self.spark, define, VIEWS)
 
-    def read(self, view: str) -> DataFrame:
-        return self.spark.table(f"{_quoted(self.name)}.{view}")
+class GoldSchema(ViewSchema):
+    """The schema that holds the six analytic views."""
+
+    def publish(self, silver_location: str, as_of: date | None = None) -> None:
+        """Define the views over the stored Silver tables.
+
+        A view names the Silver folders, so it shows a later refresh without being published again.
+        Without ``as_of`` it follows the calendar too.
+        """
+        tables = {e.name: f"({SilverTable(self.spark, silver_location, e).table.sql()})" for e in ENTITIES}
+        self.define({view: view_text(view, as_of).format(**tables) for view in VIEWS})
 
     def control_totals(self) -> DataFrame:
         """Each view's row count and control total, read through the catalog."""

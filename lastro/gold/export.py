@@ -34,9 +34,9 @@ def sales_fact(silver: Silver) -> DataFrame:
 
 def export_fact(fact: DataFrame, path: str, month: date | None = None) -> DataFrame:
     """Replace the whole export, or only the folder of one month, and return the table as stored."""
-    table = PartitionedTable(fact.sparkSession, path, fact.schema, by_period(F.col("mes"), "month", "mes"))
+    table = PartitionedTable(fact.sparkSession, path, fact.schema, by_period(F.col("mes"), "month"))
     if month:
-        table.overwrite_partition(month.replace(day=1), fact)
+        table.overwrite_period(month.replace(day=1), fact)
     else:
         table.overwrite(fact)
     return table.read()
@@ -47,4 +47,4 @@ def sales_fact_export(
 ) -> DataFrame:
     """Write transactions with customer and product attributes by month; ``month`` backfills just one."""
     path = f"{output or new_folder(spark, 'export')}/fato_vendas"
-    return export_fact(sales_fact(Silver.from_bronze(spark, data_dir)), path, month)
+    return export_fact(sales_fact(Silver.at(spark, data_dir)), path, month)

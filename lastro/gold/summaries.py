@@ -19,7 +19,8 @@ from lastro.operators.joins import lookup
 from lastro.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 from lastro.silver.rules import sales_of
 from lastro.silver.store import SilverTable, both_images
-from lastro.sources.stores import PartitionedTable, Partitioning, by_period
+from lastro.sources.stores import Partitioning, by_period
+from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized
 
 
@@ -32,7 +33,7 @@ class SalesSummary(ABC):
 
     def __init__(self, silver: SilverTable, location: str):
         self.silver = silver
-        self.table = PartitionedTable(silver.spark, f"{location}/{self.name}", self.schema, self.partitioning())
+        self.table = KeyedTable(silver.spark, f"{location}/{self.name}", self.schema, [self.key], self.partitioning())
 
     @abstractmethod
     def partitioning(self) -> Partitioning:
@@ -46,8 +47,8 @@ class SalesSummary(ABC):
         """The transactions with the group's key as a column."""
         return transactions
 
-    def silver_partitions(self, changed: DataFrame) -> list | None:
-        """The Silver partitions that hold all rows of the changed groups; None if any of them may."""
+    def silver_periods(self, changed: DataFrame) -> list | None:
+        """The Silver periods that hold all rows of the changed groups; None if any of them may."""
         return None
 
     def read(self) -> DataFrame:
@@ -67,12 +68,12 @@ class SalesSummary(ABC):
             return
         changed = sales_of(both_images(changes))
         groups = materialized(self.keyed(changed).select(self.key).distinct())
-        candidates = self.keyed(self.silver.table.read(self.silver_partitions(changed)))
-        self.table.replace(groups, materialized(self.summarize(lookup(candidates, groups, self.key, "left_semi"))))
+        candidates = self.keyed(self.silver.table.read(self.silver_periods(changed)))
+        self.table.upsert(self.summarize(lookup(candidates, groups, self.key, "left_semi")), dropping=groups)
 
 
 class DailySales(SalesSummary):
-    """The view ``vendas_diarias`` as a table. Restating a day reads only that day's Silver partition."""
+    """The view ``vendas_diarias`` as a table. Restating a day reads only its Silver period."""
 
     name = "vendas_diarias"
     key = "data_venda"
@@ -94,8 +95,8 @@ class DailySales(SalesSummary):
     def keyed(self, transactions: DataFrame) -> DataFrame:
         return transactions.withColumn(self.key, utc_date("data_transacao"))
 
-    def silver_partitions(self, changed: DataFrame) -> list:
-        return self.silver.table.partitions_of(changed)
+    def silver_periods(self, changed: DataFrame) -> list:
+        return self.silver.table.periods_of(changed)
 
 
 class CustomerValue(SalesSummary):

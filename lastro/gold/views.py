@@ -120,29 +120,29 @@ def view(name: str, silver: Silver, as_of: date | None = None) -> DataFrame:
 
 def resumo_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's number of purchases, total and average spend, and first and last purchase."""
-    return view("resumo_clientes", Silver.from_bronze(spark, data_dir))
+    return view("resumo_clientes", Silver.at(spark, data_dir))
 
 
 def performance_produtos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's margin and stock with its sales, units, revenue, mean price and last sale."""
-    return view("performance_produtos", Silver.from_bronze(spark, data_dir))
+    return view("performance_produtos", Silver.at(spark, data_dir))
 
 
 def vendas_por_categoria(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, revenue and distinct buyers by category and subcategory of known products."""
-    return view("vendas_por_categoria", Silver.from_bronze(spark, data_dir))
+    return view("vendas_por_categoria", Silver.at(spark, data_dir))
 
 
 def vendas_diarias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, distinct buyers, revenue and units for each UTC day that has a sale."""
-    return view("vendas_diarias", Silver.from_bronze(spark, data_dir))
+    return view("vendas_diarias", Silver.at(spark, data_dir))
 
 
 def valor_vida_cliente(spark: SparkSession, data_dir: str, as_of: date | None = QUARTER_END) -> DataFrame:
     """Each customer's lifetime value, tenure, days since the last purchase and value segment."""
-    return view("valor_vida_cliente", Silver.from_bronze(spark, data_dir), as_of)
+    return view("valor_vida_cliente", Silver.at(spark, data_dir), as_of)
 
 
 def status_inventario(spark: SparkSession, data_dir: str, as_of: date | None = QUARTER_END) -> DataFrame:
     """Each product's stock, its stock label and the units sold since 30 days before ``as_of``."""
-    return view("status_inventario", Silver.from_bronze(spark, data_dir), as_of)
+    return view("status_inventario", Silver.at(spark, data_dir), as_of)

@@ -77,7 +77,7 @@ def churn_prediction(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = QUARTER_START
 ) -> DataFrame:
     """The chance that each buyer buys nothing in the quarter from ``cutoff``, beside what happened."""
-    return churn(Silver.from_bronze(spark, data_dir).sales, cutoff, f"{output or new_folder(spark, 'models')}/abandono")
+    return churn(Silver.at(spark, data_dir).sales, cutoff, f"{output or new_folder(spark, 'models')}/abandono")
 
 
 def _with_pace_and_group(snapshots: DataFrame) -> DataFrame:
@@ -122,4 +122,4 @@ def customer_value_forecast(
 ) -> DataFrame:
     """Each buyer's forecast revenue for the quarter from ``cutoff``, beside the last and the real one."""
     model_path = f"{output or new_folder(spark, 'models')}/valor_previsto"
-    return value_forecast(Silver.from_bronze(spark, data_dir).sales, cutoff, model_path)
+    return value_forecast(Silver.at(spark, data_dir).sales, cutoff, model_path)

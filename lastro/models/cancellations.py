@@ -80,4 +80,4 @@ def cancellation_risk(
 ) -> DataFrame:
     """Score new and pending transactions by their chance of being cancelled, learned from settled ones."""
     model_path = f"{output or new_folder(spark, 'models')}/cancelamento"
-    return cancellation_chances(Silver.from_bronze(spark, data_dir).transacoes, cutoff, model_path)
+    return cancellation_chances(Silver.at(spark, data_dir).transacoes, cutoff, model_path)

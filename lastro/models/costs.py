@@ -64,4 +64,4 @@ def estimated_costs(products: DataFrame) -> DataFrame:
 
 def missing_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated cost and margin for every product, never influenced by the product's own cost."""
-    return estimated_costs(Silver.from_bronze(spark, data_dir).produtos)
+    return estimated_costs(Silver.at(spark, data_dir).produtos)

@@ -90,5 +90,5 @@ def demand_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, start: date = FORECAST_START
 ) -> DataFrame:
     """Daily units per category for four weeks from ``start``, with the real and the naive figures."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return backtest(silver.sales, silver.produtos, start, f"{output or new_folder(spark, 'models')}/demanda_prevista")

@@ -114,4 +114,4 @@ def surprise_scores(silver: Silver, review_share: float = REVIEW_SHARE) -> DataF
 
 def fraud_scoring(spark: SparkSession, data_dir: str, review_share: float = REVIEW_SHARE) -> DataFrame:
     """Score transactions by how unusual they are for their buyer, product, hour and payment method."""
-    return surprise_scores(Silver.from_bronze(spark, data_dir), review_share)
+    return surprise_scores(Silver.at(spark, data_dir), review_share)

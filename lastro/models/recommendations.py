@@ -96,5 +96,5 @@ def product_recommendations(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = QUARTER_START
 ) -> DataFrame:
     """Ten products that each buyer has not bought yet, and whether they went on to buy them."""
-    silver = Silver.from_bronze(spark, data_dir)
+    silver = Silver.at(spark, data_dir)
     return recommendations(silver.sales, silver.produtos, cutoff, output or new_folder(spark, "models"))

@@ -51,5 +51,5 @@ def customer_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date = QUARTER_END
 ) -> DataFrame:
     """Put each buying customer in one of five segments learned from recency, frequency and spend."""
-    lifetime_values = view("valor_vida_cliente", Silver.from_bronze(spark, data_dir), as_of)
+    lifetime_values = view("valor_vida_cliente", Silver.at(spark, data_dir), as_of)
     return learned_segments(lifetime_values, f"{output or new_folder(spark, 'models')}/segmentos")

@@ -23,7 +23,7 @@ from lastro.sources.workspace import materialized
 
 def _starting_table(lakehouse: Lakehouse, data_dir: str, entity: Entity) -> SilverTable:
     silver = lakehouse.silver(entity)
-    if not silver.table.exists():
+    if not silver.exists():
         silver.refresh(read_bronze(lakehouse.spark, data_dir, entity))
     return silver
 

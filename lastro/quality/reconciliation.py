@@ -42,7 +42,7 @@ def orphans(transactions: DataFrame, bronze_customers: DataFrame, bronze_product
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that transactions use but Silver lacks, with the revenue that the Gold views lose by it."""
     dimensions = [read_bronze(spark, data_dir, entity) for entity in (CLIENTES, PRODUTOS)]
-    return orphans(Silver.from_bronze(spark, data_dir).transacoes, *dimensions)
+    return orphans(Silver.at(spark, data_dir).transacoes, *dimensions)
 
 
 def row_destinations(bronze: DataFrame, bronze_products: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,8 +47,13 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run one Spark action per item concurrently, so that a small table does not leave cores idle.
 
-    All actions have ended when this returns or raises. They inherit the caller's job group.
+    All actions have ended when this returns or raises. They inherit the caller's job group and context.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """``side_by_side`` for different actions."""
+    return side_by_side(spark, lambda action: action(), actions)

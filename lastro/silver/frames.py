@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES, Entity
+from lastro.schemas import CLIENTES, ENTITIES, PRODUTOS, TRANSACOES, Entity
 from lastro.silver.rules import current_rows, sales_of
 from lastro.silver.store import SilverTable
-from lastro.sources.tables import read_bronze
+from lastro.sources.tables import SILVER, read_bronze
 
 
 @dataclass(frozen=True)
@@ -27,6 +27,14 @@ class Silver:
         """Silver as the last refresh or merge left it, which spares each analysis the deduplication."""
         return cls(lambda entity: SilverTable(spark, location, entity).read())
 
+    @classmethod
+    def at(cls, spark: SparkSession, data_dir: str) -> Silver:
+        """Stored Silver if ``data_dir`` is a lakehouse root that has it, and else Silver from its Bronze."""
+        location = f"{data_dir}/{SILVER}"
+        if all(SilverTable(spark, location, entity).exists() for entity in ENTITIES):
+            return cls.stored(spark, location)
+        return cls.from_bronze(spark, data_dir)
+
     def table(self, entity: Entity) -> DataFrame:
         return self.rows_of(entity).selectExpr(*entity.silver_columns)
 

@@ -12,14 +12,15 @@ from lastro.functions.dates import utc_date
 from lastro.schemas import CLIENTES, DATE, LOADED_AT, PRODUTOS, TEXT, TRANSACOES, Entity, schema_of
 from lastro.silver.rules import current_rows, precedence
 from lastro.sources import files
-from lastro.sources.stores import BatchLog, PartitionedTable, batch_name, by_period
+from lastro.sources.stores import BatchLog, by_period
 from lastro.sources.tables import no_rows
+from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized
 
 INSERTED, UPDATED, UNCHANGED = "inserido", "atualizado", "inalterado"
 
-# Overrides the span of one partition of every Silver table; 'day' suits very large tables.
-GRAIN_SETTING = "spark.lastro.silverGrain"
+# If 'true', a refresh files Silver by day, which suits very large tables. A table then stays that way.
+DAILY_FOLDERS_SETTING = "spark.lastro.dailySilverFolders"
 
 # Tables are split by a date that seldom changes, so new and corrected rows meet in few partitions.
 _LAYOUTS = {
@@ -33,26 +34,26 @@ _MERGE = "mescla"
 OnChange = Callable[[DataFrame], None]
 
 
-def silver_path(location: str, entity: Entity) -> str:
-    return f"{location}/{entity.name}"
-
-
 class SilverTable:
     """One entity's table below a Silver location."""
 
     def __init__(self, spark: SparkSession, location: str, entity: Entity):
         self.spark = spark
         self.entity = entity
-        path = silver_path(location, entity)
-        dated_by, grain = _LAYOUTS[entity]
-        day = F.col(dated_by) if entity.silver_schema[dated_by].dataType == DATE else utc_date(dated_by)
-        partitioning = by_period(day, spark.conf.get(GRAIN_SETTING, grain))
-        self.table = PartitionedTable(spark, path, entity.silver_schema, partitioning)
-
+        self.path = f"{location}/{entity.name}"
         image = StructType([*entity.fields, *entity.derived, LOADED_AT])
         entry = schema_of(id=TEXT, acao=TEXT, campos_alterados=TEXT, antes=image, depois=image)
-        self._feed = BatchLog(spark, f"{path}/_changes/feed", entry)
-        self._merging = f"{path}/_changes/merging"
+        self._feed = BatchLog(spark, f"{self.path}/_changes/feed", entry)
+        self._merge_note = f"{self.path}/_changes/note"
+
+    @property
+    def table(self) -> KeyedTable:
+        """The table in the layout in which it was written."""
+        daily = self._layout(daily=True)
+        return daily if daily.settled.has_folders() else self._layout(daily=False)
+
+    def exists(self) -> bool:
+        return self.table.exists()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -67,12 +68,14 @@ class SilverTable:
         return self._feed.read()
 
     def create(self) -> None:
-        if not self.table.exists():
-            self.table.overwrite(no_rows(self.spark, self.entity.silver_schema))
+        if not self.exists():
+            self.refresh(no_rows(self.spark, self.entity.bronze_schema))
 
     def refresh(self, bronze: DataFrame) -> None:
         """Replace the table, and with it the change feed, by the outcome over all these Bronze rows."""
-        self.table.overwrite(self._stamped(current_rows(bronze, self.entity)))
+        wants_daily = self.spark.conf.get(DAILY_FOLDERS_SETTING, "false").lower() == "true"
+        table = self._layout(daily=True) if wants_daily else self.table
+        table.overwrite(self._stamped(current_rows(bronze, self.entity)))
 
     def merge(self, bronze: DataFrame, on_change: OnChange | None = None) -> None:
         """Take in new Bronze rows, with the outcome of a full refresh over old and new together.
@@ -81,14 +84,20 @@ class SilverTable:
         completed by the next one. ``on_change`` gets them once the table shows them, and again
         after a stop. The first rows of a table that does not exist yet are a refresh.
         """
-        if not self.table.exists():
+        if not self.exists():
             self.refresh(bronze)
             return
-        self._apply_last_entry(on_change)
-        files.set_flag(self.spark, self._merging, True)
-        entry = batch_name(_MERGE, self._feed.batches_written(_MERGE))
+        self._apply_noted_entry(on_change)
+        entry = self._feed.next_batch(_MERGE)
+        files.write_note(self.spark, self._merge_note, entry)
         self._feed.write(entry, self._changes_from(materialized(current_rows(bronze, self.entity))))
-        self._apply_last_entry(on_change)
+        self._apply_noted_entry(on_change)
+
+    def _layout(self, daily: bool) -> KeyedTable:
+        schema = self.entity.silver_schema
+        dated_by, grain = _LAYOUTS[self.entity]
+        day = F.col(dated_by) if schema[dated_by].dataType == DATE else utc_date(dated_by)
+        return KeyedTable(self.spark, self.path, schema, [self.entity.key], by_period(day, "day" if daily else grain))
 
     def _changes_from(self, incoming: DataFrame) -> DataFrame:
         entity = self.entity
@@ -96,7 +105,7 @@ class SilverTable:
         def as_image(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(F.col(entity.key).alias("id"), F.struct(*incoming.columns).alias(name))
 
-        stored = self.table.matching(incoming.select(entity.key))
+        stored = self.table.matching(incoming)
         is_new = F.isnull("antes")
         differing = [F.expr(f"IF(antes.{name} <=> depois.{name}, NULL, '{name}')") for name in sorted(entity.columns)]
         action = F.when(is_new, INSERTED).when(F.col("campos_alterados") != "", UPDATED).otherwise(UNCHANGED)
@@ -108,19 +117,16 @@ class SilverTable:
             .withColumn("acao", action)
         )
 
-    def _apply_last_entry(self, on_change: OnChange | None) -> None:
-        entries = self._feed.batches_written(_MERGE)
-        if not entries or not files.flag_is_raised(self.spark, self._merging):
+    def _apply_noted_entry(self, on_change: OnChange | None) -> None:
+        """Apply the feed entry of the merge that is under way, provided it was written to the end."""
+        entry = files.read_note(self.spark, self._merge_note)
+        if entry in ("", self._feed.next_batch(_MERGE)):
             return
-        changes = self._feed.read_batch(batch_name(_MERGE, entries - 1))
-        self.table.replace(
-            scope=changes.select(F.col("id").alias(self.entity.key)),
-            rows=self._stamped(changes.select("depois.*")),
-            touched=self.table.partitions_of(both_images(changes)),
-        )
+        changes = self._feed.read_batch(entry)
+        self.table.upsert(self._stamped(changes.select("depois.*")))
         if on_change:
             on_change(changes.where(F.col("acao") != UNCHANGED))
-        files.set_flag(self.spark, self._merging, False)
+        files.write_note(self.spark, self._merge_note, "")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         """Add the refresh time. Parquet does not enforce required columns, so the write does."""

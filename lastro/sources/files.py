@@ -5,38 +5,50 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds the path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    store, location = _resolve(spark, path)
+    store, location = resolve(spark, path)
     return store.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute path with its scheme, as Spark reports it."""
-    store, location = _resolve(spark, path)
+    store, location = resolve(spark, path)
     return store.makeQualified(location).toString()
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
-    store, location = _resolve(spark, pattern)
+    store, location = resolve(spark, pattern)
     return len(store.globStatus(location) or ())
 
 
-def set_flag(spark: SparkSession, path: str, raised: bool) -> None:
-    """Record that a step is under way (a one-byte file) or over (an empty one)."""
-    store, location = _resolve(spark, path)
+def bytes_under(spark: SparkSession, folder: str) -> int:
+    store, location = resolve(spark, folder)
+    return store.getContentSummary(location).getLength()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Keep a line of text about a step that is under way. Empty text says that the step is over."""
+    store, location = resolve(spark, path)
     stream = store.create(location, True)
     try:
-        if raised:
-            stream.write(1)
+        stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
 
 
-def flag_is_raised(spark: SparkSession, path: str) -> bool:
-    store, location = _resolve(spark, path)
-    return store.exists(location) and store.getFileStatus(location).getLen() > 0
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a note; empty if it was never written."""
+    store, location = resolve(spark, path)
+    if not store.exists(location):
+        return ""
+    stream = store.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()

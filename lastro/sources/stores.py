@@ -1,22 +1,27 @@
-"""The two ways in which jobs write Parquet: append a named batch, or replace some partitions.
+"""Two plain Parquet layouts: a folder per appended batch, and a folder per period.
 
-Both can be repeated after a stop at any point and give the same table. A table has one writer at
-a time.
+Every write can be repeated after a stop at any point and gives the same table. A table has one
+writer at a time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from lastro.operators.joins import lookup
 from lastro.schemas import DATE, optional
 from lastro.sources import files
 from lastro.sources.tables import no_rows
 
+_FOLDER_NAMES = {"year": "ano", "month": "mes", "day": "dia"}
+
+# An empty table keeps one file without rows in this period, so that readers can still see its columns.
+_PLACEHOLDER = date(1970, 1, 1)
+
 
 def _overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
     options = {"partitionOverwriteMode": partitions, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -38,47 +43,66 @@ class BatchLog:
     path: str
     schema: StructType
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def create(self) -> None:
+        """Make the table readable by any Parquet reader before its first batch."""
+        if not self.exists():
+            self.write("esquema", no_rows(self.spark, self.schema))
+
     def write(self, batch: str, rows: DataFrame) -> DataFrame:
         """Store the batch and return it as stored."""
         _overwriting(rows.selectExpr(*self.schema.names)).parquet(f"{self.path}/lote={batch}")
         return self.read_batch(batch)
 
-    def create(self) -> None:
-        """Make the table readable by any Parquet reader before its first batch."""
-        if not files.exists(self.spark, self.path):
-            self.write("esquema", no_rows(self.spark, self.schema))
+    def start_over(self, batch: str, rows: DataFrame) -> None:
+        """Replace all batches with this one."""
+        _overwriting(no_rows(self.spark, self._with_batch)).partitionBy("lote").parquet(self.path)
+        self.write(batch, rows)
 
     def batches_written(self, writer: str) -> int:
         return files.count_matches(self.spark, f"{self.path}/lote={writer}-*/_SUCCESS")
 
+    def next_batch(self, writer: str) -> str:
+        """The name after the writer's last complete batch; one that was cut short is thus written again."""
+        return batch_name(writer, self.batches_written(writer))
+
     def read_batch(self, batch: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/lote={batch}")
 
+    def read_by_batch(self) -> DataFrame:
+        """All rows, each with the name of its batch in ``lote``."""
+        if not self.exists():
+            return no_rows(self.spark, self._with_batch)
+        return self.spark.read.schema(self._with_batch).parquet(self.path)
+
     def read(self, without: str | None = None) -> DataFrame:
         """All rows. A batch that is being replayed passes its own name to see only the others."""
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(StructType([*self.schema, optional("lote")])).parquet(self.path)
+        rows = self.read_by_batch()
         return (rows.where(F.col("lote") != without) if without else rows).drop("lote")
 
+    @property
+    def _with_batch(self) -> StructType:
+        return StructType([*self.schema, optional("lote")])
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder column of a table, how a row gets its value, and the folder of an empty table."""
+    """The name of a table's folder column, and the date that a row has in it."""
 
-    field: StructField
+    name: str
     value: Column
-    placeholder: str
 
 
-def by_period(day: Column, grain: str, name: str = "periodo") -> Partitioning:
-    """One folder per 'day', 'week', 'month' or 'year', named after its first day."""
-    return Partitioning(optional(name, DATE), day if grain == "day" else F.trunc(day, grain), "1970-01-01")
+def by_period(day: Column, grain: str, name: str | None = None) -> Partitioning:
+    """One folder per 'day', 'month' or 'year', named after its first day."""
+    return Partitioning(name or _FOLDER_NAMES[grain], day if grain == "day" else F.trunc(day, grain))
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table in which a change rewrites only the partitions that it touches."""
+    """A table with one folder per period. The calendar bounds every list of periods."""
 
     spark: SparkSession
     path: str
@@ -88,104 +112,51 @@ class PartitionedTable:
     def exists(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def read(self, partitions: list | None = None) -> DataFrame:
-        """The rows of all partitions, or of the given ones. A table not yet written is empty."""
+    def has_folders(self) -> bool:
+        """Whether anything has been written under this very partitioning."""
+        return files.count_matches(self.spark, self._folder("*")) > 0
+
+    def read(self, periods: list[date] | None = None) -> DataFrame:
+        """The rows of all periods, or of the given ones. A table not yet written is empty."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
-        rows = self._scan(self.path)
-        if partitions is not None:
-            rows = rows.where(F.col(self._folder).isin(partitions))
-        return rows.selectExpr(*self.schema.names)
+        name = self.partitioning.name
+        stored = StructType([*[field for field in self.schema if field.name != name], optional(name, DATE)])
+        rows = self.spark.read.schema(stored).parquet(self.path)
+        return (rows if periods is None else rows.where(F.col(name).isin(periods))).selectExpr(*self.schema.names)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions in which these rows belong: at most one value per folder."""
+    def periods_of(self, rows: DataFrame) -> list[date]:
         return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        self._write_folders(self._with_folder(rows), "static")
-        if not files.count_matches(self.spark, f"{self.path}/{self._folder}=*"):
-            self._write_empty(self.partitioning.placeholder)
-
-    def overwrite_partition(self, partition, rows: DataFrame) -> None:
-        """Replace one partition with those of the rows that belong in it."""
-        inside = rows.where(self.partitioning.value == F.lit(partition))
+        """Replace the whole table. A small period gets one file; a large one is split over many tasks."""
+        self._write_folders(self._filed(rows).hint("rebalance", self.partitioning.name), "static")
+        if not self.has_folders():
+            self._write_folder(_PLACEHOLDER, no_rows(self.spark, self.schema))
+
+    def overwrite_period(self, period: date, rows: DataFrame) -> None:
+        """Replace one period with those of the rows that belong in it."""
+        inside = rows.where(self.partitioning.value == F.lit(period))
         if self.exists():
-            self._write_partition(partition, inside.hint("rebalance"))
+            self._write_folder(period, inside.hint("rebalance"))
         else:
             self.overwrite(inside)
 
-    def matching(self, scope: DataFrame) -> DataFrame:
-        """The stored rows that equal a row of ``scope`` in all its columns.
-
-        Only those columns are read from the whole table, to find the partitions worth opening.
-        """
-        return lookup(self.read(self._holding(scope)), scope, scope.columns, "left_semi")
-
-    def replace(self, scope: DataFrame, rows: DataFrame, touched: list | None = None) -> None:
-        """Swap the stored rows that match ``scope`` for ``rows``: an upsert and a delete in one.
-
-        ``touched`` lists the partitions of both the outgoing and the incoming rows, if the caller
-        knows them. The frames may be read twice, so they should be cheap to compute.
-        """
-        if not self.exists():
-            self.overwrite(rows)
-            return
-        self.recover()
-        rows = rows.selectExpr(*self.schema.names)
-        if touched is None:
-            touched = list({*self._holding(scope), *self.partitions_of(rows)})
-        if not touched:
-            return
-        staying = lookup(self.read(touched), scope, scope.columns, "left_anti")
-        _overwriting(self._with_folder(staying.unionByName(rows))).parquet(self._staging)
-        files.set_flag(self.spark, self._publishing, True)
-        self.recover()
-        for partition in set(touched) - set(self.partitions_of(self._scan(self._staging))):
-            self._write_empty(partition)
-
-    def recover(self) -> None:
-        """Publish staged partitions, if any are waiting.
-
-        Spark drops a partition before it moves the new one in. The staged copy is what brings the
-        untouched rows of that partition back after a stop between the two steps.
-        """
-        if files.flag_is_raised(self.spark, self._publishing):
-            self._write_folders(self._scan(self._staging), "dynamic")
-            files.set_flag(self.spark, self._publishing, False)
-
-    @property
-    def _folder(self) -> str:
-        return self.partitioning.field.name
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging/rows"
-
-    @property
-    def _publishing(self) -> str:
-        return f"{self.path}/_staging/publishing"
-
-    def _scan(self, path: str) -> DataFrame:
-        fields = [field for field in self.schema if field.name != self._folder]
-        return self.spark.read.schema(StructType([*fields, self.partitioning.field])).parquet(path)
+    def copy_periods(self, source: PartitionedTable, periods: list[date]) -> None:
+        """Make these periods equal to those of a table with the same layout. Nothing is shuffled."""
+        rows = source.read(periods)
+        self._write_folders(self._filed(rows), "dynamic")
+        for period in set(periods) - set(source.periods_of(rows)):
+            self._write_folder(period, no_rows(self.spark, self.schema))
 
-    def _holding(self, scope: DataFrame) -> list:
-        if not self.exists():
-            return []
-        matches = lookup(self._scan(self.path), scope, scope.columns, "left_semi")
-        return [row[0] for row in matches.select(self._folder).distinct().collect()]
+    def _folder(self, period: date | str) -> str:
+        return f"{self.path}/{self.partitioning.name}={period}"
 
-    def _with_folder(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).withColumn(self._folder, self.partitioning.value)
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.schema.names).withColumn(self.partitioning.name, self.partitioning.value)
 
     def _write_folders(self, rows: DataFrame, mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        _overwriting(rows.hint("rebalance", self._folder), mode).partitionBy(self._folder).parquet(self.path)
-
-    def _write_partition(self, partition, rows: DataFrame) -> None:
-        content = rows.selectExpr(*self.schema.names).drop(self._folder)
-        _overwriting(content).parquet(f"{self.path}/{self._folder}={partition}")
+        _overwriting(rows, mode).partitionBy(self.partitioning.name).parquet(self.path)
 
-    def _write_empty(self, partition) -> None:
-        self._write_partition(partition, no_rows(self.spark, self.schema))
+    def _write_folder(self, period: date, rows: DataFrame) -> None:
+        _overwriting(rows.selectExpr(*self.schema.names).drop(self.partitioning.name)).parquet(self._folder(period))

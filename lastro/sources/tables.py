@@ -1,7 +1,8 @@
 """Batch and streaming readers of the input tables, always with their declared schemas.
 
 A table called NAME lives at ``<location>/NAME.parquet``, as one file or as a folder of files. The
-Bronze layer is written in the same way, so its location can be given to any job.
+Bronze layer is written in the same way, so its location, or the lakehouse root above it, can be
+given to any job.
 """
 
 from __future__ import annotations
@@ -11,6 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.schemas import LANDING_FILES, UPLOAD_EVENTS, Entity
+from lastro.sources import files
+
+# The folders of the layers below a lakehouse root.
+BRONZE, SILVER, GOLD = "bronze", "silver", "analytics"
+
+# Bounds the work that a failed micro-batch has to repeat when a stream catches up on a backlog.
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 
 def table_path(location: str, name: str) -> str:
@@ -21,6 +29,20 @@ def bronze_path(location: str, entity: Entity) -> str:
     return table_path(location, f"bronze_{entity.name}")
 
 
+def _bronze_input(spark: SparkSession, location: str, entity: Entity) -> str:
+    in_lakehouse = bronze_path(f"{location}/{BRONZE}", entity)
+    return in_lakehouse if files.exists(spark, in_lakehouse) else bronze_path(location, entity)
+
+
+def quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
+def folder_sql(spark: SparkSession, path: str) -> str:
+    """A Parquet folder as a table in SQL. Spark lists it anew for every query."""
+    return f"parquet.{quoted(files.qualified(spark, path))}"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
@@ -32,7 +54,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
-    return _read(spark, bronze_path(location, entity), entity.bronze_schema)
+    return _read(spark, _bronze_input(spark, location, entity), entity.bronze_schema)
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -43,10 +65,6 @@ def read_upload_events(spark: SparkSession, location: str) -> DataFrame:
     return _read(spark, table_path(location, "upload_events"), UPLOAD_EVENTS)
 
 
-# Bounds the work that a failed micro-batch has to repeat when a stream catches up on a backlog.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
-
-
 def batch_limit(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else DEFAULT_BATCH_LIMIT
 
@@ -59,7 +77,7 @@ def _stream(spark: SparkSession, path: str, schema: StructType, files_per_batch:
 
 
 def stream_bronze(spark: SparkSession, location: str, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
-    return _stream(spark, bronze_path(location, entity), entity.bronze_schema, files_per_batch)
+    return _stream(spark, _bronze_input(spark, location, entity), entity.bronze_schema, files_per_batch)
 
 
 def stream_landing(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:

@@ -5,12 +5,19 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -18,7 +25,8 @@ def _single_machine_folder() -> str:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    """Whether all executors run on this machine."""
+    return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +44,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lastro/{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new folder for rows that a job needs only on its way.
+
+    It goes when the enclosing ``short_lived_steps`` block ends, or else when the application does.
+    """
+    if enclosing := _short_lived_folder.get():
+        return f"{enclosing}/{uuid.uuid4().hex}"
+    folder = new_folder(spark, "step")
+    store, location = files.resolve(spark, folder)
+    store.mkdirs(location)
+    store.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the steps that are stored inside the block when it ends, so that a stream leaves none behind."""
+    folder = new_folder(spark, "steps")
+    outer = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        store, location = files.resolve(spark, folder)
+        store.delete(location, True)
+
+
 def saved(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the rows and read it back."""
     rows.write.mode("overwrite").parquet(path)
@@ -48,4 +83,4 @@ def materialized(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it gives the planner the true
     size of the rows, so a later join broadcasts them only if they are small.
     """
-    return saved(rows, new_folder(rows.sparkSession, "step"))
+    return saved(rows, step_folder(rows.sparkSession))

@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lastro.functions.dates import hours_between, shifted, utc_date
 from lastro.functions.labels import stock_level
@@ -14,9 +13,10 @@ from lastro.operators.frames import stacked
 from lastro.operators.joins import lookup
 from lastro.operators.sequences import crowded_keys, previous, timeline
 from lastro.schemas import BIGINT, CLIENTES, DOUBLE, PRODUTOS, TEXT, TIMESTAMP, TRANSACOES, schema_of
-from lastro.silver.rules import PENDING, valid_rows, versions
-from lastro.sources.stores import BatchLog, PartitionedTable, by_period
+from lastro.silver.rules import PENDING, valid_rows, winners
+from lastro.sources.stores import BatchLog, Partitioning, by_period
 from lastro.sources.tables import stream_bronze
+from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, new_folder
 from lastro.streaming.runner import CATCH_UP, Pace, detached, follow
 
@@ -24,8 +24,8 @@ ALERT_LEVELS = ("Esgotado", "Estoque Baixo")
 PAYMENT_DEADLINE = timedelta(hours=72)
 
 
-def _monthly_table(spark: SparkSession, path: str, schema: StructType, dated_by: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, schema, by_period(utc_date(dated_by), "month"))
+def _by_month(timestamp: str) -> Partitioning:
+    return by_period(utc_date(timestamp), "month")
 
 
 class StockAlerts:
@@ -41,25 +41,29 @@ class StockAlerts:
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = _monthly_table(spark, f"{location}/alertas_estoque", self.schema, "carregado_em")
+        snapshot = ["id_produto", "carregado_em"]
+        self.table = KeyedTable(spark, f"{location}/alertas_estoque", self.schema, snapshot, _by_month("carregado_em"))
         self._snapshots = BatchLog(spark, f"{location}/_state/catalogo", PRODUTOS.bronze_schema)
 
     def absorb(self, bronze: DataFrame, batch: str) -> None:
-        """A snapshot can change the alerts from its own load on, so only those are worked out again."""
+        """A snapshot can change the alerts from its own load on, so only those are worked out again.
+
+        Of the loads before it, only the last matters, as the level that the product came from.
+        """
         arrived = self._snapshots.write(batch, valid_rows(bronze, PRODUTOS))
         earliest = arrived.groupBy("id_produto").agg(F.min("carregado_em").alias("earliest"))
-        crowded = crowded_keys(self._snapshots.read(), "id_produto")
-        history = versions(lookup(self._snapshots.read(), earliest, "id_produto"), PRODUTOS, crowded)
+        known = lookup(self._snapshots.read(), earliest, "id_produto")
+        loads = known.withColumn("to_review", F.expr("IF(carregado_em >= earliest, carregado_em, NULL)"))
+        history = materialized(winners(loads, PRODUTOS, "to_review"))
         labelled = history.withColumn("status_estoque", stock_level("quantidade_estoque"))
-        reviewed = materialized(
-            timeline(["id_produto"], ["carregado_em"], crowded)
+        reviewed = (
+            timeline(["id_produto"], ["carregado_em"], crowded_keys(history, "id_produto"))
             .scan(labelled, status_anterior=previous("status_estoque"))
-            .where("carregado_em >= earliest")
-            .select(self.schema.names)
+            .where(F.isnotnull("to_review"))
         )
         level = F.col("status_estoque")
-        alerts = reviewed.where(level.isin(*ALERT_LEVELS) & ~level.eqNullSafe(F.col("status_anterior")))
-        self.table.replace(reviewed.select("id_produto", "carregado_em"), alerts)
+        is_alert = level.isin(*ALERT_LEVELS) & ~level.eqNullSafe(F.col("status_anterior"))
+        self.table.upsert(reviewed.where(is_alert), dropping=reviewed.where(~is_alert))
 
 
 def stream_stock_alerts(
@@ -79,8 +83,9 @@ class PendingTimeouts:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.table = _monthly_table(spark, f"{location}/pagamentos_vencidos", self.schema, "prazo")
-        self._not_yet_due = _monthly_table(spark, f"{location}/_state/a_vencer", self.schema, "prazo")
+        layout = self.schema, ["id_transacao"], _by_month("prazo")
+        self.table = KeyedTable(spark, f"{location}/pagamentos_vencidos", *layout)
+        self._not_yet_due = KeyedTable(spark, f"{location}/_state/a_vencer", *layout)
         self._clock = BatchLog(spark, f"{location}/_state/relogio", schema_of(latest=TIMESTAMP))
 
     @staticmethod
@@ -111,11 +116,10 @@ class PendingTimeouts:
             .select(self.schema.names)
         )
         self._not_yet_due.recover()
-        expired = materialized(self._not_yet_due.read().where(is_due).join(pending, "id_transacao", "left_anti"))
-        scope = stacked([pending, expired]).select("id_transacao")
+        expired = self._not_yet_due.read().where(is_due).join(pending, "id_transacao", "left_anti")
         # Timeouts are stored before they leave the waiting list, so a stop between the two loses none.
-        self.table.replace(scope, expired.unionByName(unsettled.where(is_due)))
-        self._not_yet_due.replace(scope, unsettled.where(~is_due))
+        self.table.upsert(stacked([expired, unsettled.where(is_due)]), dropping=pending)
+        self._not_yet_due.upsert(unsettled.where(~is_due), dropping=stacked([pending, expired]))
 
 
 def stream_pending_timeouts(
@@ -145,7 +149,8 @@ class EarlyPurchases:
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = _monthly_table(spark, f"{location}/compras_adiantadas", self.schema, "transacao_carregada_em")
+        purchase, months = ["id_transacao", "id_cliente"], _by_month("transacao_carregada_em")
+        self.table = KeyedTable(spark, f"{location}/compras_adiantadas", self.schema, purchase, months)
         sightings = schema_of(id_cliente=TEXT, cliente_carregado_em=TIMESTAMP)
         self._customers = BatchLog(spark, f"{location}/_state/clientes_vistos", sightings)
 
@@ -158,23 +163,23 @@ class EarlyPurchases:
     def absorb(self, arrivals: DataFrame, batch: str) -> None:
         bought, joined = "transacao_carregada_em", "cliente_carregado_em"
         arrivals = materialized(arrivals)
-        is_customer = F.isnull("id_transacao")
-        self._customers.write(batch, arrivals.where(is_customer).withColumnRenamed("carregado_em", joined))
+        customers = arrivals.where(F.isnull("id_transacao")).select("id_cliente", F.col("carregado_em").alias(joined))
+        purchases = arrivals.where(F.isnotnull("id_transacao")).withColumnRenamed("carregado_em", bought)
+        self._customers.write(batch, customers)
 
-        involved = arrivals.select("id_cliente").distinct()
-        sightings = lookup(self._customers.read(), involved, "id_cliente", "left_semi")
+        sightings = lookup(self._customers.read(), arrivals.select("id_cliente").distinct(), "id_cliente", "left_semi")
         first_seen = sightings.groupBy("id_cliente").agg(F.min(joined).alias(joined))
-        self.table.recover()
-        purchases = arrivals.where(~is_customer).withColumnRenamed("carregado_em", bought)
-        candidates = purchases.unionByName(self.table.matching(involved).select(purchases.columns))
+        sent_again = self.table.matching(purchases.select(self.table.keys).distinct())
+        awaited = lookup(self.table.read(), customers.select("id_cliente").distinct(), "id_cliente", "left_semi")
+        reopened = stacked([sent_again, awaited]).select(purchases.columns)
         early = (
-            lookup(candidates, first_seen, "id_cliente", "left")
+            lookup(stacked([purchases, reopened]), first_seen, "id_cliente", "left")
             .where(F.isnull(joined) | (F.col(joined) > F.col(bought)))
             .groupBy("id_transacao", "id_cliente", joined)
             .agg(F.min(bought).alias(bought))
             .withColumn("espera_horas", hours_between(bought, joined))
         )
-        self.table.replace(involved, materialized(early))
+        self.table.upsert(early, dropping=reopened)
 
 
 def stream_late_customer_match(

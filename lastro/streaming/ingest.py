@@ -39,6 +39,15 @@ def loads_by_day(store: BronzeStore) -> DataFrame:
     )
 
 
+def stream_bronze_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Load the landing files that have arrived since the last run, and report all loads by day."""
+    store = BronzeStore(spark, output or new_folder(spark, "bronze"))
+    load_arrivals(stream_landing(spark, data_dir, pace.files_per_batch), store, pace)
+    return loads_by_day(store)
+
+
 def ingest_on_upload_event(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -59,7 +68,7 @@ def run_chain(files: DataFrame, lakehouse: Lakehouse, as_of: date | None = None,
     without reading old Bronze. A batch counts as done only after its last stage, so a restart
     repeats an unfinished one from the start.
     """
-    if all(lakehouse.silver(entity).table.exists() for entity in ENTITIES):
+    if all(lakehouse.silver(entity).exists() for entity in ENTITIES):
         lakehouse.gold.publish(lakehouse.silver_location, as_of)
     else:
         lakehouse.rebuild(as_of)

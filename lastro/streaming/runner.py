@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.session import default_settings
 from lastro.sources.stores import batch_name
-from lastro.sources.workspace import is_local, new_folder
+from lastro.sources.workspace import is_local, short_lived_steps, step_folder
 
 Handler = Callable[[DataFrame, str], object]
 
@@ -45,10 +45,15 @@ def follow(stream: DataFrame, handle: Handler, output: str, name: str, pace: Pac
     called ``name`` is next started on this ``output``. Handlers must therefore be repeatable.
     """
     spark = stream.sparkSession
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_steps(spark):
+            handle(rows, batch_name(name, number))
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: handle(rows, batch_name(name, number)))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{output}/_checkpoints/{name}")
         .trigger(**trigger)
     )
@@ -68,6 +73,6 @@ def detached(spark: SparkSession, batch: DataFrame) -> DataFrame:
 
     The stream's session runs without adaptive execution, which the joins need to split hot keys.
     """
-    path = new_folder(spark, "batch")
-    batch.write.parquet(path)
+    path = step_folder(spark)
+    batch.write.mode("overwrite").parquet(path)
     return spark.read.schema(batch.schema).parquet(path)

@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import utc_date
 from lastro.gold.summaries import CustomerValue, DailySales, SalesSummary
+from lastro.operators.frames import stacked
 from lastro.operators.joins import lookup
 from lastro.schemas import BIGINT, TEXT, TIMESTAMP, TRANSACOES, schema_of
 from lastro.silver.frames import Silver
 from lastro.silver.rules import valid_rows
 from lastro.silver.store import SilverTable
-from lastro.sources.stores import BatchLog, PartitionedTable, by_period
+from lastro.sources.stores import by_period
 from lastro.sources.tables import stream_bronze
+from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, new_folder
 from lastro.streaming.runner import CATCH_UP, Pace, detached, follow
 
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 
-_WINDOWS = schema_of(inicio=TIMESTAMP, fim=TIMESTAMP, categoria=TEXT, pedidos=BIGINT)
+_WINDOWS = schema_of(inicio=TIMESTAMP, fim=TIMESTAMP, categoria=TEXT, pedidos=BIGINT, ultimo_lote=TEXT)
 
 
 def stream_silver_transacoes(
@@ -64,28 +66,30 @@ def stream_category_windows(
     """Live order intake per category in 24-hour windows that start every six hours.
 
     Stream state lets each order through once, whatever its status and however often it is sent.
-    New orders are counted per product and six hours before they meet the product table; the counts
-    of each batch are logged, and the windows that they touch are summed again from that log.
+    New orders are counted per product and six hours before they meet the product table, and added
+    to the windows that they touch. A window remembers its last batch, so a replay adds nothing.
     """
     output = output or new_folder(spark, "windows")
-    categories = materialized(Silver.from_bronze(spark, data_dir).produtos.select("id_produto", "categoria"))
-    intake = BatchLog(spark, f"{output}/_state/janelas", _WINDOWS)
-    windows = PartitionedTable(spark, f"{output}/janelas", _WINDOWS, by_period(utc_date("inicio"), "year"))
+    categories = materialized(Silver.at(spark, data_dir).produtos.select("id_produto", "categoria"))
+    windows = KeyedTable(spark, f"{output}/janelas", _WINDOWS, ["inicio"], by_period(utc_date("inicio"), "year"))
 
     def handle(orders: DataFrame, batch: str) -> None:
-        steps = orders.groupBy("id_produto", F.window("data_transacao", WINDOW_STEP)["start"].alias("step")).count()
-        added = intake.write(
-            batch,
-            lookup(detached(spark, steps), categories, "id_produto", "left")
+        step = F.window("data_transacao", WINDOW_STEP)["start"].alias("step")
+        counts = detached(spark, orders.groupBy("id_produto", step).count())
+        added = (
+            lookup(counts, categories, "id_produto", "left")
             .groupBy(F.window("step", WINDOW_LENGTH, WINDOW_STEP), "categoria")
             .agg(F.sum("count").alias("pedidos"))
-            .selectExpr("window.start AS inicio", "window.end AS fim", "categoria", "pedidos"),
+            .selectExpr("window.start AS inicio", "window.end AS fim", "categoria", "pedidos")
+        )
+        already_added = F.max(F.when(F.col("ultimo_lote") == batch, F.col("pedidos")))
+        windows.upsert(
+            stacked([windows.matching(added), added])
+            .groupBy("inicio", "fim", "categoria")
+            .agg(F.coalesce(already_added, F.sum("pedidos")).alias("pedidos"), F.lit(batch).alias("ultimo_lote"))
         )
-        touched = added.select("inicio")
-        logged = intake.read().join(touched, "inicio", "left_semi")
-        windows.replace(touched, logged.groupBy("inicio", "fim", "categoria").agg(F.sum("pedidos").alias("pedidos")))
 
     rows = valid_rows(stream_bronze(spark, data_dir, TRANSACOES, pace.files_per_batch), TRANSACOES)
     orders = rows.select("id_transacao", "id_produto", "data_transacao").dropDuplicates()
     follow(orders, handle, output, "janelas", pace)
-    return windows.read()
+    return windows.read().drop("ultimo_lote")
