@@ -10,6 +10,7 @@ from lastro.operators.components import connected_components
 from lastro.operators.frames import stacked
 from lastro.operators.joins import lookup, tiled_pairs
 from lastro.operators.similarity import near_texts
+from lastro.schemas import CLIENTES
 from lastro.silver.frames import Silver
 from lastro.sources.workspace import materialized
 
@@ -48,7 +49,7 @@ def persons(customers: DataFrame, sales: DataFrame) -> DataFrame:
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link accounts that share an e-mail or phone, through any chain, and add up each person's value."""
     silver = Silver.at(spark, data_dir)
-    return persons(silver.clientes, silver.sales)
+    return persons(silver.table(CLIENTES, through="telefone"), silver.sales)
 
 
 def namesakes(customers: DataFrame) -> DataFrame:
@@ -76,4 +77,4 @@ def namesakes(customers: DataFrame) -> DataFrame:
 
 def customer_fuzzy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely duplicate accounts: customers of one city whose names differ only by typing errors."""
-    return namesakes(Silver.at(spark, data_dir).clientes)
+    return namesakes(Silver.at(spark, data_dir).table(CLIENTES, through="estado"))

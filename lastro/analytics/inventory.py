@@ -1,4 +1,4 @@
-"""Stock against demand: how long it will last, and when it ran out."""
+"""Stock against demand: how long it will last, when it ran out, and what moved it."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from lastro.operators.sequences import Crowded, following, last_known, previous,
 from lastro.periods import QUARTER_END
 from lastro.schemas import PRODUTOS
 from lastro.silver.frames import Silver
-from lastro.silver.history import crowded_products
+from lastro.silver.history import crowded_ids
 from lastro.silver.rules import versions
 from lastro.sources.tables import read_bronze
 from lastro.sources.workspace import materialized
@@ -101,6 +101,38 @@ def stockouts(sales: DataFrame, product_versions: DataFrame, crowded: Crowded =
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was out of stock, with the demand in the 30 days before and during the gap."""
-    crowded = crowded_products(spark, data_dir)
+    crowded = crowded_ids(spark, data_dir, PRODUTOS)
     snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS, crowded)
     return stockouts(Silver.at(spark, data_dir).sales, snapshots, crowded)
+
+
+def movements(sales: DataFrame, product_versions: DataFrame, crowded: Crowded = True) -> DataFrame:
+    """Each product's way from its first snapshot's stock to its last one's, if it has more than one.
+
+    What sales do not explain of the change between two snapshots is booked as ``entradas`` if the
+    stock is higher than expected and as ``perdas`` if it is lower. A sale at the very time of a
+    snapshot counts after it.
+    """
+    snapshots = product_versions.select("id_produto", "carregado_em", F.col("quantidade_estoque").alias("stock"))
+    readings = total_until(snapshots, "carregado_em", sales, "data_transacao", "id_produto", "quantidade", crowded)
+    sold = F.col("quantidade") - F.col("sold_before")
+    unexplained = F.col("stock") - F.col("stock_before") + sold
+    return (
+        timeline(["id_produto"], ["carregado_em"], crowded)
+        .scan(readings, stock_before=previous("stock"), sold_before=previous("quantidade"))
+        .where(F.isnotnull("stock_before"))
+        .groupBy("id_produto")
+        .agg(
+            F.min_by("stock_before", "carregado_em").alias("estoque_inicial"),
+            total(unexplained, unexplained > 0).alias("entradas"),
+            F.sum(sold).alias("vendido"),
+            total(-unexplained, unexplained < 0).alias("perdas"),
+            F.max_by("stock", "carregado_em").alias("estoque_final"),
+        )
+    )
+
+
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile each product's stock with its sales, to show restocking and units lost without a sale."""
+    snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS)
+    return movements(Silver.at(spark, data_dir).sales, snapshots, crowded_ids(spark, data_dir, PRODUTOS))

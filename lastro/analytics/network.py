@@ -54,4 +54,4 @@ def communities_against_categories(arcs: DataFrame, products: DataFrame) -> Data
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the network into communities, as a check on the hand-made category tree."""
     silver = Silver.at(spark, data_dir)
-    return communities_against_categories(co_purchase_arcs(silver.sales), silver.produtos)
+    return communities_against_categories(co_purchase_arcs(silver.sales), silver.catalog)

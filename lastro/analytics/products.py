@@ -12,6 +12,7 @@ from lastro.operators.frames import stacked, top_per_group
 from lastro.operators.joins import lookup
 from lastro.operators.ranks import scan_whole_table
 from lastro.operators.sequences import total_before
+from lastro.schemas import TRANSACOES
 from lastro.silver.frames import Silver
 from lastro.silver.rules import CANCELLED, COMPLETED
 from lastro.sources.workspace import materialized
@@ -30,7 +31,7 @@ def best_sellers(sales: DataFrame, products: DataFrame, count: int) -> DataFrame
 def top_products_per_category(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The best-selling products by revenue in each category and month."""
     silver = Silver.at(spark, data_dir)
-    return best_sellers(silver.sales, silver.produtos, count)
+    return best_sellers(silver.sales, silver.catalog, count)
 
 
 def abc_classes(performance: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def supplier_figures(transactions: DataFrame, products: DataFrame) -> DataFrame:
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare suppliers on range, stock-outs, stock value, revenue, reach and cancellations."""
     silver = Silver.at(spark, data_dir)
-    return supplier_figures(silver.transacoes, silver.produtos)
+    return supplier_figures(silver.table(TRANSACOES, through="status"), silver.produtos)
 
 
 def elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -122,4 +123,4 @@ def elasticities(sales: DataFrame, products: DataFrame) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the units in a sale respond to the price paid, comparing each product only with itself."""
     silver = Silver.at(spark, data_dir)
-    return elasticities(silver.sales, silver.produtos)
+    return elasticities(silver.sales, silver.catalog)

@@ -1,4 +1,4 @@
-"""Revenue over time and across categories and states."""
+"""Revenue over time and across categories, states and loyalty levels."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from lastro.operators.asof import as_of_join
 from lastro.operators.joins import lookup
 from lastro.operators.sequences import Crowded
 from lastro.operators.series import along, without_gaps
-from lastro.schemas import PRODUTOS
+from lastro.schemas import CLIENTES, PRODUTOS
 from lastro.silver.frames import Silver
-from lastro.silver.history import crowded_products
+from lastro.silver.history import crowded_ids
 from lastro.silver.rules import versions
 from lastro.sources.tables import read_bronze
 
@@ -56,7 +56,7 @@ def cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFra
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and exact distinct buyers by month, category and state, with every subtotal."""
     silver = Silver.at(spark, data_dir)
-    return cube(silver.sales, silver.produtos, silver.clientes)
+    return cube(silver.sales, silver.catalog, silver.table(CLIENTES, through="estado"))
 
 
 def revenue_trend(sales: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def category_growth(sales: DataFrame, products: DataFrame) -> DataFrame:
 def monthly_category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue, its share of the month, and growth on the last month and year."""
     silver = Silver.at(spark, data_dir)
-    return category_growth(silver.sales, silver.produtos)
+    return category_growth(silver.sales, silver.catalog)
 
 
 def gross_profit(sales: DataFrame, product_versions: DataFrame, crowded: Crowded = True) -> DataFrame:
@@ -127,4 +127,27 @@ def gross_profit(sales: DataFrame, product_versions: DataFrame, crowded: Crowded
 def gross_profit_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross profit and list value per category, at the cost and price in force at each sale."""
     snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS)
-    return gross_profit(Silver.at(spark, data_dir).sales, snapshots, crowded_products(spark, data_dir))
+    return gross_profit(Silver.at(spark, data_dir).sales, snapshots, crowded_ids(spark, data_dir, PRODUTOS))
+
+
+def sales_by_level(sales: DataFrame, customer_versions: DataFrame, crowded: Crowded = True) -> DataFrame:
+    """Credit each sale to the level in the customer version loaded last before it; null without one."""
+    levelled = as_of_join(
+        sales.select("id_cliente", "data_transacao", "valor_total"),
+        "data_transacao",
+        customer_versions.select("id_cliente", "carregado_em", "segmento_cliente"),
+        "carregado_em",
+        "id_cliente",
+        crowded,
+    )
+    return levelled.groupBy(sale_month(), "segmento_cliente").agg(
+        F.count("*").alias("vendas"),
+        F.sum("valor_total").alias("receita"),
+        F.count_distinct("id_cliente").alias("clientes_unicos"),
+    )
+
+
+def loyalty_level_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by the loyalty level that buyers held when they bought, not the one they hold today."""
+    history = versions(read_bronze(spark, data_dir, CLIENTES), CLIENTES)
+    return sales_by_level(Silver.at(spark, data_dir).sales, history, crowded_ids(spark, data_dir, CLIENTES))

@@ -70,7 +70,7 @@ def value_quantiles(sales: DataFrame, products: DataFrame) -> DataFrame:
 def approx_sale_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of sale value per category and month, which averages hide."""
     silver = Silver.at(spark, data_dir)
-    return value_quantiles(silver.sales, silver.produtos)
+    return value_quantiles(silver.sales, silver.catalog)
 
 
 def heavy_hitters(sales: DataFrame) -> DataFrame:
@@ -113,4 +113,4 @@ def audience_overlaps(sales: DataFrame, products: DataFrame) -> DataFrame:
 def approx_category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many buyers each pair of categories shares, for campaign planning."""
     silver = Silver.at(spark, data_dir)
-    return audience_overlaps(silver.sales, silver.produtos)
+    return audience_overlaps(silver.sales, silver.catalog)

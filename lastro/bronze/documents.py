@@ -38,14 +38,28 @@ def _all_text(names: list[str]) -> str:
     return f"struct<{', '.join(f'{name}: string' for name in names)}>"
 
 
-def _opened(files: DataFrame) -> DataFrame:
-    """Add ``text``, the marked document, and ``root``, with the three arrays still as text."""
-    marked = files.selectExpr("*", f"IF({IS_JSON_NAME}, {marked_sql('conteudo')}, NULL) AS text")
-    return marked.selectExpr("*", f"{root_sql('text', _all_text(ARRAYS))} AS root")
+def _marked(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", f"IF({IS_JSON_NAME}, {marked_sql('conteudo')}, NULL) AS text")
 
 
-def _raw_elements(entity: Entity) -> str:
-    return f"{array_sql(f'root.object.{entity.name}', _all_text(entity.columns))} AS raw_{entity.name}"
+def _parsed(files: DataFrame) -> DataFrame:
+    """Add ``is_json`` and, per entity, ``raw_NAME``: its elements as text, or null for no array of objects.
+
+    Most documents parse in one go. The others are parsed again level by level, which tells bad
+    syntax from bad structure and forgives a bad value that a repeated key replaces.
+    """
+    elements = {entity.name: _all_text(entity.columns) for entity in ENTITIES}
+    nested = f"struct<{', '.join(f'{name}: array<{element}>' for name, element in elements.items())}>"
+    arrays = [
+        f"IF(whole.unparsed IS NULL, whole.object.{name}, {array_sql(f'root.object.{name}', element)}) AS raw_{name}"
+        for name, element in elements.items()
+    ]
+    return (
+        _marked(files)
+        .selectExpr("*", f"{root_sql('text', nested)} AS whole")
+        .selectExpr("*", f"IF(whole.unparsed IS NULL, NULL, {root_sql('text', _all_text(ARRAYS))}) AS root")
+        .selectExpr("*", f"{is_one_value_sql('text', 'root')} AS is_json", *arrays)
+    )
 
 
 def _typed_elements(entity: Entity) -> str:
@@ -73,7 +87,7 @@ def _in_any_array(fault: Callable[[Entity], str]) -> str:
 
 _REASON = f"""CASE
     WHEN NOT {IS_JSON_NAME} THEN NULL
-    WHEN NOT {is_one_value_sql("text", "root")} THEN '{BAD_JSON}'
+    WHEN NOT is_json THEN '{BAD_JSON}'
     WHEN {_in_any_array(_is_no_array_of_objects)} THEN '{BAD_STRUCTURE}'
     WHEN {_in_any_array(_lacks_required_field)} THEN '{MISSING_FIELD}'
     WHEN {_in_any_array(_loses_value_in_conversion)} THEN '{BAD_TYPE}'
@@ -95,8 +109,7 @@ def judge(files: DataFrame, keep_content: bool = False) -> DataFrame:
     ``keep_content`` the accepted files keep their ``conteudo`` too.
     """
     verdicts = evaluated_once(
-        _opened(files)
-        .selectExpr("*", *map(_raw_elements, ENTITIES))
+        _parsed(files)
         .selectExpr("*", *map(_typed_elements, ENTITIES))
         .selectExpr("*", f"{_REASON} AS motivo")
         .selectExpr(
@@ -139,10 +152,12 @@ def objects(files: DataFrame) -> DataFrame:
     ``membros`` maps each key to its marked text, or to null for a JSON null.
     """
     members = "map<string, string>"
-    levels = [f"'{ROOT_LEVEL}', array(from_json(text, '{members}'))"]
-    levels += [f"'{name}', {array_sql(f'root.object.{name}', members)}" for name in ARRAYS]
+    levels = [f"'{ROOT_LEVEL}', array(membros)"]
+    levels += [f"'{name}', {array_sql(f'membros.{name}', members)}" for name in ARRAYS]
     return (
-        _opened(files)
+        _marked(files)
+        .selectExpr("*", f"from_json(text, '{members}') AS membros")
+        .withColumn("membros", F.expr(_LAST_OF_EACH_KEY))
         .selectExpr("arquivo", "recebido_em", f"explode(map({', '.join(levels)})) AS (nivel, found)")
         .selectExpr("arquivo", "recebido_em", "nivel", "posexplode(found) AS (posicao, membros)")
         .withColumn("membros", F.expr(_LAST_OF_EACH_KEY))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.bronze.documents import COUNT_COLUMNS, bronze_rows, judge
-from lastro.bronze.store import BronzeStore
+from lastro.bronze.store import BronzeStore, unseen_files
 from lastro.operators.frames import spread
 from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES, Entity
 from lastro.sources.landing import read_landing_folder
@@ -42,8 +42,10 @@ def ingest_entity(files: DataFrame, store: BronzeStore, entity: Entity) -> DataF
     """
     table = store.table(entity)
     batch = table.next_batch("avulsa")
-    held = table.read(without=batch).select("arquivo", F.col("carregado_em").alias("recebido_em")).distinct()
-    return table.write(batch, bronze_rows(judge(files.join(held, held.columns, "left_anti")), entity))
+    if table.exists():
+        held = table.read(without=batch).selectExpr("arquivo", "carregado_em AS recebido_em")
+        files = unseen_files(files, held.distinct())
+    return table.write(batch, bronze_rows(judge(files), entity))
 
 
 def ingest_clientes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

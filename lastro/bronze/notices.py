@@ -11,7 +11,7 @@ from lastro.bronze.documents import IGNORED, IS_JSON_NAME, judge
 from lastro.bronze.store import BronzeStore, Load
 from lastro.functions.numbers import or_zero
 from lastro.operators.frames import stacked
-from lastro.operators.joins import lookup
+from lastro.operators.joins import having_keys, lookup
 from lastro.schemas import BIGINT, TEXT, schema_of
 from lastro.sources.stores import BatchLog
 from lastro.sources.workspace import materialized
@@ -20,12 +20,23 @@ INVALID_NOTICE, NOT_FOUND = "evento_invalido", "nao_encontrado"
 
 _LEDGER = schema_of(id_evento=BIGINT, arquivo=TEXT, entregas=BIGINT, status=TEXT, linhas_carregadas=BIGINT)
 
+_FILES_PER_TASK = 5_000
+
 
 def names_a_file() -> Column:
     """Whether a notice has both a bucket and an object name; never null."""
     return ((F.col("bucket") != "") & (F.col("arquivo") != "")).eqNullSafe(True)
 
 
+def _fetched(requests: DataFrame, files: DataFrame) -> DataFrame:
+    """The file of each request. They are dealt out by notice, since many notices may name one file."""
+    count, first, last = requests.agg(F.count("*"), F.min("arquivo"), F.max("arquivo")).first()
+    tasks = max(1, min(count, files.sparkSession.sparkContext.defaultParallelism), count // _FILES_PER_TASK)
+    # Names usually follow upload order, so their range lets the scan skip most of the files.
+    named = files.where(F.col("arquivo").between(first, last)).join(requests.select("arquivo", "id_evento"), "arquivo")
+    return named.repartition(tasks, "id_evento")
+
+
 @dataclass(frozen=True)
 class NoticeLedger:
     """Remembers every notice beside the Bronze tables that it loaded."""
@@ -38,17 +49,11 @@ class NoticeLedger:
 
     def handle(self, deliveries: DataFrame, files: DataFrame, batch: str) -> Load:
         """Act on one batch of deliveries. A notice seen in an earlier batch is only counted."""
-        known = self._log.read(without=batch).where(F.isnotnull("status")).selectExpr("id_evento", "true AS known")
+        earlier = having_keys(self._log.read(without=batch).where(F.isnotnull("status")), deliveries, "id_evento")
         counted = deliveries.groupBy("id_evento", "bucket", "arquivo").agg(F.count("*").alias("entregas"))
-        notices = materialized(counted.join(known, "id_evento", "left"))
+        notices = materialized(counted.join(earlier.selectExpr("id_evento", "true AS known"), "id_evento", "left"))
         fresh = notices.where(F.isnull("known"))
-        requests = fresh.where(names_a_file()).where(IS_JSON_NAME).select("arquivo")
-
-        # Names usually follow upload order, so their range lets the scan skip most of the files.
-        first, last = requests.agg(F.min("arquivo"), F.max("arquivo")).first()
-        fetched = files.where(F.col("arquivo").between(first, last)).join(requests.distinct(), "arquivo", "left_semi")
-        documents = materialized(judge(fetched))
-        load = self.store.store(lookup(requests, documents.hint("merge"), "arquivo"), batch)
+        load = self.store.store(judge(_fetched(fresh.where(names_a_file()).where(IS_JSON_NAME), files)), batch)
 
         status = (
             F.when(~names_a_file(), INVALID_NOTICE)
@@ -56,8 +61,8 @@ class NoticeLedger:
             .otherwise(F.coalesce("status", F.lit(NOT_FOUND)))
         )
         rows = or_zero(F.when(names_a_file(), F.col("linhas_carregadas")))
-        answered = lookup(fresh, documents.select("arquivo", "status", "linhas_carregadas"), "arquivo", "left")
-        outcomes = answered.withColumns({"status": status, "linhas_carregadas": rows})
+        verdicts = load.audit.select("arquivo", "status", "linhas_carregadas").distinct()
+        outcomes = lookup(fresh, verdicts, "arquivo", "left").withColumns({"status": status, "linhas_carregadas": rows})
         self._log.write(batch, stacked([outcomes, notices.where("known")]))
         return load
 

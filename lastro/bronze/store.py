@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.bronze.documents import COUNT_COLUMNS, LOADED, REJECTED, bronze_rows, judge
+from lastro.functions.dates import instant
+from lastro.functions.numbers import total
+from lastro.operators.iteration import step
+from lastro.operators.joins import having_keys
 from lastro.schemas import BIGINT, ENTITIES, INT, TEXT, TIMESTAMP, Entity, optional, schema_of
 from lastro.session import side_by_side
+from lastro.sources.catalog import folder_sql
 from lastro.sources.stores import BatchLog, batch_name
 from lastro.sources.tables import bronze_path, read_bronze
 
+log = logging.getLogger(__name__)
+
 _COUNTS = dict.fromkeys([*COUNT_COLUMNS, "linhas_carregadas"], BIGINT)
 AUDIT = schema_of(arquivo=TEXT, recebido_em=TIMESTAMP, status=TEXT, motivo=TEXT, **_COUNTS)
 QUARANTINE = schema_of(arquivo=TEXT, recebido_em=TIMESTAMP, motivo=TEXT, conteudo=TEXT)
@@ -26,6 +34,17 @@ class RejectedFilesError(RuntimeError):
     """A strict run met a file that cannot be loaded."""
 
 
+def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The landing files whose name and upload time are not among the ``seen`` ones.
+
+    Names are compared first, so the content of older files is neither read nor shuffled.
+    """
+    identity = ["arquivo", "recebido_em"]
+    unseen = files.select(identity).join(seen, identity, "left_anti")
+    names, earliest = step(unseen, micros=F.min(F.unix_micros("recebido_em")))
+    return having_keys(files.where(F.col("recebido_em") >= instant(earliest["micros"])), names, identity)
+
+
 @dataclass(frozen=True)
 class Load:
     """What one batch did: the rows it appended and its part of the audit, one row per file."""
@@ -62,6 +81,14 @@ class BronzeStore:
         """Create the tables that do not exist yet, empty and with their declared schemas."""
         side_by_side(self.spark, lambda entity: self.table(entity).create(), ENTITIES)
 
+    def sql(self) -> dict[str, str]:
+        """For each of the three tables, by name, the query that reads its declared columns."""
+        return {
+            entity.name: f"SELECT {', '.join(entity.bronze_schema.names)}"
+            f" FROM {folder_sql(self.spark, self.table(entity).path)}"
+            for entity in ENTITIES
+        }
+
     def import_history(self, source: str) -> None:
         """Start from Bronze tables kept elsewhere. A table that has been imported is left alone."""
 
@@ -73,25 +100,30 @@ class BronzeStore:
 
         side_by_side(self.spark, copy, ENTITIES)
 
-    def load(self, files: DataFrame, strict: bool = False) -> Load:
-        """Load those landing files that the audit does not list yet, as the next batch.
+    def load(self, files: DataFrame, strict: bool = False, batch: str | None = None) -> Load:
+        """Load those landing files that no other batch has, as the named batch or else as the next one.
 
         The audit is written last. A run that stopped before it left no trace there, so the next
         run takes the same batch name and replaces whatever had been written.
         """
-        batch = self.audit.next_batch("carga")
-        unseen = files.join(self.audit.read(without=batch), ["arquivo", "recebido_em"], "left_anti")
-        return self.store(judge(unseen), batch, strict)
+        batch = batch or self.audit.next_batch("carga")
+        if self.audit.exists():
+            files = unseen_files(files, self.audit.read(without=batch))
+        return self.store(judge(files), batch, strict)
 
     def store(self, documents: DataFrame, batch: str, strict: bool = False) -> Load:
         """Write judged documents as the named batch. If ``strict``, one rejected file fails it all."""
         documents = documents.persist()
         try:
-            rows = documents.agg(F.sum("linhas_carregadas")).first()[0] or 0
+            is_rejected = F.col("status") == REJECTED
+            tally = documents.agg(F.count("*"), F.count_if(is_rejected), total("linhas_carregadas"))
+            files, rejected, rows = tally.first()
+            level = logging.WARNING if rejected else logging.INFO
+            log.log(level, "Batch %s: %d files, %d of them rejected, %d rows", batch, files, rejected, rows)
             if strict:
                 self.set_aside(documents, batch, strict)
             writes = [(self.table(entity), bronze_rows(documents, entity)) for entity in ENTITIES]
-            writes.append((self.quarantine, documents.where(F.col("status") == REJECTED)))
+            writes.append((self.quarantine, documents.where(is_rejected)))
             side_by_side(self.spark, lambda write: write[0].write(batch, write[1]), writes)
             if rows:
                 self.announcements.write(batch, documents.where(F.col("status") == LOADED))

@@ -34,14 +34,18 @@ def midnight(day: date) -> Column:
     return F.lit(datetime.combine(day, time(), timezone.utc))
 
 
-def time_slot(instant: Column | str, width: timedelta) -> Column:
+def instant(epoch_micros: int | None) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
+
+
+def time_slot(moment: Column | str, width: timedelta) -> Column:
     """The number of the fixed-width slot, counted from the epoch, that holds the instant."""
-    return F.floor(F.unix_seconds(instant) / width.total_seconds())
+    return F.floor(F.unix_seconds(moment) / width.total_seconds())
 
 
-def shifted(instant: Column | str, span: timedelta) -> Column:
+def shifted(moment: Column | str, span: timedelta) -> Column:
     """The instant moved by an exact span. Interval arithmetic would follow daylight saving time."""
-    return F.timestamp_micros(F.unix_micros(instant) + micros(span))
+    return F.timestamp_micros(F.unix_micros(moment) + micros(span))
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:

@@ -2,8 +2,8 @@
 
 Left alone, ``from_json`` is too forgiving for a gate in front of Bronze: it stops at the end of the
 first value, and it hands an object over as text when asked for a string. These helpers close both
-gaps without leaving the JVM. A document is marked, its root is parsed, then its arrays, and last
-each member is converted.
+gaps without leaving the JVM. A document is marked, then parsed with every leaf as text, and last
+each leaf is converted.
 """
 
 from __future__ import annotations
@@ -12,18 +12,19 @@ from pyspark.sql.types import DataType
 
 from lastro.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unparsed')"
+_STRICT = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unparsed'
+)"""
 
 # The opening quote of a string whose first character, plain or escaped, is {, [ or the mark ~ itself.
 _QUOTE_TO_MARK = r'"(?=[{\[~]|\\u00(?:7[bBeE]|5[bB]))(?<!\\")'
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _SPELLINGS = {
     BIGINT: r"-?\d+",
     DOUBLE: r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?",
     DATE: _DAY,
-    TIMESTAMP: rf"{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_ZONE}?",
+    TIMESTAMP: rf"{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?",
 }
 
 
@@ -43,10 +44,10 @@ def unmarked_sql(value: str) -> str:
 def root_sql(text: str, members: str) -> str:
     """Parse a document into a struct whose ``object`` holds the root's members, if it is an object.
 
-    A root of another kind goes under a key that the schema skips, so ``unparsed`` is set by bad
-    syntax only.
+    A root of another kind goes under a key that the schema skips, so ``unparsed`` is set only by
+    bad syntax or by a member that does not fit its type. Every value fits a string.
     """
-    key = rf"""IF({text} RLIKE r'\A[ \t\r\n]*\{{', '"object"', '"skipped"')"""
+    key = rf"""IF(startswith({text}, '{{') OR {text} RLIKE r'\A[ \t\r\n]+\{{', '"object"', '"skipped"')"""
     return f"from_json(concat('{{', {key}, ':', {text}, '}}'), 'object {members}, unparsed string', {_STRICT})"
 
 
@@ -69,7 +70,8 @@ def converted_sql(value: str, kind: DataType) -> str:
         return f"IF(startswith({value}, '{{') OR startswith({value}, '['), NULL, {unmarked_sql(value)})"
     fits = rf"{value} RLIKE r'\A{_SPELLINGS[kind]}\z'"
     if kind == TIMESTAMP:
-        return rf"IF({fits}, try_cast({value} || IF({value} RLIKE r'{_ZONE}\z', '', 'Z') AS timestamp_ltz), NULL)"
+        has_zone = f"endswith({value}, 'Z') OR substr({value}, -6, 1) IN ('+', '-')"
+        return f"IF({fits}, try_cast(IF({has_zone}, {value}, {value} || 'Z') AS timestamp_ltz), NULL)"
     typed = f"try_cast({value} AS {kind.simpleString()})"
     if kind == DOUBLE:
         fits += f" AND abs({typed}) < double('Infinity')"

@@ -11,12 +11,15 @@ WHITE_SPACE = (
 _WHITE_SPACE_SQL = "'" + "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE) + "'"
 
 
-def trimmed_sql(column: str) -> str:
+def trimmed_sql(column: str, usual: tuple[str, ...] = ()) -> str:
     """The text without white space at either end.
 
-    Most values start and end with a visible ASCII character. Two byte comparisons find those, at
-    about a tenth of the cost of trimming.
+    Trimming is slow, so values that need none are spotted first: by a list of the ``usual`` ones if
+    there is one, and else by a visible ASCII character at both ends.
     """
-    first, last = (f"substring(binary({column}), {end}, 1)" for end in (1, -1))
-    bare = f"{first} > X'20' AND {first} < X'7F' AND {last} > X'20' AND {last} < X'7F'"
+    if usual:
+        bare = f"{column} IN ({', '.join(map(repr, usual))})"
+    else:
+        first, last = (f"substring(binary({column}), {end}, 1)" for end in (1, -1))
+        bare = f"{first} > X'20' AND {first} < X'7F' AND {last} > X'20' AND {last} < X'7F'"
     return f"IF({bare}, {column}, btrim({column}, {_WHITE_SPACE_SQL}))"

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
 from datetime import date
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from lastro.functions.numbers import total
 from lastro.gold.views import VIEWS, view_text
-from lastro.operators.frames import stacked
-from lastro.schemas import ENTITIES
-from lastro.session import side_by_side
-from lastro.silver.store import SilverTable
-from lastro.sources.files import qualified
-from lastro.sources.tables import quoted
+from lastro.operators.totals import Check, control_totals
+from lastro.silver.store import silver_sql
+from lastro.sources.catalog import ViewSchema
+from lastro.sources.tables import GOLD
+
+log = logging.getLogger(__name__)
 
 # The column whose sum tells at a glance whether a view shows what it should.
 CONTROL_COLUMNS = {
@@ -28,50 +28,22 @@ CONTROL_COLUMNS = {
 }
 
 
-def control_row(name: str, rows: DataFrame, control: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(name).alias("objeto"), F.count("*").alias("linhas"), control.cast("double").alias("total_controle")
-    )
-
-
-@dataclass(frozen=True)
-class ViewSchema:
-    """A schema of views in the session's catalog. They outlive the session if the catalog does."""
-
-    spark: SparkSession
-    name: str
-    location: str
-
-    def create(self) -> None:
-        location = qualified(self.spark, self.location).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION '{location}'")
-
-    def define(self, queries: dict[str, str]) -> None:
-        """Create each view, or replace its definition."""
-        self.create()
-        statements = [f"CREATE OR REPLACE VIEW {quoted(self.name)}.{view} AS {sql}" for view, sql in queries.items()]
-        side_by_side(self.spark, self.spark.sql, statements)
-
-    def read(self, view: str) -> DataFrame:
-        return self.spark.table(f"{quoted(self.name)}.{view}")
-
-
 class GoldSchema(ViewSchema):
     """The schema that holds the six analytic views."""
 
     def publish(self, silver_location: str, as_of: date | None = None) -> None:
         """Define the views over the stored Silver tables.
 
-        A view names the Silver folders, so it shows a later refresh without being published again.
-        Without ``as_of`` it follows the calendar too.
+        A view names the Silver folders, so it shows a later refresh or merge without being
+        published again. Without ``as_of`` it follows the calendar too.
         """
-        tables = {e.name: f"({SilverTable(self.spark, silver_location, e).table.sql()})" for e in ENTITIES}
+        tables = {name: f"({sql})" for name, sql in silver_sql(self.spark, silver_location).items()}
         self.define({view: view_text(view, as_of).format(**tables) for view in VIEWS})
+        log.info("Published %d views in schema %s over %s", len(VIEWS), self.name, silver_location)
+
+    def checks(self) -> list[Check]:
+        return [Check(GOLD, view, partial(self.read, view), total(column)) for view, column in CONTROL_COLUMNS.items()]
 
     def control_totals(self) -> DataFrame:
         """Each view's row count and control total, read through the catalog."""
-
-        def checked(view: str) -> DataFrame:
-            return control_row(view, self.read(view), total(CONTROL_COLUMNS[view]))
-
-        return stacked(side_by_side(self.spark, checked, VIEWS))
+        return control_totals(self.spark, self.checks()).drop("camada").withColumnRenamed("objeto", "visao")

@@ -6,6 +6,7 @@ Silver, exactly the groups that a change left or entered, and leaves all others
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,11 @@ from pyspark.sql.types import StructType
 from lastro.functions.dates import utc_date
 from lastro.functions.labels import value_segment
 from lastro.gold.views import view_over
-from lastro.operators.joins import lookup
+from lastro.operators.joins import having_keys
 from lastro.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 from lastro.silver.rules import sales_of
-from lastro.silver.store import SilverTable, both_images
+from lastro.silver.store import Position, SilverTable, both_images
+from lastro.sources import files
 from lastro.sources.stores import Partitioning, by_period
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized
@@ -54,22 +56,30 @@ class SalesSummary(ABC):
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def rebuild(self) -> None:
-        self.table.overwrite(self.summarize(self.silver.read()))
-
     def absorb(self, bronze: DataFrame) -> None:
         """Merge new Bronze transactions into Silver and bring the summary up to date."""
-        self.silver.merge(bronze, on_change=self._restate)
-        if not self.table.exists():
-            self.rebuild()
+        self.silver.merge(bronze)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Follow whatever has happened to Silver since the last call, whoever did it.
+
+        The position is noted last, so a call that was stopped is simply repeated by the next one.
+        """
+        spark, note = self.silver.spark, f"{self.table.path}/_position"
+        now = self.silver.position()
+        seen = Position(*json.loads(noted)) if (noted := files.read_note(spark, note)) else None
+        if seen is None or seen.refresh != now.refresh:
+            self.table.overwrite(self.summarize(self.silver.read()))
+        elif seen != now:
+            self._restate(self.silver.changes(after_merges=seen.merges))
+        files.write_note(spark, note, json.dumps(now))
 
     def _restate(self, changes: DataFrame) -> None:
-        if not self.table.exists():
-            return
         changed = sales_of(both_images(changes))
         groups = materialized(self.keyed(changed).select(self.key).distinct())
         candidates = self.keyed(self.silver.table.read(self.silver_periods(changed)))
-        self.table.upsert(self.summarize(lookup(candidates, groups, self.key, "left_semi")), dropping=groups)
+        self.table.upsert(self.summarize(having_keys(candidates, groups, self.key)), dropping=groups)
 
 
 class DailySales(SalesSummary):
@@ -96,7 +106,7 @@ class DailySales(SalesSummary):
         return transactions.withColumn(self.key, utc_date("data_transacao"))
 
     def silver_periods(self, changed: DataFrame) -> list:
-        return self.silver.table.periods_of(changed)
+        return self.silver.table.settled.periods_of(changed)
 
 
 class CustomerValue(SalesSummary):

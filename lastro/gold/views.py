@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lastro.functions.dates import utc_date_sql
 from lastro.functions.labels import STOCK_LEVELS, VALUE_SEGMENTS, label_sql
 from lastro.periods import QUARTER_END
-from lastro.schemas import ENTITIES
+from lastro.schemas import CLIENTES, PRODUTOS
 from lastro.silver.frames import Silver
 from lastro.silver.rules import COMPLETED
 
@@ -114,8 +114,9 @@ def view_over(name: str, as_of: date | None = None, **tables: DataFrame) -> Data
 
 def view(name: str, silver: Silver, as_of: date | None = None) -> DataFrame:
     """The view as a lazy frame over whichever Silver tables it reads."""
-    tables = {entity.name: silver.table(entity) for entity in ENTITIES if f"{{{entity.name}}}" in VIEWS[name]}
-    return view_over(name, as_of, **tables)
+    dimensions = [entity for entity in (CLIENTES, PRODUTOS) if f"{{{entity.name}}}" in VIEWS[name]]
+    tables = {entity.name: silver.table(entity) for entity in dimensions}
+    return view_over(name, as_of, transacoes=silver.sales, **tables)
 
 
 def resumo_clientes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,4 +91,4 @@ def demand_forecast(
 ) -> DataFrame:
     """Daily units per category for four weeks from ``start``, with the real and the naive figures."""
     silver = Silver.at(spark, data_dir)
-    return backtest(silver.sales, silver.produtos, start, f"{output or new_folder(spark, 'models')}/demanda_prevista")
+    return backtest(silver.sales, silver.catalog, start, f"{output or new_folder(spark, 'models')}/demanda_prevista")

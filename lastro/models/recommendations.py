@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import utc_date
 from lastro.models.buyers import HORIZON_MONTHS
-from lastro.operators.frames import first_per_group, stacked, top_per_group
+from lastro.operators.frames import first_per_group, spread, stacked, top_per_group
 from lastro.operators.joins import lookup
 from lastro.operators.ranks import scan_whole_table
 from lastro.operators.sequences import total_before
@@ -60,10 +60,13 @@ def fit(owned: DataFrame, products: DataFrame, model_path: str) -> tuple[DataFra
 
 def recommend(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
     """The best ``count`` products that each buyer does not own, with ``posicao`` from 1."""
+    lengths = rankings.groupBy("taste").agg(F.count("*").alias("length"))
+    lists = f"IF(last < length, array(taste), array(taste, '{_EVERYONE}'))"
     # Places are spelled out page by page, so even a buyer of the whole catalog needs no huge array.
     wanted = (
-        tastes.selectExpr("id_cliente", f"owns + {count} - 1 AS last", f"posexplode(array(taste, '{_EVERYONE}'))")
-        .toDF("id_cliente", "last", "tier", "taste")
+        lookup(spread(tastes), lengths, "taste")
+        .withColumn("last", F.col("owns") + count - 1)
+        .selectExpr("id_cliente", "last", f"posexplode({lists}) AS (tier, taste)")
         .selectExpr("*", f"explode(sequence(0L, last, {_PAGE})) AS page")
         .selectExpr("*", f"explode(sequence(page, least(page + {_PAGE} - 1, last))) AS place")
     )
@@ -97,4 +100,4 @@ def product_recommendations(
 ) -> DataFrame:
     """Ten products that each buyer has not bought yet, and whether they went on to buy them."""
     silver = Silver.at(spark, data_dir)
-    return recommendations(silver.sales, silver.produtos, cutoff, output or new_folder(spark, "models"))
+    return recommendations(silver.sales, silver.catalog, cutoff, output or new_folder(spark, "models"))

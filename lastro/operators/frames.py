@@ -8,6 +8,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
+# Spark's default broadcast threshold.
+_SMALL_BYTES = 10 * 2**20
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
@@ -45,6 +48,16 @@ def evaluated_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the frame's size. For a scan it comes from the sizes of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all the rows in its stride. Such a scan leaves most cores idle."""
+    return estimated_bytes(rows) <= _SMALL_BYTES
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has too few partitions for the cores, ahead of heavy work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

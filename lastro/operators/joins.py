@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.operators.frames import is_small
+
 TILE_SIDE = 512
 
+# The Bloom filter of ``having_keys`` has at most this many rows of two bigints, however many keys it
+# holds. With ten million keys it lets about 1% of the other rows through.
+_FILTER_WORDS = 2**21
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join facts to a frame that has at most one row per key.
@@ -22,6 +28,23 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return joined.drop("_route")
 
 
+def having_keys(table: DataFrame, batch: DataFrame, on: str | list[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a much smaller batch, without shuffling the table.
+
+    Spark broadcasts the keys of a small batch. Those of a larger one are folded into a Bloom filter
+    of bounded size, and only the rows that pass it are shuffled for the exact comparison.
+    """
+    keys = [on] if isinstance(on, str) else on
+    wanted = batch.select(keys)
+    if not is_small(wanted):
+        digest = f"xxhash64({', '.join(keys)})"
+        word = f"pmod({digest}, {_FILTER_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48))
+        words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
+        table = table.join(F.broadcast(words), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
+    return lookup(table, wanted, keys, "left_semi")
+
+
 def tiled_pairs(members: DataFrame, group: list[str], member: str, side: int | None = TILE_SIDE) -> DataFrame:
     """Pairs of distinct members of a group, as structs ``a`` and ``b`` with a's member the smaller.
 

@@ -1,19 +1,24 @@
-"""Weighted PageRank of an undirected graph, solved by conjugate gradients.
+"""Weighted PageRank of an undirected graph, by power iteration with momentum.
 
-With W the edge weights, D the diagonal of their sums and d the damping, the scores are D·y where
-(D - d·W)·y = (1 - d)/N. That matrix is symmetric and positive definite, so conjugate gradients with
-D as preconditioner need about a quarter of the passes of power iteration. Each pass is one join.
+An undirected graph has real eigenvalues, so each pass may overshoot by a fixed factor (second-order
+Richardson iteration; Golub and Varga, 1961). At a damping of 0.85 the error then shrinks to 0.56 per
+pass instead of 0.85. Several passes run as one Spark query and share one shuffle of the arcs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.operators.frames import stacked
 from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
+from lastro.sources.workspace import materialized
 
-_MAX_PASSES = 200
+_PASSES_PER_QUERY = 7
+_MAX_QUERIES = 100
 
 
 def both_ways(edges: DataFrame, one: str, other: str, weight: str) -> DataFrame:
@@ -21,51 +26,45 @@ def both_ways(edges: DataFrame, one: str, other: str, weight: str) -> DataFrame:
     return edges.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)", f"{weight} AS weight")
 
 
+def _next_pass(state: DataFrame, routes: DataFrame, teleport: float, damping: float) -> DataFrame:
+    """Send each score along the arcs. A route without weight leads a node's own state back to it."""
+    overshoot = 2 / (1 + math.sqrt(1 - damping**2))
+    own = [F.expr(f"max(IF(weight IS NULL, {name}, NULL)) AS {name}") for name in ("score", "before")]
+    return (
+        lookup(routes, state.selectExpr("node AS neighbour", "strength", "score", "before"), "neighbour")
+        .groupBy("node")
+        .agg(
+            F.count("weight").alias("degree"),
+            F.sum("weight").alias("strength"),
+            (teleport + damping * F.expr("sum(score * weight / strength)")).alias("inflow"),
+            *own,
+        )
+        .withColumns({"before": F.col("score"), "score": F.col("before") + overshoot * F.expr("inflow - before")})
+    )
+
+
 def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each ``node`` with its ``degree``, its ``strength`` (summed weights) and its ``score``.
 
-    ``arcs`` come from ``both_ways`` and are read in every pass. The inverse of the system has no
-    negative entry, so once every residual is within ``tolerance`` of the right-hand side, every
-    score is within ``tolerance`` of its true value, relatively. The start, in proportion to
-    strength, makes the scores add up to 1 in every pass.
+    ``arcs`` come from ``both_ways``. Once no node's inflow differs from its score by more than
+    ``tolerance`` times the teleport share, every score is within ``tolerance`` of its true value,
+    relatively. The scores add up to 1 in every pass.
     """
-    strength, residual, direction, image = map(F.col, ("strength", "residual", "direction", "image"))
     nodes, graph = step(
         arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
         size=F.count("*"),
-        strength=F.sum(strength),
+        strength=F.sum("strength"),
     )
     if not graph["size"]:
         return nodes.withColumn("score", F.lit(0.0))
 
     teleport = (1 - damping) / graph["size"]
-    state = (
-        nodes.withColumn("score", strength / graph["strength"])
-        .withColumn("residual", teleport - (1 - damping) * F.col("score"))
-        .withColumn("direction", residual / strength)
-    )
-    for _ in range(_MAX_PASSES):
-        inflow = (
-            lookup(arcs, state.select(F.col("node").alias("neighbour"), direction), "neighbour")
-            .groupBy("node")
-            .agg(F.sum(F.col("weight") * direction).alias("image"))
-        )
-        state, sums = step(
-            state.join(inflow, "node").withColumn("image", strength * direction - damping * image),
-            worst=F.max(F.abs(residual)),
-            norm=F.sum(residual * residual / strength),
-            curvature=F.sum(direction * image),
-            overlap=F.sum(residual * image / strength),
-            image_norm=F.sum(image * image / strength),
-        )
-        if sums["worst"] <= tolerance * teleport:
-            return state.select("node", "degree", "strength", "score")
-        length = sums["norm"] / sums["curvature"]
-        next_norm = max(sums["norm"] - 2 * length * sums["overlap"] + length**2 * sums["image_norm"], 0.0)
-        state = (
-            state.withColumn("score", F.col("score") + length * strength * direction)
-            .withColumn("residual", residual - length * image)
-            .withColumn("direction", residual / strength + next_norm / sums["norm"] * direction)
-            .drop("image")
-        )
-    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {_MAX_PASSES} passes.")
+    routes = materialized(stacked([arcs, nodes.selectExpr("node", "node AS neighbour")]))
+    state = nodes.withColumns(dict.fromkeys(("score", "before"), F.col("strength") / graph["strength"]))
+    for _ in range(_MAX_QUERIES):
+        for _ in range(_PASSES_PER_QUERY):
+            state = _next_pass(state, routes, teleport, damping)
+        state, residual = step(state, largest=F.expr("max(abs(inflow - before))"))
+        if residual["largest"] <= tolerance * teleport:
+            return state.selectExpr("node", "degree", "strength", "inflow AS score")
+    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")

@@ -6,6 +6,8 @@ read only to build a table that is not there yet.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from lastro.gold.summaries import DailySales
 from lastro.operators.frames import spread, stacked
 from lastro.plans.lakehouse import Lakehouse
 from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES, Entity
-from lastro.session import side_by_side
+from lastro.session import side_by_side, together
 from lastro.silver.store import INSERTED, UNCHANGED, UPDATED, SilverTable
 from lastro.sources.tables import read_bronze, read_landing
 from lastro.sources.workspace import materialized
@@ -28,17 +30,27 @@ def _starting_table(lakehouse: Lakehouse, data_dir: str, entity: Entity) -> Silv
     return silver
 
 
-def _landed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judge(spread(read_landing(spark, data_dir)))
+def _tables_and_documents(
+    lakehouse: Lakehouse, data_dir: str, *entities: Entity
+) -> tuple[list[SilverTable], DataFrame]:
+    """The entities' stored Silver tables, and the judged landing files with those entities' rows."""
+
+    def judged() -> DataFrame:
+        documents = judge(spread(read_landing(lakehouse.spark, data_dir)))
+        return materialized(documents.select("arquivo", "recebido_em", *[entity.name for entity in entities]))
+
+    starts = [partial(_starting_table, lakehouse, data_dir, entity) for entity in entities]
+    *tables, documents = together(lakehouse.spark, *starts, judged)
+    return tables, documents
 
 
 def silver_transacoes_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed transactions into stored Silver; return the table with what became of each row.
 
-    ``acao`` compares a row with the table as its last full refresh left it.
+    ``acao`` tells whether merges since the last full refresh have inserted or changed the row.
     """
-    silver = _starting_table(Lakehouse.at(spark, output), data_dir, TRANSACOES)
-    silver.merge(bronze_rows(_landed_documents(spark, data_dir), TRANSACOES))
+    (silver,), documents = _tables_and_documents(Lakehouse.at(spark, output), data_dir, TRANSACOES)
+    silver.merge(bronze_rows(documents, TRANSACOES))
     changed = (
         silver.changes()
         .where(F.col("acao") != UNCHANGED)
@@ -51,16 +63,14 @@ def silver_transacoes_upsert(spark: SparkSession, data_dir: str, output: str | N
 
 def silver_dimensions_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed customers and products into stored Silver and return the feed of real changes."""
-    lakehouse = Lakehouse.at(spark, output)
-    documents = materialized(_landed_documents(spark, data_dir).select("arquivo", "recebido_em", "clientes", "produtos"))
+    tables, documents = _tables_and_documents(Lakehouse.at(spark, output), data_dir, CLIENTES, PRODUTOS)
 
-    def merge(entity: Entity) -> DataFrame:
-        silver = _starting_table(lakehouse, data_dir, entity)
-        silver.merge(bronze_rows(documents, entity))
-        feed = silver.changes().where(F.col("acao") != UNCHANGED)
-        return feed.select(F.lit(entity.name).alias("tabela"), "id", "acao", "campos_alterados", "depois.carregado_em")
+    def merge(silver: SilverTable) -> DataFrame:
+        silver.merge(bronze_rows(documents, silver.entity))
+        return silver.changes().where(F.col("acao") != UNCHANGED).withColumn("tabela", F.lit(silver.entity.name))
 
-    return stacked(side_by_side(spark, merge, (CLIENTES, PRODUTOS)))
+    feed = stacked(side_by_side(spark, merge, tables))
+    return feed.select("tabela", "id", "acao", "campos_alterados", "depois.carregado_em")
 
 
 def vendas_diarias_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,9 +79,10 @@ def vendas_diarias_incremental(spark: SparkSession, data_dir: str, output: str |
     Returns the table with ``transacoes_antes``, each day's number of sales before this run.
     """
     lakehouse = Lakehouse.at(spark, output)
-    daily = DailySales(_starting_table(lakehouse, data_dir, TRANSACOES), lakehouse.gold.location)
+    (silver,), documents = _tables_and_documents(lakehouse, data_dir, TRANSACOES)
+    daily = DailySales(silver, lakehouse.gold.location)
     if not daily.table.exists():
-        daily.rebuild()
+        daily.catch_up()
     before = materialized(daily.read().select("data_venda", F.col("total_transacoes").alias("transacoes_antes")))
-    daily.absorb(bronze_rows(_landed_documents(spark, data_dir), TRANSACOES))
+    daily.absorb(bronze_rows(documents, TRANSACOES))
     return daily.read().join(before, "data_venda", "left").withColumn("transacoes_antes", or_zero("transacoes_antes"))

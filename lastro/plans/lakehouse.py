@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from lastro.bronze.store import BronzeStore, Load
 from lastro.functions.numbers import total
-from lastro.gold.catalog import GoldSchema, control_row
-from lastro.operators.frames import spread, stacked
+from lastro.gold.catalog import GoldSchema
+from lastro.operators.frames import spread
+from lastro.operators.totals import Check, control_totals
 from lastro.periods import LANDING_END, QUARTER_END
 from lastro.schemas import CLIENTES, ENTITIES, PRODUTOS, Entity
-from lastro.session import side_by_side
+from lastro.session import side_by_side, together
 from lastro.silver.refresh import refresh_all
-from lastro.silver.store import SilverTable
-from lastro.sources.tables import read_landing
+from lastro.silver.store import SilverTable, silver_sql
+from lastro.sources.catalog import ViewSchema
+from lastro.sources.tables import BRONZE, GOLD, SILVER, read_landing
 from lastro.sources.workspace import new_folder
 
 
@@ -29,43 +31,61 @@ def _control_total(entity: Entity) -> Column:
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Bronze and Silver as folders under ``root``, and Gold as views in the catalog schema ``schema``."""
+    """Bronze and Silver as folders under ``root``, and Gold as views over them.
+
+    In the catalog the layers are the schemas ``bronze``, ``silver`` and ``analytics``. A ``prefix``
+    in front of those names lets several lakehouses share one catalog.
+    """
 
     spark: SparkSession
     root: str
-    schema: str = "analytics"
+    prefix: str = ""
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Lakehouse:
         """The lakehouse at ``root``, or else a trial one whose views leave the real ones alone."""
-        return cls(spark, root) if root else cls(spark, new_folder(spark, "lakehouse"), "analytics_ensaio")
+        return cls(spark, root) if root else cls(spark, new_folder(spark, "lakehouse"), "ensaio_")
 
     @property
     def bronze(self) -> BronzeStore:
-        return BronzeStore(self.spark, f"{self.root}/bronze")
+        return BronzeStore(self.spark, f"{self.root}/{BRONZE}")
 
     @property
     def silver_location(self) -> str:
-        return f"{self.root}/silver"
+        return f"{self.root}/{SILVER}"
 
     def silver(self, entity: Entity) -> SilverTable:
         return SilverTable(self.spark, self.silver_location, entity)
 
     @property
     def gold(self) -> GoldSchema:
-        return GoldSchema(self.spark, self.schema, f"{self.root}/analytics")
+        return GoldSchema(self.spark, self.prefix + GOLD, f"{self.root}/{GOLD}")
+
+    def has_silver(self) -> bool:
+        return all(self.silver(entity).exists() for entity in ENTITIES)
 
     def create(self) -> None:
-        """Create whichever of the layers and the six tables are missing, with their declared schemas."""
+        """Create whichever of the six tables are missing, empty and with their declared schemas."""
         self.bronze.create()
         side_by_side(self.spark, lambda entity: self.silver(entity).create(), ENTITIES)
-        self.gold.create()
+
+    def register(self, as_of: date | None = None) -> None:
+        """Put all three layers in the catalog, so that SQL can read ``silver.clientes`` and the like."""
+        if not self.has_silver():
+            raise FileNotFoundError(f"There are no Silver tables in {self.silver_location}.")
+        layers = {BRONZE: self.bronze.sql(), SILVER: silver_sql(self.spark, self.silver_location)}
+        for layer, tables in layers.items():
+            ViewSchema(self.spark, self.prefix + layer, f"{self.root}/{layer}").define(tables)
+        self.publish(as_of)
+
+    def publish(self, as_of: date | None = None) -> None:
+        self.gold.publish(self.silver_location, as_of)
 
     def rebuild(self, as_of: date | None = None) -> None:
         """Replace Silver from all of Bronze, then publish the views."""
         self.bronze.create()
         refresh_all(self.spark, self.bronze.location, self.silver_location)
-        self.gold.publish(self.silver_location, as_of)
+        self.publish(as_of)
 
     def run(self, files: DataFrame, as_of: date | None = None, strict: bool = False) -> Load:
         """Load new landing files, then rebuild. A stage that fails raises, and no later one starts.
@@ -77,18 +97,18 @@ class Lakehouse:
         self.rebuild(as_of)
         return load
 
+    def compact(self) -> None:
+        """Write all changes that merges have left pending into Silver's own folders."""
+        side_by_side(self.spark, lambda entity: self.silver(entity).table.compact(), ENTITIES)
+
     def report(self) -> DataFrame:
         """Row count and control total of all six tables and six views, as they are stored."""
-
-        def tables(read) -> DataFrame:
-            return stacked(control_row(entity.name, read(entity), _control_total(entity)) for entity in ENTITIES)
-
-        layers = {
-            "bronze": tables(lambda entity: self.bronze.table(entity).read()),
-            "silver": tables(lambda entity: self.silver(entity).read()),
-            "analytics": self.gold.control_totals(),
-        }
-        return stacked(rows.select(F.lit(layer).alias("camada"), "*") for layer, rows in layers.items())
+        tables = [
+            Check(layer, entity.name, table_of(entity).read, _control_total(entity))
+            for layer, table_of in ((BRONZE, self.bronze.table), (SILVER, self.silver))
+            for entity in ENTITIES
+        ]
+        return control_totals(self.spark, tables + self.gold.checks())
 
 
 def publish_gold_views(
@@ -97,8 +117,8 @@ def publish_gold_views(
     """Store Silver from the Bronze in ``data_dir``, publish the six views and report control totals."""
     lakehouse = Lakehouse.at(spark, output)
     refresh_all(spark, data_dir, lakehouse.silver_location)
-    lakehouse.gold.publish(lakehouse.silver_location, as_of)
-    return lakehouse.gold.control_totals().withColumnRenamed("objeto", "visao")
+    lakehouse.publish(as_of)
+    return lakehouse.gold.control_totals()
 
 
 def landing_to_gold_batch(
@@ -109,6 +129,7 @@ def landing_to_gold_batch(
     Files that fail are listed in the Bronze audit and kept in its quarantine.
     """
     lakehouse = Lakehouse.at(spark, output)
-    lakehouse.bronze.import_history(data_dir)
-    lakehouse.run(spread(read_landing(spark, data_dir)), as_of)
+    bronze, files = lakehouse.bronze, spread(read_landing(spark, data_dir))
+    together(spark, lambda: bronze.import_history(data_dir), lambda: bronze.load(files))
+    lakehouse.rebuild(as_of)
     return lakehouse.report()

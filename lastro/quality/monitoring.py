@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lastro.functions.dates import micros, micros_between, utc_date
+from lastro.functions.dates import hours_between, micros, micros_between, utc_date, utc_month
 from lastro.functions.text import trimmed_sql
 from lastro.operators.frames import stacked
 from lastro.operators.series import along, without_gaps
 from lastro.schemas import ENTITIES, TEXT, TRANSACOES
-from lastro.silver.rules import is_valid
+from lastro.silver.rules import is_valid, valid_rows
 from lastro.sources.tables import read_bronze
 
 LATE_AFTER = timedelta(hours=24)
+WAITS_IN_DAYS = {"ate_1_dia": 1, "ate_3_dias": 3, "ate_7_dias": 7, "ate_30_dias": 30, "ate_90_dias": 90}
 
 # 2^14 registers: a standard error of 0.8% in 16 kB per column.
 _SKETCH_BITS = 14
@@ -84,3 +85,24 @@ def load_health(bronze: DataFrame) -> DataFrame:
 def load_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch transaction loads by day for outages, bad exports, volume spikes and late rows."""
     return load_health(read_bronze(spark, data_dir, TRANSACOES))
+
+
+def delays(bronze: DataFrame) -> DataFrame:
+    """Per purchase month, the share of transactions whose first valid row was loaded within each wait.
+
+    A transaction whose day was amended goes by the earliest purchase time that it ever had.
+    """
+    wait = hours_between("data_transacao", "carregado_em")
+    shares = [(F.count_if(wait <= 24 * days) / F.count("*")).alias(name) for name, days in WAITS_IN_DAYS.items()]
+    return (
+        valid_rows(bronze, TRANSACOES)
+        .groupBy("id_transacao")
+        .agg(*[F.min(name).alias(name) for name in ("data_transacao", "carregado_em")])
+        .groupBy(utc_month("data_transacao").alias("mes"))
+        .agg(F.count("*").alias("transacoes"), *shares, F.max(wait).alias("horas_maxima"))
+    )
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long purchases take to reach Bronze, and so how long to wait before a period's figures are final."""
+    return delays(read_bronze(spark, data_dir, TRANSACOES))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import utc_month
 from lastro.functions.numbers import is_finite, total
+from lastro.functions.text import trimmed_sql
 from lastro.operators.frames import stacked
 from lastro.operators.joins import lookup
 from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES
 from lastro.silver.frames import Silver
-from lastro.silver.rules import CANCELLED, COMPLETED, PENDING, current_rows, is_valid, valid_rows, winners
+from lastro.silver.rules import CANCELLED, COMPLETED, PENDING, current_rows, is_valid, sales_of, valid_rows, winners
 from lastro.sources.tables import read_bronze
 
 
@@ -28,7 +29,7 @@ def orphans(transactions: DataFrame, bronze_customers: DataFrame, bronze_product
         )
     )
     sightings = stacked(
-        rows.select(F.lit(entity.name).alias("dimensao"), F.col(entity.key).alias("id"), is_valid(entity).alias("valid"))
+        rows.withColumns({"dimensao": F.lit(entity.name), "id": F.col(entity.key), "valid": is_valid(entity)})
         for entity, rows in ((CLIENTES, bronze_customers), (PRODUTOS, bronze_products))
     )
     return (
@@ -42,7 +43,7 @@ def orphans(transactions: DataFrame, bronze_customers: DataFrame, bronze_product
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that transactions use but Silver lacks, with the revenue that the Gold views lose by it."""
     dimensions = [read_bronze(spark, data_dir, entity) for entity in (CLIENTES, PRODUTOS)]
-    return orphans(Silver.at(spark, data_dir).transacoes, *dimensions)
+    return orphans(Silver.at(spark, data_dir).table(TRANSACOES, through="status"), *dimensions)
 
 
 def row_destinations(bronze: DataFrame, bronze_products: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def row_destinations(bronze: DataFrame, bronze_products: DataFrame) -> DataFrame
         .otherwise("vendida")
     )
     moved = (
-        lookup(current_rows(bronze, TRANSACOES), known, "id_produto", "left")
+        lookup(current_rows(bronze, TRANSACOES, through="status"), known, "id_produto", "left")
         .withColumn("kept_as", destination)
         .selectExpr("*", "stack(2, 'duplicada', -1, kept_as, 1) AS (destino, rows)")
     )
@@ -94,8 +95,9 @@ def restatements(bronze: DataFrame) -> DataFrame:
     months = {"load_month": utc_month("carregado_em"), "mes": utc_month("data_transacao")}
     history = Window.partitionBy("id_transacao").orderBy(F.desc("load_month"))
     is_sale = F.col("status") == COMPLETED
+    rows = valid_rows(bronze, TRANSACOES).drop("metodo_pagamento").withColumns(months)
     sales = (
-        winners(valid_rows(bronze, TRANSACOES).withColumns(months), TRANSACOES, "load_month")
+        winners(rows, TRANSACOES, "load_month")
         .withColumns(
             {
                 "replaced_in": F.lag("load_month").over(history),
@@ -124,3 +126,24 @@ def restatements(bronze: DataFrame) -> DataFrame:
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows and corrections have changed each month's sales since its close."""
     return restatements(read_bronze(spark, data_dir, TRANSACOES))
+
+
+def overruled_sales(bronze: DataFrame) -> DataFrame:
+    """Sales and revenue by month and by ``status_posterior``, the status of a newer row that Silver rejected.
+
+    Of several such rows the last one loaded counts, and of those the one whose status sorts last.
+    """
+    verdict = F.struct("carregado_em", F.expr(trimmed_sql("status")).alias("status"))
+    rejected = bronze.where(~is_valid(TRANSACOES)).groupBy("id_transacao").agg(F.max(verdict).alias("rejected"))
+    return (
+        sales_of(current_rows(bronze, TRANSACOES, through="status"))
+        .join(rejected, "id_transacao")
+        .where("rejected.carregado_em > carregado_em")
+        .groupBy(utc_month("data_transacao").alias("mes"), F.col("rejected.status").alias("status_posterior"))
+        .agg(F.count("*").alias("vendas"), F.sum("valor_total").alias("receita"))
+    )
+
+
+def outdated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that Gold still shows although the shop has since sent word against it, such as a refund."""
+    return overruled_sales(read_bronze(spark, data_dir, TRANSACOES))

@@ -61,6 +61,9 @@ class Entity:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def columns_through(self, last: str) -> list[str]:
+        return self.columns[: self.columns.index(last) + 1]
+
     @property
     def silver_columns(self) -> list[str]:
         return [field.name for field in self.fields + self.derived]

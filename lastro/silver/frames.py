@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +14,19 @@ from lastro.sources.tables import SILVER, read_bronze
 
 @dataclass(frozen=True)
 class Silver:
-    rows_of: Callable[[Entity], DataFrame]
+    spark: SparkSession
+    location: str
+    is_stored: bool
 
     @classmethod
     def from_bronze(cls, spark: SparkSession, location: str) -> Silver:
         """Silver as part of the query's own plan, with nothing stored."""
-        return cls(lambda entity: current_rows(read_bronze(spark, location, entity), entity))
+        return cls(spark, location, is_stored=False)
 
     @classmethod
     def stored(cls, spark: SparkSession, location: str) -> Silver:
         """Silver as the last refresh or merge left it, which spares each analysis the deduplication."""
-        return cls(lambda entity: SilverTable(spark, location, entity).read())
+        return cls(spark, location, is_stored=True)
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Silver:
@@ -35,8 +36,16 @@ class Silver:
             return cls.stored(spark, location)
         return cls.from_bronze(spark, data_dir)
 
-    def table(self, entity: Entity) -> DataFrame:
-        return self.rows_of(entity).selectExpr(*entity.silver_columns)
+    def table(self, entity: Entity, through: str | None = None) -> DataFrame:
+        """The table, or its columns up to ``through``.
+
+        Spark cannot prune the later columns of Bronze by itself, because they help to break ties.
+        """
+        if self.is_stored:
+            rows = SilverTable(self.spark, self.location, entity).read()
+        else:
+            rows = current_rows(read_bronze(self.spark, self.location, entity), entity, through)
+        return rows.selectExpr(*(entity.columns_through(through) if through else entity.silver_columns))
 
     @property
     def clientes(self) -> DataFrame:
@@ -50,6 +59,12 @@ class Silver:
     def transacoes(self) -> DataFrame:
         return self.table(TRANSACOES)
 
+    @property
+    def catalog(self) -> DataFrame:
+        """Each product's id, name, category and subcategory."""
+        return self.table(PRODUTOS, through="subcategoria")
+
     @property
     def sales(self) -> DataFrame:
-        return sales_of(self.transacoes)
+        """The completed transactions, without their payment method."""
+        return sales_of(self.table(TRANSACOES, through="status"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.numbers import cents_sql
 from lastro.functions.text import trimmed_sql
-from lastro.operators.frames import first_per_group
+from lastro.operators.frames import first_per_group, is_small
 from lastro.operators.sequences import Crowded
 from lastro.schemas import CLIENTES, PRODUTOS, TEXT, TRANSACOES, Entity
 
@@ -33,6 +33,13 @@ def _positive(*columns: str) -> dict[str, str]:
 
 _GAP = f"{cents_sql('quantidade * preco_unitario')} / 100 - {cents_sql('valor_total')} / 100"
 
+# Text other than ids is trimmed; these columns have a rule of their own.
+_CLEANED = {
+    "email": f"lower({trimmed_sql('email')})",
+    "estado": f"upper({trimmed_sql('estado')})",
+    "status": trimmed_sql("status", usual=STATUSES),
+}
+
 # The named conditions that a raw Bronze row must meet. A condition that is null has failed.
 RULES = {
     CLIENTES: _present("id_cliente", "nome", "email"),
@@ -43,13 +50,13 @@ RULES = {
     },
     TRANSACOES: {
         **_present("id_transacao", "id_cliente", "id_produto"),
-        **_positive("quantidade", "preco_unitario", "valor_total"),
-        "status": f"{trimmed_sql('status')} IN {STATUSES}",
+        "quantidade": "quantidade > 0",
+        **_positive("preco_unitario", "valor_total"),
+        "status": f"{_CLEANED['status']} IN {STATUSES}",
         "consistencia": f"abs({_GAP}) <= {TOTAL_TOLERANCE}D",
     },
 }
 
-_RECASED = {"email": "lower", "estado": "upper"}
 _DERIVED = {"margem_lucro": "round((preco - custo) / preco, 4)"}
 
 
@@ -70,7 +77,7 @@ def failures(entity: Entity) -> dict[str, Column]:
 def valid_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The rows that meet all rules, with their text cleaned. Ids compare exactly and stay as they are."""
     texts = [field.name for field in entity.fields if field.dataType == TEXT and not field.name.startswith("id_")]
-    cleaned = [f"{_RECASED.get(name, '')}({trimmed_sql(name)}) AS {name}" for name in texts]
+    cleaned = [f"{_CLEANED.get(name) or trimmed_sql(name)} AS {name}" for name in texts]
     return bronze.where(_meets_all_rules(entity)).selectExpr(f"* EXCEPT ({', '.join(texts)})", *cleaned)
 
 
@@ -78,9 +85,10 @@ def winners(rows: DataFrame, entity: Entity, *within: str) -> DataFrame:
     """The newest of the valid rows of each id, or of each id and value of the ``within`` columns.
 
     Rows of one load tie. The one that sorts first by the entity's columns wins, so the outcome does
-    not depend on the order in which rows are read.
+    not depend on the order in which rows are read. A column decides only between rows that agree on
+    all before it, so ``rows`` may lack the last ones if they are not wanted.
     """
-    order = ["carregado_em DESC", *[f"{name} NULLS LAST" for name in entity.columns[1:]]]
+    order = ["carregado_em DESC", *[f"{name} NULLS LAST" for name in entity.columns[1:] if name in rows.columns]]
     return first_per_group(rows, [entity.key, *within], order)
 
 
@@ -99,10 +107,17 @@ def versions(bronze: DataFrame, entity: Entity, crowded: Crowded = True) -> Data
     return winners(rows.repartition(entity.key) if crowded is False else rows, entity, "carregado_em")
 
 
-def current_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
-    """The Silver rows, each with the load time of the version that won."""
+def current_rows(bronze: DataFrame, entity: Entity, through: str | None = None) -> DataFrame:
+    """The Silver rows, or their columns up to ``through``, each with the load time of the version that won.
+
+    Winners are picked both before and after the shuffle, which thins out a hot id early. A small
+    input needs no such care: it is shuffled first, and sorted once and on all cores.
+    """
+    rows = valid_rows(bronze.repartition(entity.key) if is_small(bronze) else bronze, entity)
+    if through:
+        return winners(rows.select(*entity.columns_through(through), "carregado_em"), entity)
     derived = [f"{_DERIVED[field.name]} AS {field.name}" for field in entity.derived]
-    return winners(valid_rows(bronze, entity), entity).selectExpr(*entity.columns, *derived, "carregado_em")
+    return winners(rows, entity).selectExpr(*entity.columns, *derived, "carregado_em")
 
 
 def sales_of(transactions: DataFrame) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.functions.dates import utc_date
-from lastro.schemas import CLIENTES, DATE, LOADED_AT, PRODUTOS, TEXT, TRANSACOES, Entity, schema_of
+from lastro.schemas import CLIENTES, DATE, ENTITIES, LOADED_AT, PRODUTOS, TEXT, TRANSACOES, Entity, schema_of
+from lastro.session import side_by_side
 from lastro.silver.rules import current_rows, precedence
 from lastro.sources import files
-from lastro.sources.stores import BatchLog, by_period
+from lastro.sources.stores import BatchLog, batch_name, by_period
 from lastro.sources.tables import no_rows
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized
 
+log = logging.getLogger(__name__)
+
 INSERTED, UPDATED, UNCHANGED = "inserido", "atualizado", "inalterado"
 
 # If 'true', a refresh files Silver by day, which suits very large tables. A table then stays that way.
@@ -31,7 +36,12 @@ _LAYOUTS = {
 
 _MERGE = "mescla"
 
-OnChange = Callable[[DataFrame], None]
+
+class Position(NamedTuple):
+    """A state of a Silver table: which full refresh it started from, and how many merges have followed."""
+
+    refresh: str
+    merges: int
 
 
 class SilverTable:
@@ -45,6 +55,7 @@ class SilverTable:
         entry = schema_of(id=TEXT, acao=TEXT, campos_alterados=TEXT, antes=image, depois=image)
         self._feed = BatchLog(spark, f"{self.path}/_changes/feed", entry)
         self._merge_note = f"{self.path}/_changes/note"
+        self._refresh_note = f"{self.path}/_changes/refresh"
 
     @property
     def table(self) -> KeyedTable:
@@ -58,14 +69,21 @@ class SilverTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def changes(self) -> DataFrame:
-        """What merges have done since the last full refresh.
+    def position(self) -> Position:
+        """Where the table stands, for a reader of its changes. A refresh gets its name when it is first asked for."""
+        self._apply_noted_entry()
+        if not files.read_note(self.spark, self._refresh_note):
+            files.write_note(self.spark, self._refresh_note, uuid.uuid4().hex)
+        return Position(files.read_note(self.spark, self._refresh_note), self._feed.batches_written(_MERGE))
+
+    def changes(self, after_merges: int = 0) -> DataFrame:
+        """What merges have done since the last full refresh, leaving out the first ``after_merges``.
 
         One row per merge and id whose winning row was replaced: ``id``, ``acao``,
         ``campos_alterados`` and the rows ``antes`` and ``depois``. A row that was only sent again
         is 'inalterado'; it moves the load time and nothing else.
         """
-        return self._feed.read()
+        return self._feed.read_by_batch().where(F.col("lote") >= batch_name(_MERGE, after_merges)).drop("lote")
 
     def create(self) -> None:
         if not self.exists():
@@ -76,22 +94,23 @@ class SilverTable:
         wants_daily = self.spark.conf.get(DAILY_FOLDERS_SETTING, "false").lower() == "true"
         table = self._layout(daily=True) if wants_daily else self.table
         table.overwrite(self._stamped(current_rows(bronze, self.entity)))
+        log.info("Refreshed %s", self.path)
 
-    def merge(self, bronze: DataFrame, on_change: OnChange | None = None) -> None:
+    def merge(self, bronze: DataFrame) -> None:
         """Take in new Bronze rows, with the outcome of a full refresh over old and new together.
 
         The changes go to the feed first and are applied from there, so a merge that was stopped is
-        completed by the next one. ``on_change`` gets them once the table shows them, and again
-        after a stop. The first rows of a table that does not exist yet are a refresh.
+        completed by the next one. The first rows of a table that does not exist yet are a refresh.
         """
         if not self.exists():
             self.refresh(bronze)
             return
-        self._apply_noted_entry(on_change)
+        self._apply_noted_entry()
         entry = self._feed.next_batch(_MERGE)
         files.write_note(self.spark, self._merge_note, entry)
         self._feed.write(entry, self._changes_from(materialized(current_rows(bronze, self.entity))))
-        self._apply_noted_entry(on_change)
+        self._apply_noted_entry()
+        log.info("Merged %s into %s", entry, self.path)
 
     def _layout(self, daily: bool) -> KeyedTable:
         schema = self.entity.silver_schema
@@ -117,15 +136,12 @@ class SilverTable:
             .withColumn("acao", action)
         )
 
-    def _apply_noted_entry(self, on_change: OnChange | None) -> None:
+    def _apply_noted_entry(self) -> None:
         """Apply the feed entry of the merge that is under way, provided it was written to the end."""
         entry = files.read_note(self.spark, self._merge_note)
         if entry in ("", self._feed.next_batch(_MERGE)):
             return
-        changes = self._feed.read_batch(entry)
-        self.table.upsert(self._stamped(changes.select("depois.*")))
-        if on_change:
-            on_change(changes.where(F.col("acao") != UNCHANGED))
+        self.table.upsert(self._stamped(self._feed.read_batch(entry).select("depois.*")))
         files.write_note(self.spark, self._merge_note, "")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
@@ -138,6 +154,12 @@ class SilverTable:
         return rows.withColumns(checks | {"atualizado_em": F.current_timestamp()})
 
 
+def silver_sql(spark: SparkSession, location: str) -> dict[str, str]:
+    """For each stored Silver table, by name, the query that reads its current rows."""
+    queries = side_by_side(spark, lambda entity: SilverTable(spark, location, entity).table.sql(), ENTITIES)
+    return {entity.name: query for entity, query in zip(ENTITIES, queries)}
+
+
 def both_images(changes: DataFrame) -> DataFrame:
-    """The outgoing and the incoming rows of a set of changes, as plain Silver rows."""
-    return changes.select(F.inline(F.array_compact(F.array("antes", "depois"))))
+    """The outgoing and the incoming rows of the real changes, as plain Silver rows."""
+    return changes.where(F.col("acao") != UNCHANGED).select(F.inline(F.array_compact(F.array("antes", "depois"))))

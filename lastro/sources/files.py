@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -32,6 +36,15 @@ def bytes_under(spark: SparkSession, folder: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below ``parent``. It is removed when the block succeeds and kept if the block fails."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    yield folder
+    store, location = resolve(spark, folder)
+    store.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Keep a line of text about a step that is under way. Empty text says that the step is over."""
     store, location = resolve(spark, path)

@@ -34,15 +34,6 @@ def _bronze_input(spark: SparkSession, location: str, entity: Entity) -> str:
     return in_lakehouse if files.exists(spark, in_lakehouse) else bronze_path(location, entity)
 
 
-def quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def folder_sql(spark: SparkSession, path: str) -> str:
-    """A Parquet folder as a table in SQL. Spark lists it anew for every query."""
-    return f"parquet.{quoted(files.qualified(spark, path))}"
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

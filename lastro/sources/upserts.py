@@ -9,6 +9,7 @@ the trickle for old periods stays pending until it is worth a rewrite too.
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import replace
 from datetime import date
 from itertools import accumulate
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from lastro.operators.frames import stacked
-from lastro.operators.joins import lookup
+from lastro.operators.joins import having_keys, lookup
 from lastro.schemas import optional
 from lastro.sources import files
+from lastro.sources.catalog import folder_sql
 from lastro.sources.stores import BatchLog, PartitionedTable, Partitioning, batch_name
-from lastro.sources.tables import folder_sql, no_rows
 from lastro.sources.workspace import materialized, short_lived_steps
 
+log = logging.getLogger(__name__)
+
 # The default keeps the keys of the pending changes under Spark's default broadcast threshold, so
 # readers need no shuffle. Raise the two together; beyond the threshold Spark shuffles the join.
 PENDING_BYTES_SETTING = "spark.lastro.maxPendingBytes"
@@ -43,8 +46,6 @@ class KeyedTable:
         self.settled = PartitionedTable(spark, path, schema, partitioning)
         change = StructType([*schema, optional("retirada", BooleanType())])
         self._pending = BatchLog(spark, f"{path}/_pending/rows", change)
-        self._staged_periods = replace(self.settled, path=f"{path}/_staging/periods")
-        self._staged_pending = replace(self._pending, path=f"{path}/_staging/pending")
         self._staging_note = f"{path}/_staging/note"
 
     def exists(self) -> bool:
@@ -64,29 +65,27 @@ class KeyedTable:
     def sql(self) -> str:
         """``read`` as a query for a view, which lists the folders anew each time it runs.
 
-        A table that has only ever been overwritten is a plain scan; ask again after its first change.
+        The log of changes is created if need be, so that the view also shows changes made after it.
         """
+        self._pending.create()
         columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
-        settled = f"SELECT {columns} FROM {folder_sql(self.spark, self.path)}"
-        if not self._pending.exists():
-            return settled
         return f"""
             WITH pending AS (SELECT * FROM {folder_sql(self.spark, self._pending.path)})
-            {settled} ANTI JOIN pending USING ({keys})
+            SELECT {columns} FROM {folder_sql(self.spark, self.path)} ANTI JOIN pending USING ({keys})
             UNION ALL SELECT {columns} FROM ({self._newest_sql("pending")}) WHERE NOT retirada
         """
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. Views that look for pending changes go on working, and find none."""
-        took_changes = self._pending.exists()
+        had_log = self._pending.exists()
         self.settled.overwrite(rows)
-        if took_changes:
+        if had_log:
             self._pending.create()
 
     def matching(self, scope: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``scope``, for a writer that is about to replace them."""
         self.recover()
-        return lookup(self.read(), scope.select(self.keys), self.keys, "left_semi")
+        return having_keys(self.read(), scope, self.keys)
 
     def upsert(self, rows: DataFrame, dropping: DataFrame | None = None) -> None:
         """Swap the stored rows with the keys of ``rows`` for those, and drop the other keys in ``dropping``.
@@ -116,25 +115,31 @@ class KeyedTable:
         self.recover()
         if not self._pending.batches_written(_WRITER):
             return
-        with short_lived_steps(self.spark):
+        with short_lived_steps(self.spark), files.scratch_folder(self.spark, f"{self.path}/_staging") as staging:
             newest = materialized(self._newest(self._complete_batches()))
-            outgoing = lookup(self.settled.read(), newest.select(self.keys), self.keys, "left_semi")
-            moving = stacked([outgoing, newest.where("NOT retirada")])
+            moving = stacked([having_keys(self.settled.read(), newest, self.keys), newest.where("NOT retirada")])
             places = materialized(moving.select(*self.keys, self.settled.partitioning.value.alias("period")))
             busiest = _busiest(dict(places.groupBy("period").count().collect()), leaving)
-            waiting = lookup(newest, places.where(~F.col("period").isin(busiest)), self.keys, "left_semi")
-            self._staged_periods.overwrite(self.read(busiest))
-            self._staged_pending.write(_FIRST_BATCH, waiting)
-        files.write_note(self.spark, self._staging_note, json.dumps([period.isoformat() for period in busiest]))
-        self.recover()
+            log.info("Compacting %d periods of %s", len(busiest), self.path)
+
+            periods, waiting = self._staged(staging)
+            periods.overwrite(self.read(busiest))
+            waiting.write(_FIRST_BATCH, having_keys(newest, places.where(~F.col("period").isin(busiest)), self.keys))
+            files.write_note(self.spark, self._staging_note, json.dumps([staging, *map(str, busiest)]))
+            self.recover()
 
     def recover(self) -> None:
         """Finish a compaction whose outcome has been staged, if there is one."""
         if note := files.read_note(self.spark, self._staging_note):
-            self.settled.copy_periods(self._staged_periods, [date.fromisoformat(day) for day in json.loads(note)])
-            self._pending.start_over(_FIRST_BATCH, self._staged_pending.read_batch(_FIRST_BATCH))
+            staging, *days = json.loads(note)
+            periods, waiting = self._staged(staging)
+            left_over = waiting.read_batch(_FIRST_BATCH)
+            self.settled.copy_periods(periods, [date.fromisoformat(day) for day in days])
+            self._pending.start_over(_FIRST_BATCH, left_over)
             files.write_note(self.spark, self._staging_note, "")
-            self._staged_periods.overwrite(no_rows(self.spark, self.schema))
+
+    def _staged(self, folder: str) -> tuple[PartitionedTable, BatchLog]:
+        return replace(self.settled, path=f"{folder}/periods"), replace(self._pending, path=f"{folder}/pending")
 
     def _complete_batches(self) -> DataFrame:
         return self._pending.read_by_batch().where(F.col("lote") < self._pending.next_batch(_WRITER))

@@ -61,14 +61,12 @@ def step_folder(spark: SparkSession) -> str:
 @contextmanager
 def short_lived_steps(spark: SparkSession) -> Iterator[None]:
     """Remove the steps that are stored inside the block when it ends, so that a stream leaves none behind."""
-    folder = new_folder(spark, "steps")
-    outer = _short_lived_folder.set(folder)
-    try:
-        yield
-    finally:
-        _short_lived_folder.reset(outer)
-        store, location = files.resolve(spark, folder)
-        store.delete(location, True)
+    with files.scratch_folder(spark, f"{shared_folder(spark)}/lastro") as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:

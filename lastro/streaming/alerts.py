@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import hours_between, shifted, utc_date
 from lastro.functions.labels import stock_level
 from lastro.operators.frames import stacked
-from lastro.operators.joins import lookup
+from lastro.operators.joins import having_keys, lookup
 from lastro.operators.sequences import crowded_keys, previous, timeline
 from lastro.schemas import BIGINT, CLIENTES, DOUBLE, PRODUTOS, TEXT, TIMESTAMP, TRANSACOES, schema_of
 from lastro.silver.rules import PENDING, valid_rows, winners
@@ -167,10 +167,10 @@ class EarlyPurchases:
         purchases = arrivals.where(F.isnotnull("id_transacao")).withColumnRenamed("carregado_em", bought)
         self._customers.write(batch, customers)
 
-        sightings = lookup(self._customers.read(), arrivals.select("id_cliente").distinct(), "id_cliente", "left_semi")
+        sightings = having_keys(self._customers.read(), arrivals.select("id_cliente").distinct(), "id_cliente")
         first_seen = sightings.groupBy("id_cliente").agg(F.min(joined).alias(joined))
         sent_again = self.table.matching(purchases.select(self.table.keys).distinct())
-        awaited = lookup(self.table.read(), customers.select("id_cliente").distinct(), "id_cliente", "left_semi")
+        awaited = having_keys(self.table.read(), customers.select("id_cliente").distinct(), "id_cliente")
         reopened = stacked([sent_again, awaited]).select(purchases.columns)
         early = (
             lookup(stacked([purchases, reopened]), first_seen, "id_cliente", "left")

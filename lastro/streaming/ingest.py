@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.bronze.documents import judge
 from lastro.bronze.notices import NoticeLedger
 from lastro.bronze.store import BronzeStore
 from lastro.functions.dates import utc_date
@@ -23,7 +22,7 @@ from lastro.streaming.runner import CATCH_UP, Pace, follow
 
 def load_arrivals(files: DataFrame, store: BronzeStore, pace: Pace = CATCH_UP) -> None:
     """Load a stream of landing files into Bronze, each file exactly once across stops and restarts."""
-    follow(files, lambda rows, batch: store.store(judge(spread(rows)), batch), store.location, "arquivos", pace)
+    follow(files, lambda rows, batch: store.load(spread(rows), batch=batch), store.location, "arquivos", pace)
 
 
 def loads_by_day(store: BronzeStore) -> DataFrame:
@@ -55,7 +54,7 @@ def ingest_on_upload_event(
     ledger = NoticeLedger(BronzeStore(spark, output or new_folder(spark, "bronze")))
 
     def handle(deliveries: DataFrame, batch: str) -> None:
-        ledger.handle(deliveries, spread(read_landing(spark, data_dir)), batch)
+        ledger.handle(deliveries, read_landing(spark, data_dir), batch)
 
     follow(stream_upload_events(spark, data_dir, pace.files_per_batch), handle, ledger.store.location, "eventos", pace)
     return ledger.outcomes()
@@ -68,8 +67,8 @@ def run_chain(files: DataFrame, lakehouse: Lakehouse, as_of: date | None = None,
     without reading old Bronze. A batch counts as done only after its last stage, so a restart
     repeats an unfinished one from the start.
     """
-    if all(lakehouse.silver(entity).exists() for entity in ENTITIES):
-        lakehouse.gold.publish(lakehouse.silver_location, as_of)
+    if lakehouse.has_silver():
+        lakehouse.publish(as_of)
     else:
         lakehouse.rebuild(as_of)
 
@@ -77,9 +76,9 @@ def run_chain(files: DataFrame, lakehouse: Lakehouse, as_of: date | None = None,
         def merge(entity: Entity) -> None:
             lakehouse.silver(entity).merge(lakehouse.bronze.table(entity).read_batch(batch))
 
-        if lakehouse.bronze.store(judge(spread(rows)), batch).rows:
+        if lakehouse.bronze.load(spread(rows), batch=batch).rows:
             side_by_side(lakehouse.spark, merge, ENTITIES)
-            lakehouse.gold.publish(lakehouse.silver_location, as_of)
+            lakehouse.publish(as_of)
 
     follow(files, handle, lakehouse.bronze.location, "cadeia", pace)
 

@@ -38,7 +38,7 @@ def stream_silver_transacoes(
 def _keep_current(
     spark: SparkSession, data_dir: str, output: str | None, pace: Pace, kind: type[SalesSummary]
 ) -> DataFrame:
-    """A summary has to see every change to its Silver table, so each job merges into one of its own."""
+    """A table has one writer at a time, so each of these streams merges into a Silver table of its own."""
     output = output or new_folder(spark, "summary")
     summary = kind(SilverTable(spark, f"{output}/_state/{kind.name}", TRANSACOES), output)
     stream = stream_bronze(spark, data_dir, TRANSACOES, pace.files_per_batch)
@@ -60,12 +60,26 @@ def stream_customer_value(
     return _keep_current(spark, data_dir, output, pace, CustomerValue)
 
 
+def _new_orders(bronze: DataFrame) -> DataFrame:
+    """Each order once, in the batch that brings it first, whatever its status and however often it is sent.
+
+    ``dropDuplicates`` would shuffle every copy of a hot order to one task; an aggregation folds
+    them first. An order is new as long as all its sightings bear the time of one batch.
+    """
+    return (
+        valid_rows(bronze, TRANSACOES)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("id_transacao", "id_produto", "data_transacao")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )
+
+
 def stream_category_windows(
     spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Live order intake per category in 24-hour windows that start every six hours.
 
-    Stream state lets each order through once, whatever its status and however often it is sent.
     New orders are counted per product and six hours before they meet the product table, and added
     to the windows that they touch. A window remembers its last batch, so a replay adds nothing.
     """
@@ -89,7 +103,6 @@ def stream_category_windows(
             .agg(F.coalesce(already_added, F.sum("pedidos")).alias("pedidos"), F.lit(batch).alias("ultimo_lote"))
         )
 
-    rows = valid_rows(stream_bronze(spark, data_dir, TRANSACOES, pace.files_per_batch), TRANSACOES)
-    orders = rows.select("id_transacao", "id_produto", "data_transacao").dropDuplicates()
-    follow(orders, handle, output, "janelas", pace)
+    orders = _new_orders(stream_bronze(spark, data_dir, TRANSACOES, pace.files_per_batch))
+    follow(orders, handle, output, "janelas", pace, mode="update")
     return windows.read().drop("ultimo_lote")

@@ -195,8 +195,9 @@ class _AwkwardShop:
 
     def notices(self, files: list[dict]) -> list[dict]:
         names = [file["arquivo"] for file in files]
+        blank = (None, "")
         rows = [
-            notice(key, self.pick(*names, odd=(None, "", "sumiu.json"), rate=0.15), self.pick("entrada", odd=(None, "")))
+            notice(key, self.pick(*names, odd=(*blank, "sumiu.json"), rate=0.15), self.pick("entrada", odd=blank))
             for key in range(70)
         ]
         return self.random.choices(rows, k=110)

@@ -13,14 +13,16 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopped_at(owner, method: str, when: Callable[..., bool] = lambda *arguments, **options: True) -> Iterator[None]:
-    """Fail the first call of ``owner.method`` that meets ``when``, and expect the block to fail by it."""
+def stopped_at(owner, method: str, when: Callable[..., bool] | None = None, after: bool = False) -> Iterator[None]:
+    """Fail just before, or ``after``, the call of ``owner.method`` that meets ``when``; the block must fail by it."""
     original = getattr(owner, method)
 
     def failing(*arguments, **options):
-        if when(*arguments, **options):
-            raise Stop("stopped on purpose")
-        return original(*arguments, **options)
+        if when and not when(*arguments, **options):
+            return original(*arguments, **options)
+        if after:
+            original(*arguments, **options)
+        raise Stop("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
         patch.setattr(owner, method, failing)

@@ -76,7 +76,10 @@ REASONS = {
             sale_with(f'"data_transacao": "{bad}"')
             for bad in ("2025-01-01", "2025-02-30T00:00:00", "2025-01-01T24:00:00", "2025-01-01T10:00:00 UTC")
         ],
-        *[customer_with(f'"data_cadastro": {bad}') for bad in ('"2023-02-29"', '"2024-1-5"', '"2024-01-05T00"', 20240105)],
+        *[
+            customer_with(f'"data_cadastro": {bad}')
+            for bad in ('"2023-02-29"', '"2024-1-5"', '"2024-01-05T00"', 20240105)
+        ],
         *[customer_with(f'"endereco": {bad}') for bad in ("{}", '["Rua A"]')],
     ],
     None: [

@@ -33,21 +33,22 @@ def tuples(rows, *columns) -> list[tuple]:
 
 
 def test_one_document_from_landing_to_every_view_across_a_stop(spark, tmp_path):
-    lakehouse = Lakehouse(spark, str(tmp_path / "loja d'água"), "amostra")
+    lakehouse = Lakehouse(spark, str(tmp_path / "loja d'água"), "amostra_")
     files = frame(spark, "landing_files", [landing("amostra.json", SAMPLE)])
     with stopped_at(SilverTable, "refresh"):
         lakehouse.run(files)
-    assert not spark.catalog.databaseExists("amostra")
+    assert not spark.catalog.databaseExists("amostra_analytics")
     lakehouse.run(files, as_of=date(2024, 4, 8))
 
     view = lakehouse.gold.read
     assert lakehouse.bronze.table(TRANSACOES).read().count() == 4
-    assert tuples(view("resumo_clientes"), "id_cliente", "total_transacoes", "valor_total_gasto", "ultima_transacao") == [
+    customers, products = view("resumo_clientes"), view("performance_produtos")
+    assert tuples(customers, "id_cliente", "total_transacoes", "valor_total_gasto", "ultima_transacao") == [
         ("C1", 2, 290.0, at("2024-04-02")),
         ("C2", 1, 5.0, at("2024-04-02 09:15")),
         ("C3", 0, 0.0, None),
     ]
-    assert tuples(view("performance_produtos"), "id_produto", "margem_lucro", "receita_total", "preco_medio_vendido") == [
+    assert tuples(products, "id_produto", "margem_lucro", "receita_total", "preco_medio_vendido") == [
         ("P1", 0.25, 290.0, 75.0),
         ("P2", None, 0.0, None),
     ]
@@ -68,7 +69,8 @@ def test_one_document_from_landing_to_every_view_across_a_stop(spark, tmp_path):
 
 
 def test_labels_and_the_thirty_days_at_their_bounds(spark, tmp_path):
-    segments = {0: "Sem Compras", 1: "Baixo Valor", 5: "Baixo Valor", 6: "Valor Médio", 10: "Valor Médio", 11: "Alto Valor"}
+    segments = {0: "Sem Compras", 1: "Baixo Valor", 5: "Baixo Valor"}
+    segments |= {6: "Valor Médio", 10: "Valor Médio", 11: "Alto Valor"}
     levels = {1: "Estoque Baixo", 10: "Estoque Baixo", 11: "Estoque Médio", 50: "Estoque Médio", 51: "Bem Estoqueado"}
     dated = {1: "2025-05-30 23:59:59.999999", 2: "2025-05-31", 4: "2025-12-01"}
     data_dir = write_tables(
@@ -85,9 +87,9 @@ def test_labels_and_the_thirty_days_at_their_bounds(spark, tmp_path):
 
 
 def test_views_follow_silver_and_the_calendar_without_being_published_again(spark, tmp_path):
-    lakehouse = Lakehouse(spark, str(tmp_path), "ao_vivo")
+    lakehouse = Lakehouse(spark, str(tmp_path), "ao_vivo_")
     lakehouse.create()
-    lakehouse.gold.publish(lakehouse.silver_location)
+    lakehouse.publish()
     assert tuples(lakehouse.gold.control_totals()) == sorted((name, 0, 0.0) for name in VIEWS)
 
     signed_up = datetime.now(timezone.utc).date()
@@ -96,6 +98,10 @@ def test_views_follow_silver_and_the_calendar_without_being_published_again(spar
     ((value, days),) = tuples(lakehouse.gold.read("valor_vida_cliente"), "valor_vida", "dias_desde_cadastro")
     assert value == 10.0 and 0 <= days <= (datetime.now(timezone.utc).date() - signed_up).days
 
+    amended = sale(units=3, carregado_em=at("2025-02-01"))
+    lakehouse.silver(TRANSACOES).merge(frame(spark, "bronze_transacoes", [amended]))
+    assert tuples(lakehouse.gold.read("valor_vida_cliente"), "numero_transacoes", "valor_vida") == [(1, 30.0)]
+
 
 def test_a_failed_ingest_starts_no_later_stage(spark, tmp_path):
     with pytest.raises(RejectedFilesError):
@@ -107,13 +113,13 @@ def test_daily_sales_restate_only_the_affected_days(spark, tmp_path):
     daily = DailySales(SilverTable(spark, str(tmp_path), TRANSACOES), str(tmp_path))
     old = [sale("kept", data_transacao=at("2023-05-05")), sale("moved"), sale("gone", data_transacao=at("2024-01-09"))]
     daily.absorb(frame(spark, "bronze_transacoes", old))
-    untouched = set(tmp_path.glob("*/periodo=2023-*/*.parquet"))
+    untouched = set(tmp_path.glob("*/*=2023-*/*.parquet"))
 
     newer = {"carregado_em": at("2025-06-01")}
     corrections = [old[1] | newer | {"data_transacao": at("2025-02-02")}, old[2] | newer | {"status": "cancelled"}]
     daily.absorb(frame(spark, "bronze_transacoes", corrections))
     assert tuples(daily.read(), "data_venda", "total_transacoes") == [(date(2023, 5, 5), 1), (date(2025, 2, 2), 1)]
-    assert len(untouched) == 2 and untouched == set(tmp_path.glob("*/periodo=2023-*/*.parquet"))
+    assert len(untouched) == 2 and untouched == set(tmp_path.glob("*/*=2023-*/*.parquet"))
 
 
 def test_a_buyer_vanishes_with_their_only_sale(spark, tmp_path):
@@ -123,6 +129,19 @@ def test_a_buyer_vanishes_with_their_only_sale(spark, tmp_path):
     assert tuples(value.read(), "id_cliente", "valor_vida") == [("C2", 10.0)]
 
 
+def test_summaries_catch_up_with_merges_and_refreshes_made_by_others(spark, tmp_path):
+    silver = SilverTable(spark, str(tmp_path), TRANSACOES)
+    daily, value = DailySales(silver, str(tmp_path)), CustomerValue(silver, str(tmp_path))
+    daily.absorb(frame(spark, "bronze_transacoes", [sale("T1")]))
+    value.absorb(frame(spark, "bronze_transacoes", [sale("T2", data_transacao=at("2025-03-01"))]))
+    daily.absorb(frame(spark, "bronze_transacoes", [sale("T3")]))
+    assert tuples(daily.read(), "data_venda", "total_transacoes") == [(date(2025, 1, 1), 2), (date(2025, 3, 1), 1)]
+
+    silver.refresh(frame(spark, "bronze_transacoes", [sale(id_cliente="C9")]))
+    value.catch_up()
+    assert tuples(value.read(), "id_cliente", "valor_vida") == [("C9", 10.0)]
+
+
 def test_a_backfill_replaces_one_month_even_with_nothing(spark, tmp_path):
     def source(name: str, months: list[int]) -> str:
         rows = [sale(f"{name}{month}", data_transacao=at(f"2025-0{month}-01")) for month in months]
@@ -131,5 +150,6 @@ def test_a_backfill_replaces_one_month_even_with_nothing(spark, tmp_path):
     output, new = str(tmp_path / "export"), source("new", [1, 2])
     sales_fact_export(spark, source("old", [1, 2, 3]), output)
     sales_fact_export(spark, new, output, month=date(2025, 2, 14))
-    assert tuples(sales_fact_export(spark, new, output, month=date(2025, 3, 1)), "id_transacao") == [("new2",), ("old1",)]
+    backfilled = sales_fact_export(spark, new, output, month=date(2025, 3, 1))
+    assert tuples(backfilled, "id_transacao") == [("new2",), ("old1",)]
     assert tuples(sales_fact_export(spark, new, output), "id_transacao") == [("new1",), ("new2",)]

@@ -43,7 +43,8 @@ def auc(scores: pd.Series, positive: pd.Series) -> float:
 
 
 def spend(sales: pd.DataFrame, first: date, last: date, buyer_ids: pd.Index) -> pd.Series:
-    return sales[sales.dia.between(first, last)].groupby("id_cliente").valor_total.sum().reindex(buyer_ids, fill_value=0)
+    totals = sales[sales.dia.between(first, last)].groupby("id_cliente").valor_total.sum()
+    return totals.reindex(buyer_ids, fill_value=0)
 
 
 def test_churn_ranks_better_than_recency_and_is_calibrated(spark, medium_dir, sales):
@@ -175,7 +176,9 @@ def test_a_products_own_cost_does_not_move_its_estimate(spark, medium_dir):
 PREDICTIONS = {
     "churn": lambda sales, products, path: buyers.churn(sales, QUARTER_START, path).drop("saiu"),
     "value": lambda sales, products, path: buyers.value_forecast(sales, QUARTER_START, path).drop("valor_real"),
-    "demand": lambda sales, products, path: demand.backtest(sales, products, QUARTER_START, path).drop("quantidade_real"),
+    "demand": lambda sales, products, path: (
+        demand.backtest(sales, products, QUARTER_START, path).drop("quantidade_real")
+    ),
     "products": lambda sales, products, path: (
         recommendations.recommendations(sales, products, QUARTER_START, path).drop("comprou")
     ),

@@ -11,13 +11,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lastro.operators import sequences
+from lastro.operators import joins, sequences
 from lastro.operators.asof import as_of_join, total_until
 from lastro.operators.communities import communities
 from lastro.operators.components import connected_components
 from lastro.operators.frames import stacked
 from lastro.operators.itemsets import Baskets
-from lastro.operators.joins import tiled_pairs
+from lastro.operators.joins import having_keys, tiled_pairs
 from lastro.operators.pagerank import both_ways, pagerank
 from lastro.operators.ranks import scan_whole_table, value_ranks
 from lastro.operators.similarity import near_texts
@@ -83,12 +83,10 @@ def test_as_of_join_and_running_totals_at_equal_times(spark, chance):
 
 def test_value_ranks_count_smaller_and_equal_numbers(spark, chance):
     rows = [(chance.choice("aab"), chance.choice([0.0, -2.5, 1e300, chance.uniform(-9, 9)])) for _ in range(300)]
-    expected = {
-        (key, value, rows.count((key, value)), sum(k == key and v < value for k, v in rows), sum(k == key for k, _ in rows))
-        for key, value in rows
-    }
-    ranks = value_ranks(table(spark, "key value", rows), ["key"], "value").select("key", "value", "equal", "below", "size")
-    assert {tuple(row.values()) for row in records(ranks)} == expected
+    groups = {key: sorted(value for other, value in rows if other == key) for key in "ab"}
+    expected = {(key, n, groups[key].count(n), groups[key].index(n), len(groups[key])) for key, n in rows}
+    ranks = value_ranks(table(spark, "key value", rows), ["key"], "value")
+    assert {tuple(row.values()) for row in records(ranks.select("key", "value", "equal", "below", "size"))} == expected
 
 
 def test_a_whole_table_is_numbered_across_range_partitions(spark, setting, chance):
@@ -98,10 +96,20 @@ def test_a_whole_table_is_numbered_across_range_partitions(spark, setting, chanc
     assert sorted((row["place"], (row["a"], row["b"])) for row in records(numbered)) == list(enumerate(sorted(rows)))
 
 
+@pytest.mark.parametrize("filter_words", [8, 2**21])
+def test_a_bloom_filter_loses_no_key_and_lets_no_other_through(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "is_small", lambda rows: False)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    stored = spark.range(5000).selectExpr("string(id % 1000) AS key", "id")
+    found = having_keys(stored, spark.range(0, 2000, 7).selectExpr("string(id) AS key"), "key")
+    assert sorted(row["id"] for row in records(found)) == [number for number in range(5000) if number % 1000 % 7 == 0]
+
+
 def test_tiles_give_each_pair_once(spark):
     groups = {"large": range(23), "pair": range(2), "single": range(1)}
     members = table(spark, "name item", [(name, item) for name, items in groups.items() for item in items])
-    pairs = [(row["name"], row["a"]["item"], row["b"]["item"]) for row in records(tiled_pairs(members, ["name"], "item", 4))]
+    found = records(tiled_pairs(members, ["name"], "item", 4))
+    pairs = [(row["name"], row["a"]["item"], row["b"]["item"]) for row in found]
     assert sorted(pairs) == sorted((name, *pair) for name, items in groups.items() for pair in combinations(items, 2))
 
 
@@ -109,7 +117,7 @@ def test_tiles_give_each_pair_once(spark):
 def test_itemsets_equal_counting_every_subset(spark, chance, large_baskets):
     baskets = [chance.sample(range(14), chance.randint(1, 4)) for _ in range(60)]
     baskets += [chance.sample(range(4, 12 + large_baskets // 2), 6) for _ in range(large_baskets)]
-    rows = table(spark, "basket product", [(number, item) for number, items in enumerate(baskets) for item in items * 2])
+    rows = table(spark, "basket product", [(key, item) for key, items in enumerate(baskets) for item in items * 2])
     subsets = Counter(part for items in baskets for size in range(2, 7) for part in combinations(sorted(items), size))
 
     found = records(stacked(Baskets(rows, ["basket"], "product", giant_above=4).frequent_sets(3)))
@@ -136,7 +144,8 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, chance):
             root[a] = root[b] = min(root[a], root[b])
 
     found = records(connected_components(table(spark, "a b", links), "a", "b"))
-    assert sorted((row["node"], row["root"]) for row in found) == sorted(item for item in root.items() if len(set(item)) > 1)
+    expected = sorted((node, smallest) for node, smallest in root.items() if node != smallest)
+    assert sorted((row["node"], row["root"]) for row in found) == expected
 
 
 def test_pagerank_is_within_its_tolerance_of_the_exact_solution(spark, chance):

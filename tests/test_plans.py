@@ -13,6 +13,7 @@ from lastro.bronze.documents import bronze_rows, judge
 from lastro.gold.views import view, view_over
 from lastro.operators.joins import lookup
 from lastro.schemas import ENTITIES, TRANSACOES
+from lastro.silver import rules
 from lastro.silver.frames import Silver
 from lastro.silver.refresh import refresh_all
 from lastro.sources.tables import read_landing
@@ -30,7 +31,9 @@ def full_plans(setting):
     setting("spark.sql.debug.maxToStringFields", 1_000)
 
 
-def test_silver_pushes_its_filters_down_and_deduplicates_before_its_one_shuffle(spark, small_dir):
+def test_silver_pushes_its_filters_down_and_deduplicates_before_its_one_shuffle(spark, small_dir, monkeypatch):
+    assert plan_of(Silver.from_bronze(spark, small_dir).transacoes).count("Exchange") == 1
+    monkeypatch.setattr(rules, "is_small", lambda rows: False)
     above, below = plan_of(Silver.from_bronze(spark, small_dir).transacoes).split("Exchange")
     assert "WindowGroupLimit" in below
     assert "GreaterThan(valor_total,0.0)" in below.split("PushedFilters")[1]
@@ -44,8 +47,9 @@ def test_a_view_over_stored_silver_reads_only_what_it_needs(spark, small_dir, tm
 
 
 def test_a_filter_does_not_parse_documents_again(spark, small_dir):
-    plan = plan_of(bronze_rows(judge(read_landing(spark, small_dir)).where("status = 'sucesso'"), TRANSACOES))
-    assert plan.count("from_json(") == 1 + len(ENTITIES)
+    documents = judge(read_landing(spark, small_dir))
+    plan = plan_of(bronze_rows(documents.where("status = 'sucesso'"), TRANSACOES))
+    assert plan.count("from_json(") == plan_of(documents).count("from_json(") == 2 + len(ENTITIES)
     assert "Exchange" not in plan
 
 

@@ -8,8 +8,10 @@ import pytest
 
 from lastro.schemas import CLIENTES, ENTITIES, PRODUTOS, TRANSACOES
 from lastro.silver.rules import current_rows
-from lastro.silver.store import SilverTable
-from lastro.sources.stores import BatchLog, PartitionedTable
+from lastro.silver.store import DAILY_FOLDERS_SETTING, SilverTable
+from lastro.sources import files
+from lastro.sources.stores import BatchLog
+from lastro.sources.upserts import PENDING_BYTES_SETTING, KeyedTable
 from lastro.specs import spec
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import at, customer, frame, product, records, sale
@@ -90,17 +92,37 @@ def test_merges_in_any_order_equal_a_full_refresh(spark, awkward_dir, awkward_ro
         silver.merge(bronze(spark, entity, rows[part::3]))
     assert_same_rows(silver.read().select(entity.silver_columns), run_sql(spec(f"silver_{entity.name}"), awkward_dir))
 
-    files, changes = silver.read().inputFiles(), silver.changes().count()
+    stamped_rows, changes = silver.read().toArrow(), silver.changes().count()
     silver.merge(bronze(spark, entity, rows))
-    assert (sorted(silver.read().inputFiles()), silver.changes().count()) == (sorted(files), changes)
+    assert_same_rows(silver.read(), stamped_rows)
+    assert silver.changes().count() == changes
 
 
-@pytest.mark.parametrize("stop", [(BatchLog, "write"), (PartitionedTable, "replace"), (PartitionedTable, "_write_empty")])
-def test_a_stopped_merge_is_completed_with_each_change_fed_once(spark, tmp_path, stop):
+def test_a_table_filed_by_day_stays_that_way(spark, setting, tmp_path):
+    silver = SilverTable(spark, str(tmp_path), TRANSACOES)
+    setting(DAILY_FOLDERS_SETTING, "true")
+    silver.refresh(bronze(spark, TRANSACOES, [sale("old")]))
+    setting(DAILY_FOLDERS_SETTING, "false")
+    silver.merge(bronze(spark, TRANSACOES, [sale("new", data_transacao=at("2025-01-09"))]))
+    silver.table.compact()
+    assert sorted(folder.name for folder in tmp_path.glob("transacoes/*=*")) == ["dia=2025-01-01", "dia=2025-01-09"]
+
+
+MERGE_STOPS = {
+    "before the feed": (BatchLog, "write"),
+    "before the table": (KeyedTable, "upsert"),
+    "while compacting": (BatchLog, "start_over"),
+    "at the very end": (files, "write_note", lambda spark, path, text: path.endswith("_changes/note") and not text),
+}
+
+
+@pytest.mark.parametrize("stop", MERGE_STOPS)
+def test_a_stopped_merge_is_completed_with_each_change_fed_once(spark, setting, tmp_path, stop):
+    setting(PENDING_BYTES_SETTING, 0)
     silver = SilverTable(spark, str(tmp_path), TRANSACOES)
     silver.refresh(bronze(spark, TRANSACOES, [sale("moved")]))
     news = bronze(spark, TRANSACOES, [sale(key, data_transacao=LATER, carregado_em=LATER) for key in ("moved", "new")])
-    with stopped_at(*stop):
+    with stopped_at(*MERGE_STOPS[stop]):
         silver.merge(news)
     silver.merge(news)
 

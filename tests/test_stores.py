@@ -2,34 +2,89 @@
 
 from __future__ import annotations
 
+import random
 import shutil
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from lastro.schemas import DATE, TEXT, schema_of
 from lastro.sources.stores import PartitionedTable, by_period
-from lastro.sources.workspace import materialized, shared_folder
+from lastro.sources.upserts import KeyedTable
+from lastro.sources.workspace import materialized, shared_folder, short_lived_steps
 from tests.shop import columns, records
 from tests.stops import stopped_at
 
 
-def test_a_partition_lost_while_it_was_being_replaced_comes_back(spark, tmp_path):
-    def rows(**values: str):
-        return columns(spark, key=list(values), value=list(values.values()), day=[date(2025, 1, 5)] * len(values))
-
+@pytest.fixture
+def table(spark, tmp_path) -> KeyedTable:
     schema = schema_of(key=TEXT, value=TEXT, day=DATE)
-    table = PartitionedTable(spark, str(tmp_path), schema, by_period(F.col("day"), "month"))
-    table.overwrite(rows(bystander="old", changed="old"))
-    change = rows(changed="new")
-    with stopped_at(PartitionedTable, "_write_folders"):
-        table.replace(change.select("key"), change)
-    shutil.rmtree(tmp_path / "periodo=2025-01-01")
-
-    table.replace(change.select("key"), change)
-    assert {row["key"]: row["value"] for row in records(table.read())} == {"bystander": "old", "changed": "new"}
+    return KeyedTable(spark, str(tmp_path), schema, ["key"], by_period(F.col("day"), "month"))
+
+
+def rows_of(spark, entries: dict[str, tuple[str, int]]):
+    """Rows from keys, each with its value and its month."""
+    values, months = zip(*entries.values())
+    return columns(spark, key=list(entries), value=list(values), day=[date(2025, month, 5) for month in months])
+
+
+def entries_of(rows) -> list[tuple]:
+    return sorted((row["key"], (row["value"], row["day"].month)) for row in records(rows))
+
+
+def test_upserts_deletes_and_compactions_behave_like_a_dictionary(spark, table):
+    chance, keys = random.Random(3), [f"k{number}" for number in range(30)]
+    expected = dict.fromkeys(keys[:20], ("first", 1))
+    table.overwrite(rows_of(spark, expected))
+    view = table.sql()
+    for turn in range(5):
+        new = {key: (str(turn), chance.choice([1, 2, 3, 3, 3])) for key in chance.sample(keys, 8)}
+        dropped = chance.sample(keys, 6)
+        table.upsert(rows_of(spark, new), dropping=columns(spark, key=dropped))
+        if turn % 2:
+            table.compact(leaving=0.4)
+        expected = {key: entry for key, entry in expected.items() if key not in dropped} | new
+        assert entries_of(table.read()) == entries_of(spark.sql(view)) == sorted(expected.items())
+
+    assert entries_of(table.read([date(2025, 3, 1)])) == sorted(item for item in expected.items() if item[1][1] == 3)
+    table.compact()
+    assert entries_of(spark.read.parquet(table.path)) == sorted(expected.items())
+
+
+def test_a_trickle_of_changes_does_not_rewrite_its_period(spark, table, tmp_path):
+    table.overwrite(rows_of(spark, {"old": ("a", 1), "other": ("a", 1)}))
+    january = set(tmp_path.glob("mes=2025-01-01/*.parquet"))
+    table.upsert(rows_of(spark, {"old": ("b", 1)} | {f"new{number}": ("b", 6) for number in range(20)}))
+    table.compact(leaving=0.2)
+    assert set(tmp_path.glob("mes=2025-01-01/*.parquet")) == january
+    assert table.settled.read().count() == 22 and ("old", ("b", 1)) in entries_of(table.read())
+    assert not list(tmp_path.glob("_staging/**/*.parquet"))
+
+
+def test_a_period_lost_while_it_was_being_replaced_comes_back(spark, table, tmp_path):
+    table.overwrite(rows_of(spark, {"bystander": ("old", 1), "changed": ("old", 1)}))
+    table.upsert(rows_of(spark, {"changed": ("new", 1)}))
+    with stopped_at(PartitionedTable, "copy_periods"):
+        table.compact()
+    shutil.rmtree(tmp_path / "mes=2025-01-01")
+
+    table.recover()
+    assert entries_of(table.read()) == [("bystander", ("old", 1)), ("changed", ("new", 1))]
+
+
+def test_short_lived_steps_go_when_their_block_ends_and_others_stay(spark):
+    def first_file(rows) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    lasting = first_file(materialized(spark.range(3)))
+    with short_lived_steps(spark):
+        fleeting = first_file(materialized(spark.range(3)))
+        assert fleeting.exists()
+    assert lasting.exists() and not fleeting.exists()
 
 
 def test_steps_are_stored_in_the_shared_folder(spark):

@@ -9,8 +9,9 @@ from lastro.plans.lakehouse import Lakehouse
 from lastro.schemas import ENTITIES, TRANSACOES
 from lastro.silver.store import SilverTable
 from lastro.sources.landing import stream_landing_folder
-from lastro.sources.stores import BatchLog, PartitionedTable
+from lastro.sources.stores import BatchLog
 from lastro.sources.tables import stream_landing
+from lastro.sources.upserts import KeyedTable
 from lastro.specs import spec
 from lastro.streaming import alerts, ingest, sales
 from lastro.streaming.runner import Pace
@@ -21,26 +22,22 @@ from tests.test_against_sql import expected_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
-# Each job, the tables that it streams, and a write late in a batch at which it is stopped.
+# Each job, the tables that it streams, and the table after whose write a batch is stopped.
 STREAMS = [
-    (sales.stream_silver_transacoes, ["bronze_transacoes"], (PartitionedTable, "_write_folders", "transacoes")),
-    (sales.stream_vendas_diarias, ["bronze_transacoes"], (PartitionedTable, "replace", "vendas_diarias")),
-    (sales.stream_customer_value, ["bronze_transacoes"], (PartitionedTable, "_write_folders", "valor_clientes")),
-    (sales.stream_category_windows, ["bronze_transacoes"], (PartitionedTable, "_write_folders", "janelas")),
-    (alerts.stream_stock_alerts, ["bronze_produtos"], (PartitionedTable, "_write_folders", "alertas_estoque")),
-    (alerts.stream_pending_timeouts, ["bronze_transacoes"], (PartitionedTable, "replace", "a_vencer")),
-    (
-        alerts.stream_late_customer_match,
-        ["bronze_transacoes", "bronze_clientes"],
-        (PartitionedTable, "_write_folders", "compras_adiantadas"),
-    ),
-    (ingest.ingest_on_upload_event, ["upload_events"], (BatchLog, "write", "eventos")),
-    (ingest.landing_to_gold_stream, ["landing_files"], (PartitionedTable, "replace", "produtos")),
+    (sales.stream_silver_transacoes, ["bronze_transacoes"], "transacoes"),
+    (sales.stream_vendas_diarias, ["bronze_transacoes"], "transacoes"),
+    (sales.stream_customer_value, ["bronze_transacoes"], "valor_clientes"),
+    (sales.stream_category_windows, ["bronze_transacoes"], "janelas"),
+    (alerts.stream_stock_alerts, ["bronze_produtos"], "alertas_estoque"),
+    (alerts.stream_pending_timeouts, ["bronze_transacoes"], "pagamentos_vencidos"),
+    (alerts.stream_late_customer_match, ["bronze_transacoes", "bronze_clientes"], "compras_adiantadas"),
+    (ingest.ingest_on_upload_event, ["upload_events"], "eventos"),
+    (ingest.landing_to_gold_stream, ["landing_files"], "produtos"),
 ]
 
 
-@pytest.mark.parametrize("job, streamed, stop", STREAMS, ids=[case[0].__name__ for case in STREAMS])
-def test_shuffled_batches_with_a_stop_in_between(spark, awkward_rows, awkward_dir, tmp_path, job, streamed, stop):
+@pytest.mark.parametrize("job, streamed, table", STREAMS, ids=[case[0].__name__ for case in STREAMS])
+def test_shuffled_batches_with_a_stop_in_between(spark, awkward_rows, awkward_dir, tmp_path, job, streamed, table):
     inbox, output = tmp_path / "in", str(tmp_path / "out")
 
     def send(part: int) -> None:
@@ -51,8 +48,8 @@ def test_shuffled_batches_with_a_stop_in_between(spark, awkward_rows, awkward_di
     job(spark, str(inbox), output, pace=FILE_BY_FILE)
     send(1)
     send(2)
-    owner, method, table = stop
-    with stopped_at(owner, method, on_table(table)):
+    write = (BatchLog, "write") if job is ingest.ingest_on_upload_event else (KeyedTable, "upsert")
+    with stopped_at(*write, on_table(table), after=True):
         job(spark, str(inbox), output, pace=FILE_BY_FILE)
     result = job(spark, str(inbox), output, pace=FILE_BY_FILE)
 
@@ -79,7 +76,7 @@ def test_each_arriving_file_is_stored_exactly_once(spark, awkward_rows, awkward_
 def test_a_batch_without_rows_leaves_silver_alone(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "entrada"
     inbox.mkdir()
-    lakehouse = Lakehouse(spark, str(tmp_path / "loja"), "cadeia")
+    lakehouse = Lakehouse(spark, str(tmp_path / "loja"), "cadeia_")
     (inbox / "a.json").write_text(document([customer()], [product()], [sale()]))
     ingest.run_chain(stream_landing_folder(spark, str(inbox)), lakehouse)
 
@@ -91,7 +88,7 @@ def test_a_batch_without_rows_leaves_silver_alone(spark, tmp_path, monkeypatch):
 
 
 def test_the_silver_job_answers_announcements_once(spark, tmp_path):
-    lakehouse = Lakehouse(spark, str(tmp_path), "anunciado")
+    lakehouse = Lakehouse(spark, str(tmp_path), "anunciado_")
     ingest.rebuild_on_announcement(lakehouse)
     assert not lakehouse.silver(TRANSACOES).table.exists()
 
