@@ -188,4 +188,5 @@ def test_every_fault_of_an_element_is_listed(spark):
 def test_a_repeated_key_counts_once_with_its_last_value(spark):
     texts = [sale_with('"{canal": 1, "{canal": null'), sale_with('"{canal": null, "{canal": {"fundo": 1}')]
     unknown = records(key_usage(files_of(spark, texts)).where("NOT conhecida"))
-    assert [(row["chave"], row["ocorrencias"], row["nulos"], row["arquivos"]) for row in unknown] == [("{canal", 2, 1, 2)]
+    figures = [(row["chave"], row["ocorrencias"], row["nulos"], row["arquivos"]) for row in unknown]
+    assert figures == [("{canal", 2, 1, 2)]
