@@ -60,7 +60,7 @@ def pair_affinities(baskets: Baskets, min_baskets: int = MIN_BASKETS_PER_PAIR) -
     """The pairs that share enough baskets, with confidence in both directions and lift."""
     pairs = product_pairs(baskets, min_baskets)
     for side in "ab":
-        pairs = lookup(pairs, baskets.item_supports().toDF(f"produto_{side}", f"cestas_{side}"), f"produto_{side}")
+        pairs = lookup(pairs, baskets.item_supports.toDF(f"produto_{side}", f"cestas_{side}"), f"produto_{side}")
     return pairs.selectExpr(
         "produto_a",
         "produto_b",

@@ -6,13 +6,15 @@ typical one in one respect. The parts add up, and the largest tells the analyst
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import utc_date, utc_hour
 from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
+from lastro.session import side_by_side
 from lastro.silver.frames import Silver
+from lastro.sources.workspace import materialized
 
 REVIEW_SHARE = 0.01
 
@@ -26,6 +28,8 @@ _NEW_ACCOUNT_DAYS = 1
 
 _SHOWN = ["id_transacao", "id_cliente", "id_produto", "valor_total", "data_transacao", "status"]
 _LOGARITHMS = {"value": "valor_total", "units": "quantidade", "markup": "preco_unitario / preco"}
+_HABIT = ["id_cliente", "method"]
+_CIRCUMSTANCES = ["hour", "method", "standing"]
 
 
 def _observations(silver: Silver) -> DataFrame:
@@ -48,10 +52,26 @@ def _observations(silver: Silver) -> DataFrame:
     )
 
 
-def _with_totals(rows: DataFrame, source: DataFrame, keys: list[str], count: str, *summed: str) -> DataFrame:
-    """Add the group's row count, and its sum and sum of squares of each ``summed`` column."""
+def _totals(observed: DataFrame, keys: list[str], count: str, *summed: str) -> DataFrame:
+    """Each group's row count, and its sum and sum of squares of each ``summed`` column."""
     sums = [F.sum(F.pow(name, power)).alias(f"{name}_{power}") for name in summed for power in (1, 2)]
-    return lookup(rows, source.groupBy(keys).agg(F.count("*").alias(count), *sums), keys)
+    return observed.groupBy(keys).agg(F.count("*").alias(count), *sums)
+
+
+def _with_norms(observed: DataFrame) -> DataFrame:
+    """Add the totals of each row's buyer, product and circumstances: what is usual for them."""
+    over_methods = {"buyer_rows": "habit_rows", "value_1": "value_1", "value_2": "value_2"}
+    buyers = _totals(observed, _HABIT, "habit_rows", "value").withColumns(
+        {name: F.sum(part).over(Window.partitionBy("id_cliente")) for name, part in over_methods.items()}
+    )
+    circumstances = _totals(observed, _CIRCUMSTANCES, "rows").withColumns(
+        {f"{key}_rows": F.sum("rows").over(Window.partitionBy(key)) for key in _CIRCUMSTANCES}
+    )
+    products = _totals(observed, ["id_produto"], "product_rows", "units", "markup")
+    norms = side_by_side(observed.sparkSession, materialized, [buyers, products, circumstances])
+    for norm, keys in zip(norms, [_HABIT, ["id_produto"], _CIRCUMSTANCES]):
+        observed = lookup(observed, norm, keys)
+    return observed
 
 
 def _deviation(name: str, count: str, shop: dict) -> Column:
@@ -83,11 +103,7 @@ def surprise_scores(silver: Silver, review_share: float = REVIEW_SHARE) -> DataF
     """
     moments = {f"{name}_{power}": F.avg(F.pow(name, power)) for name in _LOGARITHMS for power in (1, 2)}
     observed, shop = step(_observations(silver), rows=F.count("*"), **moments)
-    rows = _with_totals(observed, observed, ["id_cliente"], "buyer_rows", "value")
-    rows = _with_totals(rows, observed, ["id_cliente", "method"], "habit_rows")
-    rows = _with_totals(rows, observed, ["id_produto"], "product_rows", "units", "markup")
-    for key in ("hour", "method", "standing"):
-        rows = _with_totals(rows, observed, [key], f"{key}_rows")
+    rows = _with_norms(observed)
 
     def share(key: str) -> Column:
         return F.col(f"{key}_rows") / max(shop["rows"], 1)

@@ -64,7 +64,7 @@ def recommend(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, count: i
     lists = f"IF(last < length, array(taste), array(taste, '{_EVERYONE}'))"
     # Places are spelled out page by page, so even a buyer of the whole catalog needs no huge array.
     wanted = (
-        lookup(spread(tastes), lengths, "taste")
+        lookup(spread(tastes), lengths, "taste", "left")
         .withColumn("last", F.col("owns") + count - 1)
         .selectExpr("id_cliente", "last", f"posexplode({lists}) AS (tier, taste)")
         .selectExpr("*", f"explode(sequence(0L, last, {_PAGE})) AS page")

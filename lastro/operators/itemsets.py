@@ -11,13 +11,16 @@ on their own, which rules out all of them while there are fewer giants than the
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.numbers import or_zero
+from lastro.operators.iteration import step
 from lastro.operators.joins import TILE_SIDE, lookup, tiled_pairs
+from lastro.session import together
 from lastro.sources.workspace import materialized
 
 # The bits of a bigint. Large baskets beyond these are searched like any other, in tiles.
@@ -25,48 +28,52 @@ _GIANTS = 63
 
 
 class Baskets:
-    """Distinct (basket, item) rows, stored once and measured."""
+    """Distinct (basket, item) rows, stored once and measured.
+
+    ``count`` is the number of baskets, and ``item_supports`` has each ``item`` with its ``support``,
+    the number of baskets that hold it.
+    """
 
     def __init__(self, rows: DataFrame, basket: list[str], item: str, giant_above: int = TILE_SIDE):
         self._basket = basket
         self._rows = materialized(rows.select(*basket, F.col(item).alias("item")).distinct())
         self._sizes = self._rows.groupBy(*basket).agg(F.count("*").alias("size"))
-        self.count, largest = self._sizes.agg(F.count("*"), or_zero(F.max("size"))).first()
+        (self.count, largest), self.item_supports = together(
+            rows.sparkSession,
+            self._sizes.agg(F.count("*"), or_zero(F.max("size"))).first,
+            lambda: materialized(self._rows.groupBy("item").agg(F.count("*").alias("support"))),
+        )
         self._tile_side = giant_above if largest > giant_above else None
 
-    def item_supports(self) -> DataFrame:
-        """Each ``item`` with its ``support``, the number of baskets that hold it."""
-        return self._rows.groupBy("item").agg(F.count("*").alias("support"))
-
     def frequent_pairs(self, min_support: int) -> DataFrame:
         """The pairs in at least ``min_support`` baskets: ``items``, ascending, and ``support``."""
         return self._frequent(self._extended(self._frequent_singles(min_support), min_support), min_support)
 
     def frequent_sets(self, min_support: int) -> Iterator[DataFrame]:
-        """The frequent sets of two items, then of three, and so on up to the first size that has none."""
+        """The frequent sets of two items, then of three, and so on for as long as there can be any."""
         occurrences = self._frequent_singles(min_support)
-        while True:
-            candidates = self._extended(occurrences, min_support)
-            frequent = materialized(self._frequent(candidates, min_support))
+        for size in itertools.count(2):
+            candidates = materialized(self._extended(occurrences, min_support))
+            frequent, found = step(self._frequent(candidates, min_support), sets=F.count("*"))
             yield frequent
-            if frequent.isEmpty():
+            # A frequent set one item longer would have size + 1 frequent subsets here.
+            if found["sets"] <= size:
                 return
-            occurrences = materialized(lookup(candidates, frequent, "items", "left_semi"))
+            occurrences = lookup(candidates, frequent, "items", "left_semi")
 
     def _frequent_singles(self, min_support: int) -> DataFrame:
         """Occurrences of frequent items: the basket, its ``giant`` bit if any, ``items`` and ``bits``."""
-        rows = self._rows.withColumn("giant", F.lit(None).cast("int"))
+        rows = lookup(self._rows, self.item_supports.where(F.col("support") >= min_support), "item", "left_semi")
         if self._tile_side:
             largest = self._sizes.where(F.col("size") > self._tile_side).orderBy(F.desc("size")).limit(_GIANTS)
             by_size = largest.agg(F.sort_array(F.collect_list(F.struct("size", *self._basket))).alias("all"))
             giants = by_size.select(F.posexplode("all").alias("giant", "basket")).select("giant", "basket.*")
-            rows = self._rows.join(F.broadcast(materialized(giants.drop("size"))), self._basket, "left")
-        frequent = (
-            rows.groupBy("item")
-            .agg(F.count("*").alias("support"), or_zero(F.expr("bit_or(shiftleft(1L, giant))")).alias("bits"))
-            .where(F.col("support") >= min_support)
-        )
-        return lookup(rows, frequent, "item").select(*self._basket, "giant", F.array("item").alias("items"), "bits")
+            rows = rows.join(F.broadcast(materialized(giants.drop("size"))), self._basket, "left")
+            bits = rows.where(F.isnotnull("giant")).groupBy("item").agg(F.expr("bit_or(shiftleft(1L, giant)) AS bits"))
+            rows = lookup(rows, bits, "item", "left").fillna({"bits": 0})
+        else:
+            rows = rows.selectExpr("*", "int(NULL) AS giant", "0L AS bits")
+        return rows.select(*self._basket, "giant", F.array("item").alias("items"), "bits")
 
     def _extended(self, occurrences: DataFrame, min_support: int) -> DataFrame:
         """Join the sets of a basket that differ only in their last item into sets one item longer."""

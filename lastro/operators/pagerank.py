@@ -17,7 +17,7 @@ from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
 from lastro.sources.workspace import materialized
 
-_PASSES_PER_QUERY = 7
+_PASSES_PER_QUERY = 6
 _MAX_QUERIES = 100
 
 
@@ -46,9 +46,9 @@ def _next_pass(state: DataFrame, routes: DataFrame, teleport: float, damping: fl
 def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) -> DataFrame:
     """Each ``node`` with its ``degree``, its ``strength`` (summed weights) and its ``score``.
 
-    ``arcs`` come from ``both_ways``. Once no node's inflow differs from its score by more than
-    ``tolerance`` times the teleport share, every score is within ``tolerance`` of its true value,
-    relatively. The scores add up to 1 in every pass.
+    ``arcs`` come from ``both_ways``. The scores add up to 1, and each is within ``tolerance`` of its
+    true value, relatively: per unit of strength, no score is off by more than the largest gap between
+    a score and its inflow, divided by 1 - ``damping``.
     """
     nodes, graph = step(
         arcs.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")),
@@ -64,7 +64,9 @@ def pagerank(arcs: DataFrame, damping: float = 0.85, tolerance: float = 5e-4) ->
     for _ in range(_MAX_QUERIES):
         for _ in range(_PASSES_PER_QUERY):
             state = _next_pass(state, routes, teleport, damping)
-        state, residual = step(state, largest=F.expr("max(abs(inflow - before))"))
-        if residual["largest"] <= tolerance * teleport:
+        state, per_strength = step(
+            state, gap=F.expr("max(abs(inflow - before) / strength)"), score=F.expr("min(inflow / strength)")
+        )
+        if per_strength["gap"] / (1 - damping) <= tolerance * per_strength["score"]:
             return state.selectExpr("node", "degree", "strength", "inflow AS score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")

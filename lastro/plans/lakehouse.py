@@ -64,11 +64,6 @@ class Lakehouse:
     def has_silver(self) -> bool:
         return all(self.silver(entity).exists() for entity in ENTITIES)
 
-    def create(self) -> None:
-        """Create whichever of the six tables are missing, empty and with their declared schemas."""
-        self.bronze.create()
-        side_by_side(self.spark, lambda entity: self.silver(entity).create(), ENTITIES)
-
     def register(self, as_of: date | None = None) -> None:
         """Put all three layers in the catalog, so that SQL can read ``silver.clientes`` and the like."""
         if not self.has_silver():
@@ -82,7 +77,7 @@ class Lakehouse:
         self.gold.publish(self.silver_location, as_of)
 
     def rebuild(self, as_of: date | None = None) -> None:
-        """Replace Silver from all of Bronze, then publish the views."""
+        """Replace Silver from all of Bronze, then publish the views. Missing tables are created empty."""
         self.bronze.create()
         refresh_all(self.spark, self.bronze.location, self.silver_location)
         self.publish(as_of)

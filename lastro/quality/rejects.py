@@ -58,31 +58,27 @@ def transacoes_quarantine(spark: SparkSession, data_dir: str, output: str | None
 def repeated_ids(bronze: DataFrame, entity: Entity) -> DataFrame:
     """The entity's ids with more than one valid row, and how those rows differ.
 
-    Rows are first reduced to distinct contents and to distinct loads, so that an id with very many
-    rows is spread over many groups before its own, small one is formed.
+    Rows are compared by two independent 64-bit hashes, so only those are shuffled. They are first
+    reduced to distinct contents and to distinct loads, which spreads an id with very many rows over
+    many groups before its own, small one is formed.
     """
-    per_load = [entity.key, "carga"]
-    groups = (
-        valid_rows(bronze, entity)
-        .withColumn("carga", F.col("carregado_em"))
-        .groupingSets([entity.columns, per_load], *entity.columns, "carga")
-        .agg(F.count("*").alias("rows"), F.max("carregado_em").alias("latest"))
-        .select(F.col(entity.key).alias("id"), "carga", "rows", "latest", F.monotonically_increasing_id().alias("tag"))
-    )
-
-    # Among the contents of the latest load, the highest and the lowest tag differ only if there are several.
-    def extreme_tag(sign: int):
-        return F.max(F.when(F.isnull("carga"), F.struct("latest", (F.col("tag") * sign).alias("tag"))))["tag"] * sign
-
+    # Spark's hashes skip a null, so its place is hashed as well.
+    content = [part for name in entity.columns[1:] for part in (F.isnull(name), name)]
+    prints = {f"print_{seed}": F.xxhash64(F.lit(seed), *content) for seed in (1, 2)}
+    differ = F.min("print_1") != F.max("print_1")
     return (
-        groups.groupBy(F.lit(entity.name).alias("tabela"), "id")
+        valid_rows(bronze, entity)
+        .withColumns({"id": F.col(entity.key), "carga": F.col("carregado_em"), **prints})
+        .groupingSets([["id", *prints], ["id", "carga"]], "id", *prints, "carga")
+        .agg(F.count("*").alias("rows"), differ.alias("differ"))
+        .groupBy(F.lit(entity.name).alias("tabela"), "id")
         .agg(
             F.sum(F.when(F.isnotnull("carga"), F.col("rows"))).alias("linhas"),
             F.count("carga").alias("cargas"),
             F.count_if(F.isnull("carga")).alias("conteudos"),
             F.min("carga").alias("primeira_carga"),
             F.max("carga").alias("ultima_carga"),
-            (extreme_tag(1) != extreme_tag(-1)).alias("empate"),
+            F.max_by("differ", "carga").alias("empate"),
         )
         .where("linhas > 1")
     )

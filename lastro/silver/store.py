@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.functions.dates import utc_date
+from lastro.operators.iteration import step
 from lastro.schemas import CLIENTES, DATE, ENTITIES, LOADED_AT, PRODUTOS, TEXT, TRANSACOES, Entity, schema_of
 from lastro.session import side_by_side
 from lastro.silver.rules import current_rows, precedence
 from lastro.sources import files
 from lastro.sources.stores import BatchLog, batch_name, by_period
-from lastro.sources.tables import no_rows
 from lastro.sources.upserts import KeyedTable
-from lastro.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
@@ -85,10 +84,6 @@ class SilverTable:
         """
         return self._feed.read_by_batch().where(F.col("lote") >= batch_name(_MERGE, after_merges)).drop("lote")
 
-    def create(self) -> None:
-        if not self.exists():
-            self.refresh(no_rows(self.spark, self.entity.bronze_schema))
-
     def refresh(self, bronze: DataFrame) -> None:
         """Replace the table, and with it the change feed, by the outcome over all these Bronze rows."""
         wants_daily = self.spark.conf.get(DAILY_FOLDERS_SETTING, "false").lower() == "true"
@@ -108,7 +103,7 @@ class SilverTable:
         self._apply_noted_entry()
         entry = self._feed.next_batch(_MERGE)
         files.write_note(self.spark, self._merge_note, entry)
-        self._feed.write(entry, self._changes_from(materialized(current_rows(bronze, self.entity))))
+        self._feed.write(entry, self._changes_from(bronze))
         self._apply_noted_entry()
         log.info("Merged %s into %s", entry, self.path)
 
@@ -118,13 +113,15 @@ class SilverTable:
         day = F.col(dated_by) if schema[dated_by].dataType == DATE else utc_date(dated_by)
         return KeyedTable(self.spark, self.path, schema, [self.entity.key], by_period(day, "day" if daily else grain))
 
-    def _changes_from(self, incoming: DataFrame) -> DataFrame:
+    def _changes_from(self, bronze: DataFrame) -> DataFrame:
         entity = self.entity
+        incoming, ids = step(current_rows(bronze, entity), first=F.min(entity.key), last=F.max(entity.key))
+        # Ids usually rise with time, so their range lets the scan skip the older files.
+        stored = self.table.matching(incoming).where(F.col(entity.key).between(ids["first"], ids["last"]))
 
         def as_image(rows: DataFrame, name: str) -> DataFrame:
             return rows.select(F.col(entity.key).alias("id"), F.struct(*incoming.columns).alias(name))
 
-        stored = self.table.matching(incoming)
         is_new = F.isnull("antes")
         differing = [F.expr(f"IF(antes.{name} <=> depois.{name}, NULL, '{name}')") for name in sorted(entity.columns)]
         action = F.when(is_new, INSERTED).when(F.col("campos_alterados") != "", UPDATED).otherwise(UNCHANGED)

@@ -88,8 +88,7 @@ def test_labels_and_the_thirty_days_at_their_bounds(spark, tmp_path):
 
 def test_views_follow_silver_and_the_calendar_without_being_published_again(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path), "ao_vivo_")
-    lakehouse.create()
-    lakehouse.publish()
+    lakehouse.rebuild()
     assert tuples(lakehouse.gold.control_totals()) == sorted((name, 0, 0.0) for name in VIEWS)
 
     signed_up = datetime.now(timezone.utc).date()
