@@ -1,5 +1,5 @@
 """Analyses over Silver.
 
-Each comes as a function of DataFrames, which works on stored Silver as well, and as a job that
-takes a session and the Bronze location.
+Each comes as a function of DataFrames, and as a job that takes a session and either a lakehouse root
+or a Bronze location.
 """

@@ -12,15 +12,22 @@ from lastro.operators.frames import all_of, stacked
 from lastro.operators.joins import lookup
 from lastro.schemas import DOUBLE, ENTITIES, Entity
 from lastro.session import side_by_side
-from lastro.sources.files import qualified
+from lastro.sources.files import is_same
 from lastro.sources.stores import PartitionedTable, by_period
-from lastro.sources.tables import bronze_path, read_bronze, table_path
+from lastro.sources.tables import bronze_input, bronze_path, read_bronze, table_path
 from lastro.sources.workspace import materialized, new_folder, saved
 
 ROWS_PER_DOCUMENT = 50_000
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Parquet's defaults suit small rows. With rows of megabytes, a task would buffer gigabytes of them.
+_LARGE_ROWS = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 
 def bronze_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy Bronze without exact repeats, one folder per load month, and report rows before and after.
@@ -28,7 +35,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str, output: str | None = N
     Every distinct version stays, valid or not, so Silver built from the copy is unchanged.
     """
     output = output or new_folder(spark, "compacted")
-    if qualified(spark, output) == qualified(spark, data_dir):
+    if any(is_same(spark, bronze_path(output, entity), bronze_input(spark, data_dir, entity)) for entity in ENTITIES):
         raise ValueError("Compaction writes a copy; give it an output other than its input.")
     month = utc_month("carregado_em").alias("mes_carga")
 
@@ -58,9 +65,11 @@ def _is_replayable(entity: Entity) -> Column:
     return all_of(present + finite)
 
 
-def _as_elements(rows: DataFrame, entity: Entity) -> DataFrame:
-    return rows.select(
+def _as_elements(scan: DataFrame, entity: Entity) -> DataFrame:
+    """Each row as JSON. Its ``place`` in the files tells exact copies apart and is the same in every retry."""
+    return scan.select(
         "carregado_em",
+        F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place"),
         _is_replayable(entity).alias("replayable"),
         F.to_json(F.struct(*entity.columns), _JSON_OPTIONS).alias(entity.name),
     )
@@ -70,13 +79,11 @@ def _as_documents(elements: DataFrame, loads: DataFrame, rows_per_document: int)
     """Pack each load's elements into a landing file, or into several if the load is too large for one."""
     oversized = loads.where(F.col("linhas") > rows_per_document)
     parts = oversized.select("carregado_em", F.ceil(F.col("linhas") / rows_per_document).alias("parts"))
-    # The place in the scan, unlike the content, also spreads exact copies of one row over the parts.
-    numbered = elements.withColumn("place", F.xxhash64(F.monotonically_increasing_id()))
     arrays = [F.array_join(F.collect_list(F.when(F.col("replayable"), F.col(e.name))), ",") for e in ENTITIES]
     layout = "{" + ",".join(f'"{entity.name}":[%s]' for entity in ENTITIES) + "}"
     name = F.concat_ws("-", F.lit("carga"), F.unix_micros("carregado_em").cast("string"), F.col("part").cast("string"))
     return (
-        lookup(numbered, parts, "carregado_em", "left")
+        lookup(elements, parts, "carregado_em", "left")
         .groupBy("carregado_em", F.pmod("place", "parts").alias("part"))
         .agg(F.format_string(layout, *arrays).alias("conteudo"))
         .select(F.concat(name, F.lit(".json")).alias("arquivo"), F.col("carregado_em").alias("recebido_em"), "conteudo")
@@ -92,14 +99,17 @@ def bronze_replay_export(
     has to fit in one task, so a load above ``rows_per_document`` becomes numbered parts with one
     load time. Rows that ingest would refuse are left out and counted.
     """
+    output = output or new_folder(spark, "replay")
+    if is_same(spark, output, data_dir):
+        raise ValueError("The export would replace the real landing files; give it an output other than its input.")
     elements = stacked(_as_elements(read_bronze(spark, data_dir, entity), entity) for entity in ENTITIES)
     loads = materialized(
         elements.groupBy("carregado_em").agg(
             F.count("*").alias("linhas"), F.count_if(~F.col("replayable")).alias("linhas_omitidas")
         )
     )
-    path = table_path(output or new_folder(spark, "replay"), "landing_files")
-    written = judge(saved(_as_documents(elements, loads, rows_per_document), path))
+    documents = _as_documents(elements, loads, rows_per_document)
+    written = judge(saved(documents, table_path(output, "landing_files"), _LARGE_ROWS))
 
     refused = F.raise_error(F.concat_ws(" ", F.lit("Ingest would refuse the export:"), "arquivo", "motivo"))
     value = F.aggregate("transacoes.valor_total", F.lit(0.0), lambda so_far, amount: so_far + amount)

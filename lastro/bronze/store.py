@@ -17,8 +17,9 @@ from lastro.operators.joins import having_keys
 from lastro.schemas import BIGINT, ENTITIES, INT, TEXT, TIMESTAMP, Entity, optional, schema_of
 from lastro.session import side_by_side
 from lastro.sources.catalog import folder_sql
+from lastro.sources.files import is_same
 from lastro.sources.stores import BatchLog, batch_name
-from lastro.sources.tables import bronze_path, read_bronze
+from lastro.sources.tables import bronze_input, bronze_path, read_bronze
 
 log = logging.getLogger(__name__)
 
@@ -93,10 +94,11 @@ class BronzeStore:
         """Start from Bronze tables kept elsewhere. A table that has been imported is left alone."""
 
         def copy(entity: Entity) -> None:
-            if not self.table(entity).batches_written("historico"):
+            table = self.table(entity)
+            is_own = is_same(self.spark, bronze_input(self.spark, source, entity), table.path)
+            if not is_own and not table.batches_written("historico"):
                 unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}
-                rows = read_bronze(self.spark, source, entity).withColumns(unknown)
-                self.table(entity).write(batch_name("historico", 0), rows)
+                table.write(batch_name("historico", 0), read_bronze(self.spark, source, entity).withColumns(unknown))
 
         side_by_side(self.spark, copy, ENTITIES)
 

@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame
 # Spark's default broadcast threshold.
 _SMALL_BYTES = 10 * 2**20
 
+# The least bytes for which Spark starts a task by default, and the least that are worth one if rows are costly.
+_SMALLEST_SPLIT = 4 * 2**20
+_SMALLEST_SHARE = 32 * 2**10
+
 
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
@@ -59,6 +63,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few partitions for the cores, ahead of heavy work on each row."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    """Deal out a scan that is too small for Spark to split over all cores, ahead of heavy work on each row."""
+    size = estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_SHARE)
+    return scan.repartition(tasks) if tasks > max(1, size // _SMALLEST_SPLIT) else scan

@@ -26,6 +26,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    return qualified(spark, one) == qualified(spark, other)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     store, location = resolve(spark, pattern)
     return len(store.globStatus(location) or ())

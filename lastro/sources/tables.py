@@ -29,7 +29,8 @@ def bronze_path(location: str, entity: Entity) -> str:
     return table_path(location, f"bronze_{entity.name}")
 
 
-def _bronze_input(spark: SparkSession, location: str, entity: Entity) -> str:
+def bronze_input(spark: SparkSession, location: str, entity: Entity) -> str:
+    """Where the entity's Bronze table is, given either its own location or the lakehouse root."""
     in_lakehouse = bronze_path(f"{location}/{BRONZE}", entity)
     return in_lakehouse if files.exists(spark, in_lakehouse) else bronze_path(location, entity)
 
@@ -45,7 +46,7 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
-    return _read(spark, _bronze_input(spark, location, entity), entity.bronze_schema)
+    return _read(spark, bronze_input(spark, location, entity), entity.bronze_schema)
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -68,7 +69,7 @@ def _stream(spark: SparkSession, path: str, schema: StructType, files_per_batch:
 
 
 def stream_bronze(spark: SparkSession, location: str, entity: Entity, files_per_batch: int | None = None) -> DataFrame:
-    return _stream(spark, _bronze_input(spark, location, entity), entity.bronze_schema, files_per_batch)
+    return _stream(spark, bronze_input(spark, location, entity), entity.bronze_schema, files_per_batch)
 
 
 def stream_landing(spark: SparkSession, location: str, files_per_batch: int | None = None) -> DataFrame:

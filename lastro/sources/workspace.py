@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro.sources import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
@@ -39,11 +42,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used."""
+def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lastro/{label}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A new folder for the tables of a job that was given no output. It is kept."""
+    folder = _unused_path(spark, label)
+    log.info("No output was given; writing to %s", folder)
+    return folder
+
+
 def step_folder(spark: SparkSession) -> str:
     """A new folder for rows that a job needs only on its way.
 
@@ -51,7 +60,7 @@ def step_folder(spark: SparkSession) -> str:
     """
     if enclosing := _short_lived_folder.get():
         return f"{enclosing}/{uuid.uuid4().hex}"
-    folder = new_folder(spark, "step")
+    folder = _unused_path(spark, "step")
     store, location = files.resolve(spark, folder)
     store.mkdirs(location)
     store.deleteOnExit(location)
@@ -69,9 +78,9 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(outer)
 
 
-def saved(rows: DataFrame, path: str) -> DataFrame:
+def saved(rows: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with the rows and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options or {}).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

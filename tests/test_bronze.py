@@ -100,6 +100,24 @@ def test_compaction_refuses_to_overwrite_its_input(spark, awkward_dir):
         bronze_compaction(spark, awkward_dir, f"{awkward_dir}/")
 
 
+def test_no_job_harms_a_lakehouse_that_is_both_its_input_and_its_output(spark, tmp_path):
+    store = BronzeStore(spark, str(tmp_path / "bronze"))
+    store.load(frame(spark, "landing_files", [landing("a.json", GOOD)]))
+    with pytest.raises(ValueError, match="other than its input"):
+        bronze_compaction(spark, str(tmp_path), store.location)
+    with pytest.raises(ValueError, match="other than its input"):
+        bronze_replay_export(spark, str(tmp_path), str(tmp_path))
+    store.import_history(str(tmp_path))
+    assert store.table(TRANSACOES).read().count() == 2
+
+
+def test_a_file_older_than_those_already_loaded_is_still_loaded(spark, tmp_path):
+    store = BronzeStore(spark, str(tmp_path))
+    files = [landing("a.json", GOOD, "2025-07-09"), landing("atrasado.json", GOOD, "2025-07-01")]
+    store.load(frame(spark, "landing_files", files[:1]))
+    assert statuses(store.load(frame(spark, "landing_files", files)).audit) == {"atrasado.json": "sucesso"}
+
+
 def test_replay_gives_the_rows_back_even_when_loads_are_split(spark, awkward_dir, awkward_rows, tmp_path):
     report = bronze_replay_export(spark, awkward_dir, str(tmp_path), rows_per_document=25)
     expected = run_sql(spec("bronze_replay_export"), awkward_dir)
