@@ -14,9 +14,7 @@ from lastro.operators.sequences import Crowded, following, last_known, previous,
 from lastro.periods import QUARTER_END
 from lastro.schemas import PRODUTOS
 from lastro.silver.frames import Silver
-from lastro.silver.history import crowded_ids
-from lastro.silver.rules import versions
-from lastro.sources.tables import read_bronze
+from lastro.silver.history import history_for_sales
 from lastro.sources.workspace import materialized
 
 DEMAND_DAYS = 90
@@ -101,8 +99,7 @@ def stockouts(sales: DataFrame, product_versions: DataFrame, crowded: Crowded =
 
 def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was out of stock, with the demand in the 30 days before and during the gap."""
-    crowded = crowded_ids(spark, data_dir, PRODUTOS)
-    snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS, crowded)
+    snapshots, crowded = history_for_sales(spark, data_dir, PRODUTOS, through="quantidade_estoque")
     return stockouts(Silver.at(spark, data_dir).sales, snapshots, crowded)
 
 
@@ -134,5 +131,5 @@ def movements(sales: DataFrame, product_versions: DataFrame, crowded: Crowded =
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each product's stock with its sales, to show restocking and units lost without a sale."""
-    snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS)
-    return movements(Silver.at(spark, data_dir).sales, snapshots, crowded_ids(spark, data_dir, PRODUTOS))
+    snapshots, crowded = history_for_sales(spark, data_dir, PRODUTOS, through="quantidade_estoque")
+    return movements(Silver.at(spark, data_dir).sales, snapshots, crowded)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.analytics.sales import sale_month, with_category
-from lastro.functions.numbers import cents, or_zero, rounded_to_cents, total
+from lastro.functions.numbers import cents, rounded_to_cents, total
 from lastro.gold.views import view
-from lastro.operators.frames import stacked, top_per_group
+from lastro.operators.frames import top_per_group
 from lastro.operators.joins import lookup
 from lastro.operators.ranks import scan_whole_table
 from lastro.operators.sequences import total_before
@@ -70,7 +70,7 @@ def supplier_figures(transactions: DataFrame, products: DataFrame) -> DataFrame:
     catalog = products.groupBy("fornecedor").agg(
         F.count("*").alias("produtos"),
         F.count_if(F.col("quantidade_estoque") == 0).alias("esgotados"),
-        F.sum(F.col("quantidade_estoque") * F.col("custo")).alias("valor_estoque"),
+        total(F.col("quantidade_estoque") * F.col("custo")).alias("valor_estoque"),
     )
     trade = (
         lookup(transactions, products.select("id_produto", "fornecedor"), "id_produto")
@@ -82,12 +82,11 @@ def supplier_figures(transactions: DataFrame, products: DataFrame) -> DataFrame:
             F.count_if(F.col("status") == CANCELLED).alias("cancelled"),
         )
     )
-    both = stacked([catalog, trade])
     return (
-        both.groupBy("fornecedor")
-        .agg(*[or_zero(F.max(name)).alias(name) for name in both.columns[1:]])
+        catalog.join(trade.withColumnRenamed("fornecedor", "seller"), F.expr("fornecedor <=> seller"), "left")
+        .fillna(0, ["vendas", "receita", "clientes_unicos"])
         .withColumn("taxa_cancelamento", F.try_divide("cancelled", F.col("cancelled") + F.col("vendas")))
-        .drop("cancelled")
+        .drop("seller", "cancelled")
     )
 
 

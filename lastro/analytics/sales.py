@@ -13,9 +13,7 @@ from lastro.operators.sequences import Crowded
 from lastro.operators.series import along, without_gaps
 from lastro.schemas import CLIENTES, PRODUTOS
 from lastro.silver.frames import Silver
-from lastro.silver.history import crowded_ids
-from lastro.silver.rules import versions
-from lastro.sources.tables import read_bronze
+from lastro.silver.history import history_for_sales
 
 
 def sale_month() -> Column:
@@ -126,8 +124,8 @@ def gross_profit(sales: DataFrame, product_versions: DataFrame, crowded: Crowded
 
 def gross_profit_at_sale_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly gross profit and list value per category, at the cost and price in force at each sale."""
-    snapshots = versions(read_bronze(spark, data_dir, PRODUTOS), PRODUTOS)
-    return gross_profit(Silver.at(spark, data_dir).sales, snapshots, crowded_ids(spark, data_dir, PRODUTOS))
+    snapshots, crowded = history_for_sales(spark, data_dir, PRODUTOS, through="custo")
+    return gross_profit(Silver.at(spark, data_dir).sales, snapshots, crowded)
 
 
 def sales_by_level(sales: DataFrame, customer_versions: DataFrame, crowded: Crowded = True) -> DataFrame:
@@ -149,5 +147,5 @@ def sales_by_level(sales: DataFrame, customer_versions: DataFrame, crowded: Crow
 
 def loyalty_level_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by the loyalty level that buyers held when they bought, not the one they hold today."""
-    history = versions(read_bronze(spark, data_dir, CLIENTES), CLIENTES)
-    return sales_by_level(Silver.at(spark, data_dir).sales, history, crowded_ids(spark, data_dir, CLIENTES))
+    history, crowded = history_for_sales(spark, data_dir, CLIENTES)
+    return sales_by_level(Silver.at(spark, data_dir).sales, history, crowded)

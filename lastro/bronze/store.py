@@ -30,6 +30,9 @@ ANNOUNCEMENTS = schema_of(arquivo=TEXT, **_COUNTS)
 
 _PROVENANCE = [optional("arquivo"), optional("posicao", INT)]
 
+# The writers after which batches are named; each stream has a name of its own.
+_HISTORY, _BATCH_RUN = "historico", "carga"
+
 
 class RejectedFilesError(RuntimeError):
     """A strict run met a file that cannot be loaded."""
@@ -96,23 +99,29 @@ class BronzeStore:
         def copy(entity: Entity) -> None:
             table = self.table(entity)
             is_own = is_same(self.spark, bronze_input(self.spark, source, entity), table.path)
-            if not is_own and not table.batches_written("historico"):
+            if not is_own and not table.batches_written(_HISTORY):
                 unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}
-                table.write(batch_name("historico", 0), read_bronze(self.spark, source, entity).withColumns(unknown))
+                table.write(batch_name(_HISTORY, 0), read_bronze(self.spark, source, entity).withColumns(unknown))
 
         side_by_side(self.spark, copy, ENTITIES)
 
-    def load(self, files: DataFrame, strict: bool = False, batch: str | None = None) -> Load:
-        """Load those landing files that no other batch has, as the named batch or else as the next one.
+    def load(self, files: DataFrame, strict: bool = False) -> Load:
+        """Load those landing files that the audit does not list yet, as the next batch.
 
         The audit is written last. A run that stopped before it left no trace there, so the next
         run takes the same batch name and replaces whatever had been written.
         """
-        batch = batch or self.audit.next_batch("carga")
+        batch = self.audit.next_batch(_BATCH_RUN)
         if self.audit.exists():
             files = unseen_files(files, self.audit.read(without=batch))
         return self.store(judge(files), batch, strict)
 
+    def load_streamed(self, files: DataFrame, batch: str) -> Load:
+        """Load a micro-batch. The stream remembers its own files, so only those of batch runs are ruled out."""
+        if self.audit.batches_written(_BATCH_RUN):
+            files = unseen_files(files, self.audit.read_batch(f"{_BATCH_RUN}-*"))
+        return self.store(judge(files), batch)
+
     def store(self, documents: DataFrame, batch: str, strict: bool = False) -> Load:
         """Write judged documents as the named batch. If ``strict``, one rejected file fails it all."""
         documents = documents.persist()

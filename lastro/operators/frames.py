@@ -25,7 +25,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """The union by column name; a column that a frame lacks is null in its rows."""
+    """The union by column name; a column that a frame lacks is null in its rows.
+
+    Repartition the result before grouping it if all frames may be partitioned by the same key.
+    Spark 4.1 can skip that shuffle and then fail to line the partitions up, which splits groups.
+    """
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 

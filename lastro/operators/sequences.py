@@ -8,6 +8,7 @@ calculation then runs inside every slice in parallel, and gives what the plain w
 
 from __future__ import annotations
 
+import statistics
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -24,24 +25,25 @@ Crowded = Column | bool
 
 CROWDED_ROWS_SETTING = "spark.lastro.crowdedKeyRows"
 _DEFAULT_CROWDED_ROWS = 500_000
-_LISTED_KEYS = 2_000
+_BUCKETS = 2**14
 _TIME_SLICE = timedelta(minutes=10)
 
 
 def crowded_keys(rows: DataFrame, key: str) -> Crowded:
-    """Find the keys with too many rows for one task, in one pass over one column and no shuffle.
+    """Find the keys with too many rows for one task, in one pass over one column.
 
-    Give it the raw table rather than a frame that is costly to compute. If more keys are crowded
-    than a condition can list, all keys are sliced.
+    Rows are counted in a fixed number of hash buckets, and a crowded key makes its bucket stand out.
+    Other keys in that bucket are sliced along with it, which does no harm. Give it the raw table
+    rather than a frame that is costly to compute.
     """
     limit = int(rows.sparkSession.conf.get(CROWDED_ROWS_SETTING, str(_DEFAULT_CROWDED_ROWS)))
     if rows.count() <= limit:
         return False
-    commonest = f"approx_top_k(xxhash64({key}), {_LISTED_KEYS}, {10 * _LISTED_KEYS})"
-    hashes = rows.selectExpr(f"filter({commonest}, entry -> entry.count > {limit}).item").first()[0]
-    if len(hashes) in (0, _LISTED_KEYS):
-        return bool(hashes)
-    return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)})")
+    bucket = f"pmod(xxhash64({key}), {_BUCKETS})"
+    counts = dict(rows.groupBy(F.expr(bucket)).count().collect())
+    usual = statistics.median(counts.get(number, 0) for number in range(_BUCKETS))
+    crowded = [str(number) for number, count in counts.items() if count - usual > limit]
+    return F.expr(f"{bucket} IN ({', '.join(crowded)})") if crowded else False
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,7 @@ class Sequence:
             .withColumn("_edge", F.explode(F.lit(sorted({measure.edge for measure in measures.values()}))))
         )
         within_slice = Window.partitionBy(*self.keys, "_slice").orderBy("_edge", *self.order)
-        scanned = stacked([rows, stand_ins]).withColumns(carried(within_slice))
+        scanned = stacked([rows, stand_ins]).repartition(*self.keys, "_slice").withColumns(carried(within_slice))
         return scanned.where(F.col("_edge") == 0).drop("_slice", "_edge")
 
 

@@ -46,20 +46,23 @@ class Lakehouse:
         """The lakehouse at ``root``, or else a trial one whose views leave the real ones alone."""
         return cls(spark, root) if root else cls(spark, new_folder(spark, "lakehouse"), "ensaio_")
 
+    def folder(self, layer: str) -> str:
+        return f"{self.root.rstrip('/')}/{layer}"
+
     @property
     def bronze(self) -> BronzeStore:
-        return BronzeStore(self.spark, f"{self.root}/{BRONZE}")
+        return BronzeStore(self.spark, self.folder(BRONZE))
 
     @property
     def silver_location(self) -> str:
-        return f"{self.root}/{SILVER}"
+        return self.folder(SILVER)
 
     def silver(self, entity: Entity) -> SilverTable:
         return SilverTable(self.spark, self.silver_location, entity)
 
     @property
     def gold(self) -> GoldSchema:
-        return GoldSchema(self.spark, self.prefix + GOLD, f"{self.root}/{GOLD}")
+        return GoldSchema(self.spark, self.prefix + GOLD, self.folder(GOLD))
 
     def has_silver(self) -> bool:
         return all(self.silver(entity).exists() for entity in ENTITIES)
@@ -70,7 +73,7 @@ class Lakehouse:
             raise FileNotFoundError(f"There are no Silver tables in {self.silver_location}.")
         layers = {BRONZE: self.bronze.sql(), SILVER: silver_sql(self.spark, self.silver_location)}
         for layer, tables in layers.items():
-            ViewSchema(self.spark, self.prefix + layer, f"{self.root}/{layer}").define(tables)
+            ViewSchema(self.spark, self.prefix + layer, self.folder(layer)).define(tables)
         self.publish(as_of)
 
     def publish(self, as_of: date | None = None) -> None:

@@ -98,26 +98,27 @@ def precedence(entity: Entity, row: str) -> Column:
     return F.expr(f"struct(-unix_micros({row}.carregado_em), {', '.join(parts)})")
 
 
-def versions(bronze: DataFrame, entity: Entity, crowded: Crowded = True) -> DataFrame:
-    """The history of each id: one valid, cleaned row per load.
+def _contenders(bronze: DataFrame, entity: Entity, through: str | None, crowded: Crowded = True) -> DataFrame:
+    """The valid rows on their way to ``winners``, with their columns up to ``through``.
 
-    When no id is crowded, one shuffle by id serves both this step and the windows that follow it.
+    Spark picks winners both before and after the shuffle, which thins out a crowded id early. A
+    small input, or one without such ids, is better shuffled first: it is then sorted only once.
     """
-    rows = valid_rows(bronze, entity)
-    return winners(rows.repartition(entity.key) if crowded is False else rows, entity, "carregado_em")
+    rows = bronze.repartition(entity.key) if crowded is False or is_small(bronze) else bronze
+    columns = entity.columns_through(through) if through else entity.columns
+    return valid_rows(rows, entity).selectExpr(*columns, "carregado_em")
 
 
-def current_rows(bronze: DataFrame, entity: Entity, through: str | None = None) -> DataFrame:
-    """The Silver rows, or their columns up to ``through``, each with the load time of the version that won.
+def versions(bronze: DataFrame, entity: Entity, crowded: Crowded = True, through: str | None = None) -> DataFrame:
+    """The history of each id: one valid, cleaned row per load."""
+    return winners(_contenders(bronze, entity, through, crowded), entity, "carregado_em")
 
-    Winners are picked both before and after the shuffle, which thins out a hot id early. A small
-    input needs no such care: it is shuffled first, and sorted once and on all cores.
-    """
-    rows = valid_rows(bronze.repartition(entity.key) if is_small(bronze) else bronze, entity)
-    if through:
-        return winners(rows.select(*entity.columns_through(through), "carregado_em"), entity)
+
+def current_rows(bronze: DataFrame, entity: Entity, through: str | None = None) -> DataFrame:
+    """The Silver rows, or their columns up to ``through``, each with the load time of the version that won."""
+    rows = winners(_contenders(bronze, entity, through), entity)
     derived = [f"{_DERIVED[field.name]} AS {field.name}" for field in entity.derived]
-    return winners(rows, entity).selectExpr(*entity.columns, *derived, "carregado_em")
+    return rows if through else rows.selectExpr(*entity.columns, *derived, "carregado_em")
 
 
 def sales_of(transactions: DataFrame) -> DataFrame:

@@ -145,7 +145,9 @@ class KeyedTable:
         return self._pending.read_by_batch().where(F.col("lote") < self._pending.next_batch(_WRITER))
 
     def _newest_sql(self, pending: str) -> str:
-        age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY lote DESC)"
+        # The hash keeps these rows from being partitioned like the settled ones; see ``stacked`` for why.
+        keys = ", ".join(self.keys)
+        age = f"rank() OVER (PARTITION BY xxhash64({keys}), {keys} ORDER BY lote DESC)"
         return f"SELECT * FROM (SELECT *, {age} AS _age FROM {pending}) WHERE _age = 1"
 
     def _newest(self, pending: DataFrame) -> DataFrame:

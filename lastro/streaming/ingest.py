@@ -22,7 +22,7 @@ from lastro.streaming.runner import CATCH_UP, Pace, follow
 
 def load_arrivals(files: DataFrame, store: BronzeStore, pace: Pace = CATCH_UP) -> None:
     """Load a stream of landing files into Bronze, each file exactly once across stops and restarts."""
-    follow(files, lambda rows, batch: store.load(spread(rows), batch=batch), store.location, "arquivos", pace)
+    follow(files, lambda rows, batch: store.load_streamed(spread(rows), batch), store.location, "arquivos", pace)
 
 
 def loads_by_day(store: BronzeStore) -> DataFrame:
@@ -76,7 +76,7 @@ def run_chain(files: DataFrame, lakehouse: Lakehouse, as_of: date | None = None,
         def merge(entity: Entity) -> None:
             lakehouse.silver(entity).merge(lakehouse.bronze.table(entity).read_batch(batch))
 
-        if lakehouse.bronze.load(spread(rows), batch=batch).rows:
+        if lakehouse.bronze.load_streamed(spread(rows), batch).rows:
             side_by_side(lakehouse.spark, merge, ENTITIES)
             lakehouse.publish(as_of)
 

@@ -55,6 +55,14 @@ def test_sequence_measures_equal_a_plain_loop(spark, chance, crowded):
     assert Counter(tuple(row.values()) for row in records(scanned)) == Counter(by_loop(*row) for row in rows)
 
 
+def test_chained_scans_are_right_on_rows_that_are_already_partitioned_by_key(spark):
+    rows = table(spark, "key place", [(place % 3, place) for place in range(90)])
+    sequence = sequences.Sequence(["key"], ["place"], F.floor(F.col("place") / 10), F.expr("key = 0"))
+    first = sequence.scan(rows.where("key IS NOT NULL").repartition("key"), before=sequences.previous("place"))
+    scanned = records(sequence.scan(first, number=sequences.total_before(F.col("place") - F.col("before"))))
+    assert sorted((row["place"], row["number"]) for row in scanned) == [(n, max(n // 3 - 1, 0) * 3) for n in range(90)]
+
+
 def test_only_crowded_keys_are_singled_out(spark, setting):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS key")
     setting(sequences.CROWDED_ROWS_SETTING, 500)

@@ -36,12 +36,13 @@ def entries_of(rows) -> list[tuple]:
     return sorted((row["key"], (row["value"], row["day"].month)) for row in records(rows))
 
 
-def test_upserts_deletes_and_compactions_behave_like_a_dictionary(spark, table):
+def test_upserts_deletes_and_compactions_behave_like_a_dictionary(spark, setting, table):
     chance, keys = random.Random(3), [f"k{number}" for number in range(30)]
     expected = dict.fromkeys(keys[:20], ("first", 1))
     table.overwrite(rows_of(spark, expected))
     view = table.sql()
     for turn in range(5):
+        setting("spark.sql.autoBroadcastJoinThreshold", "10MB" if turn < 2 else -1)
         new = {key: (str(turn), chance.choice([1, 2, 3, 3, 3])) for key in chance.sample(keys, 8)}
         dropped = chance.sample(keys, 6)
         table.upsert(rows_of(spark, new), dropping=columns(spark, key=dropped))
