@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import utc_date
@@ -29,6 +29,9 @@ _SETTLING_DAYS = 30
 # A group's own multiplier gets half the weight once the group has this many buyers.
 _PRIOR_BUYERS = 3
 
+# Bands of recency double in width, so this many reach back beyond any date.
+_RECENCY_BANDS = 20
+
 
 def buyer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
     """Each buyer's past as seen at the cutoff and, in the rows marked ``rehearsal``, a quarter before.
@@ -95,7 +98,8 @@ def _with_pace_and_group(snapshots: DataFrame) -> DataFrame:
 def value_forecast(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Each buyer's own pace of spending, times the share of it that similar buyers kept up.
 
-    The forecast is proportional to the buyer's own spend, so a reseller cannot throw it off.
+    The forecast is proportional to the buyer's own spend, so a reseller cannot throw it off. A pause
+    of a length that the rehearsal did not have counts like the next shorter one that it had.
     """
     bands = ["recency_band", "frequency_band"]
     snapshots = _with_pace_and_group(materialized(buyer_snapshots(sales, cutoff)))
@@ -103,8 +107,11 @@ def value_forecast(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame
     kept_up = F.try_divide(F.sum("next_spend"), F.sum("pace"))
     overall = examples.agg(F.coalesce(kept_up, F.lit(1.0))).first()[0]
     shrunk = (F.count("*") * kept_up + _PRIOR_BUYERS * overall) / (F.count("*") + _PRIOR_BUYERS)
+    next_band = F.lead("recency_band", 1, _RECENCY_BANDS).over(Window.partitionBy("frequency_band").orderBy(bands))
+    covered = F.sequence("recency_band", next_band - 1)
+    groups = examples.groupBy(bands).agg(shrunk.alias("multiplier")).withColumn("covered", covered)
     # At most five frequency bands times twenty recency bands, whatever the number of buyers.
-    model = saved(examples.groupBy(bands).agg(shrunk.alias("multiplier")), model_path)
+    model = saved(groups.select(F.explode("covered").alias("recency_band"), "frequency_band", "multiplier"), model_path)
     return (
         snapshots.where("NOT rehearsal")
         .join(F.broadcast(model), bands, "left")

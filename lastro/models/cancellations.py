@@ -14,12 +14,11 @@ from lastro.models import logistic
 from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
 from lastro.periods import QUARTER_START
-from lastro.session import side_by_side
 from lastro.silver.frames import Silver
 from lastro.silver.rules import CANCELLED, PENDING
 from lastro.sources.workspace import materialized, new_folder, saved
 
-# The columns whose past cancellation rate is a feature, and the rows it takes for half the trust.
+# The columns whose past cancellation rate is a feature, in order, and the rows it takes for half the trust.
 _PRIOR_ROWS = {"method": 50, "id_cliente": 20}
 
 _BOTH_HALVES = 2
@@ -31,16 +30,25 @@ def _features() -> list[Column]:
     return [*[or_zero(f"{key}_odds") for key in _PRIOR_ROWS], F.log("valor_total"), *time_of_day]
 
 
-def _track_record(settled: DataFrame, key: str, overall: float) -> DataFrame:
-    """How far each key's log-odds of cancelling lie from the shop's, for each ``half`` that may use them.
+def _log_odds(rate: Column) -> Column:
+    return F.log(rate / (1 - rate))
 
-    Days alternate between two halves. A training row gets the record of the other half, so neither
-    its own outcome nor that of its checkout leaks into its features; a scored row gets both.
+
+def _track_record(settled: DataFrame, key: str) -> DataFrame:
+    """How far each key's log-odds of cancelling lie from its rows' ``odds`` so far, per ``half`` that may use them.
+
+    A buyer is thus not blamed again for a risky method. Days alternate between two halves. A
+    training row gets the record of the other half, so neither its own outcome nor that of its
+    checkout leaks into its features; a scored row gets both.
     """
     users = F.explode(F.array(1 - F.col("half"), F.lit(_BOTH_HALVES)))
-    rate = (F.count_if("cancelled") + _PRIOR_ROWS[key] * overall) / (F.count("*") + _PRIOR_ROWS[key])
-    odds = F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
-    return settled.select(key, "cancelled", users.alias("half")).groupBy(key, "half").agg(odds.alias(f"{key}_odds"))
+    expected = F.avg(1 / (1 + F.exp(-F.col("odds"))))
+    rate = (F.count_if("cancelled") + _PRIOR_ROWS[key] * expected) / (F.count("*") + _PRIOR_ROWS[key])
+    return (
+        settled.select(key, "cancelled", "odds", users.alias("half"))
+        .groupBy(key, "half")
+        .agg((_log_odds(rate) - _log_odds(expected)).alias(f"{key}_odds"))
+    )
 
 
 def cancellation_chances(transactions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
@@ -62,14 +70,11 @@ def cancellation_chances(transactions: DataFrame, cutoff: date, model_path: str)
         settled=F.count("cancelled"),
     )
     overall = (counts["cancelled"] + 0.5) / (counts["settled"] + 1)
-    settled = rows.where("cancelled IS NOT NULL")
-
-    def learn(key: str) -> DataFrame:
-        return saved(_track_record(settled, key, overall), f"{model_path}/{key}")
-
-    for key, record in zip(_PRIOR_ROWS, side_by_side(rows.sparkSession, learn, _PRIOR_ROWS)):
-        rows = lookup(rows, record, [key, "half"], "left")
-    examples = materialized(rows.where("cancelled IS NOT NULL").drop("id_transacao", "status", *_PRIOR_ROWS))
+    rows = rows.withColumn("odds", _log_odds(F.lit(overall)))
+    for key in _PRIOR_ROWS:
+        record = saved(_track_record(rows.where("cancelled IS NOT NULL"), key), f"{model_path}/{key}")
+        rows = lookup(rows, record, [key, "half"], "left").withColumn("odds", F.col("odds") + or_zero(f"{key}_odds"))
+    examples = materialized(rows.where("cancelled IS NOT NULL").drop("id_transacao", "status", "odds", *_PRIOR_ROWS))
     logistic.fit(examples, _features(), F.col("cancelled"), f"{model_path}/regressao")
     scored = logistic.score(rows.where("cancelled IS NULL"), _features(), f"{model_path}/regressao")
     return scored.select("id_transacao", "status", "probabilidade")

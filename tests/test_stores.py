@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.schemas import DATE, TEXT, schema_of
+from lastro.sources import upserts
 from lastro.sources.stores import PartitionedTable, by_period
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, shared_folder, short_lived_steps
@@ -66,6 +67,14 @@ def test_a_trickle_of_changes_does_not_rewrite_its_period(spark, table, tmp_path
     assert not list(tmp_path.glob("_staging/**/*.parquet"))
 
 
+def test_many_small_changes_are_folded_into_one_batch(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "_MAX_PENDING_BATCHES", 2)
+    for turn in range(5):
+        table.upsert(rows_of(spark, {"same": (str(turn), 1), f"new{turn}": ("a", 2)}))
+    assert entries_of(table.read()) == [*[(f"new{turn}", ("a", 2)) for turn in range(5)], ("same", ("4", 1))]
+    assert len(list(tmp_path.glob("_pending/rows/lote=*"))) == 2
+
+
 def test_a_period_lost_while_it_was_being_replaced_comes_back(spark, table, tmp_path):
     table.overwrite(rows_of(spark, {"bystander": ("old", 1), "changed": ("old", 1)}))
     table.upsert(rows_of(spark, {"changed": ("new", 1)}))
