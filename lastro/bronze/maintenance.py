@@ -21,9 +21,9 @@ ROWS_PER_DOCUMENT = 50_000
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-# Parquet's defaults suit small rows. With rows of megabytes, a task would buffer gigabytes of them.
+# Parquet's defaults suit small rows. With rows of megabytes, writers and readers would buffer gigabytes.
 _LARGE_ROWS = {
-    "parquet.block.size": str(16 * 2**20),
+    "parquet.block.size": str(2 * 2**20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
 }

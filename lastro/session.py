@@ -35,16 +35,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the user has not set."""
-    missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in missing.items():
+def temporary_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -27,7 +27,7 @@ def _single_machine_folder() -> str:
     return tempfile.mkdtemp(prefix="lastro-")
 
 
-def is_local(spark: SparkSession) -> bool:
+def _is_local(spark: SparkSession) -> bool:
     """Whether all executors run on this machine."""
     return re.fullmatch(r"local(-cluster)?(\[.*\])?", spark.sparkContext.master) is not None
 
@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if is_local(spark):
+    if _is_local(spark):
         return _single_machine_folder()
     raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
 

@@ -15,10 +15,10 @@ from lastro.operators.sequences import crowded_keys, previous, timeline
 from lastro.schemas import BIGINT, CLIENTES, DOUBLE, PRODUTOS, TEXT, TIMESTAMP, TRANSACOES, schema_of
 from lastro.silver.rules import PENDING, valid_rows, winners
 from lastro.sources.stores import BatchLog, Partitioning, by_period
-from lastro.sources.tables import stream_bronze
+from lastro.sources.tables import read_bronze, stream_bronze
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, new_folder
-from lastro.streaming.runner import CATCH_UP, Pace, detached, follow
+from lastro.streaming.runner import CATCH_UP, Pace, follow, follow_updates
 
 ALERT_LEVELS = ("Esgotado", "Estoque Baixo")
 PAYMENT_DEADLINE = timedelta(hours=72)
@@ -82,7 +82,6 @@ class PendingTimeouts:
     schema = schema_of(id_transacao=TEXT, pendente_desde=TIMESTAMP, prazo=TIMESTAMP, resolvido_em=TIMESTAMP)
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
         layout = self.schema, ["id_transacao"], _by_month("prazo")
         self.table = KeyedTable(spark, f"{location}/pagamentos_vencidos", *layout)
         self._not_yet_due = KeyedTable(spark, f"{location}/_state/a_vencer", *layout)
@@ -102,9 +101,8 @@ class PendingTimeouts:
             )
         )
 
-    def absorb(self, milestones: DataFrame, batch: str) -> None:
+    def absorb(self, changed: DataFrame, batch: str) -> None:
         """Take the milestones that a batch changed, and let the clock run out on waiting payments."""
-        changed = detached(self.spark, milestones)
         self._clock.write(batch, changed.agg(F.max("latest").alias("latest")))
         now = self._clock.read().agg(F.unix_micros(F.max("latest"))).first()[0]
         is_due = F.unix_micros("prazo") <= F.lit(now)
@@ -129,7 +127,8 @@ def stream_pending_timeouts(
     output = output or new_folder(spark, "alerts")
     timeouts = PendingTimeouts(spark, output)
     milestones = timeouts.milestones(stream_bronze(spark, data_dir, TRANSACOES, pace.files_per_batch))
-    follow(milestones, timeouts.absorb, output, "pagamentos", pace, mode="update")
+    backlog = read_bronze(spark, data_dir, TRANSACOES)
+    follow_updates(milestones, timeouts.absorb, output, "pagamentos", pace, backlog)
     return timeouts.table.read()
 
 

@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lastro.session import default_settings
+from lastro.operators.frames import estimated_bytes
+from lastro.session import temporary_settings
 from lastro.sources.stores import batch_name
-from lastro.sources.workspace import is_local, short_lived_steps, step_folder
+from lastro.sources.workspace import short_lived_steps, step_folder
 
 Handler = Callable[[DataFrame, str], object]
 
+STATE_PARTITIONS_SETTING = "spark.lastro.statePartitions"
+_INPUT_PER_STATE_PARTITION = 4 * 2**30
+
 # State without a watermark only grows, so it belongs on disk rather than in the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -38,41 +43,51 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def follow(stream: DataFrame, handle: Handler, output: str, name: str, pace: Pace, mode: str = "append") -> None:
+def follow(stream: DataFrame, handle: Handler, output: str, name: str, pace: Pace) -> None:
     """Call ``handle(rows, batch name)`` for each micro-batch, and raise what it raises.
 
     A batch that did not finish is handed over again, with the same rows and name, when the job
     called ``name`` is next started on this ``output``. Handlers must therefore be repeatable.
     """
-    spark = stream.sparkSession
+    _wait_for(_writer(stream, handle, output, name, pace).start())
+
+
+def follow_updates(
+    aggregation: DataFrame, handle: Handler, output: str, name: str, pace: Pace, backlog: DataFrame
+) -> None:
+    """``follow`` for an aggregation kept in stream state; the handler gets the groups that a batch touched.
+
+    The first run fixes the number of state partitions for good, and adaptive execution cannot
+    correct it. It is therefore taken from the size of the ``backlog``, the input as it is now.
+    """
+    spark = aggregation.sparkSession
+
+    def in_own_session(rows: DataFrame, batch: str) -> None:
+        """The stream's session runs without adaptive execution, which joins need to split hot keys."""
+        path = step_folder(spark)
+        rows.write.parquet(path)
+        handle(spark.read.schema(rows.schema).parquet(path), batch)
+
+    by_size = max(spark.sparkContext.defaultParallelism, estimated_bytes(backlog) // _INPUT_PER_STATE_PARTITION)
+    settings = {key: spark.conf.get(key, None) or value for key, value in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = spark.conf.get(STATE_PARTITIONS_SETTING, str(by_size))
+    with temporary_settings(spark, settings):
+        query = _writer(aggregation, in_own_session, output, name, pace).outputMode("update").start()
+    _wait_for(query)
 
+
+def _writer(stream: DataFrame, handle: Handler, output: str, name: str, pace: Pace) -> DataStreamWriter:
     def run_batch(rows: DataFrame, number: int) -> None:
-        with short_lived_steps(spark):
+        with short_lived_steps(stream.sparkSession):
             handle(rows, batch_name(name, number))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(run_batch)
-        .option("checkpointLocation", f"{output}/_checkpoints/{name}")
-        .trigger(**trigger)
-    )
-    settings = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
-        query = writer.start()
+    checkpoint = f"{output}/_checkpoints/{name}"
+    return stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def detached(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Compute the output of a stateful step once, and continue from it in the job's own session.
-
-    The stream's session runs without adaptive execution, which the joins need to split hot keys.
-    """
-    path = step_folder(spark)
-    batch.write.mode("overwrite").parquet(path)
-    return spark.read.schema(batch.schema).parquet(path)

@@ -14,10 +14,10 @@ from lastro.silver.frames import Silver
 from lastro.silver.rules import valid_rows
 from lastro.silver.store import SilverTable
 from lastro.sources.stores import by_period
-from lastro.sources.tables import stream_bronze
+from lastro.sources.tables import read_bronze, stream_bronze
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, new_folder
-from lastro.streaming.runner import CATCH_UP, Pace, detached, follow
+from lastro.streaming.runner import CATCH_UP, Pace, follow, follow_updates
 
 WINDOW_LENGTH, WINDOW_STEP = "24 hours", "6 hours"
 
@@ -72,6 +72,7 @@ def _new_orders(bronze: DataFrame) -> DataFrame:
         .groupBy("id_transacao", "id_produto", "data_transacao")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
+        .select("id_produto", "data_transacao")
     )
 
 
@@ -80,18 +81,20 @@ def stream_category_windows(
 ) -> DataFrame:
     """Live order intake per category in 24-hour windows that start every six hours.
 
-    New orders are counted per product and six hours before they meet the product table, and added
-    to the windows that they touch. A window remembers its last batch, so a replay adds nothing.
+    New orders are counted per category and six hours, and added to the four windows that each count
+    lies in. A window remembers its last batch, so a replay adds nothing.
     """
     output = output or new_folder(spark, "windows")
-    categories = materialized(Silver.at(spark, data_dir).produtos.select("id_produto", "categoria"))
+    categories = materialized(Silver.at(spark, data_dir).catalog.select("id_produto", "categoria"))
     windows = KeyedTable(spark, f"{output}/janelas", _WINDOWS, ["inicio"], by_period(utc_date("inicio"), "year"))
 
     def handle(orders: DataFrame, batch: str) -> None:
         step = F.window("data_transacao", WINDOW_STEP)["start"].alias("step")
-        counts = detached(spark, orders.groupBy("id_produto", step).count())
-        added = (
-            lookup(counts, categories, "id_produto", "left")
+        steps = orders.select("id_produto", step)
+        added = materialized(
+            lookup(steps, categories, "id_produto", "left")
+            .groupBy("step", "categoria")
+            .count()
             .groupBy(F.window("step", WINDOW_LENGTH, WINDOW_STEP), "categoria")
             .agg(F.sum("count").alias("pedidos"))
             .selectExpr("window.start AS inicio", "window.end AS fim", "categoria", "pedidos")
@@ -104,5 +107,5 @@ def stream_category_windows(
         )
 
     orders = _new_orders(stream_bronze(spark, data_dir, TRANSACOES, pace.files_per_batch))
-    follow(orders, handle, output, "janelas", pace, mode="update")
+    follow_updates(orders, handle, output, "janelas", pace, backlog=read_bronze(spark, data_dir, TRANSACOES))
     return windows.read().drop("ultimo_lote")

@@ -14,7 +14,7 @@ from lastro.sources.tables import stream_landing
 from lastro.sources.upserts import KeyedTable
 from lastro.specs import spec
 from lastro.streaming import alerts, ingest, sales
-from lastro.streaming.runner import Pace
+from lastro.streaming.runner import STATE_PARTITIONS_SETTING, Pace
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import at, customer, deliver, document, frame, landing, product, records, sale
 from tests.stops import on_table, stopped_at
@@ -108,3 +108,11 @@ def test_a_timeout_is_raised_by_other_rows_and_withdrawn_by_a_late_one(spark, tm
     assert after(sale("slow", status="pending", carregado_em=at("2025-01-01"))) == []
     assert after(sale("other", carregado_em=at("2025-01-04"))) == ["slow"]
     assert after(sale("slow", carregado_em=at("2025-01-04"))) == []
+
+
+def test_state_has_its_own_number_of_partitions_and_the_session_keeps_its_settings(spark, setting, tmp_path):
+    setting(STATE_PARTITIONS_SETTING, 3)
+    before = spark.conf.getAll
+    alerts.stream_pending_timeouts(spark, deliver(tmp_path / "in", bronze_transacoes=[sale()]), str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoints/pagamentos/state/0/[0-9]*"))) == 3
+    assert spark.conf.getAll == before
