@@ -54,7 +54,7 @@ class KeyedTable:
     def read(self, periods: list[date] | None = None) -> DataFrame:
         """The current rows of all periods, or of the given ones. A table not yet written is empty."""
         settled = self.settled.read(periods)
-        if not self._pending.exists():
+        if not self._pending.batches_written(_WRITER):
             return settled
         pending = self._complete_batches()
         incoming = self._newest(pending).where("NOT retirada").selectExpr(*self.schema.names)
@@ -63,10 +63,7 @@ class KeyedTable:
         return incoming.unionByName(lookup(settled, pending.select(self.keys), self.keys, "left_anti"))
 
     def sql(self) -> str:
-        """``read`` as a query for a view, which lists the folders anew each time it runs.
-
-        The log of changes is created if need be, so that the view also shows changes made after it.
-        """
+        """``read`` as a query for a view. It lists the folders anew each time, so it shows later changes too."""
         self._pending.create()
         columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
         return f"""
@@ -76,11 +73,9 @@ class KeyedTable:
         """
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. Views that look for pending changes go on working, and find none."""
-        had_log = self._pending.exists()
+        """Replace the whole table. It starts with an empty log of changes, because views name that too."""
         self.settled.overwrite(rows)
-        if had_log:
-            self._pending.create()
+        self._pending.create()
 
     def matching(self, scope: DataFrame) -> DataFrame:
         """The rows whose keys occur in ``scope``, for a writer that is about to replace them."""
@@ -115,7 +110,8 @@ class KeyedTable:
         self.recover()
         if not self._pending.batches_written(_WRITER):
             return
-        with short_lived_steps(self.spark), files.scratch_folder(self.spark, f"{self.path}/_staging") as staging:
+        parent = files.qualified(self.spark, f"{self.path}/_staging")
+        with short_lived_steps(self.spark), files.scratch_folder(self.spark, parent) as staging:
             newest = materialized(self._newest(self._complete_batches()))
             moving = stacked([having_keys(self.settled.read(), newest, self.keys), newest.where("NOT retirada")])
             places = materialized(moving.select(*self.keys, self.settled.partitioning.value.alias("period")))

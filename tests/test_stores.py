@@ -86,6 +86,15 @@ def test_a_period_lost_while_it_was_being_replaced_comes_back(spark, table, tmp_
     assert entries_of(table.read()) == [("bystander", ("old", 1)), ("changed", ("new", 1))]
 
 
+def test_a_view_outlives_an_overwrite_that_was_stopped_and_repeated(spark, table):
+    table.overwrite(rows_of(spark, {"key": ("old", 1)}))
+    view, new = table.sql(), rows_of(spark, {"key": ("new", 2)})
+    with stopped_at(PartitionedTable, "overwrite", after=True):
+        table.overwrite(new)
+    table.overwrite(new)
+    assert entries_of(spark.sql(view)) == [("key", ("new", 2))]
+
+
 def test_short_lived_steps_go_when_their_block_ends_and_others_stay(spark):
     def first_file(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
