@@ -98,7 +98,7 @@ def with_text_results(rows: DataFrame, text: str, function: Callable[[pa.Array],
 
     computed = F.arrow_udf(compute, declared)(text_of(text))
     holder = unused_name(rows, "_results")
-    return rows.withColumn(holder, F.array(computed)).drop(*declared.names).select("*", F.inline(holder)).drop(holder)
+    return rows.withColumn(holder, F.array(computed)).drop(*declared.names).select("*", F.inline_outer(holder)).drop(holder)
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], results: str | StructType) -> DataFrame:
