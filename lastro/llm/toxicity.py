@@ -31,6 +31,9 @@ _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[.!?;\n,"“”„«»]""")
 _ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _STEM_LENGTHS = range(3, 9)
 
+# A term is learned only from so many toxic documents or more.
+_LEAST_DOCUMENTS = 3
+
 # A weight w stands for a chance of 1 - exp(-w) that the word makes a document toxic. This one holds without labels.
 _SEED_WEIGHT = 1.5
 
@@ -96,54 +99,62 @@ class ToxicityModel:
         return sigmoid((features * self.coefficients).sum(axis=1)), clauses
 
 
-def _term_sets(texts: pa.Array) -> Tokens:
-    return _tokens(texts).distinct()[0].split_again(_terms).distinct()[0]
+def _presences(texts: pa.Array) -> tuple[Tokens, np.ndarray]:
+    """The terms of each text, and how present each is in it: its distinct words per 200 tokens, two at most.
+
+    A long text holds many a word by chance, and a word that is merely repeated says no more than once.
+    """
+    tokens = _tokens(texts)
+    terms, words = tokens.distinct()[0].split_again(_terms).distinct()
+    return terms, np.minimum(words * 200 / np.maximum(tokens.counts[terms.owners], 200), 2)
 
 
 def _shortlist(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms that occur in more toxic than clean documents, most telling first."""
+    """The terms that are more present in toxic than in clean documents, most telling first."""
 
     def count(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
             for part in slices(byte_sizes(batch["text"])):
-                terms, labels = _term_sets(batch["text"][part]), batch["label"][part].to_numpy()
-                counts = np.bincount(terms.codes * 2 + labels[terms.owners], minlength=2 * len(terms.vocabulary))
-                yield terms.vocabulary, counts[0::2], counts[1::2]
-
-    counted = map_batches(sample, count, "term string, clean bigint, toxic bigint")
-    summed = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    telling = summed.where("toxic > greatest(clean, 1)").orderBy(F.expr("clean - toxic"), "term").limit(max_terms)
-    return [row.term for row in telling.collect()]
+                terms, presence = _presences(batch["text"][part])
+                toxic = batch["label"][part].to_numpy()[terms.owners]
+                thousandths = np.rint(1000 * presence) * (2 * toxic - 1)
+                yield terms.vocabulary, np.bincount(terms.codes, toxic), np.bincount(terms.codes, thousandths)
 
+    counted = map_batches(sample, count, "term string, toxic bigint, surplus bigint")
+    summed = counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("surplus").alias("surplus"))
+    telling = summed.where(f"toxic >= {_LEAST_DOCUMENTS} AND surplus > 0").orderBy(F.desc("surplus"), "term")
+    return [row.term for row in telling.limit(max_terms).collect()]
 
-def _smoothed_weight(toxic: float, documents: float, expected: float) -> float:
-    return -math.log1p(-(toxic + expected) / (documents + 1))
 
-
-def choose_insults(terms: list[str], owners: np.ndarray, codes: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
+def choose_insults(
+    terms: list[str], owners: np.ndarray, codes: np.ndarray, presence: np.ndarray, toxic: np.ndarray
+) -> dict[str, float]:
     """Weigh the seed insults, then add the terms that best explain the toxic documents that are still unexplained.
 
     Document ``owners[i]`` holds the term ``codes[i]``. A term has to gain more likelihood than it takes to
     name it among a hundred thousand, so a word that merely stands beside a real insult is not chosen.
     """
-    insults, open_documents = {}, np.ones(len(toxic), bool)
-    held, hits = np.bincount(codes, minlength=len(terms)), np.bincount(codes, toxic[owners], len(terms))
+    insults, unexplained = {}, np.ones(len(toxic), bool)
+
+    def tallies() -> list[np.ndarray]:
+        weights = presence * toxic[owners], presence * ~toxic[owners], toxic[owners]
+        return [np.bincount(codes, weight * unexplained[owners], len(terms)) for weight in weights]
+
+    def adopt(code: int, rate: float) -> None:
+        insults[terms[code]] = -math.log1p(-rate)
+        unexplained[owners[(codes == code) & (rate > 0.5)]] = False
+
+    hits, misses, _ = tallies()
     for code in map(terms.index, SEED_INSULTS):
-        insults[terms[code]] = _smoothed_weight(hits[code], held[code], -math.expm1(-_SEED_WEIGHT))
-        if 2 * hits[code] > held[code]:
-            open_documents[owners[codes == code]] = False
-    while toxic[open_documents].any():
-        owners, codes = owners[open_documents[owners]], codes[open_documents[owners]]
-        base = (toxic[open_documents].sum() + 0.5) / (open_documents.sum() + 1)
-        held, hits = np.bincount(codes, minlength=len(terms)), np.bincount(codes, toxic[owners], len(terms))
-        rate = (hits + 0.5) / (held + 1)
-        gains = (hits * np.log(rate / base) + (held - hits) * np.log((1 - rate) / (1 - base))) * (rate > max(base, 0.5))
-        best = gains.argmax()
-        if gains[best] < math.log(10**5):
-            break
-        insults[terms[best]] = _smoothed_weight(hits[best], held[best], 0.5)
-        open_documents[owners[codes == best]] = False
-    return insults
+        adopt(code, (hits[code] - math.expm1(-_SEED_WEIGHT)) / (hits[code] + misses[code] + 1))
+    while True:
+        hits, misses, documents = tallies()
+        rates, base = (hits + 0.5) / (hits + misses + 1), (toxic[unexplained].sum() + 0.5) / (unexplained.sum() + 1)
+        gains = hits * np.log(rates / base) + misses * np.log((1 - rates) / (1 - base))
+        gains *= (rates > max(base, 0.5)) & (documents >= _LEAST_DOCUMENTS)
+        if gains.max() < math.log(10**5):
+            return insults
+        adopt(gains.argmax(), rates[gains.argmax()])
 
 
 def _collected(sample: DataFrame, function, results: str) -> tuple[np.ndarray, pa.Array]:
@@ -158,12 +169,15 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
     listed = pa.array(terms, pa.large_string())
 
     def held_terms(texts: pa.Array) -> Sequence:
-        found = _term_sets(texts)
+        found, presence = _presences(texts)
         codes = pc.index_in(found.vocabulary, listed).fill_null(-1).to_numpy()[found.codes]
-        return [pa.ListArray.from_arrays(np.flatnonzero(codes >= 0).searchsorted(found.bounds), codes[codes >= 0])]
+        kept = np.flatnonzero(codes >= 0)
+        held = pa.StructArray.from_arrays([codes[kept], presence[kept]], ["code", "presence"])
+        return [pa.ListArray.from_arrays(kept.searchsorted(found.bounds), held)]
 
-    labels, held = _collected(sample, held_terms, "terms array<int>")
-    return choose_insults(terms, held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), labels == 1)
+    labels, held = _collected(sample, held_terms, "terms array<struct<code int, presence double>>")
+    columns = (column.to_numpy() for column in (held.value_parent_indices(), *held.flatten().flatten()))
+    return choose_insults(terms, *columns, labels == 1)
 
 
 def learn_toxicity(
