@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cache
 from pathlib import Path
@@ -20,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.llm.tasks import SLICE_BYTES, Batches, map_batches, ship_library, slices, stored_result
+from lastro.llm.tasks import SLICE_BYTES, Batches, map_batches, release_memory, ship_library, slices, stored_result
 from lastro.llm.tokens import Tokens, cut_bytes, flat_bytes, split_chunks
 from lastro.llm.word_blocks import BLOCK_BYTES, WordBlocks
 from lastro.sources.workspace import materialized
@@ -84,7 +85,7 @@ def _stand_ins() -> dict[int, str]:
     characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single_bytes, unknown, known = {bytes([byte]): byte for byte in range(256)}, {}, {}
     for pattern, example in ((r"\p{L}", "x"), (r"\p{N}", "0")):
-        probe = tiktoken.Encoding("probe", pat_str=f"{pattern}", mergeable_ranks=single_bytes, special_tokens={})
+        probe = tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
         theirs, ours = set(probe.decode(probe.encode_ordinary(characters))), set(regex.findall(pattern, characters))
         unknown |= dict.fromkeys(map(ord, ours - theirs), "#")
         known |= dict.fromkeys(map(ord, theirs - ours), example)
@@ -107,20 +108,21 @@ class PreTokenizer:
         return split_chunks(texts).split_again(self.matches)
 
 
+def _id_type(ranks: Ranks) -> str:
+    """The code, for ``array`` and numpy alike, of the narrowest integer type that holds all ids."""
+    return "H" if max(ranks.values()) < 2**16 else "i"
+
+
 def encode_words(words: DataFrame, ranks: Ranks) -> DataFrame:
-    """Each distinct ``word`` once, with its ids as ``value``."""
-    shared = words.sparkSession.sparkContext.broadcast(ranks)
+    """Each distinct ``word`` once, with its ids packed into the bytes of ``value``."""
+    shared, id_type = words.sparkSession.sparkContext.broadcast(ranks), _id_type(ranks)
 
     def encode_all(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
-            spelled = batch["word"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-            yield batch["word"], [merge(word, shared.value) for word in spelled]
-
-    return map_batches(words.select("word").distinct(), encode_all, "word string, value array<int>")
+            spelled, known = batch["word"].cast(pa.large_binary()).to_numpy(zero_copy_only=False), shared.value
+            yield batch["word"], [array(id_type, merge(word, known)).tobytes() for word in spelled]
 
-
-def _concatenated(ids: pa.Array, bounds: np.ndarray) -> Sequence:
-    return [pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)]
+    return map_batches(words.select("word").distinct(), encode_all, "word string, value binary")
 
 
 def encode(documents: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -129,13 +131,17 @@ def encode(documents: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -
     The rows need one more column, such as an id. A null or empty text has no ids, texts of any length are
     encoded whole, and repeated rows stay repeated. ``block_bytes`` does not change the result.
     """
-    blocks = WordBlocks(documents, PreTokenizer(), block_bytes=block_bytes)
+    blocks, id_type = WordBlocks(documents, PreTokenizer(), block_bytes=block_bytes), np.dtype(_id_type(ranks))
 
     def ids_by_block() -> DataFrame:
         words = materialized(blocks.words().drop("count"))
         return blocks.joined(words, materialized(encode_words(words, ranks)))
 
-    return blocks.reassembled(stored_result(documents.sparkSession, ids_by_block), _concatenated, "token_ids array<int>")
+    def concatenated(values: pa.Array, bounds: np.ndarray) -> Sequence:
+        data, edges = flat_bytes(values)
+        return [pa.ListArray.from_arrays(edges[bounds] // id_type.itemsize, data.view(id_type).astype(np.int32))]
+
+    return blocks.reassembled(stored_result(documents.sparkSession, ids_by_block), concatenated, "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -153,12 +159,13 @@ def decode(encoded: DataFrame, tokens: DataFrame) -> DataFrame:
     def join_bytes(lists: pa.Array) -> pa.Array:
         known_ids, spellings = shared.value
         sizes, parts = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64), []
-        for part in slices(sizes, SLICE_BYTES):
+        for part in slices(sizes, SLICE_BYTES // 4):
             bounds = np.append(0, sizes[part].cumsum())
             found = spellings.take(pc.index_in(lists[part].flatten(), known_ids))
             data, edges = flat_bytes(found)
             unknown = np.diff(pc.indices_nonzero(found.is_null()).to_numpy().searchsorted(bounds.astype(np.uint64)))
             parts.append(pc.if_else(unknown == 0, cut_bytes(data, edges[bounds]).cast(pa.binary()), None))
+        release_memory()
         return pa.concat_arrays(parts)
 
     return encoded.withColumn("decoded", F.arrow_udf(join_bytes, "binary")(F.col("token_ids").cast("array<int>")))

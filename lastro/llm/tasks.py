@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lastro.session import temporary_settings
 from lastro.sources import files
 from lastro.sources.workspace import saved, shared_folder, short_lived_steps, step_folder
 
 # Working arrays take some twenty times the text they are made from, so a task works on this much at a time.
 SLICE_BYTES = 2 * 2**20
 
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 Batches = Iterator[pa.RecordBatch]
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -50,6 +56,12 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and each would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_of(column: str) -> Column:
     """The column as valid UTF-8, with null as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -94,6 +106,7 @@ def with_text_results(rows: DataFrame, text: str, function: Callable[[pa.Array],
 
     def compute(texts: pa.Array) -> pa.Array:
         parts = [record_batch(function(texts[part]), schema) for part in slices(byte_sizes(texts))]
+        release_memory()
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     computed = F.arrow_udf(compute, declared)(text_of(text))
@@ -106,7 +119,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     ship_library(rows.sparkSession)
     declared = StructType.fromDDL(results) if isinstance(results, str) else results.toNullable()
     schema = to_arrow_schema(declared)
-    return rows.mapInArrow(lambda batches: (record_batch(columns, schema) for columns in function(batches)), declared)
+
+    def run(batches: Batches) -> Batches:
+        yield from (record_batch(columns, schema) for columns in function(batches))
+        release_memory()
+
+    return rows.mapInArrow(run, declared)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Sequence], results: str) -> DataFrame:
@@ -147,7 +165,7 @@ def pinned(rows: DataFrame) -> DataFrame:
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns in the shared folder, and remove the steps that it stored on its way."""
+    """Store what ``build`` returns in the shared folder, and leave no steps or shuffle files of it behind."""
     path = step_folder(spark)
-    with short_lived_steps(spark):
+    with short_lived_steps(spark), temporary_settings(spark, _SPARING_DISK):
         return saved(build(), path)

@@ -50,9 +50,12 @@ class Tokens:
 
     def split_again(self, split: Callable[[str], list[str]]) -> Tokens:
         """Replace every token by the tokens, perhaps none, that ``split`` makes of it."""
-        parts = pa.array([split(token) for token in self.strings()], pa.large_list(pa.large_string()))
-        encoded = parts.values.dictionary_encode()
-        expanded = pa.LargeListArray.from_arrays(parts.offsets, encoded.indices).take(self.codes)
+        parts, bounds = [], [0]
+        for token in self.strings():
+            parts += split(token)
+            bounds.append(len(parts))
+        encoded = pa.array(parts, pa.large_string()).dictionary_encode()
+        expanded = pa.LargeListArray.from_arrays(bounds, encoded.indices).take(self.codes)
         return Tokens(encoded.dictionary, expanded.values.to_numpy(), expanded.offsets.to_numpy()[self.bounds])
 
     def distinct(self) -> tuple[Tokens, np.ndarray]:

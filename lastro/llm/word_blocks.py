@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64
 
-from lastro.llm.tasks import SLICE_BYTES, Batches, byte_sizes, map_batches, pinned, slices, text_of
+from lastro.llm.tasks import SLICE_BYTES, Batches, byte_sizes, map_batches, pinned, release_memory, slices, text_of
 from lastro.llm.tokens import Tokens, bounds_of, cut_bytes, flat_bytes
 from lastro.operators.joins import lookup
 
@@ -87,8 +87,9 @@ def _blocks(batches: Batches, split: Callable[[pa.Array], Tokens], block_bytes:
             parts.append((rows, batch["counted"][part].to_numpy(zero_copy_only=False), split(batch["text"][part])))
             size += sizes[part].sum() + rows.nbytes
             if size >= block_bytes:
-                block, parts, size, number = _Block.of(number, parts), [], 0, number + 1
-                yield block
+                yield _Block.of(number, parts)
+                parts, size, number = [], 0, number + 1
+                release_memory()
     if parts:
         yield _Block.of(number, parts)
 
