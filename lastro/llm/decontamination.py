@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.tasks import text_of, unused_name, with_text_results
-from lastro.llm.tokens import Tokens, bounds_of, gram_hashes, split_chunks
+from lastro.llm.tokens import Tokens, bounds_of, gram_hashes, split_folded
 from lastro.operators.frames import spread, stacked
 from lastro.operators.joins import lookup
 from lastro.sources.workspace import materialized
@@ -38,7 +38,7 @@ _SIEVE_BITS = 22
 
 def _words(texts: pa.Array) -> Tokens:
     """Runs of letters and digits, without regard to case, punctuation or the way accents are encoded."""
-    return split_chunks(texts).split_again(lambda chunk: _WORD.findall(unicodedata.normalize("NFKC", chunk).casefold()))
+    return split_folded(texts, lambda run: _WORD.findall(unicodedata.normalize("NFKC", run).casefold()))
 
 
 def closest_occurrence(pattern: Sequence, text: Sequence) -> tuple[int, int]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm.fitting import MAX_LABELLED, fit_logistic, labelled_sample, sigmoid
 from lastro.llm.tasks import text_of, with_text_results
-from lastro.llm.tokens import flat_bytes, gram_hashes, mixed, run_sums, split_words
+from lastro.llm.tokens import byte_table, classified, flat_bytes, gram_hashes, mixed, run_sums, split_words
 from lastro.operators.frames import spread
 from lastro.sources.workspace import materialized
 
@@ -31,7 +31,7 @@ _CHARACTER_KINDS = (
     "#$%&*+/<=>@[\\]^_`{|}~",
     "\n",
 )
-_KIND_OF_BYTE = np.array([sum(kind for kind, chars in enumerate(_CHARACTER_KINDS, 1) if chr(byte) in chars) for byte in range(256)], np.uint8)
+_KIND_OF_BYTE = byte_table(*map(str.encode, _CHARACTER_KINDS))
 _IS_LETTER = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
 
 _FEATURES = len(_CHARACTER_KINDS) + 11
@@ -43,11 +43,15 @@ _RAMPS = 8
 _STEP = 2**-7
 
 
+def _run_counts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(flags).searchsorted(bounds))
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
     """Length, make-up and repetitiveness of each text, as numbers from 0 to 1 that suit any language with spaces."""
     data, bounds = flat_bytes(texts)
-    kinds, sizes = _KIND_OF_BYTE[data], np.maximum(np.diff(bounds), 1)
-    shares = [run_sums(kinds == kind, bounds) / sizes for kind in range(1, len(_CHARACTER_KINDS) + 1)]
+    kinds, sizes = classified(data, _KIND_OF_BYTE), np.maximum(np.diff(bounds), 1)
+    shares = [_run_counts(kinds == kind, bounds) / sizes for kind in range(1, len(_CHARACTER_KINDS) + 1)]
 
     words = split_words(texts)
     letters, edges = flat_bytes(words.vocabulary)
@@ -58,15 +62,17 @@ def text_features(texts: pa.Array) -> np.ndarray:
         run_sums(_IS_LETTER[letters], edges) == 0,
         np.isin(letters[edges[1:] - 1], list(b".!?")),
     )
-    shares += [run_sums(kind[words.codes], words.bounds) / counts for kind in word_kinds]
+    shares += [_run_counts(kind[words.codes], words.bounds) / counts for kind in word_kinds]
 
     stutters = (words.codes[1:] == words.codes[:-1]) & (owners[1:] == owners[:-1])
     shares.append(np.bincount(owners[1:][stutters], minlength=len(texts)) / counts)
-    for length, grams in gram_hashes(mixed((owners * len(lengths) + words.codes + 1).astype(np.uint64)), 5):
+    in_text = owners.astype(np.uint64) << 42
+    for length, grams in gram_hashes(mixed(np.arange(1, len(lengths) + 1, dtype=np.uint64))[words.codes], 5):
         if length != 4:
-            first_seen = np.maximum.accumulate(pa.array(grams).dictionary_encode().indices.to_numpy())
-            repeated = np.flatnonzero(np.diff(first_seen) == 0) + 1
-            shares.append(np.bincount(owners[repeated], minlength=len(texts)) / counts)
+            inside = owners[: len(grams)] == owners[length - 1 :]
+            ordered = np.sort((in_text[: len(grams)] | grams >> 22)[inside])
+            repeated = (ordered[1:][ordered[1:] == ordered[:-1]] >> 42).astype(np.int64)
+            shares.append(np.bincount(repeated, minlength=len(texts)) / counts)
 
     mean_length = run_sums(lengths[words.codes], words.bounds) / counts
     return np.column_stack([*np.sqrt(shares), np.log1p(words.counts) / 12, np.log1p(mean_length) / 4]).clip(0, 1)

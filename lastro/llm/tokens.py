@@ -1,21 +1,23 @@
 """Texts as sequences of integer codes, so that the work per token is done by numpy and Arrow.
 
-Python sees only the distinct tokens of a batch, never their occurrences.
+Python sees at most the distinct tokens of a batch, never their occurrences.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-_SPACE = 0x20
+ASCII_BLANKS = b" \t\n\x0b\x0c\r"
 
 # The first bytes of every white space character of Unicode in UTF-8.
-_MAY_BEGIN_BLANK = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_BEGIN_BLANK = ASCII_BLANKS + b"\xc2\xe1\xe2\xe3"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_ONE, _MIX_TWO = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -48,14 +50,21 @@ class Tokens:
         distinct = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))[self.codes]
 
-    def split_again(self, split: Callable[[str], list[str]]) -> Tokens:
-        """Replace every token by the tokens, perhaps none, that ``split`` makes of it."""
-        parts, bounds = [], [0]
-        for token in self.strings():
+    def split_again(self, split: Callable[[str], list[str]], whole: str | None = None) -> Tokens:
+        """Replace every token by the tokens, perhaps none, that ``split`` makes of it.
+
+        ``whole`` is an RE2 pattern for tokens that ``split`` would leave as they are. Those skip Python.
+        """
+        size, parts, bounds = len(self.vocabulary), [], [0]
+        stays = pc.match_substring_regex(self.vocabulary, f"^(?:{whole})$") if whole else pa.repeat(False, size)
+        for token in self.vocabulary.filter(pc.invert(stays)).to_numpy(zero_copy_only=False):
             parts += split(token)
             bounds.append(len(parts))
-        encoded = pa.array(parts, pa.large_string()).dictionary_encode()
-        expanded = pa.LargeListArray.from_arrays(bounds, encoded.indices).take(self.codes)
+        encoded = pa.concat_arrays([pa.array(parts, pa.large_string()), self.vocabulary.filter(stays)]).dictionary_encode()
+        lists = pa.LargeListArray.from_arrays(np.append(bounds, np.arange(len(parts), len(encoded)) + 1), encoded.indices)
+        stays = stays.to_numpy(zero_copy_only=False)
+        places = np.where(stays, len(bounds) - 1 + stays.cumsum(), (~stays).cumsum()) - 1
+        expanded = lists.take(places[self.codes])
         return Tokens(encoded.dictionary, expanded.values.to_numpy(), expanded.offsets.to_numpy()[self.bounds])
 
     def distinct(self) -> tuple[Tokens, np.ndarray]:
@@ -98,22 +107,43 @@ def _encoded(data: np.ndarray, starts: np.ndarray, bounds: np.ndarray) -> Tokens
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def split_words(texts: pa.Array) -> Tokens:
-    """The runs of characters other than the space and U+0009 to U+000D."""
+def byte_table(*kinds: bytes) -> bytes:
+    """A table for ``classified`` that gives the n-th of these kinds of bytes the number n, and all others 0."""
+    return bytes(next((number for number, kind in enumerate(kinds, 1) if byte in kind), 0) for byte in range(256))
+
+
+def classified(data: np.ndarray, table: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
+
+
+def split_words(texts: pa.Array, gaps: bytes = ASCII_BLANKS, marks: bytes = b"") -> Tokens:
+    """The runs of characters between the ASCII ``gaps``. Each of the ASCII ``marks`` is a token of its own."""
     data, bounds = flat_bytes(texts)
-    solid = (data != _SPACE) & ((data < 0x09) | (data > 0x0D))
-    after_gap = np.append(True, ~solid)
-    after_gap[bounds] = True
-    begins_word = solid & after_gap[:-1]
+    kinds = classified(data, byte_table(marks, gaps))
+    solid, after_break = kinds != 2, np.append(True, kinds != 0)
+    after_break[bounds] = True
+    begins_word = solid & after_break[:-1] | (kinds == 1)
     return _encoded(data[solid], np.flatnonzero(begins_word[solid]), np.flatnonzero(begins_word).searchsorted(bounds))
 
 
+def split_folded(texts: pa.Array, split: Callable[[str], list[str]], marks: bytes = b"", inner: bytes = b"") -> Tokens:
+    """Lower-case words of letters and digits, and the ``marks``.
+
+    Text in plain Latin letters is split here. ``split`` gets the runs that hold other characters beyond ASCII,
+    or one of the ``inner`` ones.
+    """
+    gaps = bytes(byte for byte in range(128) if not chr(byte).isalnum() and byte not in inner)
+    return split_words(pc.ascii_lower(texts), gaps, marks).split_again(split, whole="[0-9a-zà-öø-ÿ]+")
+
+
 def split_chunks(texts: pa.Array) -> Tokens:
-    """The texts cut, without loss, before those spaces that are sure to be followed by something other than blanks."""
+    """The texts cut without loss, between an ASCII letter and ASCII of another kind, and before most lone spaces."""
     data, bounds = flat_bytes(texts)
+    kinds = classified(data, byte_table(_MAY_BEGIN_BLANK, string.ascii_letters.encode()))
     begins_chunk = np.zeros(len(data) + 1, bool)
-    begins_chunk[:-2] = (data[:-1] == _SPACE) & ~_MAY_BEGIN_BLANK[data[1:]]
+    begins_chunk[:-2] = (data[:-1] == ord(" ")) & (kinds[1:] != 1)
     begins_chunk[bounds - 1] = False
+    begins_chunk[1:-1] |= (kinds[:-1] == 2) & (kinds[1:] != 2) & (data[1:] < 128)
     begins_chunk[bounds] = True
     starts = np.flatnonzero(begins_chunk[:-1])
     return _encoded(data, starts, starts.searchsorted(bounds))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lastro.llm.fitting import MAX_LABELLED, fit_logistic, labelled_sample, sigmoid
 from lastro.llm.tasks import Batches, byte_sizes, map_batches, slices, unused_name, with_text_results
-from lastro.llm.tokens import Tokens, split_chunks
+from lastro.llm.tokens import Tokens, split_folded
 from lastro.llm.toxicity_grammar import INSULT, PLAIN, ROLE_WORDS, SEED_INSULTS, THREAT, grammar
 from lastro.operators.frames import spread
 from lastro.sources.workspace import short_lived_steps
@@ -30,6 +30,7 @@ _CLAUSE_ENDS = ".!?;\n"
 _TOKEN = re.compile(r"""[^\W_]+(?:'[^\W_]+)?|[.!?;\n,"“”„«»]""")
 _ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _STEM_LENGTHS = range(3, 9)
+_AS_PLAIN = ((PLAIN, 1.0),)
 
 # A term is learned only from so many toxic documents or more.
 _LEAST_DOCUMENTS = 3
@@ -42,7 +43,8 @@ _PRIOR = (-4.0, 1.0, 1.0, 0.5)
 
 
 def _tokens(texts: pa.Array) -> Tokens:
-    return split_chunks(texts).split_again(lambda chunk: _TOKEN.findall(chunk.casefold().replace("’", "'")))
+    marks = f'{_CLAUSE_ENDS},"'.encode()
+    return split_folded(texts, lambda run: _TOKEN.findall(run.casefold().replace("’", "'")), marks, inner=b"'")
 
 
 def _terms(word: str) -> list[str]:
@@ -59,30 +61,27 @@ class ToxicityModel:
     insults: dict[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_INSULTS, _SEED_WEIGHT))
     coefficients: tuple[float, ...] = _PRIOR
 
-    def _readings(self, words: Sequence[str]) -> list[tuple[tuple[str, float], ...]]:
-        """What each word may be to the grammar. An abusive word has two readings, and may also pass as plain."""
-        openings = {term[: _STEM_LENGTHS[0]] for term in self.insults}
-        plain = ((PLAIN, 1.0),)
-
-        def of(word: str) -> tuple[tuple[str, float], ...]:
+    def _readings(self, words: pa.Array) -> dict[int, tuple[tuple[str, float], ...]]:
+        """By code, what the words that are more than plain may be to the grammar. Abusive ones have two readings."""
+        shortest, readings = _STEM_LENGTHS[0], {}
+        openings = pa.array({term[:shortest] for term in (*self.insults, *_ROLES)}, words.type)
+        codes = pc.indices_nonzero(pc.is_in(pc.utf8_slice_codeunits(words, 0, shortest), openings))
+        for code, word in zip(codes.to_numpy().tolist(), words.take(codes).to_numpy(zero_copy_only=False), strict=True):
             if role := _ROLES.get(word):
-                return (*plain, (THREAT, _SEED_WEIGHT)) if role == THREAT else ((role, 1.0),)
-            if word[: _STEM_LENGTHS[0]] in openings:
-                if weight := max((self.insults.get(term, 0.0) for term in _terms(word)), default=0.0):
-                    return (*plain, (INSULT, weight))
-            return plain
-
-        return [of(word) for word in words]
+                readings[code] = (*_AS_PLAIN, (THREAT, _SEED_WEIGHT)) if role == THREAT else ((role, 1.0),)
+            elif weight := max((self.insults.get(term, 0.0) for term in _terms(word)), default=0.0):
+                readings[code] = (*_AS_PLAIN, (INSULT, weight))
+        return readings
 
     def clauses(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """The text and the weight of each matched clause. Clauses without an abusive word cannot match and are skipped."""
-        readings = self._readings(tokens.strings())
-        abusive = np.array([len(choices) > 1 for choices in readings], bool)
+        """The text and the weight of each matched clause. One without an abusive word cannot match and is skipped."""
+        readings, abusive = self._readings(tokens.vocabulary), np.zeros(len(tokens.vocabulary), bool)
+        abusive[[code for code, choices in readings.items() if len(choices) > 1]] = True
         closing = pc.is_in(tokens.vocabulary, pa.array(_CLAUSE_ENDS, pa.large_string())).to_numpy(zero_copy_only=False)
         cuts = np.union1d(np.flatnonzero(closing[tokens.codes]) + 1, tokens.bounds)
         matched = np.unique(cuts.searchsorted(np.flatnonzero(abusive[tokens.codes]), "right") - 1)
         spans = (tokens.codes[cuts[clause] : cuts[clause + 1]].tolist() for clause in matched)
-        weights = [grammar().best_weight(readings[code] for code in span) for span in spans]
+        weights = [grammar().best_weight(readings.get(code, _AS_PLAIN) for code in span) for span in spans]
         return tokens.bounds.searchsorted(cuts[matched], "right") - 1, np.array(weights)
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lastro.llm.tasks import map_groups, pinned, slices, with_text_results
-from lastro.llm.tokens import Tokens, bounds_of, split_chunks, split_words
+from lastro.llm.tokens import Tokens, bounds_of, split_chunks, split_folded, split_words
 from lastro.llm.word_blocks import pack_codes, unpack_codes
 from tests.llm.corpus import documents
 
@@ -37,6 +37,15 @@ def test_chunks_lose_nothing(texts):
     assert spelled(chunks.split_again(list)) == [list(text or "") for text in texts]
 
 
+@QUICKLY
+@given(st.lists(st.text("aZ9 _.,\n'éÉß日“"), min_size=1))
+def test_folding_most_words_outside_python_changes_nothing(texts):
+    def split(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+(?:'[^\W_]+)?|[.\n“]", text.casefold())
+
+    assert spelled(split_folded(pa.array(texts), split, marks=b".\n", inner=b"'")) == list(map(split, texts))
+
+
 @QUICKLY
 @given(st.lists(st.lists(st.sampled_from([0, 1, 127, 128, 16_383, 16_384, 2**21, 2**31 - 1]))))
 def test_packed_codes_come_back(runs):
