@@ -26,7 +26,7 @@ from lastro.llm.tokens import Tokens, cut_bytes, flat_bytes, split_chunks
 from lastro.llm.word_blocks import BLOCK_BYTES, WordBlocks
 from lastro.sources.workspace import materialized
 
-# The pre-tokens of GPT-2. No match reaches across a space that is followed by something other than white space.
+# The pre-tokens of GPT-2. No match reaches across a cut of ``split_chunks``, or depends on what lies beyond it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Every task gets the whole vocabulary. Public ones are a tenth of this size at most.
@@ -105,7 +105,7 @@ class PreTokenizer:
         return [chunk[slice(*match.span())] for match in self.pattern.finditer(chunk.translate(self.stand_ins))]
 
     def __call__(self, texts: pa.Array) -> Tokens:
-        return split_chunks(texts).split_again(self.matches)
+        return split_chunks(texts).split_again(self.matches, whole=" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def _id_type(ranks: Ranks) -> str:
