@@ -21,6 +21,7 @@ PART = "struct<type string, text string, uri string, width int, height int, seco
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>"
 _MARKERS_PER_TURN = 3
+_ROW = "conv_id", "segment"
 
 # What follows the opening bracket in this template's control strings, and in those of Llama-style tokenizers.
 _CONTROL = r"(?=\||/?s>|/?INST\]|/?SYS>>)"
@@ -109,12 +110,11 @@ def _pieces(messages: DataFrame, visitor: PartVisitor, turns_per_row: int | None
     """A row per part, with the template's strings before and after it and the place of its turn."""
     segment = F.floor(F.col("turn") / turns_per_row) if turns_per_row else F.lit(0).cast("bigint")
     parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(F.lit(None)))
-    turns = messages.select(
-        "conv_id", segment.alias("segment"), "turn", text_of("role").alias("role"), F.transform(parts, lambda part: visitor(part)).alias("flat")
-    )
-    order = Window.partitionBy("conv_id", "segment").orderBy(F.col("turn").asc_nulls_last(), "role", "flat")
+    flat = F.transform(parts, lambda part: visitor(part)).alias("flat")
+    turns = messages.select("conv_id", segment.alias("segment"), "turn", text_of("role").alias("role"), flat)
+    order = Window.partitionBy(*_ROW).orderBy(F.col("turn").asc_nulls_last(), "role", "flat")
     numbered = turns.withColumn("place", F.row_number().over(order) - 1).withColumn("types", F.col("flat.type"))
-    exploded = numbered.select("conv_id", "segment", "role", "place", "types", F.posexplode("flat").alias("index", "part"))
+    exploded = numbered.select(*_ROW, "role", "place", "types", F.posexplode("flat").alias("index", "part"))
     index, is_text = F.col("index"), F.col("part.type") == "text"
     opening = F.concat(F.lit(TURN), escaped(F.col("role")), F.lit(SAYS))
     before = F.when(index == 0, opening).when(is_text & (F.get("types", index - 1) == "text"), "\n").otherwise("")
@@ -141,7 +141,7 @@ def format_conversations(
     columns are not returned.
     """
     written = F.concat("before", "part.written", "after")
-    earlier = Window.partitionBy("conv_id", "segment").orderBy("place", "index").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_ROW).orderBy("place", "index").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length(written)).over(earlier), F.lit(0)) + F.length("before")
     placed = _pieces(messages, visitor, turns_per_row).withColumn("start", start)
 
@@ -150,7 +150,7 @@ def format_conversations(
 
     is_text, length = F.col("part.type") == "text", F.length("part.written").alias("length")
     attachment = "start", F.col("place").alias("turn"), "part.type", "part.uri", "part.tokens"
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy(*_ROW).agg(
         F.array_join(in_order(F.lit(True), "place", "index", written.alias("string"))["string"], "").alias("formatted"),
         in_order(is_text & (F.col("role") == learned_role), "start", length).alias("loss_spans"),
         in_order(~is_text, *attachment).alias("attachments"),
@@ -168,7 +168,9 @@ def parsed_turns(formatted: Column) -> Column:
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
     """All text under the loss mask, unescaped, in order and with nothing between."""
-    texts = F.transform(loss_spans, lambda span: unescaped(formatted.substr((span["start"] + 1).cast("int"), span["length"])))
+    texts = F.transform(
+        loss_spans, lambda span: unescaped(formatted.substr((span["start"] + 1).cast("int"), span["length"]))
+    )
     return F.array_join(texts, "")
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.llm.tasks import text_of, unused_name, with_text_results
@@ -95,7 +95,7 @@ class PieceIndex:
             chosen = stop - start == length
             hashes[chosen] = grams[(self.bounds[item] + start)[chosen]]
         order = hashes.argsort()
-        self.hashes, self.items, self.offsets = hashes[order], item[order], start[order]
+        self.hashes, self.places = hashes[order], np.column_stack([item, start])[order]
         self.sieve = np.zeros(2**_SIEVE_BITS, bool)
         self.sieve[hashes >> (64 - _SIEVE_BITS)] = True
 
@@ -108,7 +108,7 @@ class PieceIndex:
                 first, beyond = (self.hashes.searchsorted(grams[positions], side) for side in ("left", "right"))
                 hits = np.stack([positions, bounds.searchsorted(positions, "right") - 1, first, beyond], axis=1)
                 for position, text, low, high in hits[beyond > first].tolist():
-                    for item, offset in zip(self.items[low:high].tolist(), self.offsets[low:high].tolist(), strict=True):
+                    for item, offset in self.places[low:high].tolist():
                         starts[text, item].add(position - offset)
         return starts
 
@@ -150,7 +150,7 @@ def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
         yield distinct.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
 
 
-def _row_key():
+def _row_key() -> Column:
     return F.xxhash64("doc_id", text_of("text"))
 
 

@@ -20,7 +20,7 @@ from lastro.llm.tokens import flat_bytes
 
 @dataclass(frozen=True)
 class Pieces:
-    """Distinct byte strings with the natural logarithms of their probabilities. A word's first piece begins with a space."""
+    """Distinct byte strings with their natural log probabilities. A word's first piece begins with a space."""
 
     spellings: list[bytes]
     scores: np.ndarray

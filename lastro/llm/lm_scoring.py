@@ -94,7 +94,8 @@ def score_documents(
     characters are spelled in bytes, so every score is finite, also without training rows.
     """
     documents, training = pinned(documents), F.lit(True) if training is None else training
-    blocks, ends, seen = WordBlocks(documents, _lower_case_words, training, block_bytes), documents.where(training).count(), {}
+    blocks = WordBlocks(documents, _lower_case_words, training, block_bytes)
+    ends, seen = documents.where(training).count(), {}
 
     def scores_by_block() -> DataFrame:
         words = materialized(blocks.words())

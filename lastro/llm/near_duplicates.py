@@ -69,7 +69,9 @@ def _full_sets(texts: DataFrame, method: MinHash) -> DataFrame:
 
 
 def _slice_count(documents: str, shingles: str, slice_documents: int) -> Column:
-    return F.expr(f"least({documents}, ceil(greatest({documents} / {slice_documents}, {shingles} / {_SLICE_SHINGLES})))")
+    return F.expr(
+        f"least({documents}, ceil(greatest({documents} / {slice_documents}, {shingles} / {_SLICE_SHINGLES})))"
+    )
 
 
 def _bucket_members(representatives: DataFrame, method: MinHash, slice_documents: int) -> DataFrame:

@@ -85,7 +85,7 @@ def nearest_neighbours(
         )
 
     cells = placed(vectors, "shard", shards, "block", blocks).union(placed(queries, "block", blocks, "shard", shards))
-    grouped = cells.withColumn("length", F.size("vector")).repartitionById(shards * blocks, "cell").groupBy("cell", "length")
-    answers = grouped.applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
+    dealt = cells.withColumn("length", F.size("vector")).repartitionById(shards * blocks, "cell")
+    answers = dealt.groupBy("cell", "length").applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
     ranked = top_per_group(answers, ["query_id"], ["score DESC", "vec_id"], count, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -84,7 +84,7 @@ def _ramps(features: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ranker:
-    """The weights of the strengths. If labels were given, a text is good with ``sigmoid(calibration @ [1, strength])``."""
+    """The weights of the strengths. Labels also give the intercept and slope that make one a chance of being good."""
 
     weights: np.ndarray
     calibration: np.ndarray | None = None

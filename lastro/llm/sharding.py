@@ -93,7 +93,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     packed = rows.select(F.struct("*").alias("row"))
     routing = StructType.fromDDL("target int, arrival bigint, first_slot bigint")
-    exchanged = map_batches(packed, deal, StructType([*packed.schema, *routing])).repartitionById(len(targets), "target")
+    dealt = map_batches(packed, deal, StructType([*packed.schema, *routing]))
+    exchanged = dealt.repartitionById(len(targets), "target")
     permuted = Window.partitionBy("target").orderBy(F.xxhash64(F.lit(seed), "target", "arrival"), "arrival")
     slot = F.col("first_slot") + F.row_number().over(permuted) - 1
     return exchanged.withColumn("slot", slot).selectExpr("row.*", f"int(target DIV {per_shard}) AS shard", "slot")

@@ -111,10 +111,14 @@ def with_text_results(rows: DataFrame, text: str, function: Callable[[pa.Array],
 
     computed = F.arrow_udf(compute, declared)(text_of(text))
     holder = unused_name(rows, "_results")
-    return rows.withColumn(holder, F.array(computed)).drop(*declared.names).select("*", F.inline_outer(holder)).drop(holder)
+    held = rows.withColumn(holder, F.array(computed)).drop(*declared.names)
+    # Filters are not pushed through a generator, and Spark infers none from an outer one.
+    return held.select("*", F.inline_outer(holder)).drop(holder)
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], results: str | StructType) -> DataFrame:
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Iterable[Sequence]], results: str | StructType
+) -> DataFrame:
     """``mapInArrow`` for a function that yields plain sequences of columns."""
     ship_library(rows.sparkSession)
     declared = StructType.fromDDL(results) if isinstance(results, str) else results.toNullable()

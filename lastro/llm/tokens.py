@@ -60,8 +60,10 @@ class Tokens:
         for token in self.vocabulary.filter(pc.invert(stays)).to_numpy(zero_copy_only=False):
             parts += split(token)
             bounds.append(len(parts))
-        encoded = pa.concat_arrays([pa.array(parts, pa.large_string()), self.vocabulary.filter(stays)]).dictionary_encode()
-        lists = pa.LargeListArray.from_arrays(np.append(bounds, np.arange(len(parts), len(encoded)) + 1), encoded.indices)
+        unsplit = self.vocabulary.filter(stays)
+        encoded = pa.concat_arrays([pa.array(parts, pa.large_string()), unsplit]).dictionary_encode()
+        offsets = np.append(bounds, len(parts) + 1 + np.arange(len(unsplit)))
+        lists = pa.LargeListArray.from_arrays(offsets, encoded.indices)
         stays = stays.to_numpy(zero_copy_only=False)
         places = np.where(stays, len(bounds) - 1 + stays.cumsum(), (~stays).cumsum()) - 1
         expanded = lists.take(places[self.codes])

@@ -38,8 +38,11 @@ class Transducer:
                 states.append(state)
             return numbers[state]
 
+        def numbered(state: State, symbol: str) -> list[Arc]:
+            return [(out, weight, number(to)) for out, weight, to in moves(state, symbol)]
+
         for state in states:
-            arcs.append({symbol: [(out, weight, number(to)) for out, weight, to in moves(state, symbol)] for symbol in alphabet})
+            arcs.append({symbol: numbered(state, symbol) for symbol in alphabet})
         return cls(arcs, frozenset(numbers[state] for state in states if accepts(state)))
 
     def compose(self, second: Transducer) -> Transducer:
@@ -50,7 +53,10 @@ class Transducer:
                 for out, factor, second_to in second.arcs[pair[1]][between]:
                     yield out, weight * factor, (first_to, second_to)
 
-        return self.explored(self.arcs[0], (0, 0), moves, lambda pair: pair[0] in self.accepting and pair[1] in second.accepting)
+        def accepts(pair: tuple[int, int]) -> bool:
+            return pair[0] in self.accepting and pair[1] in second.accepting
+
+        return self.explored(self.arcs[0], (0, 0), moves, accepts)
 
     def best_weight(self, readings: Iterable[Iterable[tuple[str, float]]]) -> float:
         """The heaviest accepted path, by Viterbi, where each position offers weighted symbols. 0 if there is none."""

@@ -34,7 +34,8 @@ def pack_codes(codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     data = np.empty(starts[-1], np.uint8)
     for place in range(widths.max(initial=0)):
         long_enough = np.flatnonzero(widths > place)
-        data[starts[long_enough] + place] = (codes[long_enough] >> 7 * place) & 127 | (widths[long_enough] > place + 1) * 128
+        more = widths[long_enough] > place + 1
+        data[starts[long_enough] + place] = (codes[long_enough] >> 7 * place) & 127 | more * 128
     return cut_bytes(data, starts[bounds])
 
 

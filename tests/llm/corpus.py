@@ -41,9 +41,13 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     return words
 
 
-def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None, **constants) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None, **constants
+) -> DataFrame:
     """``doc_id`` and ``text``, and a column for each constant."""
-    columns = {"doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()), "text": pa.array(texts, pa.string())}
+    columns = {
+        "doc_id": pa.array(range(len(texts)) if ids is None else ids, pa.int64()), "text": pa.array(texts, pa.string())
+    }
     columns |= {name: pa.array([value] * len(texts), pa.string()) for name, value in constants.items()}
     return spark.createDataFrame(pa.table(columns))
 
@@ -56,7 +60,9 @@ def by_id(rows: DataFrame) -> dict:
 
 
 def lower_case_words(text: str | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    return re.findall(
+        r"[^\x20\x09-\x0d]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    )
 
 
 def stored(folder: str, name: str) -> list[dict]:

@@ -25,7 +25,9 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return tiktoken.Encoding(
+        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    ).encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,9 @@ def test_splitting_and_merging_agree_with_tiktoken(local_ids, expected_ids, text
 
 
 def test_letters_of_recent_unicode_versions_are_split_as_tiktoken_does(local_ids, expected_ids):
-    text = " ".join(f"a{chr(point)}'s" for point in [*range(0x500, 0x900), *range(0x11D00, 0x11E00), *range(0x323A0, 0x323C0)])
+    text = " ".join(
+        f"a{chr(point)}'s" for point in [*range(0x500, 0x900), *range(0x11D00, 0x11E00), *range(0x323A0, 0x323C0)]
+    )
     assert local_ids(text) == expected_ids(text)
 
 
@@ -55,12 +59,16 @@ def test_odd_rows_come_back_exactly_whatever_the_blocks(spark, setting, ranks, e
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
     chance = random.Random(0)
     texts = ODD_TEXTS + [" ".join(prose(chance, chance.randrange(80))) for _ in range(300)]
-    rows = documents(spark, texts, [None, *[1] * (len(texts) - 1)], block="b", row="r", token_ids="old").selectExpr("*", "text AS copy")
+    rows = documents(
+        spark, texts, [None, *[1] * (len(texts) - 1)], block="b", row="r", token_ids="old"
+    ).selectExpr("*", "text AS copy")
     decoded = bpe.decode(bpe.encode(rows.repartition(3), ranks, block_bytes), bpe.token_table(spark, ranks))
     assert decoded.columns == ["doc_id", "block", "row", "copy", "token_ids", "decoded"]
     collected = decoded.collect()
     assert Counter(row.copy for row in collected) == Counter(texts)
-    assert all(row.token_ids == expected_ids(row.copy or "") and row.decoded.decode() == (row.copy or "") for row in collected)
+    assert all(
+        row.token_ids == expected_ids(row.copy or "") and row.decoded.decode() == (row.copy or "") for row in collected
+    )
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
@@ -87,4 +95,6 @@ def test_the_corpus_report_equals_tiktoken(spark, medium_dir, expected_ids):
         contents = struct.pack(f"<{len(ids)}I", *ids), row["text"].encode()
         return row["doc_id"], len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    assert sorted(map(tuple, token_round_trip(spark, medium_dir).collect())) == sorted(map(digests, stored(medium_dir, "documents")))
+    assert sorted(map(tuple, token_round_trip(spark, medium_dir).collect())) == sorted(
+        map(digests, stored(medium_dir, "documents"))
+    )

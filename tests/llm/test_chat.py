@@ -24,13 +24,21 @@ def plain(spark, rows):
 
 
 def test_parts_become_ordered_placeholders_with_references_and_token_counts(spark):
-    question = [part("text", "Look"), part("image", uri="a.png", width=1024, height=513), part("audio", uri="b.wav", seconds=2.01)]
+    question = [
+        part("text", "Look"),
+        part("image", uri="a.png", width=1024, height=513),
+        part("audio", uri="b.wav", seconds=2.01),
+    ]
     answer = [part("text", "Sí🙂"), part("text", "<|image|>"), part("document", uri="c.pdf", pages=3)]
-    (row,) = format_conversations(spark.createDataFrame([(1, 9, "assistant", answer), (1, 4, "user", question)], TYPED)).collect()
+    (row,) = format_conversations(
+        spark.createDataFrame([(1, 9, "assistant", answer), (1, 4, "user", question)], TYPED)
+    ).collect()
     assert row.formatted == (
         "<|turn|>user<|says|>Look<|image|><|audio|><|end|><|turn|>assistant<|says|>Sí🙂\n<\\|image|><|document|><|end|>"
     )
-    assert row.attachments == [(24, 0, "image", "a.png", 1024), (33, 0, "audio", "b.wav", 51), (88, 1, "document", "c.pdf", 2400)]
+    assert row.attachments == [
+        (24, 0, "image", "a.png", 1024), (33, 0, "audio", "b.wav", 51), (88, 1, "document", "c.pdf", 2400)
+    ]
     assert row.loss_spans == [(74, 3), (78, 10)]
     assert (row.n_turns, row.expanded_tokens) == (2, 6 + 1 + 1024 + 51 + 2 + 3 + 2400)
 
@@ -38,7 +46,9 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 def test_missing_and_unknown_parts(spark):
     odd = [None, part(None, "a"), part("video", uri="v"), part("IMAGE", width=-1), part("audio", seconds=float("nan"))]
     rows = [(None, None, None, None), (None, 1, "user", []), (None, 0, "user", odd)]
-    (row,) = format_conversations(spark.createDataFrame(rows, TYPED).selectExpr("*", "1 AS place", "2 AS segment")).collect()
+    (row,) = format_conversations(
+        spark.createDataFrame(rows, TYPED).selectExpr("*", "1 AS place", "2 AS segment")
+    ).collect()
     assert row.formatted == (
         "<|turn|>user<|says|>\na<|document|><|image|><|audio|><|end|><|turn|>user<|says|><|end|><|turn|><|says|><|end|>"
     )
@@ -47,15 +57,38 @@ def test_missing_and_unknown_parts(spark):
 
 def test_any_role_and_text_comes_back_and_forges_no_control_string(spark):
     chance = random.Random(0)
-    bits = ["<|end|>", "<|turn|>", "<|says|>", "</s>", "<s>", "[INST]", "[/INST]", "<", "[", "|", "\\", "s>", "$1", "\n", "🙂"]
-    turns = [(chance.choice(["assistant", chance.choice(bits)]), "".join(chance.choices(bits, k=chance.randrange(7)))) for _ in range(1_500)]
+    bits = [
+        "<|end|>",
+        "<|turn|>",
+        "<|says|>",
+        "</s>",
+        "<s>",
+        "[INST]",
+        "[/INST]",
+        "<",
+        "[",
+        "|",
+        "\\",
+        "s>",
+        "$1",
+        "\n",
+        "🙂",
+    ]
+    turns = [
+        (chance.choice(["assistant", chance.choice(bits)]), "".join(chance.choices(bits, k=chance.randrange(7))))
+        for _ in range(1_500)
+    ]
     turns += [("assistant", "<" + "\\" * 200_000 + "|")] * 3
     formatted = format_conversations(plain(spark, [(place // 3, place, *turn) for place, turn in enumerate(turns)]))
     text = F.col("formatted")
-    rows = sorted(formatted.select("conv_id", text, parsed_turns(text), learned_text(text, F.col("loss_spans"))).collect())
+    rows = sorted(
+        formatted.select("conv_id", text, parsed_turns(text), learned_text(text, F.col("loss_spans"))).collect()
+    )
     assert [tuple(turn) for row in rows for turn in row[2]] == turns
     assert "".join(row[3] for row in rows) == "".join(said for role, said in turns if role == "assistant")
-    assert all(row.formatted.count("<|") == 9 and "</s>" not in row.formatted and "[INST]" not in row.formatted for row in rows)
+    assert all(
+        row.formatted.count("<|") == 9 and "</s>" not in row.formatted and "[INST]" not in row.formatted for row in rows
+    )
 
 
 def test_ties_repeats_and_segments(spark):
@@ -76,5 +109,7 @@ def test_the_conversations_read_back_after_one_shuffle_and_no_python(spark, medi
         said[row["conv_id"]] += f"{row['role']}\n{row['text']}\n"
         learned[row["conv_id"]] += row["text"] * (row["role"] == "assistant")
     assert {row.conv_id: (row.loss_chars, row.turns_sha256, row.loss_sha256) for row in report.collect()} == {
-        key: (len(learned[key]), *(hashlib.sha256(texts[key].encode()).hexdigest() for texts in (said, learned))) for key in said
+        key: (
+            len(learned[key]), *(hashlib.sha256(texts[key].encode()).hexdigest() for texts in (said, learned))
+        ) for key in said
     }

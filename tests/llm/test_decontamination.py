@@ -40,7 +40,9 @@ def test_matches_equal_those_of_aligning_every_item_with_every_text(spark, vocab
     chance = random.Random(vocabulary)
     patterns = [prose(chance, words, vocabulary) for words in (8, 9, 10, 15, 24, 40, 70)]
     texts = [
-        prose(chance, chance.randrange(30), vocabulary) + edited(chance, pattern, edits) + prose(chance, chance.randrange(9), vocabulary)
+        prose(chance, chance.randrange(30), vocabulary) + edited(chance, pattern, edits) + prose(
+            chance, chance.randrange(9), vocabulary
+        )
         for pattern in patterns
         for edits in range(len(pattern) // 3 + 1)
         for _ in range(2)
@@ -90,5 +92,7 @@ def test_every_verbatim_item_in_the_corpus_is_found(spark, medium_dir):
     report = by_id(benchmark_leaks(spark, medium_dir))
     for row in stored(medium_dir, "documents"):
         text, matches = plain(row["text"]), report[row["doc_id"]]["matches"]
-        assert [match["item_id"] for match in matches if not match["distance"]] == [key for key, item in benchmark if item in text]
+        assert [match["item_id"] for match in matches if not match["distance"]] == [
+            key for key, item in benchmark if item in text
+        ]
     assert 0 < sum(row["contaminated"] for row in report.values()) < len(report) / 10

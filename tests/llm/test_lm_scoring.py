@@ -36,7 +36,9 @@ def probability(word: str, factor: float = 1.0) -> float:
 
 
 def test_the_forward_recursion_sums_all_segmentations():
-    assert np.exp(Lattice(pa.array(WORDS), PIECES).log_marginals()) == pytest.approx(list(map(probability, WORDS)), rel=1e-12)
+    assert np.exp(Lattice(pa.array(WORDS), PIECES).log_marginals()) == pytest.approx(
+        list(map(probability, WORDS)), rel=1e-12
+    )
 
 
 def test_expected_uses_equal_those_of_enumeration():
@@ -50,7 +52,9 @@ def test_expected_uses_equal_those_of_enumeration():
 
 
 def test_a_very_long_word_does_not_underflow():
-    assert Lattice(pa.array(["b" * 20_000]), PIECES).log_marginals() == pytest.approx([20_000 * math.log(CHANCES[b"b"])])
+    assert Lattice(pa.array(["b" * 20_000]), PIECES).log_marginals() == pytest.approx(
+        [20_000 * math.log(CHANCES[b"b"])]
+    )
 
 
 def test_a_document_scores_as_one_lattice_over_its_whole_text(spark):
@@ -88,5 +92,7 @@ def test_the_corpus_report_equals_its_sql_and_adapting_helps_on_held_out_texts(s
 
     pieces = Pieces.read(tokenizer_file(SUBWORD_MODEL))
     given = by_id(score_documents(read_table(spark, medium_dir, "documents"), pieces, ~in_fold(2, 7), passes=0))
-    adapted_total, given_total = (sum(rows[key]["score"] for key in report if held_out[key]) for rows in (report, given))
+    adapted_total, given_total = (
+        sum(rows[key]["score"] for key in report if held_out[key]) for rows in (report, given)
+    )
     assert adapted_total > 0.9 * given_total

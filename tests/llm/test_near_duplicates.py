@@ -23,7 +23,9 @@ def all_pairs_groups(texts: list[str | None], method: MinHash) -> list[tuple]:
 
     sets, roots = [shingles(lower_case_words(text)) for text in texts], list(range(len(texts)))
     for (one, first), (other, second) in combinations(enumerate(sets), 2):
-        if first and len(first & second) >= Fraction(str(method.threshold)) * (len(first) + len(second) - len(first & second)):
+        if first and len(first & second) >= Fraction(str(method.threshold)) * (
+            len(first) + len(second) - len(first & second)
+        ):
             low, high = sorted((roots[one], roots[other]))
             roots = [low if root == high else root for root in roots]
     return [(number, len(sets[number]), root, root == number) for number, root in enumerate(roots)]
@@ -36,7 +38,9 @@ def families() -> list[str]:
     texts = [edited(chance, original, chance.randrange(6)) for _ in range(220)]
     for _ in range(25):
         texts.append(link := edited(chance, link, 1))
-    texts += [passage + prose(chance, chance.randrange(4, 30)) for _ in range(60)] + [prose(chance, 50) for _ in range(30)]
+    texts += [passage + prose(chance, chance.randrange(4, 30)) for _ in range(60)] + [
+        prose(chance, 50) for _ in range(30)
+    ]
     chance.shuffle(texts)
     return [" ".join(words) for words in texts]
 
@@ -52,12 +56,18 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     def run(prefix: str, words: int) -> str:
         return " ".join(f"{prefix}{number}" for number in range(words))
 
-    found = near_duplicate_groups(documents(spark, [run("a", 19), run("a", 22), run("b", 171), run("b", 202)]), MinHash(3, 0.85))
-    assert sorted(map(tuple, found.collect())) == [(0, 17, 0, True), (1, 20, 0, False), (2, 169, 2, True), (3, 200, 3, True)]
+    found = near_duplicate_groups(
+        documents(spark, [run("a", 19), run("a", 22), run("b", 171), run("b", 202)]), MinHash(3, 0.85)
+    )
+    assert sorted(map(tuple, found.collect())) == [
+        (0, 17, 0, True), (1, 20, 0, False), (2, 169, 2, True), (3, 200, 3, True)
+    ]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    texts = ["a b c d e f", "A  b c d e f", "a b c d e f", "other", "other", "short", "the longer text", None, "", "lone"]
+    texts = [
+        "a b c d e f", "A  b c d e f", "a b c d e f", "other", "other", "short", "the longer text", None, "", "lone"
+    ]
     rows = documents(spark, texts, [5, 3, None, 8, 8, 9, 9, 10, 11, None], _key="k", rank="r")
     kept = drop_near_duplicates(rows)
     assert kept.columns == rows.columns

@@ -51,19 +51,27 @@ def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark):
 def test_ties_go_to_the_smaller_id_in_a_large_group_of_copies(spark):
     table = spark.createDataFrame([(number, [0.1, 0.7, -0.3]) for number in range(900)], VECTORS)
     found = nearest_neighbours(table, table.where("vec_id IN (1, 800)"), 3).select("query_id", "rank", "vec_id")
-    assert sorted(map(tuple, found.collect())) == [(1, 1, 0), (1, 2, 2), (1, 3, 3), (800, 1, 0), (800, 2, 1), (800, 3, 2)]
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 1, 0), (1, 2, 2), (1, 3, 3), (800, 1, 0), (800, 2, 1), (800, 3, 2)
+    ]
 
 
 def test_unusable_rows_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (1, [-2.0, 1.0]), (2, [3.0, 4.0]), (3, [1.0, 1.0, 1.0]), (None, [9.0, 9.0])]
+    rows = [
+        (0, [1.0, 0.0]), (1, [-2.0, 1.0]), (1, [-2.0, 1.0]), (2, [3.0, 4.0]), (3, [1.0, 1.0, 1.0]), (None, [9.0, 9.0])
+    ]
     table = spark.createDataFrame([*rows, *enumerate(unusable, 4)], VECTORS).selectExpr("*", "1 AS id", "2 AS score")
     assert sorted(map(tuple, nearest_neighbours(table, table).collect())) == [
         (0, 1, 2, 3.0), (0, 2, 1, -2.0), (1, 1, 0, -2.0), (1, 2, 2, -2.0), (2, 1, 0, 3.0), (2, 2, 1, -2.0),
     ]
-    assert nearest_neighbours(table.limit(0), table).collect() == nearest_neighbours(table, table.limit(0)).collect() == []
+    assert nearest_neighbours(
+        table.limit(0), table
+    ).collect() == nearest_neighbours(table, table.limit(0)).collect() == []
 
 
 def test_recall_on_the_embeddings(spark, large_dir):
-    vectors = np.array([row["embedding"] for row in sorted(stored(large_dir, "embeddings"), key=lambda row: row["vec_id"])])
+    vectors = np.array(
+        [row["embedding"] for row in sorted(stored(large_dir, "embeddings"), key=lambda row: row["vec_id"])]
+    )
     assert recall(embedding_neighbours(spark, large_dir).collect(), vectors, 20) >= 0.95

@@ -18,7 +18,9 @@ from tests.llm.corpus import edited, prose
 def corpus_dir(spark, tmp_path):
     def write(**tables: list[tuple]) -> str:
         for name in ("documents", "labels", "benchmark"):
-            spark.createDataFrame(tables.get(name, []), SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+            spark.createDataFrame(tables.get(name, []), SCHEMAS[name]).coalesce(1).write.parquet(
+                f"{tmp_path}/{name}.parquet"
+            )
         return str(tmp_path)
 
     return write

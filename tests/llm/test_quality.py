@@ -45,13 +45,18 @@ def test_preferences_give_a_ranking_that_is_cut_at_the_quantile(spark):
         rank_quality(corpus, ranker)
 
 
-@pytest.mark.parametrize("labels", [[], [(3, 1), (4, None), (None, 0)], [(0, 0), (3, 1), (3, 1), (9, 0), (10, 1), (99, 1)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(3, 1), (4, None), (None, 0)], [(0, 0), (3, 1), (3, 1), (9, 0), (10, 1), (99, 1)]]
+)
 def test_odd_rows_and_scarce_labels(spark, labels):
     corpus = documents(spark, ODD_TEXTS, score="old", strength="old", label="kept")
     ranker = learn_from_labels(corpus, spark.createDataFrame(labels, LABELS))
     ranked = by_id(rank_quality(corpus, ranker))
     assert len(ranked) == len(ODD_TEXTS)
-    assert all(0 <= row["score"] <= 1 and row["good"] == (row["score"] >= 0.5) and row["label"] == "kept" for row in ranked.values())
+    assert all(
+        0 <= row["score"] <= 1 and row["good"] == (row["score"] >= 0.5) and row["label"] == "kept"
+        for row in ranked.values()
+    )
     assert ranked[0]["score"] == ranked[1]["score"] and ranked[11]["score"] == ranked[12]["score"]
     assert rank_quality(documents(spark, []), ranker).collect() == []
 
@@ -59,7 +64,9 @@ def test_odd_rows_and_scarce_labels(spark, labels):
 def test_the_sample_is_bounded_and_counts_copies_once(spark):
     corpus = documents(spark, ["copy"] * 3 + [f"text {number}" for number in range(40)])
     labels = spark.createDataFrame([(number, int(number > 0)) for number in range(43)], LABELS)
-    assert dict(labelled_sample(corpus, labels, "quality", 100).collect()) == {"copy": 1} | {f"text {n}": 1 for n in range(40)}
+    assert dict(labelled_sample(corpus, labels, "quality", 100).collect()) == {"copy": 1} | {
+        f"text {n}": 1 for n in range(40)
+    }
     assert labelled_sample(corpus, labels, "quality", 10).count() <= 10
 
 

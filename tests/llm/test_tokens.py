@@ -67,7 +67,9 @@ def test_groups_arrive_whole_across_arrow_batches(spark, setting):
 
 
 def test_a_text_goes_to_python_once_even_if_its_result_is_filtered(spark):
-    rows = with_text_results(documents(spark, ["ab", None]), "text", lambda texts: [[len(t) for t in texts.to_pylist()]], "n int")
+    rows = with_text_results(
+        documents(spark, ["ab", None]), "text", lambda texts: [[len(t) for t in texts.to_pylist()]], "n int"
+    )
     kept = rows.where("n > 0").select("n", (F.col("n") * 2).alias("twice"))
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
     assert kept.collect() == [(2, 4)]

@@ -24,7 +24,11 @@ def score(text: str) -> float:
 def outputs(transducer: Transducer, symbols: tuple[str, ...]) -> list[tuple[tuple[str, ...], float]]:
     paths = [((), 1.0, 0)]
     for symbol in symbols:
-        paths = [((*so_far, out), weight * factor, to) for so_far, weight, state in paths for out, factor, to in transducer.arcs[state][symbol]]
+        paths = [
+            ((*so_far, out), weight * factor, to)
+            for so_far, weight, state in paths
+            for out, factor, to in transducer.arcs[state][symbol]
+        ]
     return [(written, weight) for written, weight, state in paths if state in transducer.accepting]
 
 
@@ -56,7 +60,9 @@ def test_the_clause_decides_and_not_the_word(abusive, harmless):
 
 
 def test_an_addressee_counts_only_nearby():
-    assert score("idiot a b c you") == score("you a b c idiot") > score("idiot a b c d you") == score("you a b c d idiot")
+    assert score("idiot a b c you") == score("you a b c idiot") > score(
+        "idiot a b c d you"
+    ) == score("you a b c d idiot")
 
 
 def test_labels_teach_new_stems_and_clear_a_seed_word(spark):
