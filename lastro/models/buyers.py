@@ -30,7 +30,8 @@ _SETTLING_DAYS = 30
 _PRIOR_BUYERS = 3
 
 # Bands of recency double in width, so this many reach back beyond any date.
-_RECENCY_BANDS = 20
+_RECENCY_BANDS, _FREQUENCY_BANDS = 20, 5
+_BANDS = ["recency_band", "frequency_band"]
 
 
 def buyer_snapshots(sales: DataFrame, cutoff: date) -> DataFrame:
@@ -89,38 +90,42 @@ def _with_pace_and_group(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns(
         {
             "pace": F.col("faded_spend") / faded_days * (HORIZON_MONTHS * 365.25 / 12),
-            "recency_band": F.floor(F.log2(1 + F.col("recencia") / 15)),
-            "frequency_band": F.floor(F.log2(F.least("purchase_days", F.lit(16)))),
+            "recency_band": F.least(F.floor(F.log2(1 + F.col("recencia") / 15)), F.lit(_RECENCY_BANDS - 1)),
+            "frequency_band": F.least(F.floor(F.log2("purchase_days")), F.lit(_FREQUENCY_BANDS - 1)),
         }
     )
 
 
+def _fit_multipliers(examples: DataFrame, model_path: str) -> None:
+    """Store a multiplier for every pair of bands, whether the examples have it or not."""
+    kept_up = F.try_divide(F.sum("next_spend"), F.sum("pace"))
+    overall = examples.agg(F.coalesce(kept_up, F.lit(1.0))).first()[0]
+    shrunk = (F.count("*") * kept_up + _PRIOR_BUYERS * overall) / (F.count("*") + _PRIOR_BUYERS)
+    every_pair = examples.sparkSession.range(_RECENCY_BANDS * _FREQUENCY_BANDS, numPartitions=1).selectExpr(
+        f"id % {_RECENCY_BANDS} AS recency_band", f"id DIV {_RECENCY_BANDS} AS frequency_band"
+    )
+    learned = every_pair.join(examples.groupBy(_BANDS).agg(shrunk.alias("multiplier")), _BANDS, "left")
+    nearest = F.last("multiplier", ignorenulls=True).over(Window.partitionBy("frequency_band").orderBy("recency_band"))
+    saved(learned.withColumn("multiplier", F.coalesce(nearest, F.lit(overall))), model_path)
+
+
+def score_values(snapshots: DataFrame, model_path: str) -> DataFrame:
+    """The buyer snapshots with ``valor_previsto``, from the stored model alone."""
+    # A row per pair of bands, whatever the number of buyers.
+    model = F.broadcast(snapshots.sparkSession.read.parquet(model_path))
+    return _with_pace_and_group(snapshots).join(model, _BANDS).withColumn("valor_previsto", F.expr("pace * multiplier"))
+
+
 def value_forecast(sales: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """Each buyer's own pace of spending, times the share of it that similar buyers kept up.
 
     The forecast is proportional to the buyer's own spend, so a reseller cannot throw it off. A pause
     of a length that the rehearsal did not have counts like the next shorter one that it had.
     """
-    bands = ["recency_band", "frequency_band"]
-    snapshots = _with_pace_and_group(materialized(buyer_snapshots(sales, cutoff)))
-    examples = snapshots.where("rehearsal")
-    kept_up = F.try_divide(F.sum("next_spend"), F.sum("pace"))
-    overall = examples.agg(F.coalesce(kept_up, F.lit(1.0))).first()[0]
-    shrunk = (F.count("*") * kept_up + _PRIOR_BUYERS * overall) / (F.count("*") + _PRIOR_BUYERS)
-    next_band = F.lead("recency_band", 1, _RECENCY_BANDS).over(Window.partitionBy("frequency_band").orderBy(bands))
-    covered = F.sequence("recency_band", next_band - 1)
-    groups = examples.groupBy(bands).agg(shrunk.alias("multiplier")).withColumn("covered", covered)
-    # At most five frequency bands times twenty recency bands, whatever the number of buyers.
-    model = saved(groups.select(F.explode("covered").alias("recency_band"), "frequency_band", "multiplier"), model_path)
-    return (
-        snapshots.where("NOT rehearsal")
-        .join(F.broadcast(model), bands, "left")
-        .select(
-            "id_cliente",
-            F.col("last_spend").alias("valor_anterior"),
-            F.col("next_spend").alias("valor_real"),
-            (F.col("pace") * F.coalesce("multiplier", F.lit(overall))).alias("valor_previsto"),
-        )
+    snapshots = materialized(buyer_snapshots(sales, cutoff))
+    _fit_multipliers(_with_pace_and_group(snapshots.where("rehearsal")), model_path)
+    return score_values(snapshots.where("NOT rehearsal"), model_path).selectExpr(
+        "id_cliente", "last_spend AS valor_anterior", "next_spend AS valor_real", "valor_previsto"
     )
 
 

@@ -1,7 +1,7 @@
 """A forecast of daily units per category: a recent level times a weekday rhythm.
 
-Both parts are medians over the daily history, days without sales included, so a peak day, an outage
-or a bulk order does not move them.
+Both parts are means over the whole daily history, days without sales included, in which older days fade.
+Peaks far above a category's other selling days, such as bulk orders, are trimmed.
 """
 
 from __future__ import annotations
@@ -20,8 +20,11 @@ from lastro.sources.workspace import materialized, new_folder, saved
 
 HORIZON_DAYS = 28
 
-_RHYTHM_DAYS = 364
-_LEVEL_DAYS = 56
+# The age, in days, at which a day counts half.
+LEVEL_HALF_LIFE, RHYTHM_HALF_LIFE = 28, 182
+
+# A peak is a day that sells this many times the upper quartile of the category's selling days in that year.
+_PEAK_FACTOR = 3
 
 # A category that sells this many units a day gets half its own rhythm and half that of the shop.
 _PRIOR_UNITS = 10
@@ -30,33 +33,46 @@ _KEY = ["categoria", "data"]
 
 
 def _history(daily: DataFrame, start: date) -> DataFrame:
-    """Each category's days from its first sale, a year back at most, up to the day before ``start``."""
+    """Each category's days from its first sale up to the day before ``start``."""
     past = daily.where(F.col("data") < F.lit(start))
-    known_for = F.least(F.datediff(F.lit(start), F.min("data")), F.lit(_RHYTHM_DAYS))
     days = (
         past.groupBy("categoria")
-        .agg(known_for.alias("days"))
+        .agg(F.datediff(F.lit(start), F.min("data")).alias("days"))
         .select("categoria", F.explode(F.sequence(F.lit(1), "days")).alias("age"))
         .withColumn("data", F.date_sub(F.lit(start), "age"))
     )
     return days.join(past, _KEY, "left").withColumns({"units": or_zero("units"), "weekday": F.weekday("data")})
 
 
-def forecast(daily: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
+def _without_peaks(history: DataFrame) -> DataFrame:
+    year = Window.partitionBy("categoria", F.floor(F.col("age") / 365))
+    usual = F.percentile(F.when(F.col("units") > 0, F.col("units")), 0.75).over(year)
+    return history.withColumn("usual", or_zero(usual)).where(F.col("units") <= _PEAK_FACTOR * F.col("usual"))
+
+
+def forecast(
+    daily: DataFrame,
+    start: date,
+    days: int = HORIZON_DAYS,
+    level_half_life: float = LEVEL_HALF_LIFE,
+    rhythm_half_life: float = RHYTHM_HALF_LIFE,
+) -> DataFrame:
     """``quantidade_prevista`` for each category and day from ``start``, from earlier ``units`` only."""
-    history = materialized(_history(daily, start))
-    shop_days = history.groupBy("data", "weekday").agg(F.sum("units").alias("units"))
-    usual = dict(shop_days.groupBy("weekday").agg(F.median("units")).collect())
+    history, units = materialized(_without_peaks(_history(daily, start))), F.col("units")
+    recent, lasting = (F.pow(0.5, F.col("age") / half_life) for half_life in (level_half_life, rhythm_half_life))
+    by_weekday = history.groupBy("weekday").agg(or_zero(F.try_divide(F.sum(lasting * units), F.sum(lasting))))
+    usual = dict(by_weekday.collect())
     mean = sum(usual.values()) / len(usual) if usual else 0
     shop_rhythm = F.lit([usual.get(weekday, mean) / mean if mean else 1.0 for weekday in range(7)])
 
-    own_units = F.median("units").over(Window.partitionBy("categoria", "weekday"))
+    same_weekday = Window.partitionBy("categoria", "weekday")
+    own_units = F.try_divide(F.sum(lasting * units).over(same_weekday), F.sum(lasting).over(same_weekday))
     rhythm = own_units + _PRIOR_UNITS * shop_rhythm[F.col("weekday")]
     model = (
         history.withColumn("rhythm", rhythm)
         .groupBy("categoria")
         .agg(
-            F.median(F.when(F.col("age") <= _LEVEL_DAYS, F.try_divide("units", "rhythm"))).alias("level"),
+            F.try_divide(F.sum(recent * units), F.sum(recent * F.col("rhythm"))).alias("level"),
             F.array(*[F.max(F.when(F.col("weekday") == day, F.col("rhythm"))) for day in range(7)]).alias("rhythm"),
             F.avg("rhythm").alias("unseen_weekday"),
         )

@@ -1,4 +1,4 @@
-"""A review queue of unusual transactions. There are no fraud labels, so the score is one of surprise.
+"""A review queue of unusual transactions. It needs no fraud labels, since the score is one of surprise.
 
 Each part of the score is, in natural-log units, how much less likely the transaction is than a
 typical one in one respect. The parts add up, and the largest tells the analyst where to look.
@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import utc_date, utc_hour
+from lastro.operators.asof import as_of_join
 from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
+from lastro.operators.sequences import Crowded
+from lastro.schemas import PRODUTOS
 from lastro.session import side_by_side
 from lastro.silver.frames import Silver
+from lastro.silver.history import history_for_sales
 from lastro.sources.workspace import materialized
 
 REVIEW_SHARE = 0.01
@@ -32,23 +36,22 @@ _HABIT = ["id_cliente", "method"]
 _CIRCUMSTANCES = ["hour", "method", "standing"]
 
 
-def _observations(silver: Silver) -> DataFrame:
-    rows = lookup(silver.transacoes, silver.clientes.select("id_cliente", "data_cadastro"), "id_cliente", "left")
-    rows = lookup(rows, silver.produtos.select("id_produto", "preco"), "id_produto", "left")
+def _observations(transactions: DataFrame, customers: DataFrame, prices: DataFrame, crowded: Crowded) -> DataFrame:
+    """What is scored of each transaction. Dirt in the data says nothing about fraud, so it is evened out.
+
+    Payment methods are compared without regard to case. A missing method, an unknown buyer and a sign-up
+    after the purchase are all ordinary, and the markup is over the list price at the time, if there was one.
+    """
+    rows = lookup(transactions, customers.select("id_cliente", "data_cadastro"), "id_cliente", "left")
+    listed = prices.select("id_produto", "carregado_em", "preco")
+    rows = as_of_join(rows, "data_transacao", listed, "carregado_em", "id_produto", crowded)
     account_age = F.datediff(utc_date("data_transacao"), "data_cadastro")
-    standing = (
-        F.when(account_age.isNull(), "unknown customer")
-        .when(F.isnull("preco"), "unknown product")
-        .when(account_age < 0, "before sign-up")
-        .when(account_age <= _NEW_ACCOUNT_DAYS, "new account")
-        .otherwise("regular")
-    )
     return rows.select(
         *_SHOWN,
         *[F.expr(f"nvl(ln({amount}), 0)").alias(name) for name, amount in _LOGARITHMS.items()],
         utc_hour("data_transacao").alias("hour"),
-        F.xxhash64("metodo_pagamento").alias("method"),
-        standing.alias("standing"),
+        F.lower(F.coalesce("metodo_pagamento", F.lit(""))).alias("method"),
+        account_age.between(0, _NEW_ACCOUNT_DAYS).eqNullSafe(True).alias("standing"),
     )
 
 
@@ -93,16 +96,23 @@ def _rarity(share: Column) -> Column:
     return F.greatest(-F.log(share), F.lit(0.0))
 
 
-def surprise_scores(silver: Silver, review_share: float = REVIEW_SHARE) -> DataFrame:
+def surprise_scores(
+    transactions: DataFrame,
+    customers: DataFrame,
+    product_versions: DataFrame,
+    crowded: Crowded = True,
+    review_share: float = REVIEW_SHARE,
+) -> DataFrame:
     """One row per Silver transaction with five ``surpresa_`` parts and their sum, ``pontuacao``.
 
     The parts are: a high value for this buyer (cliente); many units or an odd price for this product
-    (produto); a quiet hour (hora); a method that this buyer seldom uses (metodo); and an unknown or
-    brand-new account or product (cadastro). ``motivo`` names the largest, and ``revisar`` marks about
+    (produto); a quiet hour (hora); a method that this buyer seldom uses (metodo); and a brand-new
+    account (cadastro). ``motivo`` names the largest, and ``revisar`` marks about
     the top ``review_share`` of scores.
     """
     moments = {f"{name}_{power}": F.avg(F.pow(name, power)) for name in _LOGARITHMS for power in (1, 2)}
-    observed, shop = step(_observations(silver), rows=F.count("*"), **moments)
+    observations = _observations(transactions, customers, product_versions, crowded)
+    observed, shop = step(observations, rows=F.count("*"), **moments)
     rows = _with_norms(observed)
 
     def share(key: str) -> Column:
@@ -114,7 +124,7 @@ def surprise_scores(silver: Silver, review_share: float = REVIEW_SHARE) -> DataF
         "cliente": _surprise(_deviation("value", "buyer_rows", shop)),
         "produto": _surprise(F.greatest(units, F.abs(markup))),
         "hora": _rarity(24 * share("hour")),
-        "metodo": _rarity(habit),
+        "metodo": F.when(F.col("method") != "", _rarity(habit)).otherwise(0.0),
         "cadastro": _rarity(share("standing")),
     }
     columns = {reason: F.col(f"surpresa_{reason}") for reason in parts}
@@ -130,4 +140,5 @@ def surprise_scores(silver: Silver, review_share: float = REVIEW_SHARE) -> DataF
 
 def fraud_scoring(spark: SparkSession, data_dir: str, review_share: float = REVIEW_SHARE) -> DataFrame:
     """Score transactions by how unusual they are for their buyer, product, hour and payment method."""
-    return surprise_scores(Silver.at(spark, data_dir), review_share)
+    silver, prices = Silver.at(spark, data_dir), history_for_sales(spark, data_dir, PRODUTOS, through="preco")
+    return surprise_scores(silver.transacoes, silver.clientes, *prices, review_share)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _PRIOR_WEIGHT = 0.01
+_MAX_STEPS = 1_000
 
 
 def _vector(features: list[Column]) -> Column:
@@ -24,8 +29,11 @@ def fit(examples: DataFrame, features: list[Column], label: Column, path: str) -
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         _vector([F.lit(0)] * len(features)), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
     )
-    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-5, maxIter=50)
-    learner.fit(observed.union(prior)).write().overwrite().save(path)
+    learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-5, maxIter=_MAX_STEPS)
+    model = learner.fit(observed.union(prior))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        log.warning("The model in %s has not converged after %d steps", path, _MAX_STEPS)
+    model.write().overwrite().save(path)
 
 
 def score(rows: DataFrame, features: list[Column], path: str) -> DataFrame:

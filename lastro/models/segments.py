@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -17,7 +18,10 @@ from lastro.session import side_by_side
 from lastro.silver.frames import Silver
 from lastro.sources.workspace import materialized, new_folder
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 5
+_MAX_STEPS = 1_000
 
 # K-means can settle in a poor split; the best of a few starts hardly ever does.
 _SEEDS = (1, 2, 3)
@@ -39,9 +43,12 @@ def learned_segments(lifetime_values: DataFrame, model_path: str, segments: int
     scaling = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
 
     def attempt(seed: int):
-        return KMeans(k=segments, seed=seed, tol=0.02, maxIter=40, predictionCol="grupo").fit(scaling.transform(points))
+        learner = KMeans(k=segments, seed=seed, tol=0.02, maxIter=_MAX_STEPS, predictionCol="grupo")
+        return learner.fit(scaling.transform(points))
 
     centres = min(side_by_side(points.sparkSession, attempt, _SEEDS), key=lambda model: model.summary.trainingCost)
+    if centres.summary.numIter >= _MAX_STEPS:
+        log.warning("The segments in %s have not settled after %d steps", model_path, _MAX_STEPS)
     model = PipelineModel([scaling, centres])
     model.write().overwrite().save(model_path)
     return model.transform(points).select(*_SHOWN, "grupo")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lastro.operators.frames import first_per_group
 from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
+from lastro.session import side_by_side
 from lastro.sources.workspace import materialized
 
 
@@ -29,7 +30,7 @@ def _choices(arcs: DataFrame, total_weight: float) -> DataFrame:
 
 
 def _moves(choices: DataFrame, total_weight: float) -> DataFrame:
-    """The nodes that merge in this pass, with their ``host`` and the modularity that it adds."""
+    """The nodes that merge in this pass, with their ``host``."""
     picked = choices.select(F.col("neighbour").alias("node"), F.lit(True).alias("picked")).distinct()
     returned = choices.selectExpr("node AS neighbour", "neighbour AS returned")
     rows = lookup(choices.join(picked, "node", "left"), returned, "neighbour", "left")
@@ -39,9 +40,8 @@ def _moves(choices: DataFrame, total_weight: float) -> DataFrame:
     crowds = guests.groupBy("neighbour").agg(F.sum("strength").alias("crowd"))
     others = F.expr("host_strength + crowd - strength")
     still_pays = F.col("weight") > F.col("strength") * others / total_weight
-    gain = 2 * (F.col("weight") - F.expr("strength * host_strength") / total_weight) / total_weight
     accepted = lookup(guests, crowds, "neighbour").where(is_junior_partner | still_pays)
-    return accepted.select("node", F.col("neighbour").alias("host"), gain.alias("gain"))
+    return accepted.select("node", F.col("neighbour").alias("host"))
 
 
 def _renamed(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -49,19 +49,19 @@ def _renamed(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return lookup(rows, hosts, column, "left").withColumn(column, F.coalesce("host", column)).drop("host")
 
 
-def communities(arcs: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def communities(arcs: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, named after one of its members.
 
-    ``arcs`` hold every edge in both directions and are read several times. The search ends with the
-    first pass that adds less than ``min_gain`` to the modularity.
+    ``arcs`` hold every edge in both directions and are read several times. The search ends when no
+    merge of two communities would add to the modularity.
     """
     members = arcs.select("node").distinct().withColumn("community", F.col("node"))
     total_weight = arcs.agg(F.sum("weight")).first()[0]
     while total_weight:
-        moves, progress = step(_moves(materialized(_choices(arcs, total_weight)), total_weight), gain=F.sum("gain"))
-        members = _renamed(members, "community", moves)
-        if (progress["gain"] or 0) < min_gain:
+        moves, progress = step(_moves(materialized(_choices(arcs, total_weight)), total_weight), made=F.count("*"))
+        if not progress["made"]:
             break
         merged = _renamed(_renamed(arcs, "node", moves), "neighbour", moves)
-        arcs = materialized(merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        merged = merged.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        arcs, members = side_by_side(arcs.sparkSession, materialized, [merged, _renamed(members, "community", moves)])
     return members

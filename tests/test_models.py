@@ -137,6 +137,27 @@ def test_demand_forecast_learns_closed_days_and_ignores_a_peak(spark):
         assert row["quantidade_prevista"] == pytest.approx(0 if row["data"].weekday() == 6 else 40)
 
 
+def test_demand_forecast_covers_a_category_that_seldom_sells_and_uses_all_history(spark):
+    def weekly_units(ages: range, **half_lives: float) -> float:
+        days = [FORECAST_START - timedelta(age) for age in ages]
+        daily = columns(spark, categoria=["a"] * len(days), data=days, units=[2] * len(days))
+        return sum(
+            row["quantidade_prevista"] for row in records(demand.forecast(daily, FORECAST_START, 7, **half_lives))
+        )
+
+    assert weekly_units(range(3, 700, 5)) == pytest.approx(7 * 2 / 5, rel=0.05)
+    assert weekly_units(range(401, 801), level_half_life=1e9) == pytest.approx(7, rel=0.05)
+
+
+def test_value_forecasts_come_from_the_stored_model_alone(spark, small_dir, tmp_path):
+    sales = Silver.from_bronze(spark, small_dir).sales
+    fitted = buyers.value_forecast(sales, QUARTER_START, str(tmp_path)).select("id_cliente", "valor_previsto")
+    snapshots = buyers.buyer_snapshots(sales, QUARTER_START).where("NOT rehearsal")
+    assert_same_rows(buyers.score_values(snapshots, str(tmp_path)).select(fitted.columns), fitted)
+    unheard_of = buyers.score_values(snapshots.withColumn("recencia", F.lit(10**8)), str(tmp_path))
+    assert unheard_of.where("valor_previsto >= 0").count() == fitted.count()
+
+
 def test_cancellation_risk_beats_the_rate_of_the_method(spark, medium_dir):
     transactions = exact("current_transactions", medium_dir).fillna({"metodo_pagamento": "(none)"})
     is_example = (transactions.dia < QUARTER_START) & (transactions.status != "pending")
@@ -215,20 +236,23 @@ def test_planted_oddities_head_the_fraud_queue_for_the_right_reason(spark, tmp_p
         "cliente": {"id_produto": "dear", "quantidade": 1, "preco_unitario": 9000.0, "valor_total": 9000.0},
         "produto": {"quantidade": 200, "preco_unitario": 0.1, "valor_total": 20.0},
         "hora": {"data_transacao": at("2025-01-05 03:00")},
-        "metodo": {"metodo_pagamento": None},
-        "cadastro": {"id_cliente": "nobody"},
+        "metodo": {"metodo_pagamento": "vale"},
+        "cadastro": {"id_cliente": "new"},
     }
+    dirt = [{"metodo_pagamento": text} for text in (None, "", " PIX")] + [{"id_cliente": "nobody"}, {"id_produto": "?"}]
+    planted = oddities | {f"dirt{number}": fields for number, fields in enumerate(dirt)}
     data_dir = write_tables(
         tmp_path,
-        bronze_clientes=[customer(f"C{number}") for number in range(20)],
+        bronze_clientes=[customer("new", data_cadastro=date(2025, 1, 1)), *[customer(f"C{n}") for n in range(20)]],
         bronze_produtos=[product("dear", preco=9000.0), *[product(f"P{number}") for number in range(7)]],
-        bronze_transacoes=[*map(usual, range(800)), *[usual(0, id_transacao=k, **odd) for k, odd in oddities.items()]],
+        bronze_transacoes=[*map(usual, range(800)), *[usual(0, id_transacao=k, **odd) for k, odd in planted.items()]],
     )
     rows = pandas_of(fraud.fraud_scoring(spark, data_dir))
     top = rows.nlargest(5, "pontuacao")
-    assert len(rows) == 805 and np.isfinite(rows.pontuacao).all()
+    assert len(rows) == 810 and np.isfinite(rows.pontuacao).all()
     assert dict(zip(top.id_transacao, top.motivo)) == {reason: reason for reason in oddities}
     assert top.revisar.all() and rows.revisar.mean() < 0.03
+    assert not rows[rows.id_transacao.str.startswith("dirt")].revisar.any()
 
 
 def test_the_product_network_is_ranked_and_split(spark, medium_dir):

@@ -180,6 +180,18 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert {frozenset(members - {99}) for members in found.values()} - {frozenset()} == set(cliques)
 
 
+def test_communities_end_only_when_no_merge_pays(spark, chance):
+    edges = {tuple(sorted(chance.sample(range(150), 2))): chance.choice([1, 1, 1, 40]) for _ in range(300)}
+    arcs = both_ways(table(spark, "a b w", [(*edge, weight) for edge, weight in edges.items()]), "a", "b", "w")
+    community = {row["node"]: row["community"] for row in records(communities(arcs))}
+    between, strength = Counter(), Counter()
+    for (a, b), weight in edges.items():
+        for one, other in ((a, b), (b, a)):
+            between[community[one], community[other]] += weight
+            strength[community[one]] += weight
+    assert all(a == b or weight * strength.total() <= strength[a] * strength[b] for (a, b), weight in between.items())
+
+
 def _edits(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, left in enumerate(one, 1):
