@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 from lastro.functions.dates import hours_between, micros, micros_between, utc_date, utc_month
 from lastro.functions.text import trimmed_sql
 from lastro.operators.frames import stacked
+from lastro.operators.iteration import step
 from lastro.operators.series import along, without_gaps
 from lastro.schemas import ENTITIES, TEXT, TRANSACOES
 from lastro.silver.rules import is_valid, valid_rows
@@ -90,17 +91,34 @@ def load_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def delays(bronze: DataFrame) -> DataFrame:
     """Per purchase month, the share of transactions whose first valid row was loaded within each wait.
 
-    A transaction whose day was amended goes by the earliest purchase time that it ever had.
+    A share is null until its wait has passed for the whole month by the latest load, since the rows that are
+    still to come would make it look too good. Transactions dated after their load have no delay and are
+    counted apart in ``futuras``. One whose day was amended goes by the earliest purchase time it ever had.
     """
     wait = hours_between("data_transacao", "carregado_em")
-    shares = [(F.count_if(wait <= 24 * days) / F.count("*")).alias(name) for name, days in WAITS_IN_DAYS.items()]
-    return (
+    counts = [F.count_if(wait.between(0, 24 * days)).alias(name) for name, days in WAITS_IN_DAYS.items()]
+    months, known = step(
         valid_rows(bronze, TRANSACOES)
         .groupBy("id_transacao")
-        .agg(*[F.min(name).alias(name) for name in ("data_transacao", "carregado_em")])
+        .agg(
+            *[F.min(name).alias(name) for name in ("data_transacao", "carregado_em")],
+            F.max("carregado_em").alias("last"),
+        )
         .groupBy(utc_month("data_transacao").alias("mes"))
-        .agg(F.count("*").alias("transacoes"), *shares, F.max(wait).alias("horas_maxima"))
+        .agg(
+            F.count_if(wait >= 0).alias("transacoes"),
+            F.count_if(wait < 0).alias("futuras"),
+            *counts,
+            F.max(F.when(wait >= 0, wait)).alias("horas_maxima"),
+            F.max(utc_date("last")).alias("last_day"),
+        ),
+        today=F.max("last_day"),
     )
+    days_closed = F.datediff(F.lit(known["today"]), F.add_months("mes", 1))
+    shares = {
+        name: F.when(days_closed >= days, F.try_divide(name, "transacoes")) for name, days in WAITS_IN_DAYS.items()
+    }
+    return months.withColumns(shares).drop("last_day")
 
 
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
