@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lastro.functions.numbers import total
 from lastro.operators.components import connected_components
 from lastro.operators.frames import stacked
-from lastro.operators.joins import lookup, tiled_pairs
+from lastro.operators.joins import lookup, tiled_matches, tiled_pairs
 from lastro.operators.similarity import near_texts
 from lastro.schemas import CLIENTES
 from lastro.silver.frames import Silver
@@ -63,10 +63,7 @@ def namesakes(customers: DataFrame) -> DataFrame:
         )
     )
     same_name = tiled_pairs(accounts, [*_CITY, "nome"], "id_cliente").withColumn("edits", F.lit(0))
-    near_name = near_texts(accounts, _CITY, "nome")
-    for side in "ab":
-        holders = accounts.select(*_CITY, "nome", F.struct("id_cliente", "endereco").alias(side))
-        near_name = near_name.withColumnRenamed(side, "nome").join(holders, [*_CITY, "nome"]).drop("nome")
+    near_name = tiled_matches(near_texts(accounts, _CITY, "nome"), accounts, _CITY, "nome", "id_cliente")
     return stacked([same_name, near_name]).selectExpr(
         "least(a.id_cliente, b.id_cliente) AS id_cliente_a",
         "greatest(a.id_cliente, b.id_cliente) AS id_cliente_b",

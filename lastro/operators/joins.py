@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.frames import is_small
+from lastro.sources.workspace import materialized
 
 TILE_SIDE = 512
 
@@ -68,3 +69,27 @@ def tiled_pairs(members: DataFrame, group: list[str], member: str, side: int | N
         right = sized.select(*group, every_band.alias("_row"), own_band.alias("_column"), payload.alias("b"))
     pairs = left.join(right.hint("merge"), [*group, *tile])
     return pairs.where(F.col("a")[member] < F.col("b")[member]).drop(*tile)
+
+
+def tiled_matches(matches: DataFrame, members: DataFrame, group: list[str], label: str, member: str) -> DataFrame:
+    """Replace the labels ``a`` and ``b`` of each match by every pair of the members that bear them, as structs.
+
+    Like ``tiled_pairs``, this cuts the pairs of two common labels into tiles, so that no task gets them all.
+    """
+    keys = [*group, label]
+    payload = F.struct(*[name for name in members.columns if name not in keys])
+    bands = members.groupBy(keys).agg(F.ceil(F.count("*") / TILE_SIDE).cast("int").alias("bands"))
+    for side in "ab":
+        matches = lookup(matches, bands.toDF(*group, side, f"_bands_{side}"), [*group, side])
+    matches = materialized(matches)
+
+    def seats(side: str, other: str, pairs: DataFrame) -> DataFrame:
+        bearers = members.select(*group, F.col(label).alias(side), payload.alias(f"_member_{side}"))
+        own_band = F.pmod(F.hash(F.col(f"_member_{side}")[member]), f"_bands_{side}").alias(f"_band_{side}")
+        every_band = F.explode(F.sequence(F.lit(0), F.col(f"_bands_{other}") - 1)).alias(f"_band_{other}")
+        return pairs.join(bearers, [*group, side]).select("*", own_band, every_band).drop("_bands_a", "_bands_b")
+
+    tile = [*group, "a", "b", "_band_a", "_band_b"]
+    right = seats("b", "a", matches.select(*group, "a", "b", "_bands_a", "_bands_b"))
+    paired = seats("a", "b", matches).join(right.hint("merge"), tile).drop(*tile[len(group) :])
+    return paired.withColumnsRenamed({"_member_a": "a", "_member_b": "b"})
