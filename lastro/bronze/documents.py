@@ -7,12 +7,20 @@ shuffle is needed, and files are judged in parallel.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.functions.json_text import array_sql, converted_sql, is_one_value_sql, marked_sql, root_sql
+from lastro.functions.json_text import (
+    array_sql,
+    converted_sql,
+    is_one_value_sql,
+    marked_sql,
+    root_sql,
+    string_at_sql,
+    string_marked_elements_sql,
+)
 from lastro.operators.frames import evaluated_once
 from lastro.schemas import ENTITIES, Entity
 
@@ -101,13 +109,27 @@ _STATUS = f"""CASE
 END"""
 
 
-def judge(files: DataFrame, keep_content: bool = False) -> DataFrame:
+def _accepted_elements(entity: Entity) -> str:
+    """The typed elements of an accepted file with the promoted columns, which can fail no file."""
+    elements = entity.name
+    if entity.promoted:
+        paths = dict(entity.promoted)
+        own = [f"typed.{name} AS {name}" for name in entity.columns if name not in paths]
+        added = [f"{string_at_sql('raw', path)} AS {name}" for name, path in paths.items()]
+        raw = string_marked_elements_sql("conteudo", entity.name, list(paths.values()))
+        elements = f"zip_with({entity.name}, {raw}, (typed, raw) -> struct({', '.join(own + added)}))"
+    return f"IF(motivo IS NULL, {elements}, NULL) AS {entity.name}"
+
+
+def judge(files: DataFrame, keep_content: bool = False, declared: Sequence[Entity] = ()) -> DataFrame:
     """One row per landing file with its verdict.
 
     Columns: ``arquivo``, ``recebido_em``, ``status``; ``motivo`` and ``conteudo`` for a rejected
     file; one array of typed rows per entity for an accepted one; and the counts of those rows. With
-    ``keep_content`` the accepted files keep their ``conteudo`` too.
+    ``keep_content`` the accepted files keep their ``conteudo`` too. The rows of the ``declared``
+    entities get their promoted columns.
     """
+    entities = {entity.name: entity for entity in (*ENTITIES, *declared)}.values()
     verdicts = evaluated_once(
         _parsed(files)
         .selectExpr("*", *map(_typed_elements, ENTITIES))
@@ -117,7 +139,7 @@ def judge(files: DataFrame, keep_content: bool = False) -> DataFrame:
             "recebido_em",
             "motivo",
             "conteudo" if keep_content else "IF(motivo IS NULL, NULL, conteudo) AS conteudo",
-            *[f"IF(motivo IS NULL, {name}, NULL) AS {name}" for name in ARRAYS],
+            *map(_accepted_elements, entities),
         )
     )
     counts = [f"bigint(nvl(array_size({name}), 0)) AS {count}" for name, count in zip(ARRAYS, COUNT_COLUMNS)]

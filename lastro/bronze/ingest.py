@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.bronze.documents import COUNT_COLUMNS, bronze_rows, judge
-from lastro.bronze.store import BronzeStore, unseen_files
+from lastro.bronze.documents import COUNT_COLUMNS
+from lastro.bronze.store import BronzeStore
 from lastro.operators.frames import spread
+from lastro.operators.joins import having_keys
 from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES, Entity
 from lastro.sources.landing import read_landing_folder
 from lastro.sources.tables import read_landing
@@ -35,17 +36,15 @@ def ingest_folder(spark: SparkSession, folder: str, output: str | None = None, s
 
 
 def ingest_entity(files: DataFrame, store: BronzeStore, entity: Entity) -> DataFrame:
-    """Append one entity's rows from the files that its table does not hold yet, and return them.
+    """Load the files that no job has loaded yet, and return the entity's stored rows of all the files.
 
-    This backfills a single table. Documents are still judged whole: a fault in any of the three
-    arrays keeps the file out.
+    A file goes into all three tables or into none, so the audit is the one ledger of every job.
     """
-    table = store.table(entity)
-    batch = table.next_batch("avulsa")
-    if table.exists():
-        held = table.read(without=batch).selectExpr("arquivo", "carregado_em AS recebido_em")
-        files = unseen_files(files, held.distinct())
-    return table.write(batch, bronze_rows(judge(files), entity))
+    is_first, load, table = not store.audit.exists(), store.load(files), store.table(entity)
+    if is_first:
+        return table.read_batch(load.batch)
+    loads = files.selectExpr("arquivo", "recebido_em AS carregado_em")
+    return having_keys(table.read(), loads, loads.columns).select(table.schema.names)
 
 
 def ingest_clientes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,6 +66,5 @@ def landing_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Set aside the files that cannot be loaded, each with its reason, without loading the others."""
-    documents = judge(spread(read_landing(spark, data_dir)))
-    rejected = _store(spark, output).set_aside(documents, "triagem", strict)
+    rejected = _store(spark, output).set_aside(spread(read_landing(spark, data_dir)), strict)
     return rejected.select("arquivo", "recebido_em", "motivo", F.octet_length("conteudo").cast("long").alias("tamanho"))

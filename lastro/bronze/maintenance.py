@@ -1,32 +1,18 @@
-"""Housekeeping of Bronze: a compacted copy, and an export that can be replayed elsewhere."""
+"""Housekeeping of Bronze: a compacted copy."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.bronze.documents import COUNT_COLUMNS, REJECTED, judge
 from lastro.functions.dates import utc_date, utc_month
-from lastro.functions.numbers import is_finite, total
-from lastro.operators.frames import all_of, stacked
-from lastro.operators.joins import lookup
-from lastro.schemas import DOUBLE, ENTITIES, Entity
+from lastro.operators.frames import stacked
+from lastro.schemas import ENTITIES, Entity
 from lastro.session import side_by_side
 from lastro.sources.files import is_same
 from lastro.sources.stores import PartitionedTable, by_period
-from lastro.sources.tables import bronze_input, bronze_path, read_bronze, table_path
-from lastro.sources.workspace import materialized, new_folder, saved
-
-ROWS_PER_DOCUMENT = 50_000
-
-_JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-# Parquet's defaults suit small rows. With rows of megabytes, writers and readers would buffer gigabytes.
-_LARGE_ROWS = {
-    "parquet.block.size": str(2 * 2**20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-}
+from lastro.sources.tables import bronze_input, bronze_path, read_bronze
+from lastro.sources.workspace import new_folder
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -57,64 +43,3 @@ def bronze_compaction(spark: SparkSession, data_dir: str, output: str | None = N
             F.count_distinct("carga").alias("cargas"),
         )
     )
-
-
-def _is_replayable(entity: Entity) -> Column:
-    present = [F.col(field.name).isNotNull() for field in entity.fields if not field.nullable]
-    finite = [F.isnull(field.name) | is_finite(field.name) for field in entity.fields if field.dataType == DOUBLE]
-    return all_of(present + finite)
-
-
-def _as_elements(scan: DataFrame, entity: Entity) -> DataFrame:
-    """Each row as JSON. Its ``place`` in the files tells exact copies apart and is the same in every retry."""
-    return scan.select(
-        "carregado_em",
-        F.xxhash64("_metadata.file_name", "_metadata.row_index").alias("place"),
-        _is_replayable(entity).alias("replayable"),
-        F.to_json(F.struct(*entity.columns), _JSON_OPTIONS).alias(entity.name),
-    )
-
-
-def _as_documents(elements: DataFrame, loads: DataFrame, rows_per_document: int) -> DataFrame:
-    """Pack each load's elements into a landing file, or into several if the load is too large for one."""
-    oversized = loads.where(F.col("linhas") > rows_per_document)
-    parts = oversized.select("carregado_em", F.ceil(F.col("linhas") / rows_per_document).alias("parts"))
-    arrays = [F.array_join(F.collect_list(F.when(F.col("replayable"), F.col(e.name))), ",") for e in ENTITIES]
-    layout = "{" + ",".join(f'"{entity.name}":[%s]' for entity in ENTITIES) + "}"
-    name = F.concat_ws("-", F.lit("carga"), F.unix_micros("carregado_em").cast("string"), F.col("part").cast("string"))
-    return (
-        lookup(elements, parts, "carregado_em", "left")
-        .groupBy("carregado_em", F.pmod("place", "parts").alias("part"))
-        .agg(F.format_string(layout, *arrays).alias("conteudo"))
-        .select(F.concat(name, F.lit(".json")).alias("arquivo"), F.col("carregado_em").alias("recebido_em"), "conteudo")
-    )
-
-
-def bronze_replay_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, rows_per_document: int = ROWS_PER_DOCUMENT
-) -> DataFrame:
-    """Turn Bronze back into landing documents, one per load, and report what they hold when read back.
-
-    The documents form a ``landing_files`` table in ``output``, ready for any ingest job. A document
-    has to fit in one task, so a load above ``rows_per_document`` becomes numbered parts with one
-    load time. Rows that ingest would refuse are left out and counted.
-    """
-    output = output or new_folder(spark, "replay")
-    if is_same(spark, output, data_dir):
-        raise ValueError("The export would replace the real landing files; give it an output other than its input.")
-    elements = stacked(_as_elements(read_bronze(spark, data_dir, entity), entity) for entity in ENTITIES)
-    loads = materialized(
-        elements.groupBy("carregado_em").agg(
-            F.count("*").alias("linhas"), F.count_if(~F.col("replayable")).alias("linhas_omitidas")
-        )
-    )
-    documents = _as_documents(elements, loads, rows_per_document)
-    written = judge(saved(documents, table_path(output, "landing_files"), _LARGE_ROWS))
-
-    refused = F.raise_error(F.concat_ws(" ", F.lit("Ingest would refuse the export:"), "arquivo", "motivo"))
-    value = F.aggregate("transacoes.valor_total", F.lit(0.0), lambda so_far, amount: so_far + amount)
-    read_back = written.groupBy(F.col("recebido_em").alias("carregado_em")).agg(
-        *[F.sum(name).alias(name) for name in COUNT_COLUMNS],
-        total(F.when(F.col("status") == REJECTED, refused).otherwise(value)).alias("valor_total"),
-    )
-    return read_back.join(loads.drop("linhas"), "carregado_em")

@@ -7,21 +7,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.bronze.documents import IGNORED, IS_JSON_NAME, judge
+from lastro.bronze.documents import IGNORED, IS_JSON_NAME
 from lastro.bronze.store import BronzeStore, Load
+from lastro.functions.dates import utc_date
 from lastro.functions.numbers import or_zero
 from lastro.operators.frames import stacked
-from lastro.operators.joins import having_keys, lookup
-from lastro.schemas import BIGINT, TEXT, schema_of
-from lastro.sources.stores import BatchLog
+from lastro.operators.joins import lookup
+from lastro.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
+from lastro.sources.stores import BatchLog, by_period
+from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized
 
 INVALID_NOTICE, NOT_FOUND = "evento_invalido", "nao_encontrado"
 
 _LEDGER = schema_of(id_evento=BIGINT, arquivo=TEXT, entregas=BIGINT, status=TEXT, linhas_carregadas=BIGINT)
+_SEEN = schema_of(id_evento=BIGINT, ocorrido_em=TIMESTAMP, primeiro_lote=TEXT)
 
 _FILES_PER_TASK = 5_000
 
+# So many of a batch's first names are looked up one by one, lest a few old files stretch the range of the rest.
+_STRAGGLERS = 1_000
+
 
 def names_a_file() -> Column:
     """Whether a notice has both a bucket and an object name; never null."""
@@ -30,11 +36,13 @@ def names_a_file() -> Column:
 
 def _fetched(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The file of each request. They are dealt out by notice, since many notices may name one file."""
-    count, first, last = requests.agg(F.count("*"), F.min("arquivo"), F.max("arquivo")).first()
+    count, last = requests.agg(F.count("*"), F.max("arquivo")).first()
     tasks = max(1, min(count, files.sparkSession.sparkContext.defaultParallelism), count // _FILES_PER_TASK)
-    # Names usually follow upload order, so their range lets the scan skip most of the files.
-    named = files.where(F.col("arquivo").between(first, last)).join(requests.select("arquivo", "id_evento"), "arquivo")
-    return named.repartition(tasks, "id_evento")
+    # Names usually follow upload order, so their ranges let the scan skip most of the files.
+    earliest = requests.select("arquivo").distinct().orderBy("arquivo").limit(_STRAGGLERS)
+    names = [row.arquivo for row in earliest.collect()]
+    is_near = F.col("arquivo").isin(names) | F.col("arquivo").between(max(names, default=None), last)
+    return files.where(is_near).join(requests.select("arquivo", "id_evento"), "arquivo").repartition(tasks, "id_evento")
 
 
 @dataclass(frozen=True)
@@ -47,13 +55,20 @@ class NoticeLedger:
     def _log(self) -> BatchLog:
         return BatchLog(self.store.spark, f"{self.store.location}/eventos", _LEDGER)
 
+    @property
+    def _seen(self) -> KeyedTable:
+        """The batch in which each notice first came. Batches look notices up here, and never read the ledger."""
+        months = by_period(utc_date("ocorrido_em"), "month")
+        return KeyedTable(self.store.spark, f"{self.store.location}/_state/avisos", _SEEN, ["id_evento"], months)
+
     def handle(self, deliveries: DataFrame, files: DataFrame, batch: str) -> Load:
         """Act on one batch of deliveries. A notice seen in an earlier batch is only counted."""
-        earlier = having_keys(self._log.read(without=batch).where(F.isnotnull("status")), deliveries, "id_evento")
-        counted = deliveries.groupBy("id_evento", "bucket", "arquivo").agg(F.count("*").alias("entregas"))
+        counted = materialized(deliveries.groupBy(deliveries.columns).agg(F.count("*").alias("entregas")))
+        earlier = self._seen.matching(counted).where(F.col("primeiro_lote") != batch)
         notices = materialized(counted.join(earlier.selectExpr("id_evento", "true AS known"), "id_evento", "left"))
         fresh = notices.where(F.isnull("known"))
-        load = self.store.store(judge(_fetched(fresh.where(names_a_file()).where(IS_JSON_NAME), files)), batch)
+        requested = _fetched(fresh.where(names_a_file()).where(IS_JSON_NAME), files)
+        load = self.store.store(self.store.judge(requested), batch)
 
         status = (
             F.when(~names_a_file(), INVALID_NOTICE)
@@ -64,6 +79,7 @@ class NoticeLedger:
         verdicts = load.audit.select("arquivo", "status", "linhas_carregadas").distinct()
         outcomes = lookup(fresh, verdicts, "arquivo", "left").withColumns({"status": status, "linhas_carregadas": rows})
         self._log.write(batch, stacked([outcomes, notices.where("known")]))
+        self._seen.upsert(fresh.withColumn("primeiro_lote", F.lit(batch)))
         return load
 
     def outcomes(self) -> DataFrame:

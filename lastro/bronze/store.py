@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from lastro.session import side_by_side
 from lastro.sources.catalog import folder_sql
 from lastro.sources.files import is_same
 from lastro.sources.stores import BatchLog, batch_name
-from lastro.sources.tables import bronze_input, bronze_path, read_bronze
+from lastro.sources.tables import bronze_input, bronze_path, declared, read_bronze
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,10 @@ ANNOUNCEMENTS = schema_of(arquivo=TEXT, **_COUNTS)
 _PROVENANCE = [optional("arquivo"), optional("posicao", INT)]
 
 # The writers after which batches are named; each stream has a name of its own.
-_HISTORY, _BATCH_RUN = "historico", "carga"
+_HISTORY, _BATCH_RUN, _TRIAGE = "historico", "carga", "triagem"
+
+# A file that is uploaded again under its name is another file.
+FILE_IDENTITY = ["arquivo", "recebido_em"]
 
 
 class RejectedFilesError(RuntimeError):
@@ -43,10 +47,9 @@ def unseen_files(files: DataFrame, seen: DataFrame) -> DataFrame:
 
     Names are compared first, so the content of older files is neither read nor shuffled.
     """
-    identity = ["arquivo", "recebido_em"]
-    unseen = files.select(identity).join(seen, identity, "left_anti")
+    unseen = files.select(FILE_IDENTITY).join(seen, FILE_IDENTITY, "left_anti")
     names, earliest = step(unseen, micros=F.min(F.unix_micros("recebido_em")))
-    return having_keys(files.where(F.col("recebido_em") >= instant(earliest["micros"])), names, identity)
+    return having_keys(files.where(F.col("recebido_em") >= instant(earliest["micros"])), names, FILE_IDENTITY)
 
 
 @dataclass(frozen=True)
@@ -65,7 +68,7 @@ class BronzeStore:
 
     def table(self, entity: Entity) -> BatchLog:
         """The entity's table. Besides the declared columns it keeps the file and position of each row."""
-        schema = StructType([*_PROVENANCE, *entity.bronze_schema])
+        schema = StructType([*_PROVENANCE, *declared(self.spark, self.location, entity).bronze_schema])
         return BatchLog(self.spark, bronze_path(self.location, entity), schema)
 
     @property
@@ -93,17 +96,32 @@ class BronzeStore:
             for entity in ENTITIES
         }
 
-    def import_history(self, source: str) -> None:
+    def import_history(self, source: str, entities: Sequence[Entity] = ENTITIES) -> None:
         """Start from Bronze tables kept elsewhere. A table that has been imported is left alone."""
 
         def copy(entity: Entity) -> None:
             table = self.table(entity)
+            table.finish_amendment()
             is_own = is_same(self.spark, bronze_input(self.spark, source, entity), table.path)
             if not is_own and not table.batches_written(_HISTORY):
                 unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}
-                table.write(batch_name(_HISTORY, 0), read_bronze(self.spark, source, entity).withColumns(unknown))
+                history = read_bronze(self.spark, source, declared(self.spark, self.location, entity))
+                table.write(batch_name(_HISTORY, 0), history.withColumns(unknown))
+
+        side_by_side(self.spark, copy, entities)
+
+    def progress(self, entity: Entity) -> dict[str, int]:
+        """The number of finished batches that each writer has put in the entity's table."""
+        return self.audit.progress() | {_HISTORY: self.table(entity).batches_written(_HISTORY)}
+
+    def batches_with_rows(self, since: dict[str, int], until: dict[str, int]) -> list[str]:
+        """The batches between two states of ``progress`` that stored anything."""
+        batches = [batch_name(writer, n) for writer, count in until.items() for n in range(since.get(writer, 0), count)]
+        return [batch for batch in batches if batch.startswith(_HISTORY) or self.announcements.has_batch(batch)]
 
-        side_by_side(self.spark, copy, ENTITIES)
+    def judge(self, files: DataFrame) -> DataFrame:
+        """The verdicts on the files, with rows that have the columns of this store's tables."""
+        return judge(files, declared=[declared(self.spark, self.location, entity) for entity in ENTITIES])
 
     def load(self, files: DataFrame, strict: bool = False) -> Load:
         """Load those landing files that the audit does not list yet, as the next batch.
@@ -114,13 +132,13 @@ class BronzeStore:
         batch = self.audit.next_batch(_BATCH_RUN)
         if self.audit.exists():
             files = unseen_files(files, self.audit.read(without=batch))
-        return self.store(judge(files), batch, strict)
+        return self.store(self.judge(files), batch, strict)
 
     def load_streamed(self, files: DataFrame, batch: str) -> Load:
-        """Load a micro-batch. The stream remembers its own files, so only those of batch runs are ruled out."""
-        if self.audit.batches_written(_BATCH_RUN):
-            files = unseen_files(files, self.audit.read_batch(f"{_BATCH_RUN}-*"))
-        return self.store(judge(files), batch)
+        """Load a micro-batch. The stream remembers its own files, so only those of other jobs are ruled out."""
+        if others := [f"{writer}-*" for writer in self.audit.progress() if not batch.startswith(f"{writer}-")]:
+            files = unseen_files(files, self.audit.read_batch(*others))
+        return self.store(self.judge(files), batch)
 
     def store(self, documents: DataFrame, batch: str, strict: bool = False) -> Load:
         """Write judged documents as the named batch. If ``strict``, one rejected file fails it all."""
@@ -131,10 +149,14 @@ class BronzeStore:
             files, rejected, rows = tally.first()
             level = logging.WARNING if rejected else logging.INFO
             log.log(level, "Batch %s: %d files, %d of them rejected, %d rows", batch, files, rejected, rows)
-            if strict:
-                self.set_aside(documents, batch, strict)
+            faulty = documents.where(is_rejected)
+            if rejected and self.quarantine.batches_written(_TRIAGE):
+                faulty = unseen_files(faulty, self.quarantine.read_batch(f"{_TRIAGE}-*"))
+            if rejected and strict:
+                self.quarantine.write(batch, faulty)
+                self._refuse(documents.where(is_rejected))
             writes = [(self.table(entity), bronze_rows(documents, entity)) for entity in ENTITIES]
-            writes.append((self.quarantine, documents.where(is_rejected)))
+            writes.append((self.quarantine, faulty))
             side_by_side(self.spark, lambda write: write[0].write(batch, write[1]), writes)
             if rows:
                 self.announcements.write(batch, documents.where(F.col("status") == LOADED))
@@ -142,10 +164,17 @@ class BronzeStore:
         finally:
             documents.unpersist()
 
-    def set_aside(self, documents: DataFrame, batch: str, strict: bool = False) -> DataFrame:
-        """Keep the rejected files, content unchanged, with their reasons. If ``strict``, then fail."""
-        rejected = self.quarantine.write(batch, documents.where(F.col("status") == REJECTED))
-        example = rejected.select("arquivo", "motivo").first() if strict else None
-        if example:
-            raise RejectedFilesError(f"{example.arquivo}: {example.motivo}; see {self.quarantine.path} for all")
+    def set_aside(self, files: DataFrame, strict: bool = False) -> DataFrame:
+        """Quarantine the faulty ones of the files, unless a job has already, and return them. If ``strict``, fail."""
+        batch, is_first = self.quarantine.next_batch(_TRIAGE), not self.quarantine.exists()
+        unknown = files if is_first else unseen_files(files, self.quarantine.read(without=batch))
+        rejected = self.quarantine.write(batch, judge(unknown).where(F.col("status") == REJECTED))
+        if not is_first:
+            rejected = having_keys(self.quarantine.read(), files, FILE_IDENTITY).dropDuplicates(FILE_IDENTITY)
+        if strict:
+            self._refuse(rejected)
         return rejected
+
+    def _refuse(self, rejected: DataFrame) -> None:
+        if example := rejected.select("arquivo", "motivo").first():
+            raise RejectedFilesError(f"{example.arquivo}: {example.motivo}; see {self.quarantine.path} for all")

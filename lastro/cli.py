@@ -13,12 +13,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.bronze.replay import read_replay
 from lastro.jobs import Job, all_jobs
+from lastro.plans import recovery
 from lastro.plans.lakehouse import Lakehouse
 from lastro.session import build_session
 from lastro.silver.refresh import silver_refresh
-from lastro.sources.landing import read_landing_folder, stream_landing_folder
-from lastro.streaming.ingest import rebuild_on_announcement, run_chain
+from lastro.sources.landing import read_landing_folder
+from lastro.streaming.ingest import follow_folder, rebuild_on_announcement
 from lastro.streaming.runner import CATCH_UP, Pace
 
 _CONVERTERS = {"str": str, "int": int, "float": float, "date": date.fromisoformat}
@@ -43,7 +45,14 @@ def run(spark: SparkSession, landing: str, root: str, as_of: date | None = None,
 def follow(spark: SparkSession, landing: str, root: str, as_of: date | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Stream a landing folder through all layers, merging into Silver instead of rebuilding it."""
     lakehouse = Lakehouse(spark, root)
-    run_chain(stream_landing_folder(spark, landing, pace.files_per_batch), lakehouse, as_of, pace)
+    follow_folder(landing, lakehouse, as_of, pace)
+    return lakehouse.report()
+
+
+def replay(spark: SparkSession, export: str, root: str) -> DataFrame:
+    """Take the output of ``bronze_replay_export`` through all layers, with its original load times."""
+    lakehouse = Lakehouse(spark, root)
+    lakehouse.run(read_replay(spark, export))
     return lakehouse.report()
 
 
@@ -52,6 +61,13 @@ def ingest(spark: SparkSession, landing: str, root: str, strict: bool = False) -
     return Lakehouse(spark, root).bronze.load(read_landing_folder(spark, landing), strict).audit
 
 
+def sweep(spark: SparkSession, landing: str, root: str, as_of: date | None = None) -> DataFrame:
+    """Load the files of a landing folder that no job has seen, merge all that Silver lacks, and account for each."""
+    lakehouse, files = Lakehouse(spark, root), read_landing_folder(spark, landing)
+    recovery.sweep(lakehouse, files, as_of)
+    return recovery.file_accounts(lakehouse, files)
+
+
 def refresh(spark: SparkSession, root: str) -> DataFrame:
     """The second stage alone: rebuild Silver from all of Bronze."""
     lakehouse = Lakehouse(spark, root)
@@ -81,7 +97,7 @@ def sql(spark: SparkSession, root: str, query: str, as_of: date | None = None) -
     return spark.sql(query)
 
 
-_LAKEHOUSE_COMMANDS = (init, run, follow, ingest, refresh, publish, listen, compact, sql)
+_LAKEHOUSE_COMMANDS = (init, run, follow, replay, ingest, sweep, refresh, publish, listen, compact, sql)
 
 
 def _parameters(command: Job) -> list[inspect.Parameter]:
@@ -96,6 +112,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind == "Pace":
         parser.add_argument("--every", help="keep running, with a batch at this interval, such as '1 minute'")
         parser.add_argument("--files-per-batch", type=int)
+    elif kind.startswith("Sequence["):
+        parser.add_argument(option, nargs="+", type=_CONVERTERS[kind[len("Sequence[") : -1]], default=parameter.default)
     elif kind == "bool":
         parser.add_argument(option, action="store_true")
     else:

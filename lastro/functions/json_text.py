@@ -76,3 +76,26 @@ def converted_sql(value: str, kind: DataType) -> str:
     if kind == DOUBLE:
         fits += f" AND abs({typed}) < double('Infinity')"
     return f"IF({fits}, {typed}, NULL)"
+
+
+def _member_sql(value: str, key: str) -> str:
+    return f"from_json({value}, 'struct<`~{key}`: string>').`~{key}`"
+
+
+def string_marked_elements_sql(text: str, array: str, paths: list[str]) -> str:
+    """The elements of an array of a valid document, with the keys that the dotted paths begin with.
+
+    Here every string is marked, keys included, so that a string can be told from a number or a boolean.
+    """
+    marked = rf"""regexp_replace({text}, r'"((?:[^"\\]++|\\.)*+)"', '"~$1"')"""
+    keys = ", ".join(dict.fromkeys(f"`~{path.split('.')[0]}`: string" for path in paths))
+    return array_sql(_member_sql(marked, array), f"struct<{keys}>")
+
+
+def string_at_sql(element: str, path: str) -> str:
+    """The JSON string at the dotted path of such an element; null if anything else is there, or nothing."""
+    first, *further = path.split(".")
+    value = f"{element}.`~{first}`"
+    for key in further:
+        value = f"IF(startswith({value}, '{{'), {_member_sql(value, key)}, NULL)"
+    return f"IF(startswith({value}, '~'), substr({value}, 2), NULL)"

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import utc_month
 from lastro.operators.joins import lookup
 from lastro.schemas import TRANSACOES
 from lastro.silver.frames import Silver
@@ -22,10 +21,10 @@ def sales_fact(silver: Silver) -> DataFrame:
     """Every Silver transaction, of any status, with what is known of its customer and product."""
     customers = silver.clientes.select("id_cliente", *_CUSTOMER_ATTRIBUTES, F.lit(True).alias("cliente_conhecido"))
     products = silver.produtos.select("id_produto", *_PRODUCT_ATTRIBUTES, F.lit(True).alias("produto_conhecido"))
-    wide = lookup(lookup(silver.transacoes, customers, "id_cliente", "left"), products, "id_produto", "left")
+    wide = lookup(lookup(silver.by_month(), customers, "id_cliente", "left"), products, "id_produto", "left")
     return wide.select(
         *TRANSACOES.columns,
-        utc_month("data_transacao").alias("mes"),
+        "mes",
         *_CUSTOMER_ATTRIBUTES,
         *_PRODUCT_ATTRIBUTES,
         *[F.isnotnull(flag).alias(flag) for flag in ("cliente_conhecido", "produto_conhecido")],

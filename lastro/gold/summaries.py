@@ -1,7 +1,7 @@
 """Stored summaries of sales that follow Silver through late rows, corrections and cancellations.
 
-Distinct counts and maxima cannot be taken back by subtraction. A summary therefore recomputes, from
-Silver, exactly the groups that a change left or entered, and leaves all others as they are.
+A summary restates exactly the groups that a change left or entered. Counts and sums follow from the feed of
+changes alone. Silver is read again only for what subtraction cannot take back: distinct counts and maxima.
 """
 
 from __future__ import annotations
@@ -16,14 +16,18 @@ from pyspark.sql.types import StructType
 from lastro.functions.dates import utc_date
 from lastro.functions.labels import value_segment
 from lastro.gold.views import view_over
+from lastro.operators.frames import stacked
+from lastro.operators.iteration import step
 from lastro.operators.joins import having_keys
 from lastro.schemas import BIGINT, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 from lastro.silver.rules import sales_of
-from lastro.silver.store import Position, SilverTable, both_images
+from lastro.silver.store import UNCHANGED, Position, SilverTable, both_images
 from lastro.sources import files
 from lastro.sources.stores import Partitioning, by_period
 from lastro.sources.upserts import KeyedTable
-from lastro.sources.workspace import materialized
+from lastro.sources.workspace import materialized, saved
+
+_SIGNS = {"antes": -1, "depois": 1}
 
 
 class SalesSummary(ABC):
@@ -45,13 +49,9 @@ class SalesSummary(ABC):
     def summarize(self, transactions: DataFrame) -> DataFrame:
         """The summary rows of these transactions."""
 
-    def keyed(self, transactions: DataFrame) -> DataFrame:
-        """The transactions with the group's key as a column."""
-        return transactions
-
-    def silver_periods(self, changed: DataFrame) -> list | None:
-        """The Silver periods that hold all rows of the changed groups; None if any of them may."""
-        return None
+    @abstractmethod
+    def restated(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The new rows of the groups that Silver's net changes touch, and keys that include those left without one."""
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -64,22 +64,32 @@ class SalesSummary(ABC):
     def catch_up(self) -> None:
         """Follow whatever has happened to Silver since the last call, whoever did it.
 
-        The position is noted last, so a call that was stopped is simply repeated by the next one.
+        New rows are stored, then noted together with their position, and only then applied. A call that was
+        stopped is thus either repeated or completed, and no change counts twice.
         """
-        spark, note = self.silver.spark, f"{self.table.path}/_position"
-        now = self.silver.position()
-        seen = Position(*json.loads(noted)) if (noted := files.read_note(spark, note)) else None
+        seen, now = self._settled_position(), self.silver.position()
         if seen is None or seen.refresh != now.refresh:
             self.table.overwrite(self.summarize(self.silver.read()))
+            self._note(now, is_applied=True)
         elif seen != now:
-            self._restate(self.silver.changes(after_merges=seen.merges))
-        files.write_note(spark, note, json.dumps(now))
-
-    def _restate(self, changes: DataFrame) -> None:
-        changed = sales_of(both_images(changes))
-        groups = materialized(self.keyed(changed).select(self.key).distinct())
-        candidates = self.keyed(self.silver.table.read(self.silver_periods(changed)))
-        self.table.upsert(self.summarize(having_keys(candidates, groups, self.key)), dropping=groups)
+            rows, touched = self.restated(self.silver.net_changes(after_merges=seen.merges))
+            saved(stacked([rows, touched.selectExpr(self.key, "true AS gone")]), f"{self.table.path}/_restated/rows")
+            self._note(now, is_applied=False)
+            self._settled_position()
+
+    def _note(self, position: Position, is_applied: bool) -> None:
+        files.write_note(self.silver.spark, f"{self.table.path}/_position", json.dumps([*position, is_applied]))
+
+    def _settled_position(self) -> Position | None:
+        """The noted position, once the rows that go with it are in the table."""
+        if not (noted := files.read_note(self.silver.spark, f"{self.table.path}/_position")):
+            return None
+        *position, is_applied = json.loads(noted)
+        if not is_applied:
+            restated = self.silver.spark.read.parquet(f"{self.table.path}/_restated/rows")
+            self.table.upsert(restated.where("gone IS NULL"), dropping=restated.where("gone"))
+            self._note(Position(*position), is_applied=True)
+        return Position(*position)
 
 
 class DailySales(SalesSummary):
@@ -102,11 +112,11 @@ class DailySales(SalesSummary):
     def summarize(self, transactions: DataFrame) -> DataFrame:
         return view_over("vendas_diarias", transacoes=transactions)
 
-    def keyed(self, transactions: DataFrame) -> DataFrame:
-        return transactions.withColumn(self.key, utc_date("data_transacao"))
-
-    def silver_periods(self, changed: DataFrame) -> list:
-        return self.silver.table.settled.periods_of(changed)
+    def restated(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        changed, day, silver = sales_of(both_images(changes)), utc_date("data_transacao"), self.silver.table
+        days = materialized(changed.select(day.alias(self.key)).distinct())
+        candidates = silver.read(silver.settled.periods_of(changed)).withColumn(self.key, day)
+        return self.summarize(having_keys(candidates, days, self.key)), days
 
 
 class CustomerValue(SalesSummary):
@@ -140,3 +150,36 @@ class CustomerValue(SalesSummary):
             )
         )
         return totals.withColumn("segmento_valor_cliente", value_segment("numero_transacoes"))
+
+    def restated(self, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add the incoming sales to each buyer's row and subtract the outgoing ones.
+
+        A buyer's sales are read again only if the latest was withdrawn and none as late came in, or if
+        so much was withdrawn that the rest would drown in rounding error.
+        """
+        real = changes.where(F.col("acao") != UNCHANGED)
+        signed = stacked(real.selectExpr(f"{image}.*", f"{sign} AS sign") for image, sign in _SIGNS.items())
+        deltas = materialized(
+            sales_of(signed)
+            .groupBy(self.key)
+            .agg(
+                F.sum("sign").alias("sales"),
+                F.expr("sum(sign * valor_total) AS value"),
+                F.expr("max(data_transacao) FILTER (WHERE sign > 0) AS latest_in"),
+                F.expr("max(data_transacao) FILTER (WHERE sign < 0) AS latest_out"),
+            )
+        )
+        lost_latest = "latest_out = ultima_compra AND (latest_in >= ultima_compra) IS NOT TRUE"
+        updated = deltas.join(self.table.matching(deltas), self.key, "left").selectExpr(
+            self.key,
+            "nvl(numero_transacoes, 0) + sales AS numero_transacoes",
+            "nvl(valor_vida, 0) + value AS valor_vida",
+            "greatest(ultima_compra, latest_in) AS ultima_compra",
+            f"(numero_transacoes + sales > 0 AND ({lost_latest} OR value < -0.999 * valor_vida)) IS TRUE AS unsure",
+        )
+        updated, found = step(updated, unsure=F.count_if("unsure"))
+        rows = updated.where("numero_transacoes > 0 AND NOT unsure").drop("unsure")
+        rows = rows.withColumn("segmento_valor_cliente", value_segment("numero_transacoes"))
+        if found["unsure"]:
+            rows = stacked([rows, self.summarize(having_keys(self.silver.read(), updated.where("unsure"), self.key))])
+        return rows, updated.where("numero_transacoes = 0")

@@ -1,8 +1,8 @@
 """The six analytic views.
 
 Each is Spark SQL text, so that one definition serves both as a DataFrame and as a view in the
-catalog. ``{clientes}``, ``{produtos}`` and ``{transacoes}`` stand for the Silver tables and
-``:as_of`` for today.
+catalog. ``{clientes}``, ``{produtos}`` and ``{transacoes}`` stand for the Silver tables, the last
+with its month in ``mes``, and ``:as_of`` for today.
 
 Sales are summed per customer or product before they meet the dimension. A best seller or a reseller
 thus shrinks to one row ahead of the shuffle, and every such join is one to one.
@@ -59,7 +59,7 @@ _PRODUCT_PERFORMANCE = f"""
     ) USING (id_produto)
 """
 
-# The bound is a timestamp, so it reaches the scan of stored Silver. There is no upper bound.
+# In stored Silver the month skips folders and the timestamp skips row groups. There is no upper bound.
 _STOCK_STATUS = f"""
     SELECT id_produto, nome, categoria, quantidade_estoque, fornecedor,
            {label_sql("quantidade_estoque", STOCK_LEVELS)} AS status_estoque,
@@ -67,7 +67,8 @@ _STOCK_STATUS = f"""
     FROM {{produtos}} LEFT JOIN (
         SELECT id_produto, sum(quantidade) AS unidades
         FROM {_SALES}
-        WHERE data_transacao >= timestamp_seconds(86400L * (unix_date(:as_of) - 30))
+        WHERE mes >= trunc(date_sub(:as_of, 30), 'month')
+          AND data_transacao >= timestamp_seconds(86400L * (unix_date(:as_of) - 30))
         GROUP BY id_produto
     ) USING (id_produto)
 """
@@ -116,7 +117,7 @@ def view(name: str, silver: Silver, as_of: date | None = None) -> DataFrame:
     """The view as a lazy frame over whichever Silver tables it reads."""
     dimensions = [entity for entity in (CLIENTES, PRODUTOS) if f"{{{entity.name}}}" in VIEWS[name]]
     tables = {entity.name: silver.table(entity) for entity in dimensions}
-    return view_over(name, as_of, transacoes=silver.sales, **tables)
+    return view_over(name, as_of, transacoes=silver.by_month(through="status"), **tables)
 
 
 def resumo_clientes(spark: SparkSession, data_dir: str) -> DataFrame:

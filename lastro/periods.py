@@ -11,3 +11,6 @@ FORECAST_START = date(2025, 6, 1)
 
 # The date of reports that include the files landed since the quarter closed.
 LANDING_END = date(2025, 8, 31)
+
+# The days on which the shop's exports were faulty, and whose loads are to be withdrawn.
+BAD_EXPORT_DAYS = date(2024, 5, 21), date(2025, 1, 8), date(2025, 6, 11)

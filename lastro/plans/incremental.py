@@ -18,28 +18,22 @@ from lastro.operators.frames import spread, stacked
 from lastro.plans.lakehouse import Lakehouse
 from lastro.schemas import CLIENTES, PRODUTOS, TRANSACOES, Entity
 from lastro.session import side_by_side, together
-from lastro.silver.store import INSERTED, UNCHANGED, UPDATED, SilverTable
-from lastro.sources.tables import read_bronze, read_landing
+from lastro.silver.store import UNCHANGED, SilverTable
+from lastro.sources.tables import read_landing
 from lastro.sources.workspace import materialized
 
 
-def _starting_table(lakehouse: Lakehouse, data_dir: str, entity: Entity) -> SilverTable:
-    silver = lakehouse.silver(entity)
-    if not silver.exists():
-        silver.refresh(read_bronze(lakehouse.spark, data_dir, entity))
-    return silver
-
-
 def _tables_and_documents(
     lakehouse: Lakehouse, data_dir: str, *entities: Entity
 ) -> tuple[list[SilverTable], DataFrame]:
     """The entities' stored Silver tables, and the judged landing files with those entities' rows."""
 
     def judged() -> DataFrame:
-        documents = judge(spread(read_landing(lakehouse.spark, data_dir)))
+        declared = [lakehouse.silver(entity).entity for entity in entities]
+        documents = judge(spread(read_landing(lakehouse.spark, data_dir)), declared=declared)
         return materialized(documents.select("arquivo", "recebido_em", *[entity.name for entity in entities]))
 
-    starts = [partial(_starting_table, lakehouse, data_dir, entity) for entity in entities]
+    starts = [partial(lakehouse.starting_silver, data_dir, entity) for entity in entities]
     *tables, documents = together(lakehouse.spark, *starts, judged)
     return tables, documents
 
@@ -47,27 +41,25 @@ def _tables_and_documents(
 def silver_transacoes_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge landed transactions into stored Silver; return the table with what became of each row.
 
-    ``acao`` tells whether merges since the last full refresh have inserted or changed the row.
+    ``acao`` tells whether the row is new, or differs from what it was, since the last full refresh.
     """
     (silver,), documents = _tables_and_documents(Lakehouse.at(spark, output), data_dir, TRANSACOES)
     silver.merge(bronze_rows(documents, TRANSACOES))
-    changed = (
-        silver.changes()
-        .where(F.col("acao") != UNCHANGED)
-        .groupBy(F.col("id").alias("id_transacao"))
-        .agg(F.when(F.bool_or(F.col("acao") == INSERTED), INSERTED).otherwise(UPDATED).alias("acao"))
-    )
+    changed = silver.net_changes().where(F.col("acao") != UNCHANGED).selectExpr("id AS id_transacao", "acao")
     merged = silver.read().drop("atualizado_em").join(changed, "id_transacao", "left")
     return merged.fillna({"acao": UNCHANGED})
 
 
 def silver_dimensions_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge landed customers and products into stored Silver and return the feed of real changes."""
+    """Merge landed customers and products into stored Silver and return the ids that really changed.
+
+    Each id is compared with its row at the last full refresh, so a change that was undone is not listed.
+    """
     tables, documents = _tables_and_documents(Lakehouse.at(spark, output), data_dir, CLIENTES, PRODUTOS)
 
     def merge(silver: SilverTable) -> DataFrame:
         silver.merge(bronze_rows(documents, silver.entity))
-        return silver.changes().where(F.col("acao") != UNCHANGED).withColumn("tabela", F.lit(silver.entity.name))
+        return silver.net_changes().where(F.col("acao") != UNCHANGED).withColumn("tabela", F.lit(silver.entity.name))
 
     feed = stacked(side_by_side(spark, merge, tables))
     return feed.select("tabela", "id", "acao", "campos_alterados", "depois.carregado_em")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,7 +20,8 @@ from lastro.session import side_by_side, together
 from lastro.silver.refresh import refresh_all
 from lastro.silver.store import SilverTable, silver_sql
 from lastro.sources.catalog import ViewSchema
-from lastro.sources.tables import BRONZE, GOLD, SILVER, read_landing
+from lastro.sources.files import read_note, write_note
+from lastro.sources.tables import BRONZE, GOLD, SILVER, read_bronze, read_landing
 from lastro.sources.workspace import new_folder
 
 
@@ -60,6 +62,13 @@ class Lakehouse:
     def silver(self, entity: Entity) -> SilverTable:
         return SilverTable(self.spark, self.silver_location, entity)
 
+    def starting_silver(self, data_dir: str, entity: Entity) -> SilverTable:
+        """The Silver table; if there is none yet, it is built from the Bronze in ``data_dir``."""
+        silver = self.silver(entity)
+        if not silver.exists():
+            silver.refresh(read_bronze(self.spark, data_dir, silver.entity))
+        return silver
+
     @property
     def gold(self) -> GoldSchema:
         return GoldSchema(self.spark, self.prefix + GOLD, self.folder(GOLD))
@@ -81,10 +90,32 @@ class Lakehouse:
 
     def rebuild(self, as_of: date | None = None) -> None:
         """Replace Silver from all of Bronze, then publish the views. Missing tables are created empty."""
-        self.bronze.create()
-        refresh_all(self.spark, self.bronze.location, self.silver_location)
+        side_by_side(self.spark, lambda entity: self.update(entity, in_full=True), ENTITIES)
         self.publish(as_of)
 
+    def update(self, entity: Entity, in_full: bool = False) -> bool:
+        """Bring a Silver table up to all of Bronze, whoever loaded it, and say whether there was anything to do.
+
+        The table notes how far it has come. With such a note only later batches are merged in, and
+        without one it is rebuilt. The note is written last, so an update that was stopped is repeated.
+        """
+        silver, table = self.silver(entity), self.bronze.table(entity)
+        table.finish_amendment()
+        note, progress = f"{silver.path}/_changes/absorbed", self.bronze.progress(entity)
+        if in_full or not (silver.exists() and (absorbed := read_note(self.spark, note))):
+            table.create()
+            silver.refresh(table.read().select(silver.entity.bronze_schema.names))
+        elif batches := self.bronze.batches_with_rows(json.loads(absorbed), progress):
+            silver.merge(table.read_batch(*batches))
+        else:
+            return False
+        write_note(self.spark, note, json.dumps(progress))
+        return True
+
+    def catch_up(self) -> bool:
+        """``update`` for all three tables."""
+        return any(side_by_side(self.spark, self.update, ENTITIES))
+
     def run(self, files: DataFrame, as_of: date | None = None, strict: bool = False) -> Load:
         """Load new landing files, then rebuild. A stage that fails raises, and no later one starts.
 

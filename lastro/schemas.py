@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql.types import (
     DataType,
@@ -41,17 +41,30 @@ LOADED_AT = required("carregado_em", TIMESTAMP)
 REFRESHED_AT = required("atualizado_em", TIMESTAMP)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Entity:
     """One kind of record that the shop sends.
 
     ``fields`` are the keys of a landing element, id first. Their order is also the order in which
-    ties between versions are broken. ``derived`` are the columns that Silver adds.
+    ties between versions are broken. ``derived`` are the columns that Silver adds. ``promoted`` are
+    the last of the fields, which a lakehouse has added, each with its path of keys in a landing element.
     """
 
     name: str
     fields: tuple[StructField, ...]
     derived: tuple[StructField, ...] = ()
+    promoted: tuple[tuple[str, str], ...] = ()
+
+    def __eq__(self, other: object) -> bool:
+        """An entity stays itself when columns are promoted."""
+        return isinstance(other, Entity) and self.name == other.name
+
+    def __hash__(self) -> int:
+        return hash(self.name)
+
+    def with_promoted(self, paths: dict[str, str]) -> Entity:
+        """The entity with more optional text columns."""
+        return replace(self, fields=(*self.fields, *map(optional, paths)), promoted=(*self.promoted, *paths.items()))
 
     @property
     def key(self) -> str:

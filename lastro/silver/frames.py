@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lastro.functions.dates import utc_month
 from lastro.schemas import CLIENTES, ENTITIES, PRODUTOS, TRANSACOES, Entity
 from lastro.silver.rules import current_rows, sales_of
 from lastro.silver.store import SilverTable
@@ -59,6 +60,13 @@ class Silver:
     def transacoes(self) -> DataFrame:
         return self.table(TRANSACOES)
 
+    def by_month(self, through: str | None = None) -> DataFrame:
+        """The transactions with their UTC month in ``mes``. In stored Silver a filter on it skips folders."""
+        if not self.is_stored:
+            return self.table(TRANSACOES, through).withColumn("mes", utc_month("data_transacao"))
+        columns = TRANSACOES.columns_through(through) if through else TRANSACOES.columns
+        return SilverTable(self.spark, self.location, TRANSACOES).read_by_month().select(*columns, "mes")
+
     @property
     def catalog(self) -> DataFrame:
         """Each product's id, name, category and subcategory."""

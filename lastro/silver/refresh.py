@@ -20,7 +20,7 @@ from lastro.sources.workspace import new_folder
 
 def refresh_table(spark: SparkSession, data_dir: str, output: str | None, entity: Entity) -> SilverTable:
     table = SilverTable(spark, output or new_folder(spark, "silver"), entity)
-    table.refresh(read_bronze(spark, data_dir, entity))
+    table.refresh(read_bronze(spark, data_dir, table.entity))
     return table
 
 

@@ -81,15 +81,16 @@ def valid_rows(bronze: DataFrame, entity: Entity) -> DataFrame:
     return bronze.where(_meets_all_rules(entity)).selectExpr(f"* EXCEPT ({', '.join(texts)})", *cleaned)
 
 
-def winners(rows: DataFrame, entity: Entity, *within: str) -> DataFrame:
+def winners(rows: DataFrame, entity: Entity, *within: str, last_resort: str | None = None) -> DataFrame:
     """The newest of the valid rows of each id, or of each id and value of the ``within`` columns.
 
     Rows of one load tie. The one that sorts first by the entity's columns wins, so the outcome does
     not depend on the order in which rows are read. A column decides only between rows that agree on
-    all before it, so ``rows`` may lack the last ones if they are not wanted.
+    all before it, so ``rows`` may lack the last ones if they are not wanted. The sort key
+    ``last_resort`` decides between rows that agree on all of them.
     """
     order = ["carregado_em DESC", *[f"{name} NULLS LAST" for name in entity.columns[1:] if name in rows.columns]]
-    return first_per_group(rows, [entity.key, *within], order)
+    return first_per_group(rows, [entity.key, *within], [*order, last_resort] if last_resort else order)
 
 
 def precedence(entity: Entity, row: str) -> Column:

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.functions.dates import utc_date
-from lastro.operators.iteration import step
+from lastro.operators.joins import having_keys, lookup
 from lastro.schemas import CLIENTES, DATE, ENTITIES, LOADED_AT, PRODUTOS, TEXT, TRANSACOES, Entity, schema_of
 from lastro.session import side_by_side
 from lastro.silver.rules import current_rows, precedence
 from lastro.sources import files
 from lastro.sources.stores import BatchLog, batch_name, by_period
+from lastro.sources.tables import declared
 from lastro.sources.upserts import KeyedTable
+from lastro.sources.workspace import materialized
 
 log = logging.getLogger(__name__)
 
-INSERTED, UPDATED, UNCHANGED = "inserido", "atualizado", "inalterado"
+INSERTED, UPDATED, UNCHANGED, REMOVED = "inserido", "atualizado", "inalterado", "removido"
 
 # If 'true', a refresh files Silver by day, which suits very large tables. A table then stays that way.
 DAILY_FOLDERS_SETTING = "spark.lastro.dailySilverFolders"
@@ -43,12 +45,18 @@ class Position(NamedTuple):
     merges: int
 
 
+def withdrawn_loads(spark: SparkSession, location: str) -> BatchLog:
+    """The load times that all Silver tables at the location leave out. Bronze keeps their rows."""
+    return BatchLog(spark, f"{location}/_retiradas/cargas", StructType([LOADED_AT]))
+
+
 class SilverTable:
     """One entity's table below a Silver location."""
 
     def __init__(self, spark: SparkSession, location: str, entity: Entity):
         self.spark = spark
-        self.entity = entity
+        self.entity = entity = declared(spark, location, entity)
+        self.withdrawn = withdrawn_loads(spark, location)
         self.path = f"{location}/{entity.name}"
         image = StructType([*entity.fields, *entity.derived, LOADED_AT])
         entry = schema_of(id=TEXT, acao=TEXT, campos_alterados=TEXT, antes=image, depois=image)
@@ -68,6 +76,17 @@ class SilverTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_by_month(self) -> DataFrame:
+        """The transactions with ``mes``, a filter on which skips folders."""
+        table = self.table
+        return table.read_filed().selectExpr(*table.schema.names, _month_sql(table))
+
+    def sql(self) -> str:
+        """The query that reads the current rows, those of transactions with ``mes``."""
+        table = self.table
+        columns = table.schema.names + ([_month_sql(table)] if self.entity == TRANSACOES else [])
+        return f"SELECT {', '.join(columns)} FROM ({table.sql()})"
+
     def position(self) -> Position:
         """Where the table stands, for a reader of its changes. A refresh gets its name when it is first asked for."""
         self._apply_noted_entry()
@@ -82,13 +101,24 @@ class SilverTable:
         ``campos_alterados`` and the rows ``antes`` and ``depois``. A row that was only sent again
         is 'inalterado'; it moves the load time and nothing else.
         """
-        return self._feed.read_by_batch().where(F.col("lote") >= batch_name(_MERGE, after_merges)).drop("lote")
+        return self._entries(after_merges).drop("lote")
+
+    def net_changes(self, after_merges: int = 0, only: Column | None = None) -> DataFrame:
+        """The same with one row per id, from its first ``antes`` to its last ``depois``.
+
+        A change that a later one undoes is 'inalterado'. ``only`` picks the entries that count.
+        """
+        entries = self._entries(after_merges) if only is None else self._entries(after_merges).where(only)
+        if self._feed.batches_written(_MERGE) <= after_merges + 1:
+            return entries.drop("lote")
+        ends = F.min_by("antes", "lote").alias("antes"), F.max_by("depois", "lote").alias("depois")
+        return self._classified(entries.groupBy("id").agg(*ends).where("antes IS NOT NULL OR depois IS NOT NULL"))
 
     def refresh(self, bronze: DataFrame) -> None:
         """Replace the table, and with it the change feed, by the outcome over all these Bronze rows."""
         wants_daily = self.spark.conf.get(DAILY_FOLDERS_SETTING, "false").lower() == "true"
         table = self._layout(daily=True) if wants_daily else self.table
-        table.overwrite(self._stamped(current_rows(bronze, self.entity)))
+        table.overwrite(self._stamped(self._current(bronze)))
         log.info("Refreshed %s", self.path)
 
     def merge(self, bronze: DataFrame) -> None:
@@ -101,11 +131,21 @@ class SilverTable:
             self.refresh(bronze)
             return
         self._apply_noted_entry()
-        entry = self._feed.next_batch(_MERGE)
-        files.write_note(self.spark, self._merge_note, entry)
-        self._feed.write(entry, self._changes_from(bronze))
+        incoming = materialized(self._current(bronze))
+        images = self._images(incoming, "depois").join(
+            self._images(self.table.matching(incoming), "antes"), "id", "left"
+        )
+        self._apply(
+            images.where(F.isnull("antes") | (precedence(self.entity, "depois") < precedence(self.entity, "antes")))
+        )
+
+    def roll_back(self, bronze: DataFrame) -> None:
+        """Give each id whose row came from a withdrawn load its newest other version in Bronze, or delete it."""
         self._apply_noted_entry()
-        log.info("Merged %s into %s", entry, self.path)
+        self.table.recover()
+        affected = materialized(having_keys(self.read(), self.withdrawn.read(), LOADED_AT.name))
+        restored = self._current(having_keys(bronze, affected, self.entity.key))
+        self._apply(self._images(affected, "antes").join(self._images(restored, "depois"), "id", "left"))
 
     def _layout(self, daily: bool) -> KeyedTable:
         schema = self.entity.silver_schema
@@ -113,32 +153,48 @@ class SilverTable:
         day = F.col(dated_by) if schema[dated_by].dataType == DATE else utc_date(dated_by)
         return KeyedTable(self.spark, self.path, schema, [self.entity.key], by_period(day, "day" if daily else grain))
 
-    def _changes_from(self, bronze: DataFrame) -> DataFrame:
-        entity = self.entity
-        incoming, ids = step(current_rows(bronze, entity), first=F.min(entity.key), last=F.max(entity.key))
-        # Ids usually rise with time, so their range lets the scan skip the older files.
-        stored = self.table.matching(incoming).where(F.col(entity.key).between(ids["first"], ids["last"]))
-
-        def as_image(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(F.col(entity.key).alias("id"), F.struct(*incoming.columns).alias(name))
-
-        is_new = F.isnull("antes")
-        differing = [F.expr(f"IF(antes.{name} <=> depois.{name}, NULL, '{name}')") for name in sorted(entity.columns)]
-        action = F.when(is_new, INSERTED).when(F.col("campos_alterados") != "", UPDATED).otherwise(UNCHANGED)
-        return (
-            as_image(incoming, "depois")
-            .join(as_image(stored, "antes"), "id", "left")
-            .where(is_new | (precedence(entity, "depois") < precedence(entity, "antes")))
-            .withColumn("campos_alterados", F.when(~is_new, F.concat_ws(",", *differing)))
-            .withColumn("acao", action)
+    def _current(self, bronze: DataFrame) -> DataFrame:
+        """Silver's rows from Bronze rows, which may lack promoted columns and hold withdrawn loads."""
+        if lacking := [name for name, _ in self.entity.promoted if name not in bronze.columns]:
+            bronze = bronze.withColumns(dict.fromkeys(lacking, F.lit(None).cast(TEXT)))
+        if self.withdrawn.exists():
+            bronze = lookup(bronze, self.withdrawn.read(), LOADED_AT.name, "left_anti")
+        return current_rows(bronze, self.entity)
+
+    def _entries(self, after_merges: int) -> DataFrame:
+        first, unfinished = batch_name(_MERGE, after_merges), self._feed.next_batch(_MERGE)
+        return self._feed.read_by_batch().where((F.col("lote") >= first) & (F.col("lote") < unfinished))
+
+    def _images(self, rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            F.col(self.entity.key).alias("id"), F.struct(*self._feed.schema[name].dataType.names).alias(name)
         )
 
-    def _apply_noted_entry(self) -> None:
-        """Apply the feed entry of the merge that is under way, provided it was written to the end."""
+    def _classified(self, images: DataFrame) -> DataFrame:
+        differing = [f"IF(antes.{name} <=> depois.{name}, NULL, '{name}')" for name in sorted(self.entity.columns)]
+        action = f"""CASE WHEN antes IS NULL THEN '{INSERTED}' WHEN depois IS NULL THEN '{REMOVED}'
+                          WHEN campos_alterados != '' THEN '{UPDATED}' ELSE '{UNCHANGED}' END"""
+        fields = f"IF(antes IS NULL OR depois IS NULL, NULL, concat_ws(',', {', '.join(differing)}))"
+        return images.withColumn("campos_alterados", F.expr(fields)).withColumn("acao", F.expr(action))
+
+    def _apply(self, images: DataFrame) -> None:
+        entry = self._feed.next_batch(_MERGE)
+        files.write_note(self.spark, self._merge_note, entry)
+        self._feed.write(entry, self._classified(images))
+        self._apply_noted_entry(is_new=F.col("acao") == INSERTED)
+        log.info("Merged %s into %s", entry, self.path)
+
+    def _apply_noted_entry(self, is_new: Column | None = None) -> None:
+        """Apply the feed entry of the merge that is under way, provided it was written to the end.
+
+        After a stop nothing is known to be new, since the entry may have been applied already.
+        """
         entry = files.read_note(self.spark, self._merge_note)
         if entry in ("", self._feed.next_batch(_MERGE)):
             return
-        self.table.upsert(self._stamped(self._feed.read_batch(entry).select("depois.*")))
+        changes = self._feed.read_batch(entry)
+        rows = self._stamped(changes.where(F.col("acao") != REMOVED).select("depois.*", "acao"))
+        self.table.upsert(rows, changes.where(F.col("acao") == REMOVED).select("antes.*"), is_new)
         files.write_note(self.spark, self._merge_note, "")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
@@ -151,9 +207,13 @@ class SilverTable:
         return rows.withColumns(checks | {"atualizado_em": F.current_timestamp()})
 
 
+def _month_sql(table: KeyedTable) -> str:
+    return "mes" if table.period == "mes" else f"trunc({table.period}, 'month') AS mes"
+
+
 def silver_sql(spark: SparkSession, location: str) -> dict[str, str]:
     """For each stored Silver table, by name, the query that reads its current rows."""
-    queries = side_by_side(spark, lambda entity: SilverTable(spark, location, entity).table.sql(), ENTITIES)
+    queries = side_by_side(spark, lambda entity: SilverTable(spark, location, entity).sql(), ENTITIES)
     return {entity.name: query for entity, query in zip(ENTITIES, queries)}
 
 

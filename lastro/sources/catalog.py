@@ -14,9 +14,9 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def folder_sql(spark: SparkSession, path: str) -> str:
-    """A Parquet folder as a table in SQL. Spark lists it anew for every query."""
-    return f"parquet.{quoted(qualified(spark, path))}"
+def folder_sql(spark: SparkSession, path: str, file_format: str = "parquet") -> str:
+    """A folder as a table in SQL. Spark lists it anew for every query."""
+    return f"{file_format}.{quoted(qualified(spark, path))}"
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,29 @@ def is_same(spark: SparkSession, one: str, other: str) -> bool:
     return qualified(spark, one) == qualified(spark, other)
 
 
+def joined(spark: SparkSession, java_array) -> list[str]:
+    """Each element of a Java array as text, fetched in one call rather than one call each."""
+    objects = spark.sparkContext._gateway.new_array(getattr(spark._jvm, "java.lang.Object"), len(java_array))
+    getattr(spark._jvm, "java.lang.System").arraycopy(java_array, 0, objects, 0, len(java_array))
+    text = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", objects)
+    return text.split("\0") if text else []
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    store, location = resolve(spark, pattern)
+    found = store.globStatus(location)
+    return joined(spark, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)) if found else []
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file a new path that is not taken."""
+    (store, location), (_, destination) = resolve(spark, path), resolve(spark, target)
+    if not store.exists(destination.getParent()):
+        store.mkdirs(destination.getParent())
+    if not store.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     store, location = resolve(spark, pattern)
     return len(store.globStatus(location) or ())

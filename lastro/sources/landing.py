@@ -1,23 +1,37 @@
 """A folder of uploaded files, read in the shape of the ``landing_files`` table.
 
 Files are read as bytes, so nothing is decompressed or repaired on the way. Spark's file listing
-leaves out empty files and names that start with ``_`` or ``.``.
+leaves out empty files and names that start with ``_`` or ``.``. Those are found in the store's own
+listing, and executors read them with Arrow's file systems.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro.sources.files import qualified
+from lastro.sources import files
 from lastro.sources.tables import batch_limit
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
+_BYTES_PER_TASK, _OPENING_COST = 64 * 2**20, 2**18
 
-def _landing_rows(spark: SparkSession, reader, folder: str) -> DataFrame:
-    objects = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true").load(folder)
-    prefix = qualified(spark, folder).rstrip("/") + "/"
+# What Spark's listing hides: a file or folder with such a name, and all that is below it.
+_HIDDEN_NAME = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+
+# How Hadoop describes a file that has content. The group is its name.
+_FILLED_FILE = re.compile(r"/([^/]*); isDirectory=false; length=[1-9][^/]*\Z")
+
+
+def _landing_rows(objects: DataFrame, folder: str) -> DataFrame:
+    prefix = files.qualified(objects.sparkSession, folder).rstrip("/") + "/"
     return objects.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("arquivo"),
         F.col("modificationTime").alias("recebido_em"),
@@ -25,11 +39,55 @@ def _landing_rows(spark: SparkSession, reader, folder: str) -> DataFrame:
     )
 
 
+def _listed_by_spark(reader, folder: str) -> DataFrame:
+    objects = reader.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", "true").load(folder)
+    return _landing_rows(objects, folder)
+
+
+def _overlooked(spark: SparkSession, folder: str, is_hidden: bool = False) -> Iterator[tuple[str, int, int]]:
+    """Path, upload time in milliseconds and length of each file below the folder that Spark would not read."""
+    store, location = files.resolve(spark, folder)
+    entries = store.listStatus(location)
+    for place, description in enumerate(files.joined(spark, entries)):
+        filled = _FILLED_FILE.search(description)
+        if is_hidden or not filled or _HIDDEN_NAME.fullmatch(filled[1]):
+            entry = entries[place]
+            path = entry.getPath().toString()
+            hidden = is_hidden or _HIDDEN_NAME.fullmatch(path.rsplit("/", 1)[1]) is not None
+            if entry.isDirectory():
+                yield from _overlooked(spark, path, hidden)
+            elif hidden or not entry.getLen():
+                yield path, entry.getModificationTime(), entry.getLen()
+
+
+def read_overlooked_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The rows of the files that Spark's listing leaves out; None if there are none."""
+
+    def contents(paths: pa.Array) -> pa.Array:
+        def read(path: str) -> bytes:
+            store, name = FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe=":/@"))
+            with store.open_input_stream(name, compression=None) as stream:
+                return stream.readall()
+
+        return pa.array([read(path) if path else b"" for path in paths.to_pylist()], pa.binary())
+
+    if not (found := list(_overlooked(spark, folder))):
+        return None
+    listing = spark.createDataFrame(pa.table(list(zip(*found)), ["path", "millis", "length"]))
+    tasks = 1 + sum(length + _OPENING_COST for _, _, length in found) // _BYTES_PER_TASK
+    content = F.arrow_udf(contents, "binary")(F.when(F.col("length") > 0, F.col("path")))
+    objects = listing.repartition(tasks).withColumns(
+        {"modificationTime": F.timestamp_millis("millis"), "content": content}
+    )
+    return _landing_rows(objects, folder)
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file: its name below the folder, its upload time and its text (null unless UTF-8)."""
-    return _landing_rows(spark, spark.read, folder)
+    listed, others = _listed_by_spark(spark.read, folder), read_overlooked_files(spark, folder)
+    return listed if others is None else listed.union(others)
 
 
 def stream_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same rows as files arrive. A name is read once, even if its file is replaced later."""
-    return _landing_rows(spark, spark.readStream.options(**batch_limit(files_per_batch)), folder)
+    """The same rows as files arrive, but for the overlooked ones. A name is read once, even if it is reused later."""
+    return _listed_by_spark(spark.readStream.options(**batch_limit(files_per_batch)), folder)

@@ -6,6 +6,9 @@ writer at a time.
 
 from __future__ import annotations
 
+import json
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,7 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lastro.schemas import DATE, optional
+from lastro.session import side_by_side
 from lastro.sources import files
+from lastro.sources.catalog import folder_sql
 from lastro.sources.tables import no_rows
 
 _FOLDER_NAMES = {"year": "ano", "month": "mes", "day": "dia"}
@@ -64,12 +69,20 @@ class BatchLog:
     def batches_written(self, writer: str) -> int:
         return files.count_matches(self.spark, f"{self.path}/lote={writer}-*/_SUCCESS")
 
+    def progress(self) -> dict[str, int]:
+        """The number of complete batches of each writer."""
+        markers = files.matches(self.spark, f"{self.path}/lote=*-*/_SUCCESS")
+        return dict(Counter(marker.rsplit("/lote=", 1)[1].rsplit("-", 1)[0] for marker in markers))
+
     def next_batch(self, writer: str) -> str:
         """The name after the writer's last complete batch; one that was cut short is thus written again."""
         return batch_name(writer, self.batches_written(writer))
 
-    def read_batch(self, batch: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/lote={batch}")
+    def has_batch(self, batch: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/lote={batch}")
+
+    def read_batch(self, *batches: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/lote={batch}" for batch in batches])
 
     def read_by_batch(self) -> DataFrame:
         """All rows, each with the name of its batch in ``lote``."""
@@ -82,11 +95,59 @@ class BatchLog:
         rows = self.read_by_batch()
         return (rows.where(F.col("lote") != without) if without else rows).drop("lote")
 
+    def amend(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the batches that ``affected`` names in ``lote`` through ``change``, leaving no old file of them.
+
+        The outcome is staged first, because Spark drops a folder before it moves the new one in. Call
+        ``finish_amendment`` before reading what is affected.
+        """
+        if batches := [row.lote for row in affected.select("lote").distinct().collect()]:
+            changed = change(self.read_by_batch().where(F.col("lote").isin(batches)))
+            _overwriting(changed.select(self._with_batch.names)).parquet(f"{self.path}/_amended/rows")
+            files.write_note(self.spark, f"{self.path}/_amended/note", json.dumps(batches))
+            self.finish_amendment()
+
+    def finish_amendment(self) -> None:
+        """Put the staged outcome of an amendment in place, if there is one, and leave no copy of it."""
+        staged, note = f"{self.path}/_amended/rows", f"{self.path}/_amended/note"
+        if noted := files.read_note(self.spark, note):
+            rows = self.spark.read.schema(self._with_batch).parquet(staged)
+            _overwriting(rows, "dynamic").partitionBy("lote").parquet(self.path)
+            for batch in json.loads(noted):
+                files.write_note(self.spark, f"{self.path}/lote={batch}/_SUCCESS", "")
+            files.write_note(self.spark, note, "")
+        if files.exists(self.spark, staged):
+            _overwriting(no_rows(self.spark, self._with_batch)).parquet(staged)
+
     @property
     def _with_batch(self) -> StructType:
         return StructType([*self.schema, optional("lote")])
 
 
+class ViewedLog(BatchLog):
+    """A log that views read. SQL cannot see ``_SUCCESS`` files, so a batch is complete once a receipt names it."""
+
+    @property
+    def _receipts(self) -> str:
+        return f"{self.path}/_receipts/batches"
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._receipts)
+
+    def write(self, batch: str, rows: DataFrame) -> DataFrame:
+        stored = super().write(batch, rows)
+        files.write_note(self.spark, f"{self._receipts}/{batch}", batch)
+        return stored
+
+    def batches_written(self, writer: str) -> int:
+        return files.count_matches(self.spark, f"{self._receipts}/{writer}-*")
+
+    def sql(self) -> str:
+        """The query for the rows of the complete batches of a single writer."""
+        last = f"SELECT max(value) FROM {folder_sql(self.spark, self._receipts, 'text')}"
+        return f"SELECT * FROM {folder_sql(self.spark, self.path)} WHERE lote <= ({last})"
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """The name of a table's folder column, and the date that a row has in it."""
@@ -102,12 +163,13 @@ def by_period(day: Column, grain: str, name: str | None = None) -> Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table with one folder per period. The calendar bounds every list of periods."""
+    """A table with one folder per period, and files sorted by ``order``. The calendar bounds every list of periods."""
 
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning
+    order: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
@@ -118,19 +180,29 @@ class PartitionedTable:
 
     def read(self, periods: list[date] | None = None) -> DataFrame:
         """The rows of all periods, or of the given ones. A table not yet written is empty."""
+        return self.read_filed(periods).selectExpr(*self.schema.names)
+
+    def read_filed(self, periods: list[date] | None = None) -> DataFrame:
+        """The same with the folder column, a filter on which skips folders."""
         if not self.exists():
-            return no_rows(self.spark, self.schema)
+            return self.filed(no_rows(self.spark, self.schema))
         name = self.partitioning.name
         stored = StructType([*[field for field in self.schema if field.name != name], optional(name, DATE)])
         rows = self.spark.read.schema(stored).parquet(self.path)
-        return (rows if periods is None else rows.where(F.col(name).isin(periods))).selectExpr(*self.schema.names)
+        return rows if periods is None else rows.where(F.col(name).isin(periods))
+
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of the rows, and the folder that each belongs in."""
+        return rows.selectExpr(*self.schema.names).withColumn(self.partitioning.name, self.partitioning.value)
 
     def periods_of(self, rows: DataFrame) -> list[date]:
         return [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. A small period gets one file; a large one is split over many tasks."""
-        self._write_folders(self._filed(rows).hint("rebalance", self.partitioning.name), "static")
+        name = self.partitioning.name
+        arranged = self.filed(rows).hint("rebalance", name).sortWithinPartitions(name, *self.order)
+        _overwriting(arranged).partitionBy(name).parquet(self.path)
         if not self.has_folders():
             self._write_folder(_PLACEHOLDER, no_rows(self.spark, self.schema))
 
@@ -142,21 +214,16 @@ class PartitionedTable:
         else:
             self.overwrite(inside)
 
-    def copy_periods(self, source: PartitionedTable, periods: list[date]) -> None:
-        """Make these periods equal to those of a table with the same layout. Nothing is shuffled."""
-        rows = source.read(periods)
-        self._write_folders(self._filed(rows), "dynamic")
-        for period in set(periods) - set(source.periods_of(rows)):
-            self._write_folder(period, no_rows(self.spark, self.schema))
+    def clear_periods(self, periods: list[date]) -> None:
+        side_by_side(self.spark, lambda period: self._write_folder(period, no_rows(self.spark, self.schema)), periods)
+
+    def move_in(self, staged: PartitionedTable) -> None:
+        """Take over the files that a table with the same layout still has. No row is read or written."""
+        for path in files.matches(self.spark, f"{staged._folder('*')}/*.parquet"):
+            files.move(self.spark, path, "/".join([self.path, *path.split("/")[-2:]]))
 
     def _folder(self, period: date | str) -> str:
         return f"{self.path}/{self.partitioning.name}={period}"
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.schema.names).withColumn(self.partitioning.name, self.partitioning.value)
-
-    def _write_folders(self, rows: DataFrame, mode: str) -> None:
-        _overwriting(rows, mode).partitionBy(self.partitioning.name).parquet(self.path)
-
     def _write_folder(self, period: date, rows: DataFrame) -> None:
         _overwriting(rows.selectExpr(*self.schema.names).drop(self.partitioning.name)).parquet(self._folder(period))

@@ -7,6 +7,8 @@ given to any job.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +37,16 @@ def bronze_input(spark: SparkSession, location: str, entity: Entity) -> str:
     return in_lakehouse if files.exists(spark, in_lakehouse) else bronze_path(location, entity)
 
 
+def declared(spark: SparkSession, location: str, entity: Entity) -> Entity:
+    """The entity with the columns that have been promoted in the layer at ``location``."""
+    paths = json.loads(files.read_note(spark, f"{location}/_colunas/{entity.name}") or "{}")
+    return entity.with_promoted({name: path for name, path in paths.items() if name not in entity.columns})
+
+
+def declare(spark: SparkSession, location: str, entity: Entity) -> None:
+    files.write_note(spark, f"{location}/_colunas/{entity.name}", json.dumps(dict(entity.promoted)))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]

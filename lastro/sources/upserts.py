@@ -2,8 +2,10 @@
 
 Corrections reach back for months, so nearly every batch has a row or two for nearly every period.
 Rewriting those periods would rewrite the table. Changes are appended beside it instead and laid
-over it when it is read. Once they outgrow a limit, the periods with the most changes are rewritten;
-the trickle for old periods stays pending until it is worth a rewrite too.
+over it when it is read. A period is rewritten only once its changes are a good share of it.
+
+To find the stored rows of a batch, the table keeps the first and last key of each period and sorts its
+files by key. Keys mostly rise with time, so few periods can hold a key, and few pages within those.
 """
 
 from __future__ import annotations
@@ -11,29 +13,34 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import replace
-from datetime import date
-from itertools import accumulate
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from lastro.operators.frames import stacked
 from lastro.operators.joins import having_keys, lookup
-from lastro.schemas import optional
+from lastro.operators.key_ranges import Range, key_ranges, overlaps, within
+from lastro.schemas import DATE, TIMESTAMP, schema_of
 from lastro.sources import files
 from lastro.sources.catalog import folder_sql
-from lastro.sources.stores import BatchLog, PartitionedTable, Partitioning, batch_name
+from lastro.sources.stores import BatchLog, PartitionedTable, Partitioning, ViewedLog, batch_name
 from lastro.sources.workspace import materialized, short_lived_steps
 
 log = logging.getLogger(__name__)
 
-# The default keeps the keys of the pending changes under Spark's default broadcast threshold, so
-# readers need no shuffle. Raise the two together; beyond the threshold Spark shuffles the join.
+# While the pending changes are smaller than this, no period is worth a rewrite.
 PENDING_BYTES_SETTING = "spark.lastro.maxPendingBytes"
 _DEFAULT_PENDING_BYTES = 32 * 2**20
 _MAX_PENDING_BATCHES = 100
 
+# A period is rewritten when its changes reach this share of its rows, so a change costs five rows written at most.
+_REWRITE_SHARE = 0.25
+
+# How to read the keys back that JSON holds as text.
+_KEY_PARSERS = {DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat}
+
 _WRITER = "troca"
 _FIRST_BATCH = batch_name(_WRITER, 0)
 
@@ -42,10 +49,11 @@ class KeyedTable:
     """A table by period in which all rows of a key can be swapped for others, or for none."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], partitioning: Partitioning):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
-        self.settled = PartitionedTable(spark, path, schema, partitioning)
-        change = StructType([*schema, optional("retirada", BooleanType())])
-        self._pending = BatchLog(spark, f"{path}/_pending/rows", change)
+        self.spark, self.path, self.schema, self.keys, self.period = spark, path, schema, keys, partitioning.name
+        self.settled = PartitionedTable(spark, path, schema, partitioning, order=tuple(keys))
+        marks = schema_of(**{self.period: DATE}, retirada=BooleanType(), inedita=BooleanType())
+        self._pending = ViewedLog(spark, f"{path}/_pending/rows", StructType([*schema, *marks]))
+        self._ranges_note = f"{path}/_keys/ranges"
         self._staging_note = f"{path}/_staging/note"
 
     def exists(self) -> bool:
@@ -53,22 +61,21 @@ class KeyedTable:
 
     def read(self, periods: list[date] | None = None) -> DataFrame:
         """The current rows of all periods, or of the given ones. A table not yet written is empty."""
-        settled = self.settled.read(periods)
-        if not self._pending.batches_written(_WRITER):
-            return settled
-        pending = self._complete_batches()
-        incoming = self._newest(pending).where("NOT retirada").selectExpr(*self.schema.names)
-        if periods is not None:
-            incoming = incoming.where(self.settled.partitioning.value.isin(periods))
-        return incoming.unionByName(lookup(settled, pending.select(self.keys), self.keys, "left_anti"))
+        rows = self.read_filed()
+        return (rows if periods is None else rows.where(F.col(self.period).isin(periods))).select(self.schema.names)
+
+    def read_filed(self) -> DataFrame:
+        """The current rows with the folder column, a filter on which skips folders."""
+        return self._overlaid(self.settled.read_filed(), self._complete_batches())
 
     def sql(self) -> str:
-        """``read`` as a query for a view. It lists the folders anew each time, so it shows later changes too."""
+        """``read_filed`` as a query for a view. It lists the folders anew each time, so it shows later changes too."""
         self._pending.create()
-        columns, keys = ", ".join(self.schema.names), ", ".join(self.keys)
+        columns, keys = ", ".join([*self.schema.names, self.period]), ", ".join(self.keys)
         return f"""
-            WITH pending AS (SELECT * FROM {folder_sql(self.spark, self._pending.path)})
-            SELECT {columns} FROM {folder_sql(self.spark, self.path)} ANTI JOIN pending USING ({keys})
+            WITH pending AS ({self._pending.sql()})
+            SELECT {columns} FROM {folder_sql(self.spark, self.path)}
+            ANTI JOIN (SELECT {keys} FROM pending WHERE NOT inedita) USING ({keys})
             UNION ALL SELECT {columns} FROM ({self._newest_sql("pending")}) WHERE NOT retirada
         """
 
@@ -77,68 +84,122 @@ class KeyedTable:
         self.settled.overwrite(rows)
         self._pending.create()
 
-    def matching(self, scope: DataFrame) -> DataFrame:
-        """The rows whose keys occur in ``scope``, for a writer that is about to replace them."""
+    def matching(self, scope: DataFrame, on: list[str] | None = None) -> DataFrame:
+        """The rows whose keys, or whose first keys ``on``, occur in ``scope``, for a writer about to replace them."""
         self.recover()
-        return having_keys(self.read(), scope, self.keys)
+        return having_keys(self._overlaid(*self._parts_near(scope)), scope, on or self.keys).select(self.schema.names)
 
-    def upsert(self, rows: DataFrame, dropping: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame, dropping: DataFrame | None = None, is_new: Column | None = None) -> None:
         """Swap the stored rows with the keys of ``rows`` for those, and drop the other keys in ``dropping``.
 
+        ``is_new`` may vouch that the table lacks a row's key, which spares readers the search for it.
         The change takes one write, so it happens whole or not at all, and repeating it does no harm.
         """
         if not self.exists():
             self.overwrite(rows)
             return
         self.recover()
-        change = rows.selectExpr(*self.schema.names, "false AS retirada")
+        flags = {"retirada": F.lit(False), "inedita": F.lit(False) if is_new is None else is_new}
+        change = rows.withColumns(
+            {self.period: self.settled.partitioning.value, **flags}
+        ).select(self._pending.schema.names)
         if dropping is not None:
-            change = stacked([change, dropping.selectExpr(*self.keys, "true AS retirada")])
+            change = stacked([change, dropping.selectExpr(*self.keys, "true AS retirada", "false AS inedita")])
         batch = self._pending.next_batch(_WRITER)
-        self._pending.write(batch, change)
+        self._pending.write(batch, change.sortWithinPartitions(self.keys))
 
         limit = int(self.spark.conf.get(PENDING_BYTES_SETTING, str(_DEFAULT_PENDING_BYTES)))
-        size = files.bytes_under(self.spark, self._pending.path)
-        if size > limit or batch >= batch_name(_WRITER, _MAX_PENDING_BATCHES):
-            self.compact(leaving=limit / 2 / size)
+        if batch >= batch_name(_WRITER, _MAX_PENDING_BATCHES):
+            self.compact(_REWRITE_SHARE)
+        elif files.bytes_under(self.spark, self._pending.path) > limit:
+            if self._due(self.settled.filed(self._complete_batches().where("NOT retirada")), _REWRITE_SHARE):
+                self.compact(_REWRITE_SHARE)
 
-    def compact(self, leaving: float = 0.0) -> None:
-        """Write pending changes into their periods, busiest first, until at most this share is left.
+    def compact(self, least_share: float = 0.0) -> None:
+        """Rewrite the periods whose changes are at least this share of them, and fold the other changes into a batch.
 
-        The outcome is staged first, because Spark drops a folder before it moves the new one in.
+        The new files are staged and then moved in, because Spark drops a folder before it writes the new one.
         """
         self.recover()
-        if not self._pending.batches_written(_WRITER):
+        if (pending := self._complete_batches()) is None:
             return
         parent = files.qualified(self.spark, f"{self.path}/_staging")
         with short_lived_steps(self.spark), files.scratch_folder(self.spark, parent) as staging:
-            newest = materialized(self._newest(self._complete_batches()))
-            moving = stacked([having_keys(self.settled.read(), newest, self.keys), newest.where("NOT retirada")])
-            places = materialized(moving.select(*self.keys, self.settled.partitioning.value.alias("period")))
-            busiest = _busiest(dict(places.groupBy("period").count().collect()), leaving)
-            log.info("Compacting %d periods of %s", len(busiest), self.path)
+            newest = materialized(self._newest(pending).drop("inedita"))
+            replaced = materialized(
+                having_keys(self._parts_near(newest)[0], newest, self.keys).select(*self.keys, self.period)
+            )
+            places = stacked([replaced, self.settled.filed(newest.where("NOT retirada"))])
+            due = self._due(places, least_share)
+            log.info("Compacting %d periods of %s", len(due), self.path)
 
             periods, waiting = self._staged(staging)
-            periods.overwrite(self.read(busiest))
-            waiting.write(_FIRST_BATCH, having_keys(newest, places.where(~F.col("period").isin(busiest)), self.keys))
-            files.write_note(self.spark, self._staging_note, json.dumps([staging, *map(str, busiest)]))
+            periods.overwrite(self.read(due))
+            is_due = F.col(self.period).isin(due)
+            stored = stacked([replaced, places.where(is_due)]).selectExpr(*self.keys, "false AS inedita").distinct()
+            left_over = lookup(having_keys(newest, places.where(~is_due), self.keys), stored, self.keys, "left")
+            waiting.write(_FIRST_BATCH, left_over.fillna({"inedita": True}).orderBy(self.keys))
+            files.write_note(self.spark, self._staging_note, json.dumps([staging, *map(str, due)]))
             self.recover()
 
     def recover(self) -> None:
-        """Finish a compaction whose outcome has been staged, if there is one."""
+        """Finish a compaction whose outcome has been staged, if there is one.
+
+        The note names the periods until they have been emptied, which must not be repeated once files move in.
+        """
         if note := files.read_note(self.spark, self._staging_note):
             staging, *days = json.loads(note)
             periods, waiting = self._staged(staging)
-            left_over = waiting.read_batch(_FIRST_BATCH)
-            self.settled.copy_periods(periods, [date.fromisoformat(day) for day in days])
-            self._pending.start_over(_FIRST_BATCH, left_over)
+            if days:
+                if known := self._noted_ranges():
+                    self._note_ranges(periods, known)
+                self.settled.clear_periods([date.fromisoformat(day) for day in days])
+                files.write_note(self.spark, self._staging_note, json.dumps([staging]))
+            self.settled.move_in(periods)
+            self._pending.start_over(_FIRST_BATCH, waiting.read_batch(_FIRST_BATCH))
             files.write_note(self.spark, self._staging_note, "")
 
+    def _due(self, changes: DataFrame, least_share: float) -> list[date]:
+        changed = dict(changes.groupBy(self.period).count().collect())
+        sizes = dict(self.settled.read_filed(list(changed)).groupBy(self.period).count().collect())
+        return [period for period, count in changed.items() if count >= least_share * sizes.get(period, 0)]
+
+    def _note_ranges(self, table: PartitionedTable, known: dict[date, Range]) -> dict[date, Range]:
+        """Note the first and last key of each period: of all when first needed, and then of those rewritten."""
+        ends = table.read_filed().groupBy(self.period).agg(F.array(F.min(self.keys[0]), F.max(self.keys[0]))).toArrow()
+        ranges = known | dict(zip(*[column.to_pylist() for column in ends.columns]))
+        files.write_note(self.spark, self._ranges_note, json.dumps(list(ranges.items()), default=str))
+        return ranges
+
+    def _noted_ranges(self) -> dict[date, Range]:
+        parse = _KEY_PARSERS.get(self.schema[self.keys[0]].dataType, lambda key: key)
+        noted = json.loads(files.read_note(self.spark, self._ranges_note) or "[]")
+        return {date.fromisoformat(period): (parse(first), parse(last)) for period, (first, last) in noted}
+
+    def _parts_near(self, scope: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The settled and the pending rows, without folders and pages that cannot hold a key of the scope."""
+        settled, pending, key = self.settled.read_filed(), self._complete_batches(), self.keys[0]
+        if not self.exists():
+            return settled, pending
+        held = self._noted_ranges() or self._note_ranges(self.settled, {})
+        wanted = key_ranges(scope, key, cuts={end for ends in held.values() for end in ends})
+        periods, is_near = [period for period, ends in held.items() if overlaps(ends, wanted)], within(key, wanted)
+        return settled.where(F.col(self.period).isin(periods) & is_near), pending and pending.where(is_near)
+
+    def _overlaid(self, settled: DataFrame, pending: DataFrame | None) -> DataFrame:
+        if pending is None:
+            return settled
+        incoming = self.settled.filed(self._newest(pending).where("NOT retirada"))
+        return incoming.unionByName(
+            lookup(settled, pending.where("NOT inedita").select(self.keys), self.keys, "left_anti")
+        )
+
     def _staged(self, folder: str) -> tuple[PartitionedTable, BatchLog]:
         return replace(self.settled, path=f"{folder}/periods"), replace(self._pending, path=f"{folder}/pending")
 
-    def _complete_batches(self) -> DataFrame:
-        return self._pending.read_by_batch().where(F.col("lote") < self._pending.next_batch(_WRITER))
+    def _complete_batches(self) -> DataFrame | None:
+        written = self._pending.batches_written(_WRITER)
+        return self._pending.read_by_batch().where(F.col("lote") < batch_name(_WRITER, written)) if written else None
 
     def _newest_sql(self, pending: str) -> str:
         # The hash keeps these rows from being partitioned like the settled ones; see ``stacked`` for why.
@@ -149,11 +210,3 @@ class KeyedTable:
     def _newest(self, pending: DataFrame) -> DataFrame:
         """For each key, the rows of the last batch that names it."""
         return self.spark.sql(self._newest_sql("{pending}"), pending=pending)
-
-
-def _busiest(changes: dict[date, int], leaving: float) -> list[date]:
-    """The fewest periods whose rewrite leaves at most the given share of the changes."""
-    quietest_first = sorted(changes, key=lambda period: (changes[period], period))
-    left = accumulate(changes[period] for period in quietest_first)
-    allowed = leaving * sum(changes.values())
-    return [period for period, so_far in zip(quietest_first, left) if so_far > allowed]

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import hours_between, shifted, utc_date
 from lastro.functions.labels import stock_level
 from lastro.operators.frames import stacked
-from lastro.operators.joins import having_keys, lookup
+from lastro.operators.iteration import step
+from lastro.operators.joins import lookup
 from lastro.operators.sequences import crowded_keys, previous, timeline
 from lastro.schemas import BIGINT, CLIENTES, DOUBLE, PRODUTOS, TEXT, TIMESTAMP, TRANSACOES, schema_of
+from lastro.session import together
 from lastro.silver.rules import PENDING, valid_rows, winners
-from lastro.sources.stores import BatchLog, Partitioning, by_period
+from lastro.sources.stores import BatchLog, Partitioning, batch_name, by_period
 from lastro.sources.tables import read_bronze, stream_bronze
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, new_folder
@@ -43,17 +45,24 @@ class StockAlerts:
     def __init__(self, spark: SparkSession, location: str):
         snapshot = ["id_produto", "carregado_em"]
         self.table = KeyedTable(spark, f"{location}/alertas_estoque", self.schema, snapshot, _by_month("carregado_em"))
-        self._snapshots = BatchLog(spark, f"{location}/_state/catalogo", PRODUTOS.bronze_schema)
+        catalog, months = PRODUTOS.bronze_schema, _by_month("carregado_em")
+        self._snapshots = KeyedTable(spark, f"{location}/_state/catalogo", catalog, snapshot, months)
+        self._latest = KeyedTable(spark, f"{location}/_state/catalogo_atual", catalog, ["id_produto"], months)
 
     def absorb(self, bronze: DataFrame, batch: str) -> None:
         """A snapshot can change the alerts from its own load on, so only those are worked out again.
 
-        Of the loads before it, only the last matters, as the level that the product came from.
+        Of the loads before it, only the last matters, as the level that the product came from. That is the
+        product's latest, unless the snapshot is late or replayed. Only then is its history read.
         """
-        arrived = self._snapshots.write(batch, valid_rows(bronze, PRODUTOS))
+        arrived = materialized(valid_rows(bronze, PRODUTOS))
         earliest = arrived.groupBy("id_produto").agg(F.min("carregado_em").alias("earliest"))
-        known = lookup(self._snapshots.read(), earliest, "id_produto")
-        loads = known.withColumn("to_review", F.expr("IF(carregado_em >= earliest, carregado_em, NULL)"))
+        is_late = F.expr("carregado_em >= earliest")
+        known, found = step(lookup(self._latest.matching(arrived), earliest, "id_produto"), late=F.count_if(is_late))
+        if found["late"]:
+            known = stacked([known, self._snapshots.matching(known.where(is_late), on=["id_produto"])])
+        rows = lookup(stacked([known.drop("earliest"), arrived]), earliest, "id_produto")
+        loads = rows.withColumn("to_review", F.when(is_late, F.col("carregado_em")))
         history = materialized(winners(loads, PRODUTOS, "to_review"))
         labelled = history.withColumn("status_estoque", stock_level("quantidade_estoque"))
         reviewed = (
@@ -63,7 +72,12 @@ class StockAlerts:
         )
         level = F.col("status_estoque")
         is_alert = level.isin(*ALERT_LEVELS) & ~level.eqNullSafe(F.col("status_anterior"))
-        self.table.upsert(reviewed.where(is_alert), dropping=reviewed.where(~is_alert))
+        together(
+            self.table.spark,
+            lambda: self.table.upsert(reviewed.where(is_alert), dropping=reviewed.where(~is_alert)),
+            lambda: self._snapshots.upsert(history.where(F.isnotnull("to_review"))),
+        )
+        self._latest.upsert(winners(history, PRODUTOS))
 
 
 def stream_stock_alerts(
@@ -103,8 +117,11 @@ class PendingTimeouts:
 
     def absorb(self, changed: DataFrame, batch: str) -> None:
         """Take the milestones that a batch changed, and let the clock run out on waiting payments."""
-        self._clock.write(batch, changed.agg(F.max("latest").alias("latest")))
-        now = self._clock.read().agg(F.unix_micros(F.max("latest"))).first()[0]
+        readings = [
+            self._clock.read_batch(batch_name(name, count - 1)) for name, count in self._clock.progress().items()
+        ]
+        latest = materialized(stacked([changed, *readings]).agg(F.max("latest").alias("latest")))
+        now = self._clock.write(batch, latest).select(F.unix_micros("latest")).first()[0]
         is_due = F.unix_micros("prazo") <= F.lit(now)
 
         pending = changed.where(F.isnotnull("pendente_desde"))
@@ -148,10 +165,11 @@ class EarlyPurchases:
     )
 
     def __init__(self, spark: SparkSession, location: str):
-        purchase, months = ["id_transacao", "id_cliente"], _by_month("transacao_carregada_em")
+        purchase, months = ["id_cliente", "id_transacao"], _by_month("transacao_carregada_em")
         self.table = KeyedTable(spark, f"{location}/compras_adiantadas", self.schema, purchase, months)
-        sightings = schema_of(id_cliente=TEXT, cliente_carregado_em=TIMESTAMP)
-        self._customers = BatchLog(spark, f"{location}/_state/clientes_vistos", sightings)
+        first_loads = schema_of(id_cliente=TEXT, cliente_carregado_em=TIMESTAMP)
+        layout = first_loads, ["id_cliente"], _by_month("cliente_carregado_em")
+        self._customers = KeyedTable(spark, f"{location}/_state/clientes_vistos", *layout)
 
     @staticmethod
     def arrivals(transactions: DataFrame, customers: DataFrame) -> DataFrame:
@@ -164,12 +182,16 @@ class EarlyPurchases:
         arrivals = materialized(arrivals)
         customers = arrivals.where(F.isnull("id_transacao")).select("id_cliente", F.col("carregado_em").alias(joined))
         purchases = arrivals.where(F.isnotnull("id_transacao")).withColumnRenamed("carregado_em", bought)
-        self._customers.write(batch, customers)
-
-        sightings = having_keys(self._customers.read(), arrivals.select("id_cliente").distinct(), "id_cliente")
-        first_seen = sightings.groupBy("id_cliente").agg(F.min(joined).alias(joined))
+        stored = self._customers.matching(arrivals.select("id_cliente").distinct())
+        stored = stored.withColumn("stored", F.col(joined))
+        is_news = ~F.min(joined).eqNullSafe(F.min("stored"))
+        first_seen = materialized(
+            stacked([stored, customers]).groupBy("id_cliente").agg(
+                F.min(joined).alias(joined), is_news.alias("is_news")
+            )
+        )
         sent_again = self.table.matching(purchases.select(self.table.keys).distinct())
-        awaited = having_keys(self.table.read(), customers.select("id_cliente").distinct(), "id_cliente")
+        awaited = self.table.matching(first_seen.where("is_news"), on=["id_cliente"])
         reopened = stacked([sent_again, awaited]).select(purchases.columns)
         early = (
             lookup(stacked([purchases, reopened]), first_seen, "id_cliente", "left")
@@ -179,6 +201,7 @@ class EarlyPurchases:
             .withColumn("espera_horas", hours_between(bought, joined))
         )
         self.table.upsert(early, dropping=reopened)
+        self._customers.upsert(first_seen.where("is_news"))
 
 
 def stream_late_customer_match(

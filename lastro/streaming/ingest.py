@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.bronze.notices import NoticeLedger
-from lastro.bronze.store import BronzeStore
+from lastro.bronze.store import BronzeStore, unseen_files
 from lastro.functions.dates import utc_date
 from lastro.operators.frames import spread, stacked
 from lastro.periods import LANDING_END
 from lastro.plans.lakehouse import Lakehouse
-from lastro.schemas import ENTITIES, Entity
-from lastro.session import side_by_side
+from lastro.schemas import ENTITIES
+from lastro.sources.landing import read_overlooked_files, stream_landing_folder
 from lastro.sources.tables import read_landing, stream_landing, stream_upload_events
 from lastro.sources.workspace import new_folder
 from lastro.streaming.runner import CATCH_UP, Pace, follow
@@ -60,27 +61,38 @@ def ingest_on_upload_event(
     return ledger.outcomes()
 
 
-def run_chain(files: DataFrame, lakehouse: Lakehouse, as_of: date | None = None, pace: Pace = CATCH_UP) -> None:
+def run_chain(
+    files: DataFrame,
+    lakehouse: Lakehouse,
+    as_of: date | None = None,
+    pace: Pace = CATCH_UP,
+    overlooked: Callable[[], DataFrame | None] = lambda: None,
+) -> None:
     """Take each batch of arriving files through Bronze and Silver to the published views.
 
-    Silver is refreshed by merging in the batch's rows, which gives the tables of a full rebuild
-    without reading old Bronze. A batch counts as done only after its last stage, so a restart
-    repeats an unfinished one from the start.
+    Silver merges in every Bronze batch that it lacks, also those of other jobs, which gives the tables of a
+    full rebuild without reading old Bronze. A batch counts as done only after its last stage, so a restart
+    repeats an unfinished one from the start. ``overlooked`` gives the files that the stream cannot see, if any.
     """
-    if lakehouse.has_silver():
-        lakehouse.publish(as_of)
-    else:
-        lakehouse.rebuild(as_of)
 
     def handle(rows: DataFrame, batch: str) -> None:
-        def merge(entity: Entity) -> None:
-            lakehouse.silver(entity).merge(lakehouse.bronze.table(entity).read_batch(batch))
-
-        if lakehouse.bronze.load_streamed(spread(rows), batch).rows:
-            side_by_side(lakehouse.spark, merge, ENTITIES)
+        lakehouse.bronze.load_streamed(spread(rows), batch)
+        if lakehouse.catch_up():
             lakehouse.publish(as_of)
 
-    follow(files, handle, lakehouse.bronze.location, "cadeia", pace)
+    def sweep() -> None:
+        if (others := overlooked()) is not None and not unseen_files(others, lakehouse.bronze.audit.read()).isEmpty():
+            lakehouse.bronze.load(others)
+        lakehouse.catch_up()
+        lakehouse.publish(as_of)
+
+    follow(files, handle, lakehouse.bronze.location, "cadeia", pace, between=sweep)
+
+
+def follow_folder(folder: str, lakehouse: Lakehouse, as_of: date | None = None, pace: Pace = CATCH_UP) -> None:
+    """``run_chain`` for all files of a landing folder, whatever their names and sizes."""
+    files = stream_landing_folder(lakehouse.spark, folder, pace.files_per_batch)
+    run_chain(files, lakehouse, as_of, pace, lambda: read_overlooked_files(lakehouse.spark, folder))
 
 
 def landing_to_gold_stream(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ Handler = Callable[[DataFrame, str], object]
 STATE_PARTITIONS_SETTING = "spark.lastro.statePartitions"
 _INPUT_PER_STATE_PARTITION = 4 * 2**30
 
+_SECONDS_BETWEEN_CHORES = 300
+
 # State without a watermark only grows, so it belongs on disk rather than in the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,13 +46,28 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def follow(stream: DataFrame, handle: Handler, output: str, name: str, pace: Pace) -> None:
+def follow(
+    stream: DataFrame, handle: Handler, output: str, name: str, pace: Pace, between: Callable[[], object] | None = None
+) -> None:
     """Call ``handle(rows, batch name)`` for each micro-batch, and raise what it raises.
 
     A batch that did not finish is handed over again, with the same rows and name, when the job
     called ``name`` is next started on this ``output``. Handlers must therefore be repeatable.
+    ``between`` is called before the first batch and then every few minutes, never during a batch.
     """
-    _wait_for(_writer(stream, handle, output, name, pace).start())
+    turn = threading.Lock()
+
+    def handle_in_turn(rows: DataFrame, batch: str) -> None:
+        with turn:
+            handle(rows, batch)
+
+    def chore() -> None:
+        if between:
+            with turn, short_lived_steps(stream.sparkSession):
+                between()
+
+    chore()
+    _wait_for(_writer(stream, handle_in_turn, output, name, pace).start(), chore)
 
 
 def follow_updates(
@@ -86,8 +104,9 @@ def _writer(stream: DataFrame, handle: Handler, output: str, name: str, pace: Pa
     return stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def _wait_for(query: StreamingQuery) -> None:
+def _wait_for(query: StreamingQuery, chore: Callable[[], object] = lambda: None) -> None:
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_SECONDS_BETWEEN_CHORES):
+            chore()
     finally:
         query.stop()

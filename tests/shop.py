@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lastro.periods import BAD_EXPORT_DAYS
 from lastro.schemas import ENTITIES, LANDING_FILES, UPLOAD_EVENTS
 
 _SCHEMAS = {f"bronze_{entity.name}": entity.bronze_schema for entity in ENTITIES}
@@ -211,4 +212,6 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "bronze_transacoes": source.table(source.sale, 1800),
     }
     files = source.files(list(bronze.values()))
+    for rows, day in zip(bronze.values(), BAD_EXPORT_DAYS):
+        rows += [row | {"carregado_em": at(f"{day} 23:59:59")} for row in rows[::9]]
     return bronze | {"landing_files": files, "upload_events": source.notices(files)}

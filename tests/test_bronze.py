@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from pathlib import Path
 
@@ -9,11 +10,12 @@ import pytest
 
 from lastro.bronze.documents import bronze_rows, judge
 from lastro.bronze.ingest import bronze_ingest, ingest_folder, ingest_transacoes, landing_quarantine
-from lastro.bronze.maintenance import bronze_compaction, bronze_replay_export
+from lastro.bronze.maintenance import bronze_compaction
+from lastro.bronze.replay import bronze_replay_export, read_replay
 from lastro.bronze.store import BronzeStore, RejectedFilesError
 from lastro.schemas import CLIENTES, ENTITIES, TRANSACOES
 from lastro.sources.stores import BatchLog
-from lastro.sources.tables import read_bronze, read_landing
+from lastro.sources.tables import read_bronze
 from lastro.specs import spec
 from tests.compare import assert_same_rows, run_sql
 from tests.shop import customer, document, frame, landing, records, sale, write_tables
@@ -51,6 +53,21 @@ def test_a_folder_is_loaded_file_by_file(spark, tmp_path):
     assert read_bronze(spark, output, TRANSACOES).count() == 4
 
 
+def test_empty_files_and_names_that_spark_hides_get_a_verdict(spark, tmp_path):
+    folder, output = tmp_path / "entrada", str(tmp_path / "bronze")
+    (folder / "_velhos").mkdir(parents=True)
+    loadable = ["a.json", "_b é [1] 100%.json", ".c.json", "_velhos/d.json", "_e=1.json"]
+    for name, content in (dict.fromkeys(loadable, GOOD) | {"vazio.json": "", "_SUCCESS": ""}).items():
+        (folder / name).write_text(content)
+    with pytest.raises(RejectedFilesError, match="vazio.json: json_invalido"):
+        ingest_folder(spark, str(folder), output, strict=True)
+
+    expected = dict.fromkeys(loadable, "sucesso") | {"vazio.json": "erro", "_SUCCESS": "ignorado"}
+    outcomes = ingest_folder(spark, str(folder), output)
+    assert statuses(outcomes) == expected and outcomes.count() == len(expected)
+    assert statuses(ingest_folder(spark, str(folder), output)) == {}
+
+
 def test_a_load_that_was_stopped_is_not_stored_twice(spark, tmp_path):
     source = write_tables(tmp_path / "in", landing_files=[landing("a.json", GOOD), landing("b.json", BROKEN)])
     store = BronzeStore(spark, str(tmp_path / "bronze"))
@@ -81,9 +98,14 @@ def test_strict_mode_fails_before_any_row_is_stored(spark, tmp_path, job):
     assert store.quarantine.read().count() == 1
 
 
-def test_backfilling_a_table_again_adds_nothing(spark, tmp_path):
-    source = write_tables(tmp_path / "in", landing_files=[landing("a.json", GOOD)])
-    assert [ingest_transacoes(spark, source, str(tmp_path / "bronze")).count() for _ in range(2)] == [2, 0]
+@pytest.mark.parametrize("order", [1, -1])
+def test_different_jobs_on_one_store_keep_each_file_once(spark, tmp_path, order):
+    source = write_tables(tmp_path / "in", landing_files=[landing("a.json", GOOD), landing("b.json", BROKEN)])
+    store = BronzeStore(spark, str(tmp_path / "bronze"))
+    jobs = [landing_quarantine, ingest_transacoes, bronze_ingest][::order]
+    returned = {job: job(spark, source, store.location).count() for job in jobs}
+    assert (returned[landing_quarantine], returned[ingest_transacoes]) == (1, 2)
+    assert [log.read().count() for log in (*map(store.table, ENTITIES), store.quarantine)] == [1, 0, 2, 1]
 
 
 def test_compaction_keeps_every_distinct_row_and_is_stable(spark, awkward_dir, tmp_path):
@@ -105,8 +127,7 @@ def test_no_job_harms_a_lakehouse_that_is_both_its_input_and_its_output(spark, t
     store.load(frame(spark, "landing_files", [landing("a.json", GOOD)]))
     with pytest.raises(ValueError, match="other than its input"):
         bronze_compaction(spark, str(tmp_path), store.location)
-    with pytest.raises(ValueError, match="other than its input"):
-        bronze_replay_export(spark, str(tmp_path), str(tmp_path))
+    bronze_replay_export(spark, str(tmp_path), str(tmp_path))
     store.import_history(str(tmp_path))
     assert store.table(TRANSACOES).read().count() == 2
 
@@ -118,14 +139,14 @@ def test_a_file_older_than_those_already_loaded_is_still_loaded(spark, tmp_path)
     assert statuses(store.load(frame(spark, "landing_files", files)).audit) == {"atrasado.json": "sucesso"}
 
 
-def test_replay_gives_the_rows_back_even_when_loads_are_split(spark, awkward_dir, awkward_rows, tmp_path):
-    report = bronze_replay_export(spark, awkward_dir, str(tmp_path), rows_per_document=25)
+def test_replay_gives_the_rows_back(spark, awkward_dir, awkward_rows, tmp_path):
+    report = bronze_replay_export(spark, awkward_dir, str(tmp_path))
     expected = run_sql(spec("bronze_replay_export"), awkward_dir)
     assert_same_rows(report, expected)
 
-    files = read_landing(spark, str(tmp_path))
+    files = read_replay(spark, str(tmp_path))
     names = [row["arquivo"] for row in records(files.select("arquivo"))]
-    assert len(set(names)) == len(names) > expected.num_rows
+    assert len(set(names)) == len(names) == expected.num_rows
     for entity in ENTITIES:
         name = f"bronze_{entity.name}"
         replayable = [
@@ -135,3 +156,17 @@ def test_replay_gives_the_rows_back_even_when_loads_are_split(spark, awkward_dir
             and all(math.isfinite(value) for value in row.values() if isinstance(value, float))
         ]
         assert_same_rows(bronze_rows(judge(files), entity).drop("arquivo", "posicao"), frame(spark, name, replayable))
+
+
+def test_a_large_load_is_one_document_and_a_rerun_replaces_the_export(spark, tmp_path):
+    output = str(tmp_path / "export")
+    bronze_replay_export(spark, write_tables(tmp_path / "old", bronze_clientes=[customer()]), output)
+    source = write_tables(tmp_path / "in", bronze_transacoes=[sale()] * 50_001)
+    (report,) = records(bronze_replay_export(spark, source, output))
+    (written,) = (tmp_path / "export").glob("**/*.json")
+    assert {name: len(rows) for name, rows in json.loads(written.read_text()).items()} == {
+        "clientes": 0,
+        "produtos": 0,
+        "transacoes": 50_001,
+    }
+    assert (report["quantidade_transacoes"], report["valor_total"]) == (50_001, 500_010.0)

@@ -128,6 +128,21 @@ def test_a_buyer_vanishes_with_their_only_sale(spark, tmp_path):
     assert tuples(value.read(), "id_cliente", "valor_vida") == [("C2", 10.0)]
 
 
+def test_customer_values_read_silver_again_only_when_a_latest_sale_is_withdrawn(spark, tmp_path, monkeypatch):
+    def after(*rows: dict) -> list[tuple]:
+        value.absorb(frame(spark, "bronze_transacoes", list(rows)))
+        return tuples(value.read(), "numero_transacoes", "valor_vida", "ultima_compra")
+
+    value = CustomerValue(SilverTable(spark, str(tmp_path), TRANSACOES), str(tmp_path))
+    first, second, third = (sale(f"T{month}", month, data_transacao=at(f"2025-0{month}-01")) for month in (1, 2, 3))
+    cancelled = {"status": "cancelled", "carregado_em": at("2025-06-01")}
+    after(first, second)
+    with monkeypatch.context() as patch:
+        patch.delattr(SilverTable, "read")
+        assert after(first | cancelled, third) == [(2, 50.0, at("2025-03-01"))]
+    assert after(third | cancelled) == [(1, 20.0, at("2025-02-01"))]
+
+
 def test_summaries_catch_up_with_merges_and_refreshes_made_by_others(spark, tmp_path):
     silver = SilverTable(spark, str(tmp_path), TRANSACOES)
     daily, value = DailySales(silver, str(tmp_path)), CustomerValue(silver, str(tmp_path))

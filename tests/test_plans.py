@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from lastro.analytics.identity import namesakes
 from lastro.bronze.documents import bronze_rows, judge
+from lastro.gold.export import sales_fact
 from lastro.gold.views import view, view_over
 from lastro.operators.joins import lookup
+from lastro.plans.lakehouse import Lakehouse
 from lastro.schemas import ENTITIES, TRANSACOES
 from lastro.silver import rules
 from lastro.silver.frames import Silver
 from lastro.silver.refresh import refresh_all
 from lastro.sources.tables import read_landing
+from tests.shop import frame, sale
 
 
 def plan_of(rows) -> str:
@@ -43,9 +48,32 @@ def test_a_view_over_stored_silver_reads_only_what_it_needs(spark, small_dir, tm
     refresh_all(spark, small_dir, str(tmp_path))
     plan = plan_of(view("status_inventario", Silver.stored(spark, str(tmp_path)), date(2025, 6, 30)))
     assert "EqualTo(status,completed), GreaterThanOrEqual(data_transacao" in plan
+    assert ">= 2025-05-01)]" in plan.split("PartitionFilters: [isnotnull(mes")[1]
     assert "ReadSchema: struct<id_produto:string,quantidade:bigint,data_transacao:timestamp,status:string>" in plan
 
 
+def test_a_backfill_and_a_published_view_skip_months_even_with_pending_merges(spark, small_dir, tmp_path):
+    lakehouse = Lakehouse(spark, str(tmp_path), "podado_")
+    refresh_all(spark, small_dir, lakehouse.silver_location)
+    lakehouse.silver(TRANSACOES).merge(frame(spark, "bronze_transacoes", [sale()]))
+    lakehouse.publish(date(2025, 6, 30))
+    backfill = sales_fact(Silver.at(spark, str(tmp_path))).where(F.trunc("mes", "month") == date(2025, 5, 1))
+    for rows in (backfill, lakehouse.gold.read("status_inventario")):
+        assert re.search(r"PartitionFilters: \[[^\]]*mes#[^\]]*2025-05-01", plan_of(rows))
+
+
+def test_two_common_names_that_nearly_match_are_paired_by_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    accounts = spark.range(3_000).selectExpr(
+        "string(id) AS id_cliente",
+        "IF(id < 1500, 'maria silva', 'mario silva') AS nome",
+        *[f"'a' AS {name}" for name in ("cidade", "estado", "endereco")],
+    )
+    near = namesakes(accounts).where("distancia = 1").groupBy(F.spark_partition_id())
+    pairs = [row[1] for row in near.agg(F.count("*")).collect()]
+    assert sum(pairs) == 1_500**2 and max(pairs) < sum(pairs) / 2
+
+
 def test_a_filter_does_not_parse_documents_again(spark, small_dir):
     documents = judge(read_landing(spark, small_dir))
     plan = plan_of(bronze_rows(documents.where("status = 'sucesso'"), TRANSACOES))

@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.schemas import DATE, TEXT, schema_of
-from lastro.sources import upserts
-from lastro.sources.stores import PartitionedTable, by_period
+from lastro.sources import files, upserts
+from lastro.sources.stores import BatchLog, PartitionedTable, by_period
 from lastro.sources.upserts import KeyedTable
 from lastro.sources.workspace import materialized, shared_folder, short_lived_steps
 from tests.shop import columns, records
@@ -48,7 +48,7 @@ def test_upserts_deletes_and_compactions_behave_like_a_dictionary(spark, setting
         dropped = chance.sample(keys, 6)
         table.upsert(rows_of(spark, new), dropping=columns(spark, key=dropped))
         if turn % 2:
-            table.compact(leaving=0.4)
+            table.compact(least_share=0.8)
         expected = {key: entry for key, entry in expected.items() if key not in dropped} | new
         assert entries_of(table.read()) == entries_of(spark.sql(view)) == sorted(expected.items())
 
@@ -57,13 +57,13 @@ def test_upserts_deletes_and_compactions_behave_like_a_dictionary(spark, setting
     assert entries_of(spark.read.parquet(table.path)) == sorted(expected.items())
 
 
-def test_a_trickle_of_changes_does_not_rewrite_its_period(spark, table, tmp_path):
-    table.overwrite(rows_of(spark, {"old": ("a", 1), "other": ("a", 1)}))
+def test_a_trickle_of_changes_does_not_rewrite_its_period(spark, setting, table, tmp_path):
+    setting(upserts.PENDING_BYTES_SETTING, 0)
+    table.overwrite(rows_of(spark, {"old": ("a", 1)} | {f"other{number}": ("a", 1) for number in range(20)}))
     january = set(tmp_path.glob("mes=2025-01-01/*.parquet"))
     table.upsert(rows_of(spark, {"old": ("b", 1)} | {f"new{number}": ("b", 6) for number in range(20)}))
-    table.compact(leaving=0.2)
     assert set(tmp_path.glob("mes=2025-01-01/*.parquet")) == january
-    assert table.settled.read().count() == 22 and ("old", ("b", 1)) in entries_of(table.read())
+    assert table.settled.read().count() == 41 and ("old", ("b", 1)) in entries_of(table.read())
     assert not list(tmp_path.glob("_staging/**/*.parquet"))
 
 
@@ -78,7 +78,7 @@ def test_many_small_changes_are_folded_into_one_batch(spark, table, tmp_path, mo
 def test_a_period_lost_while_it_was_being_replaced_comes_back(spark, table, tmp_path):
     table.overwrite(rows_of(spark, {"bystander": ("old", 1), "changed": ("old", 1)}))
     table.upsert(rows_of(spark, {"changed": ("new", 1)}))
-    with stopped_at(PartitionedTable, "copy_periods"):
+    with stopped_at(PartitionedTable, "clear_periods"):
         table.compact()
     shutil.rmtree(tmp_path / "mes=2025-01-01")
 
@@ -86,6 +86,45 @@ def test_a_period_lost_while_it_was_being_replaced_comes_back(spark, table, tmp_
     assert entries_of(table.read()) == [("bystander", ("old", 1)), ("changed", ("new", 1))]
 
 
+def test_a_compaction_writes_each_period_once_and_survives_a_stop_between_two_moves(spark, table, tmp_path):
+    entries = {"kept": ("old", 1), "january": ("new", 1), "february": ("new", 2)}
+    table.overwrite(rows_of(spark, {"kept": entries["kept"], "february": ("old", 1)}))
+    table.upsert(rows_of(spark, {key: entries[key] for key in ("january", "february")}))
+    with stopped_at(files, "move", after=True):
+        table.compact()
+    staged = {file.name for file in tmp_path.glob("_staging/*/periods/*/*.parquet")}
+
+    table.recover()
+    assert entries_of(spark.read.parquet(table.path)) == sorted(entries.items())
+    assert staged and staged <= {file.name for file in tmp_path.glob("mes=*/*.parquet")}
+
+
+def test_new_keys_and_one_old_key_read_only_the_period_of_the_old_one(spark, table, tmp_path):
+    table.overwrite(rows_of(spark, {f"k{month}{digit}": ("a", month) for month in range(1, 7) for digit in range(5)}))
+    table.upsert(rows_of(spark, {"k00": ("moved in", 2)}))
+    table.compact()
+    for file in tmp_path.glob("mes=2025-0[13456]-01/*.parquet"):
+        file.write_bytes(b"spoiled on purpose, so that reading it fails")
+    found = table.matching(columns(spark, key=["k23", "k00", "k70", "k99"]))
+    assert entries_of(found) == [("k00", ("moved in", 2)), ("k23", ("a", 2))]
+
+
+def test_a_key_that_comes_back_as_new_does_not_uncover_its_deleted_row(spark, table):
+    table.overwrite(rows_of(spark, {f"k{number}": ("old", 1) for number in range(20)}))
+    table.upsert(rows_of(spark, {"other": ("new", 2)}), dropping=columns(spark, key=["k0"]), is_new=F.lit(True))
+    table.upsert(rows_of(spark, {"k0": ("new", 2)}), is_new=F.lit(True))
+    table.compact(least_share=0.5)
+    assert entries_of(table.read().where("key IN ('k0', 'other')")) == [("k0", ("new", 2)), ("other", ("new", 2))]
+
+
+def test_a_view_does_not_show_a_change_that_was_cut_short(spark, table):
+    table.overwrite(rows_of(spark, {"key": ("old", 1)}))
+    view = table.sql()
+    with stopped_at(BatchLog, "write", after=True):
+        table.upsert(rows_of(spark, {"key": ("new", 1)}))
+    assert entries_of(spark.sql(view)) == entries_of(table.read()) == [("key", ("old", 1))]
+
+
 def test_a_view_outlives_an_overwrite_that_was_stopped_and_repeated(spark, table):
     table.overwrite(rows_of(spark, {"key": ("old", 1)}))
     view, new = table.sql(), rows_of(spark, {"key": ("new", 2)})

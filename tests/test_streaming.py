@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from lastro.bronze.notices import NoticeLedger
 from lastro.bronze.store import BronzeStore
 from lastro.plans.lakehouse import Lakehouse
 from lastro.schemas import ENTITIES, TRANSACOES
 from lastro.silver.store import SilverTable
-from lastro.sources.landing import stream_landing_folder
+from lastro.sources.landing import read_landing_folder, stream_landing_folder
 from lastro.sources.stores import BatchLog
 from lastro.sources.tables import stream_landing
 from lastro.sources.upserts import KeyedTable
@@ -16,7 +17,7 @@ from lastro.specs import spec
 from lastro.streaming import alerts, ingest, sales
 from lastro.streaming.runner import STATE_PARTITIONS_SETTING, Pace
 from tests.compare import assert_same_rows, run_sql
-from tests.shop import at, customer, deliver, document, frame, landing, product, records, sale
+from tests.shop import at, customer, deliver, document, frame, landing, notice, product, records, sale
 from tests.stops import on_table, stopped_at
 from tests.test_against_sql import expected_rows
 
@@ -87,6 +88,68 @@ def test_a_batch_without_rows_leaves_silver_alone(spark, tmp_path, monkeypatch):
     assert [row["receita_total"] for row in records(lakehouse.gold.read("vendas_diarias"))] == [10.0]
 
 
+@pytest.mark.parametrize("earlier", ["ingest", "stopped run"])
+def test_the_chain_takes_in_what_other_jobs_left_in_bronze_and_what_spark_overlooks(spark, tmp_path, earlier):
+    inbox, lakehouse = tmp_path / "entrada", Lakehouse(spark, str(tmp_path / "loja"), "atrasado_")
+    inbox.mkdir()
+    lakehouse.rebuild()
+    (inbox / "a.json").write_text(document([customer()], [product()], [sale("a")]))
+    if earlier == "ingest":
+        lakehouse.bronze.load(read_landing_folder(spark, str(inbox)))
+    else:
+        with stopped_at(Lakehouse, "rebuild"):
+            lakehouse.run(read_landing_folder(spark, str(inbox)))
+    for name in ("b", "_c", ".d"):
+        (inbox / f"{name}.json").write_text(document(transacoes=[sale(name)]))
+    (inbox / "vazio.json").touch()
+
+    ingest.follow_folder(str(inbox), lakehouse)
+    assert sorted(row["status"] for row in records(lakehouse.bronze.audit.read())) == ["erro", *["sucesso"] * 4]
+    assert lakehouse.bronze.table(TRANSACOES).read().count() == 4
+    assert [row["receita_total"] for row in records(lakehouse.gold.read("vendas_por_categoria"))] == [40.0]
+
+
+def spoil(folder, pattern: str) -> None:
+    """Make the files unreadable on purpose, so that a job fails if it reads them."""
+    assert [file.write_bytes(b"spoiled") for file in folder.glob(pattern)]
+
+
+def test_a_snapshot_in_order_does_not_read_the_history_of_the_catalog(spark, tmp_path):
+    def absorb(day: int, stock: int) -> None:
+        snapshot = product(quantidade_estoque=stock, carregado_em=at(f"2025-01-0{day}"))
+        stock_alerts.absorb(frame(spark, "bronze_produtos", [snapshot]), str(day))
+
+    stock_alerts = alerts.StockAlerts(spark, str(tmp_path))
+    absorb(1, 99)
+    absorb(2, 30)
+    spoil(tmp_path, "_state/catalogo/**/*.parquet")
+    absorb(3, 0)
+    assert [row["status_anterior"] for row in records(stock_alerts.table.read())] == ["Estoque Médio"]
+
+
+def test_new_customers_do_not_read_the_old_ones(spark, tmp_path):
+    def absorb(buyer: str) -> None:
+        joined = frame(spark, "bronze_clientes", [customer(buyer, carregado_em=at("2025-01-03"))])
+        early.absorb(early.arrivals(frame(spark, "bronze_transacoes", [sale(id_cliente=buyer)]), joined), buyer)
+
+    early = alerts.EarlyPurchases(spark, str(tmp_path))
+    absorb("C1")
+    absorb("C2")
+    spoil(tmp_path, "_state/clientes_vistos/mes=*/*.parquet")
+    absorb("C3")
+    assert [row["espera_horas"] for row in records(early.table.read())] == [24.0] * 3
+
+
+def test_new_notices_read_neither_the_ledger_nor_the_old_notices(spark, tmp_path):
+    ledger = NoticeLedger(BronzeStore(spark, str(tmp_path)))
+    files = frame(spark, "landing_files", [landing("a.json", document(transacoes=[sale()]))])
+    for number in range(2):
+        ledger.handle(frame(spark, "upload_events", [notice(number, "a.json")]), files, f"avisos-{number}")
+    spoil(tmp_path, "eventos/*/*.parquet")
+    spoil(tmp_path, "_state/avisos/mes=*/*.parquet")
+    assert ledger.handle(frame(spark, "upload_events", [notice(2, "a.json")]), files, "avisos-2").rows == 1
+
+
 def test_the_silver_job_answers_announcements_once(spark, tmp_path):
     lakehouse = Lakehouse(spark, str(tmp_path), "anunciado_")
     ingest.rebuild_on_announcement(lakehouse)
