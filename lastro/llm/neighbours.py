@@ -1,40 +1,143 @@
 """Approximate nearest neighbours by inner product, over any number of vectors and queries.
 
-Vectors are dealt into shards and queries into blocks, both of bounded size and by a hash of the id, so a
-vector that occurs very often crowds no task. Each task indexes one shard (see ``projection_index``) and
-answers one block. The best answers of all shards are then merged per query.
+The index is one kd-tree over projected vectors (see ``projection_index``). Its upper levels, fitted on a sample,
+divide all vectors into regions, and a task builds the lower levels of one region. A query first searches the
+region that it falls in. The worst neighbour found there says how far it has to look, and it then visits only
+the regions that the stopping test cannot rule out.
+
+A region that is crowded with copies, or with queries, is dealt by id into shards and blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.projection_index import ProjectionIndex, chi_square_quantile
-from lastro.llm.tasks import ship_library
-from lastro.operators.frames import top_per_group
+from lastro.llm.projection_index import KdTree, Projection, ProjectionIndex, chi_square_quantile
+from lastro.llm.tasks import Batches, map_batches
+from lastro.operators.frames import stacked, top_per_group
 from lastro.operators.iteration import step
+from lastro.sources.workspace import materialized
 
 SHARD_BYTES = 32 * 2**20
 BLOCK_QUERIES = 4096
+MAX_SAMPLE = 2**18
+
+_SAMPLE_PER_REGION = 256
+
+# Queries are routed in groups that make at most so many pairs of a query and a region.
+_ROUTED_PAIRS = 2**17
 
 
 def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
-    """``id`` and ``vector`` of the rows that take part, stored, with their number and their total of components."""
+    """``id`` and ``vector`` of the rows that take part, stored, with their number, size and greatest length."""
     vectors = rows.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
     finite = "forall(vector, part -> coalesce(abs(part) < double('inf'), false))"
     valid = vectors.where(f"id IS NOT NULL AND {finite} AND exists(vector, part -> part != 0)")
-    distinct = valid.groupBy("id").agg(F.max("vector").alias("vector"))
-    return step(distinct, rows=F.count("*"), components=F.coalesce(F.sum(F.size("vector")), F.lit(0)))
+    return step(
+        valid.groupBy("id").agg(F.max("vector").alias("vector")),
+        rows=F.count("*"),
+        row_bytes=F.expr("nvl(8 * max(size(vector)), 0) + 128"),
+        radius=F.expr("nvl(max(aggregate(vector, 0D, (length, part) -> hypot(length, part))), 1)"),
+    )
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _of_equal_length(batches: Batches, most: int = BLOCK_QUERIES) -> Batches:
+    for batch in batches:
+        lengths = pc.list_value_length(batch["vector"]).to_numpy()
+        for alike in (batch.filter(lengths == length) for length in np.unique(lengths)):
+            yield from (alike[start : start + most] for start in range(0, len(alike), most))
+
+
+@dataclass(frozen=True)
+class _Regions:
+    """The upper levels of the tree."""
+
+    projection: Projection
+    tree: KdTree
+
+    @classmethod
+    def fit(cls, vectors: DataFrame, projection: Projection, regions: float, sample_share: float) -> _Regions:
+        def project(batches: Batches) -> Iterator[Sequence]:
+            for batch in _of_equal_length(batches):
+                yield batch["id"], list(projection.of_vectors(_matrix(batch["vector"])))
+
+        sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(2**40)) < sample_share * 2**40)
+        points = map_batches(sample, project, "id bigint, point array<double>").toArrow().sort_by("id")["point"]
+        matrix = points.combine_chunks().flatten().to_numpy().reshape(-1, projection.dimensions)
+        return cls(projection, KdTree.fit(matrix, regions))
+
+    def filed(self, vectors: DataFrame) -> DataFrame:
+        def assign(batches: Batches) -> Iterator[Sequence]:
+            for batch in _of_equal_length(batches):
+                yield *batch.columns, self.tree.leaf_of(self.projection.of_vectors(_matrix(batch["vector"])))
+
+        return map_batches(vectors, assign, "id bigint, vector array<double>, region int")
+
+    def visits(self, queries: DataFrame, at_home: bool) -> DataFrame:
+        """Each query with its own region, or else with every other region that may beat the query's ``floor``."""
+
+        def route(batches: Batches) -> Iterator[Sequence]:
+            for batch in _of_equal_length(batches, max(1, _ROUTED_PAIRS // len(self.tree.axes))):
+                matrix = _matrix(batch["vector"])
+                reach = self.projection.reach(matrix, batch["floor"].to_numpy())
+                rows, regions = self.tree.leaves_within(
+                    self.projection.of_queries(matrix), -reach if at_home else reach
+                )
+                for start in range(0 if at_home else len(batch), len(rows), BLOCK_QUERIES):
+                    part = slice(start, start + BLOCK_QUERIES)
+                    yield *batch.take(rows[part]).columns, regions[part]
+
+        return map_batches(queries, route, "id bigint, vector array<double>, floor double, region int")
 
+    def parts(self, rows: DataFrame, rows_per_part: float) -> np.ndarray:
+        """Into how many parts the rows of each region have to be dealt."""
+        counted = rows.groupBy("region").count().toArrow()
+        counts = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), len(self.tree.axes))
+        return np.ceil(counts / rows_per_part).astype(np.int64)
 
-def _ids_and_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("id")
-    return rows["id"].to_numpy(), rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+def _in_cells(vectors: DataFrame, shards: np.ndarray, visits: DataFrame, blocks: np.ndarray) -> DataFrame:
+    """A partition for each shard of a region's vectors with each block of its visitors."""
+    cells = shards * blocks
+    layout = {"region": np.arange(len(cells)), "shards": shards, "blocks": blocks, "first": cells.cumsum() - cells}
+    # A row per region, and there are no more regions than sampled points.
+    layout = F.broadcast(vectors.sparkSession.createDataFrame(pa.table(layout)).where("shards * blocks > 0"))
+
+    def placed(rows: DataFrame, own: str, every: str) -> DataFrame:
+        places = f"pmod(hash(id), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"
+        cell = "int(first + shard * blocks + block) AS cell"
+        return rows.join(layout, "region").selectExpr("*", *places).selectExpr(cell, *rows.columns)
+
+    both = stacked([placed(vectors, "shard", "block"), placed(visits, "block", "shard")])
+    return both.withColumn("length", F.size("vector")).repartitionById(max(1, int(cells.sum())), "cell")
+
+
+def _searched(cells: DataFrame, projection: Projection, count: int, skip_own_id: bool) -> DataFrame:
+    def answer(cell: pa.Table) -> pa.Table:
+        (cell,) = cell.sort_by("id").combine_chunks().to_batches()
+        stored, asked = cell.filter(cell["floor"].is_null()), cell.filter(cell["floor"].is_valid())
+        found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        if len(stored) and len(asked):
+            index = ProjectionIndex(stored["id"].to_numpy(), _matrix(stored["vector"]), projection)
+            query_ids, floors = asked["id"].to_numpy(), asked["floor"].to_numpy()
+            own_ids = query_ids if skip_own_id else None
+            asking, ids, scores, _ = index.search(_matrix(asked["vector"]), own_ids, count, floors)
+            found = query_ids[asking], ids, scores
+        return pa.table(list(found), names=["query_id", "vec_id", "score"])
+
+    return cells.groupBy("cell", "length").applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
 
 
 def nearest_neighbours(
@@ -47,45 +150,39 @@ def nearest_neighbours(
     skip_own_id: bool = True,
     shard_bytes: int = SHARD_BYTES,
     block_queries: int = BLOCK_QUERIES,
+    max_sample: int = MAX_SAMPLE,
     seed: int = 0,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``count`` best finds, or of all if fewer.
 
-    Both frames have ``vec_id`` and ``embedding``. Every vector is indexed, and each true neighbour is found with
-    a probability of at least ``confidence``. The score is the inner product in double precision, and ties go
-    to the smaller id.
+    Both frames have ``vec_id`` and ``embedding``. The regions are fitted on about ``max_sample`` vectors at most,
+    but every vector is indexed, and each true neighbour is found with a probability of at least ``confidence``.
+    The score is the inner product in double precision, and ties go to the smaller id.
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero, or holds null, NaN or
     infinity. Of rows that share an id, the greatest vector counts. Only vectors of equal length are compared.
     """
     if count < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("Expected count >= 1, projections >= 1 and 0 < confidence < 1.")
-    spark = vectors.sparkSession
-    ship_library(spark)
-    (vectors, stored), (queries, asked) = _usable(vectors), _usable(queries)
-    blocks = max(1, math.ceil(asked["rows"] / block_queries), math.ceil(8 * asked["components"] / shard_bytes))
-    busy_shards = min(math.ceil(spark.sparkContext.defaultParallelism / blocks), stored["rows"] // (50 * count))
-    shards = max(1, busy_shards, math.ceil(8 * (stored["components"] + projections * stored["rows"]) / shard_bytes))
-    stretch = chi_square_quantile(confidence, projections)
-
-    def answer(cell: pa.Table) -> pa.Table:
-        is_query = cell["is_query"].to_numpy()
-        found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
-        if 0 < is_query.sum() < len(cell):
-            index = ProjectionIndex(*_ids_and_matrix(cell.filter(~is_query)), projections, seed)
-            query_ids, matrix = _ids_and_matrix(cell.filter(is_query))
-            asking, ids, scores, _ = index.search(matrix, query_ids if skip_own_id else None, count, stretch)
-            found = query_ids[asking], ids, scores
-        return pa.table(list(found), names=["query_id", "vec_id", "score"])
-
-    def placed(rows: DataFrame, own: str, own_count: int, every: str, every_count: int) -> DataFrame:
-        places = f"pmod(xxhash64(id), {own_count}) AS {own}", f"explode(sequence(0, {every_count - 1})) AS {every}"
-        return rows.selectExpr("*", *places).selectExpr(
-            f"int(shard * {blocks} + block) AS cell", f"{own == 'block'} AS is_query", "id", "vector"
-        )
-
-    cells = placed(vectors, "shard", shards, "block", blocks).union(placed(queries, "block", blocks, "shard", shards))
-    dealt = cells.withColumn("length", F.size("vector")).repartitionById(shards * blocks, "cell")
-    answers = dealt.groupBy("cell", "length").applyInArrow(answer, "query_id bigint, vec_id bigint, score double")
-    ranked = top_per_group(answers, ["query_id"], ["score DESC", "vec_id"], count, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    (vectors, size), (queries, _) = _usable(vectors), _usable(queries)
+    projection = Projection(projections, size["radius"], chi_square_quantile(confidence, projections), seed)
+    shard_rows = shard_bytes / size["row_bytes"]
+    to_keep_busy = min(vectors.sparkSession.sparkContext.defaultParallelism, size["rows"] / (50 * count))
+    wanted = min(max(1, to_keep_busy, 2 * size["rows"] / shard_rows), max_sample / 8)
+    sample_share = min(_SAMPLE_PER_REGION * wanted, max_sample) / max(size["rows"], 1)
+    regions = _Regions.fit(vectors, projection, wanted, sample_share)
+    filed = materialized(regions.filed(vectors))
+    shards = regions.parts(filed, shard_rows)
+
+    def search(asking: DataFrame, at_home: bool) -> DataFrame:
+        visits = regions.visits(asking, at_home)
+        blocks = regions.parts(visits, min(block_queries, shard_rows))
+        return _searched(_in_cells(filed, shards, visits, blocks), projection, count, skip_own_id)
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], ["score DESC", "vec_id"], count, "rank")
+
+    at_home = materialized(best(search(queries.withColumn("floor", F.lit(-math.inf)), at_home=True)))
+    floors = at_home.where(F.col("rank") == count).selectExpr("query_id AS id", "score AS floor")
+    elsewhere = search(queries.join(floors, "id", "left").fillna({"floor": -math.inf}), at_home=False)
+    return best(at_home.drop("rank").union(elsewhere)).select("query_id", "rank", "vec_id", "score")

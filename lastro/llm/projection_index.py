@@ -1,4 +1,4 @@
-"""The index of one shard of vectors: a kd-tree over a few Gaussian projections of them.
+"""A kd-tree over a few Gaussian projections of vectors, and the search of one shard of it.
 
 See Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional Euclidean Space with
 a Tiny Index". The squared distance of two points after m projections is their true squared distance times a
@@ -9,6 +9,7 @@ that variable would have to be improbably large, no unseen point is likely to be
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -34,13 +35,43 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     return high
 
 
-def kd_leaves(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
-    """The rows of each leaf of a kd-tree that halves its points along their widest axis."""
-    if len(rows) <= _LEAF_POINTS:
-        return [rows]
-    along = points[rows, points[rows].var(axis=0).argmax()]
-    lower, upper = np.split(rows[along.argpartition(len(rows) // 2)], [len(rows) // 2])
-    return kd_leaves(points, lower) + kd_leaves(points, upper)
+@dataclass(frozen=True)
+class KdTree:
+    """A complete tree. Node n, from 1, sends a point to child 2n, or to 2n + 1 if it lies beyond the node's cut."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, leaves: float) -> KdTree:
+        """Halve the points along their widest axis until there are at least so many leaves."""
+        size = 2 ** math.ceil(math.log2(max(leaves, 1)))
+        axes, cuts, members = np.zeros(size, np.int64), np.zeros(size), {1: points}
+        for node in range(1, size):
+            own = members.pop(node)
+            if len(own):
+                axes[node] = own.var(axis=0).argmax()
+                cuts[node] = np.median(own[:, axes[node]])
+            beyond = own[:, axes[node]] > cuts[node]
+            members[2 * node], members[2 * node + 1] = own[~beyond], own[beyond]
+        return cls(axes, cuts)
+
+    def leaves_within(self, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's row and a leaf that is at most the point's squared ``reach`` away.
+
+        They begin with each point's own leaf, in the order of the points.
+        """
+        rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), np.int64), np.zeros_like(points)
+        for _ in range(len(self.axes).bit_length() - 1):
+            offsets, far_gaps = points[rows, self.axes[nodes]] - self.cuts[nodes], gaps.copy()
+            far_gaps[np.arange(len(rows)), self.axes[nodes]] = offsets**2
+            near, both = 2 * nodes + (offsets > 0), far_gaps.sum(axis=1) <= reach[rows]
+            rows, nodes = np.append(rows, rows[both]), np.append(near, near[both] ^ 1)
+            gaps = np.vstack([gaps, far_gaps[both]])
+        return rows, nodes - len(self.axes)
+
+    def leaf_of(self, points: np.ndarray) -> np.ndarray:
+        return self.leaves_within(points, np.full(len(points), -1.0))[1]
 
 
 def _lengths(vectors: np.ndarray) -> np.ndarray:
@@ -49,22 +80,44 @@ def _lengths(vectors: np.ndarray) -> np.ndarray:
     return scale * np.linalg.norm(vectors / scale[:, None], axis=1)
 
 
-class ProjectionIndex:
-    """Finds the largest inner products among vectors that are sorted by their distinct ids.
+@dataclass(frozen=True)
+class Projection:
+    """Maps vectors no longer than ``radius``, and queries, to points of so many ``dimensions``.
 
-    One more component gives all vectors the same length, which makes the largest inner product the
-    smallest Euclidean distance.
+    One more component gives all vectors the same length, which makes the largest inner product the smallest
+    Euclidean distance. ``stretch`` is the chi-square quantile of the stopping test.
     """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int) -> None:
-        self.ids, self.vectors = ids, vectors
-        lengths = _lengths(vectors)
-        self.radius = lengths.max()
-        directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
-        self.directions = directions[:-1]
-        padding = np.sqrt(1 - np.square(lengths / self.radius))
-        self.points = vectors @ self.directions / self.radius + np.outer(padding, directions[-1])
-        self.leaves = kd_leaves(self.points, np.arange(len(ids)))
+    dimensions: int
+    radius: float
+    stretch: float
+    seed: int = 0
+
+    def _directions(self, components: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((1 + components, self.dimensions))
+
+    def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
+        padding = np.sqrt((1 - np.square(_lengths(vectors) / self.radius)).clip(0))
+        return np.column_stack([padding, vectors / self.radius]) @ self._directions(vectors.shape[1])
+
+    def of_queries(self, queries: np.ndarray) -> np.ndarray:
+        return queries / _lengths(queries)[:, None] @ self._directions(queries.shape[1])[1:]
+
+    def reach(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The squared projected distance beyond which a vector is unlikely to give the query such a score."""
+        return self.stretch * (2 - 2 * scores / _lengths(queries) / self.radius).clip(0) + 1e-9
+
+
+class ProjectionIndex:
+    """Finds the largest inner products among vectors that are sorted by their distinct ids."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection) -> None:
+        self.ids, self.vectors, self.projection, self.points = ids, vectors, projection, projection.of_vectors(vectors)
+        leaf = KdTree.fit(self.points, len(ids) / _LEAF_POINTS).leaf_of(self.points)
+        order = leaf.argsort(kind="stable")
+        # No cut parts equal points, so a leaf of copies is taken in several helpings.
+        groups = np.split(order, np.flatnonzero(np.diff(leaf[order])) + 1)
+        self.leaves = [part for rows in groups for part in np.array_split(rows, math.ceil(len(rows) / _LEAF_POINTS))]
 
     def _leaf_distances(self, probes: np.ndarray) -> np.ndarray:
         """The squared distance from each projected query to the box of each leaf."""
@@ -78,20 +131,19 @@ class ProjectionIndex:
         return scores
 
     def search(
-        self, queries: np.ndarray, own_ids: np.ndarray | None, count: int, stretch: float
+        self, queries: np.ndarray, own_ids: np.ndarray | None, count: int, floors: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
         """Query number, id and inner product of up to ``count`` neighbours each, and how many points were verified.
 
         Every query takes the leaves nearest first, in waves of doubling size so that many queries share the
-        work on a leaf. A point or leaf is out of reach, and the search ends with the last leaf in reach, once
-        its squared projected distance is ``stretch`` times the squared distance of the worst neighbour so far.
+        work on a leaf. Points within reach are verified, the reach shrinks as better neighbours turn up, and
+        the search ends with the last leaf in reach. Scores below a query's floor are of no interest.
         """
-        lengths = _lengths(queries)
-        probes = queries / lengths[:, None] @ self.directions
+        probes = self.projection.of_queries(queries)
         distances = self._leaf_distances(probes)
         waves = np.log2(distances.argsort(axis=1, kind="stable").argsort(axis=1) + 1).astype(np.int8)
         best = _BestSoFar(len(queries), count)
-        reach, verified = np.full(len(queries), np.inf), 0
+        reach, verified = self.projection.reach(queries, floors), 0
         for wave in range(waves.max() + 1):
             for leaf, rows in enumerate(self.leaves):
                 visitors = np.flatnonzero((waves[:, leaf] == wave) & (distances[:, leaf] <= reach))
@@ -104,9 +156,11 @@ class ProjectionIndex:
                     wanted &= own_ids[visitors, None] != self.ids[rows]
                 asking, found = wanted.nonzero()
                 asking, found = visitors[asking], rows[found]
-                best.offer(asking, found, self._inner_products(queries, asking, found))
-                worst = 2 - 2 * best.scores[visitors, -1] / lengths[visitors] / self.radius
-                reach[visitors], verified = stretch * worst.clip(0) + 1e-9, verified + len(found)
+                scores, verified = self._inner_products(queries, asking, found), verified + len(found)
+                useful = scores >= floors[asking]
+                changed = best.offer(asking[useful], found[useful], scores[useful])
+                worst = np.maximum(best.scores[changed, -1], floors[changed])
+                reach[changed] = self.projection.reach(queries[changed], worst)
         asking, place = (best.rows >= 0).nonzero()
         return asking, self.ids[best.rows[asking, place]], best.scores[asking, place], verified
 
@@ -117,7 +171,8 @@ class _BestSoFar:
     def __init__(self, queries: int, count: int) -> None:
         self.scores, self.rows = np.full((queries, count), -np.inf), np.full((queries, count), -1)
 
-    def offer(self, asking: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+    def offer(self, asking: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Take the rows that beat a query's worst, and return the queries that gained by it."""
         worst, count = self.scores[asking, -1], self.scores.shape[1]
         better = (scores > worst) | ((scores == worst) & (rows < self.rows[asking, -1]))
         changed = np.unique(asking[better])
@@ -127,3 +182,4 @@ class _BestSoFar:
         order = np.lexsort((rows, -scores, owners))
         kept = order[owners[order].searchsorted(changed)[:, None] + np.arange(count)]
         self.rows[changed], self.scores[changed] = rows[kept], scores[kept]
+        return changed

@@ -5,7 +5,7 @@ import pytest
 
 from lastro.llm.jobs import embedding_neighbours
 from lastro.llm.neighbours import nearest_neighbours
-from lastro.llm.projection_index import ProjectionIndex, chi_square_quantile
+from lastro.llm.projection_index import KdTree, Projection, ProjectionIndex, chi_square_quantile
 from tests.llm.corpus import stored
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -29,12 +29,22 @@ def test_chi_square_quantiles(probability, freedom, value):
     assert chi_square_quantile(probability, freedom) == pytest.approx(value, abs=1e-3)
 
 
+def test_the_tree_names_every_leaf_with_a_point_in_reach_and_few_others():
+    points, probes = np.random.default_rng(0).normal(size=(2, 2_000, 3))
+    tree = KdTree.fit(points, 64)
+    leaves, named = tree.leaf_of(points), set(zip(*tree.leaves_within(probes, np.full(2_000, 0.1)), strict=True))
+    rows, close = (np.square(probes[:, None] - points).sum(axis=2) <= 0.1).nonzero()
+    assert set(zip(rows, leaves[close], strict=True)) <= named and len(named) < 0.1 * 64 * len(probes)
+    assert set(np.bincount(leaves)) == {31, 32}
+
+
 def test_the_search_stops_early_on_clustered_vectors():
     generator = np.random.default_rng(0)
     vectors = generator.normal(size=(100, 96)).repeat(80, axis=0) + generator.normal(0, 0.2, (8_000, 96))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    queries, index = vectors[::80], ProjectionIndex(np.arange(8_000), vectors, 12, seed=0)
-    asking, ids, _, verified = index.search(queries, None, 10, chi_square_quantile(0.97, 12))
+    projection = Projection(12, radius=1.0, stretch=chi_square_quantile(0.97, 12))
+    queries, index = vectors[::80], ProjectionIndex(np.arange(8_000), vectors, projection)
+    asking, ids, _, verified = index.search(queries, None, 10, floors=np.full(100, -np.inf))
     truth = np.argsort(-queries @ vectors.T)[:, :10]
     assert np.mean([found in truth[query] for query, found in zip(asking, ids, strict=True)]) > 0.95
     assert verified < 0.05 * len(queries) * len(vectors)
@@ -50,7 +60,7 @@ def test_recall_over_many_shards_and_blocks_with_unequal_lengths(spark):
 
 def test_ties_go_to_the_smaller_id_in_a_large_group_of_copies(spark):
     table = spark.createDataFrame([(number, [0.1, 0.7, -0.3]) for number in range(900)], VECTORS)
-    found = nearest_neighbours(table, table.where("vec_id IN (1, 800)"), 3).select("query_id", "rank", "vec_id")
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 800)"), 3, shard_bytes=2**15).drop("score")
     assert sorted(map(tuple, found.collect())) == [
         (1, 1, 0), (1, 2, 2), (1, 3, 3), (800, 1, 0), (800, 2, 1), (800, 3, 2)
     ]
