@@ -25,6 +25,8 @@ from lastro.sources.workspace import saved, shared_folder, short_lived_steps, st
 # Working arrays take some twenty times the text they are made from, so a task works on this much at a time.
 SLICE_BYTES = 2 * 2**20
 
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -163,8 +165,12 @@ def _is_plain_scan(rows: DataFrame) -> bool:
 def pinned(rows: DataFrame) -> DataFrame:
     """The rows such that every pass over them, and every retry of a task, meets the same rows in the same order.
 
-    A scan of files is like that already. Anything else is first written to the shared folder.
+    A scan of files is like that, and anything else is first written to the shared folder. Spark sizes the splits
+    of a scan by the cores that are alive, unless told otherwise, so the session is told today's number for good.
     """
+    spark = rows.sparkSession
+    if not spark.conf.get(_SCAN_TASKS_SETTING, None):
+        spark.conf.set(_SCAN_TASKS_SETTING, spark.sparkContext.defaultParallelism)
     return rows if _is_plain_scan(rows) else saved(rows, step_folder(rows.sparkSession))
 
 

@@ -51,6 +51,13 @@ def test_the_seed_alone_decides(spark, small_dir):
     assert first == again != other
 
 
+def test_losing_cores_between_the_count_and_the_exchange_changes_nothing(spark, setting, tmp_path):
+    spark.range(1_000, numPartitions=16).write.parquet(str(tmp_path / "rows"))
+    sharded = shuffle_into_shards(spark.read.parquet(str(tmp_path / "rows")), 3)
+    setting("spark.sql.leafNodeDefaultParallelism", 1)
+    assert_exact_layout([row[1:] for row in sharded.collect()], 3)
+
+
 @pytest.mark.parametrize("shards", [1, 40])
 def test_odd_rows_and_clashing_columns(spark, shards):
     rows = documents(spark, ODD_TEXTS, [None, *[7] * (len(ODD_TEXTS) - 1)], shard="old", target="t", row="r")
