@@ -151,3 +151,7 @@ UPLOAD_EVENTS = StructType(
         required("ocorrido_em", TIMESTAMP),
     ]
 )
+
+FRAUD_CONFIRMATIONS = StructType(
+    [required("id_confirmacao", BIGINT), optional("id_transacao"), required("confirmado_em", TIMESTAMP)]
+)

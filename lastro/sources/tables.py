@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lastro.schemas import LANDING_FILES, UPLOAD_EVENTS, Entity
+from lastro.schemas import FRAUD_CONFIRMATIONS, LANDING_FILES, UPLOAD_EVENTS, Entity
 from lastro.sources import files
 
 # The folders of the layers below a lakehouse root.
@@ -69,6 +69,10 @@ def read_upload_events(spark: SparkSession, location: str) -> DataFrame:
     return _read(spark, table_path(location, "upload_events"), UPLOAD_EVENTS)
 
 
+def read_fraud_confirmations(spark: SparkSession, location: str) -> DataFrame:
+    return _read(spark, table_path(location, "fraud_confirmations"), FRAUD_CONFIRMATIONS)
+
+
 def batch_limit(files_per_batch: int | None) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else DEFAULT_BATCH_LIMIT
 

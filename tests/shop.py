@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lastro.periods import BAD_EXPORT_DAYS
-from lastro.schemas import ENTITIES, LANDING_FILES, UPLOAD_EVENTS
+from lastro.schemas import ENTITIES, FRAUD_CONFIRMATIONS, LANDING_FILES, UPLOAD_EVENTS
 
 _SCHEMAS = {f"bronze_{entity.name}": entity.bronze_schema for entity in ENTITIES}
-_SCHEMAS |= {"landing_files": LANDING_FILES, "upload_events": UPLOAD_EVENTS}
+_SCHEMAS |= {"landing_files": LANDING_FILES, "upload_events": UPLOAD_EVENTS, "fraud_confirmations": FRAUD_CONFIRMATIONS}
 
 
 def at(text: str) -> datetime:
@@ -73,7 +73,7 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write all five tables, each as one file; those not given are empty."""
+    """Write all the tables, each as one file; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for name in _SCHEMAS:
         pq.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")

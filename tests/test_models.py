@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lastro.analytics.network import product_centrality, product_communities
-from lastro.models import buyers, cancellations, costs, demand, fraud, recommendations, segments
+from lastro.models import buyers, cancellations, confirmed_fraud, costs, demand, fraud, recommendations, segments
 from lastro.periods import FORECAST_START, QUARTER_END, QUARTER_START
 from lastro.silver.frames import Silver
 from lastro.specs import spec
@@ -255,6 +255,14 @@ def test_planted_oddities_head_the_fraud_queue_for_the_right_reason(spark, tmp_p
     assert not rows[rows.id_transacao.str.startswith("dirt")].revisar.any()
 
 
+def test_confirmations_give_calibrated_fraud_chances_that_beat_plain_surprise(spark, large_dir):
+    rows = pandas_of(confirmed_fraud.fraud_risk(spark, large_dir))
+    settled = rows[rows.data_transacao < at("2025-06-01")]
+    assert rows.id_transacao.is_unique and rows.probabilidade.between(0, 1).all()
+    assert auc(settled.probabilidade, settled.confirmada) > auc(settled.pontuacao, settled.confirmada) > 0.8
+    assert settled.probabilidade.mean() == pytest.approx(settled.confirmada.mean(), rel=0.2)
+
+
 def test_the_product_network_is_ranked_and_split(spark, medium_dir):
     edges = exact("products_bought_together", medium_dir)
     flipped = edges.rename(columns={"produto_a": "produto_b", "produto_b": "produto_a"})
