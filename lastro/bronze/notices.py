@@ -13,6 +13,7 @@ from lastro.functions.dates import utc_date
 from lastro.functions.numbers import or_zero
 from lastro.operators.frames import stacked
 from lastro.operators.joins import lookup
+from lastro.operators.key_ranges import near_keys
 from lastro.schemas import BIGINT, TEXT, TIMESTAMP, schema_of
 from lastro.sources.stores import BatchLog, by_period
 from lastro.sources.upserts import KeyedTable
@@ -25,9 +26,6 @@ _SEEN = schema_of(id_evento=BIGINT, ocorrido_em=TIMESTAMP, primeiro_lote=TEXT)
 
 _FILES_PER_TASK = 5_000
 
-# So many of a batch's first names are looked up one by one, lest a few old files stretch the range of the rest.
-_STRAGGLERS = 1_000
-
 
 def names_a_file() -> Column:
     """Whether a notice has both a bucket and an object name; never null."""
@@ -36,13 +34,10 @@ def names_a_file() -> Column:
 
 def _fetched(requests: DataFrame, files: DataFrame) -> DataFrame:
     """The file of each request. They are dealt out by notice, since many notices may name one file."""
-    count, last = requests.agg(F.count("*"), F.max("arquivo")).first()
+    count = requests.count()
     tasks = max(1, min(count, files.sparkSession.sparkContext.defaultParallelism), count // _FILES_PER_TASK)
-    # Names usually follow upload order, so their ranges let the scan skip most of the files.
-    earliest = requests.select("arquivo").distinct().orderBy("arquivo").limit(_STRAGGLERS)
-    names = [row.arquivo for row in earliest.collect()]
-    is_near = F.col("arquivo").isin(names) | F.col("arquivo").between(max(names, default=None), last)
-    return files.where(is_near).join(requests.select("arquivo", "id_evento"), "arquivo").repartition(tasks, "id_evento")
+    named = files.where(near_keys(requests, "arquivo")).join(requests.select("arquivo", "id_evento"), "arquivo")
+    return named.repartition(tasks, "id_evento")
 
 
 @dataclass(frozen=True)

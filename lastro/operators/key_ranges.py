@@ -1,39 +1,29 @@
-"""Describing the keys of a batch by a few ranges, which Parquet can use to skip what lies between them.
-
-One range from the smallest key to the largest is defeated by a single old key among many new ones.
-"""
+"""Filters on a key that Parquet can use to skip the row groups and pages of sorted files."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A first and a last value.
-Range = tuple[object, object]
+from lastro.operators.frames import any_of
 
+_STRAGGLERS = 32
 
-def _stretch(key: str, cuts: list, skipped: int = 0) -> Column:
-    """By binary search: odd for a key that is one of the sorted cuts, and even for the stretches around them."""
-    if not cuts:
-        return F.lit(2 * skipped)
-    middle = len(cuts) // 2
-    below, above = _stretch(key, cuts[:middle], skipped), _stretch(key, cuts[middle + 1 :], skipped + middle + 1)
-    cut = F.lit(cuts[middle])
-    return F.when(F.col(key) < cut, below).when(F.col(key) > cut, above).otherwise(2 * (skipped + middle) + 1)
 
+def near_keys(batch: DataFrame, key: str) -> Column:
+    """A filter that all keys of the batch pass.
 
-def key_ranges(batch: DataFrame, key: str, cuts: set) -> list[Range]:
-    """Tight ranges that hold all keys of the batch and reach across no cut; at most two for each cut, and one more."""
-    stretches = batch.where(F.isnotnull(key)).groupBy(_stretch(key, sorted(cuts)).alias("stretch"))
-    ends = stretches.agg(F.min(key).alias("first"), F.max(key).alias("last")).toArrow()
-    return sorted(zip(ends["first"].to_pylist(), ends["last"].to_pylist()))
+    Keys mostly rise with time, but a single old key would stretch their range over the whole table. The
+    smallest few are therefore named one by one.
+    """
+    smallest = batch.select(key).dropna().orderBy(key).limit(_STRAGGLERS).toArrow()[key].to_pylist()
+    column = F.col(key)
+    others = column >= smallest[-1] if len(smallest) == _STRAGGLERS else F.lit(False)
+    return any_of([others, *[column == value for value in dict.fromkeys(smallest)]])
 
 
-def within(key: str, ranges: list[Range]) -> Column:
+def within(key: str, ranges: list) -> Column:
+    """Whether the key lies in one of these pairs of a first and a last value."""
     if len(ranges) <= 1:
         return F.col(key).between(*ranges[0]) if ranges else F.lit(False)
     return within(key, ranges[: len(ranges) // 2]) | within(key, ranges[len(ranges) // 2 :])
-
-
-def overlaps(one: Range, ranges: list[Range]) -> bool:
-    return any(first <= one[1] and one[0] <= last for first, last in ranges)

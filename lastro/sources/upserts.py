@@ -4,8 +4,8 @@ Corrections reach back for months, so nearly every batch has a row or two for ne
 Rewriting those periods would rewrite the table. Changes are appended beside it instead and laid
 over it when it is read. A period is rewritten only once its changes are a good share of it.
 
-To find the stored rows of a batch, the table keeps the first and last key of each period and sorts its
-files by key. Keys mostly rise with time, so few periods can hold a key, and few pages within those.
+To find the stored rows of a batch, a narrow index names the periods that hold its keys, and only those are
+read. Files are sorted by key, so most of their pages are skipped too.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from pyspark.sql.types import BooleanType, StructType
 
 from lastro.operators.frames import stacked
 from lastro.operators.joins import having_keys, lookup
-from lastro.operators.key_ranges import Range, key_ranges, overlaps, within
-from lastro.schemas import DATE, TIMESTAMP, schema_of
+from lastro.operators.key_ranges import near_keys, within
+from lastro.schemas import DATE, schema_of
 from lastro.sources import files
 from lastro.sources.catalog import folder_sql
 from lastro.sources.stores import BatchLog, PartitionedTable, Partitioning, ViewedLog, batch_name
@@ -38,9 +38,6 @@ _MAX_PENDING_BATCHES = 100
 # A period is rewritten when its changes reach this share of its rows, so a change costs five rows written at most.
 _REWRITE_SHARE = 0.25
 
-# How to read the keys back that JSON holds as text.
-_KEY_PARSERS = {DATE: date.fromisoformat, TIMESTAMP: datetime.fromisoformat}
-
 _WRITER = "troca"
 _FIRST_BATCH = batch_name(_WRITER, 0)
 
@@ -53,7 +50,7 @@ class KeyedTable:
         self.settled = PartitionedTable(spark, path, schema, partitioning, order=tuple(keys))
         marks = schema_of(**{self.period: DATE}, retirada=BooleanType(), inedita=BooleanType())
         self._pending = ViewedLog(spark, f"{path}/_pending/rows", StructType([*schema, *marks]))
-        self._ranges_note = f"{path}/_keys/ranges"
+        self._index = BatchLog(spark, f"{path}/_index/keys", StructType([schema[keys[0]], marks[self.period]]))
         self._staging_note = f"{path}/_staging/note"
 
     def exists(self) -> bool:
@@ -100,9 +97,8 @@ class KeyedTable:
             return
         self.recover()
         flags = {"retirada": F.lit(False), "inedita": F.lit(False) if is_new is None else is_new}
-        change = rows.withColumns(
-            {self.period: self.settled.partitioning.value, **flags}
-        ).select(self._pending.schema.names)
+        marked = rows.withColumns({self.period: self.settled.partitioning.value, **flags})
+        change = marked.select(self._pending.schema.names)
         if dropping is not None:
             change = stacked([change, dropping.selectExpr(*self.keys, "true AS retirada", "false AS inedita")])
         batch = self._pending.next_batch(_WRITER)
@@ -129,14 +125,16 @@ class KeyedTable:
             replaced = materialized(
                 having_keys(self._parts_near(newest)[0], newest, self.keys).select(*self.keys, self.period)
             )
-            places = stacked([replaced, self.settled.filed(newest.where("NOT retirada"))])
+            placed = self.settled.filed(newest.where("NOT retirada"))
+            places = stacked([replaced, placed])
             due = self._due(places, least_share)
             log.info("Compacting %d periods of %s", len(due), self.path)
 
             periods, waiting = self._staged(staging)
             periods.overwrite(self.read(due))
             is_due = F.col(self.period).isin(due)
-            stored = stacked([replaced, places.where(is_due)]).selectExpr(*self.keys, "false AS inedita").distinct()
+            self._add_to_index(placed.where(is_due))
+            stored = stacked([replaced, placed.where(is_due)]).selectExpr(*self.keys, "false AS inedita").distinct()
             left_over = lookup(having_keys(newest, places.where(~is_due), self.keys), stored, self.keys, "left")
             waiting.write(_FIRST_BATCH, left_over.fillna({"inedita": True}).orderBy(self.keys))
             files.write_note(self.spark, self._staging_note, json.dumps([staging, *map(str, due)]))
@@ -151,8 +149,6 @@ class KeyedTable:
             staging, *days = json.loads(note)
             periods, waiting = self._staged(staging)
             if days:
-                if known := self._noted_ranges():
-                    self._note_ranges(periods, known)
                 self.settled.clear_periods([date.fromisoformat(day) for day in days])
                 files.write_note(self.spark, self._staging_note, json.dumps([staging]))
             self.settled.move_in(periods)
@@ -164,27 +160,22 @@ class KeyedTable:
         sizes = dict(self.settled.read_filed(list(changed)).groupBy(self.period).count().collect())
         return [period for period, count in changed.items() if count >= least_share * sizes.get(period, 0)]
 
-    def _note_ranges(self, table: PartitionedTable, known: dict[date, Range]) -> dict[date, Range]:
-        """Note the first and last key of each period: of all when first needed, and then of those rewritten."""
-        ends = table.read_filed().groupBy(self.period).agg(F.array(F.min(self.keys[0]), F.max(self.keys[0]))).toArrow()
-        ranges = known | dict(zip(*[column.to_pylist() for column in ends.columns]))
-        files.write_note(self.spark, self._ranges_note, json.dumps(list(ranges.items()), default=str))
-        return ranges
-
-    def _noted_ranges(self) -> dict[date, Range]:
-        parse = _KEY_PARSERS.get(self.schema[self.keys[0]].dataType, lambda key: key)
-        noted = json.loads(files.read_note(self.spark, self._ranges_note) or "[]")
-        return {date.fromisoformat(period): (parse(first), parse(last)) for period, (first, last) in noted}
+    def _add_to_index(self, filed: DataFrame) -> None:
+        """Entries are never taken out. One that is out of date only makes a search read a period in vain."""
+        self._index.write(self._index.next_batch(_WRITER), filed.sortWithinPartitions(self.keys[0]))
 
     def _parts_near(self, scope: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The settled and the pending rows, without folders and pages that cannot hold a key of the scope."""
+        """The settled and the pending rows, without folders and pages that hold no key of the scope."""
         settled, pending, key = self.settled.read_filed(), self._complete_batches(), self.keys[0]
         if not self.exists():
             return settled, pending
-        held = self._noted_ranges() or self._note_ranges(self.settled, {})
-        wanted = key_ranges(scope, key, cuts={end for ends in held.values() for end in ends})
-        periods, is_near = [period for period, ends in held.items() if overlaps(ends, wanted)], within(key, wanted)
-        return settled.where(F.col(self.period).isin(periods) & is_near), pending and pending.where(is_near)
+        if not self._index.batches_written(_WRITER):
+            self._add_to_index(settled)
+        is_near = near_keys(scope, key)
+        entries = having_keys(self._index.read().where(is_near), scope, key).groupBy(self.period)
+        periods, ranges = entries.agg(F.array(F.min(key), F.max(key))).toArrow().to_pydict().values()
+        settled = settled.where(F.col(self.period).isin(periods) & within(key, ranges))
+        return settled, None if pending is None else pending.where(is_near)
 
     def _overlaid(self, settled: DataFrame, pending: DataFrame | None) -> DataFrame:
         if pending is None:

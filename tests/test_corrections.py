@@ -148,9 +148,8 @@ def test_promoted_keys_take_only_strings_and_are_filled_by_later_loads_too(spark
 def test_a_sweep_of_a_folder_finishes_what_a_stop_left_even_if_it_loads_nothing(spark, tmp_path):
     inbox, output = tmp_path / "entrada", str(tmp_path / "loja")
     inbox.mkdir()
-    for name, content in {
-        "a.json": document(transacoes=[sale("T1")] * 2), "_b.json": document([customer()]), "c.json": ""
-    }.items():
+    contents = {"a.json": document(transacoes=[sale("T1")] * 2), "_b.json": document([customer()]), "c.json": ""}
+    for name, content in contents.items():
         (inbox / name).write_text(content)
     source = write_tables(
         tmp_path / "in", upload_events=[notice(1, "a.json"), notice(2, "a.json"), notice(3, "_b.json", "")]

@@ -101,7 +101,7 @@ def test_a_compaction_writes_each_period_once_and_survives_a_stop_between_two_mo
 
 def test_new_keys_and_one_old_key_read_only_the_period_of_the_old_one(spark, table, tmp_path):
     table.overwrite(rows_of(spark, {f"k{month}{digit}": ("a", month) for month in range(1, 7) for digit in range(5)}))
-    table.upsert(rows_of(spark, {"k00": ("moved in", 2)}))
+    table.upsert(rows_of(spark, {"k00": ("moved in", 2), "k01": ("stretches the keys of June", 6)}))
     table.compact()
     for file in tmp_path.glob("mes=2025-0[13456]-01/*.parquet"):
         file.write_bytes(b"spoiled on purpose, so that reading it fails")
