@@ -31,12 +31,18 @@ def hypergeometric(generator: np.random.Generator, urn: np.ndarray, wanted: int)
     """How many balls of each colour are among ``wanted`` drawn without replacement.
 
     numpy's own sampler stops at a billion balls. Here every ball is taken with the same chance, and the
-    surplus or shortfall is mended in the same way. No step tells balls apart, so the draw is exact.
+    surplus or shortfall is mended likewise, or ball by ball once it is small. No step tells balls apart,
+    so the draw is exact.
     """
     drawn = np.zeros_like(urn)
     while missing := wanted - int(drawn.sum()):
         pool = urn - drawn if missing > 0 else drawn
-        drawn += np.sign(missing) * generator.binomial(pool, abs(missing) / pool.sum())
+        if abs(missing) > len(urn):
+            moved = generator.binomial(pool, abs(missing) / pool.sum())
+        else:
+            balls = generator.choice(pool.sum(), abs(missing), replace=False)
+            moved = np.bincount(pool.cumsum().searchsorted(balls, "right"), minlength=len(urn))
+        drawn += np.sign(missing) * moved
     return drawn
 
 
