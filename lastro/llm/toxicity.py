@@ -126,7 +126,12 @@ def _shortlist(sample: DataFrame, max_terms: int) -> list[str]:
 
 
 def choose_insults(
-    terms: list[str], owners: np.ndarray, codes: np.ndarray, presence: np.ndarray, toxic: np.ndarray
+    terms: list[str],
+    seeds: Sequence[str],
+    owners: np.ndarray,
+    codes: np.ndarray,
+    presence: np.ndarray,
+    toxic: np.ndarray,
 ) -> dict[str, float]:
     """Weigh the seed insults, then add the terms that best explain the toxic documents that are still unexplained.
 
@@ -144,14 +149,14 @@ def choose_insults(
         unexplained[owners[(codes == code) & (rate > 0.5)]] = False
 
     hits, misses, _ = tallies()
-    for code in map(terms.index, SEED_INSULTS):
+    for code in map(terms.index, seeds):
         adopt(code, (hits[code] - math.expm1(-_SEED_WEIGHT)) / (hits[code] + misses[code] + 1))
     while True:
         hits, misses, documents = tallies()
         rates, base = (hits + 0.5) / (hits + misses + 1), (toxic[unexplained].sum() + 0.5) / (unexplained.sum() + 1)
         gains = hits * np.log(rates / base) + misses * np.log((1 - rates) / (1 - base))
         gains *= (rates > max(base, 0.5)) & (documents >= _LEAST_DOCUMENTS)
-        if gains.max() < math.log(10**5):
+        if gains.max(initial=0) < math.log(10**5):
             return insults
         adopt(gains.argmax(), rates[gains.argmax()])
 
@@ -162,9 +167,9 @@ def _collected(sample: DataFrame, function, results: str) -> tuple[np.ndarray, p
     return table["label"].to_numpy(), table[1].combine_chunks()
 
 
-def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_insults(sample: DataFrame, seeds: Sequence[str], max_terms: int) -> dict[str, float]:
     # Of terms that explain the same documents, the longest comes first and wins.
-    terms = sorted({*_shortlist(sample, max_terms), *SEED_INSULTS}, key=lambda term: (-len(term.rstrip("*")), term))
+    terms = sorted({*_shortlist(sample, max_terms), *seeds}, key=lambda term: (-len(term.rstrip("*")), term))
     listed = pa.array(terms, pa.large_string())
 
     def held_terms(texts: pa.Array) -> Sequence:
@@ -176,20 +181,24 @@ def _learn_insults(sample: DataFrame, max_terms: int) -> dict[str, float]:
 
     labels, held = _collected(sample, held_terms, "terms array<struct<code int, presence double>>")
     columns = (column.to_numpy() for column in (held.value_parent_indices(), *held.flatten().flatten()))
-    return choose_insults(terms, *columns, labels == 1)
+    return choose_insults(terms, seeds, *columns, labels == 1)
 
 
 def learn_toxicity(
-    documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = 20_000
+    documents: DataFrame,
+    labels: DataFrame,
+    seeds: Sequence[str] = SEED_INSULTS,
+    max_labelled: int = MAX_LABELLED,
+    max_terms: int = 20_000,
 ) -> ToxicityModel:
     """Fit the model to ``labels.toxic`` on a sample of at most ``max_labelled`` documents.
 
-    Insults are chosen among the ``max_terms`` most telling words and stems of the sample. Without usable
-    labels the result is the default model.
+    The labels weigh the lower-case ``seeds`` and add insults from among the ``max_terms`` most telling words
+    and stems of the sample. Without usable labels the seeds keep their default weight.
     """
     with short_lived_steps(documents.sparkSession):
         sample = spread(labelled_sample(documents, labels, "toxic", max_labelled))
-        model = ToxicityModel(_learn_insults(sample, max_terms))
+        model = ToxicityModel(_learn_insults(sample, seeds, max_terms))
         toxic, features = _collected(sample, lambda texts: [list(model.features(texts)[0])], "features array<double>")
     matrix = features.flatten().to_numpy().reshape(len(toxic), len(_PRIOR))
     return replace(model, coefficients=tuple(fit_logistic(matrix, toxic, ridge=1.0, prior=_PRIOR).tolist()))
