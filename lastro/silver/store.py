@@ -132,12 +132,9 @@ class SilverTable:
             return
         self._apply_noted_entry()
         incoming = materialized(self._current(bronze))
-        images = self._images(incoming, "depois").join(
-            self._images(self.table.matching(incoming), "antes"), "id", "left"
-        )
-        self._apply(
-            images.where(F.isnull("antes") | (precedence(self.entity, "depois") < precedence(self.entity, "antes")))
-        )
+        stored = self._images(self.table.matching(incoming), "antes")
+        wins = F.isnull("antes") | (precedence(self.entity, "depois") < precedence(self.entity, "antes"))
+        self._apply(self._images(incoming, "depois").join(stored, "id", "left").where(wins))
 
     def roll_back(self, bronze: DataFrame) -> None:
         """Give each id whose row came from a withdrawn load its newest other version in Bronze, or delete it."""
