@@ -128,8 +128,8 @@ def encode_words(words: DataFrame, ranks: Ranks) -> DataFrame:
 def encode(documents: DataFrame, ranks: Ranks, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows with ``token_ids`` in place of ``text``: the ids that tiktoken gives without special tokens.
 
-    The rows need one more column, such as an id. A null or empty text has no ids, texts of any length are
-    encoded whole, and repeated rows stay repeated. ``block_bytes`` does not change the result.
+    A null or empty text has no ids, texts of any length are encoded whole, and repeated rows stay repeated.
+    ``block_bytes`` does not change the result.
     """
     blocks, id_type = WordBlocks(documents, PreTokenizer(), block_bytes=block_bytes), np.dtype(_id_type(ranks))
 

@@ -83,7 +83,7 @@ def score_documents(
     passes: int = 2,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The rows with their scores in place of ``text``. They need one more column, such as an id.
+    """The rows with their scores in place of ``text``.
 
     The scores of the pieces are adapted to the rows where ``training`` holds, by default all, in so many
     ``passes``; 0 keeps them. ``score`` is the log10 probability of the text. For comparison, ``base_score`` is

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64
+from xxhash import xxh3_64_intdigest
 
 from lastro.llm.tasks import SLICE_BYTES, Batches, byte_sizes, map_batches, pinned, release_memory, slices, text_of
 from lastro.llm.tokens import Tokens, bounds_of, cut_bytes, flat_bytes
@@ -26,6 +26,9 @@ from lastro.operators.joins import lookup
 
 BLOCK_BYTES = 32 * 2**20
 
+# A block's name is its partition, its number within that, and a checksum of its words, in so many bits each.
+_NUMBER_BITS, _CHECKSUM_BITS = 16, 22
+
 
 def pack_codes(codes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each run of codes as a string of variable-length integers: seven bits a byte, the top bit saying 'more'."""
@@ -69,14 +72,13 @@ class _Block:
             counts[numbers] += np.bincount(tokens.codes[counted.repeat(tokens.counts)], minlength=len(numbers))
         order = np.argsort(-uses, kind="stable")
         words, codes = merged.dictionary.take(order), order.argsort().astype(np.int32)
-        digest = xxh3_64(f"{TaskContext.get().partitionId()} {number}".encode())
-        for buffer in flat_bytes(words):
-            digest.update(buffer)
+        checksum = sum(map(xxh3_64_intdigest, flat_bytes(words))) % 2**_CHECKSUM_BITS
+        name = (TaskContext.get().partitionId() * 2**_NUMBER_BITS + number) * 2**_CHECKSUM_BITS + checksum
         coded = [
             (rows, codes[numbers][tokens.codes], tokens.bounds)
             for (rows, _, tokens), numbers in zip(parts, renumberings, strict=True)
         ]
-        return cls(digest.intdigest() >> 1, words, counts[order], coded)
+        return cls(name, words, counts[order], coded)
 
 
 def _blocks(batches: Batches, split: Callable[[pa.Array], Tokens], block_bytes: int) -> Iterator[_Block]:
@@ -107,9 +109,8 @@ class WordBlocks:
     ) -> None:
         others = [documents[place] for place, name in enumerate(documents.columns) if name.lower() != "text"]
         counted = F.lit(True) if counted is None else counted.eqNullSafe(True)
-        self._rows = pinned(
-            documents.select(F.struct(*others).alias("row"), text_of("text").alias("text"), counted.alias("counted"))
-        )
+        row = F.struct(*others or [F.lit(True).alias("text")]).alias("row")
+        self._rows = pinned(documents.select(row, text_of("text").alias("text"), counted.alias("counted")))
         self._blocks = lambda batches: _blocks(batches, split, block_bytes)
 
     def words(self) -> DataFrame:
@@ -161,8 +162,11 @@ class WordBlocks:
                         yield documents["row"][part], *combine(values[0].take(codes), bounds)
 
         coded = map_batches(self._rows, positions, StructType.fromDDL("block bigint, codes binary").add(row_field))
-        met = coded.unionByName(joined, allowMissingColumns=True).repartition("block")
+        # Blocks are few and large, so hashing them would load tasks unevenly. Each goes back to its partition.
+        home = F.shiftright("block", _NUMBER_BITS + _CHECKSUM_BITS).cast("int")
+        partitions = max(1, self._rows._jdf.rdd().getNumPartitions())
+        met = coded.unionByName(joined, allowMissingColumns=True).repartitionById(partitions, home)
         ordered = met.sortWithinPartitions("block", F.col("code").asc_nulls_last())
         assembled = map_batches(ordered, assemble, StructType([row_field, *declared]))
-        kept = [name for name in row_field.dataType.names if name.lower() not in declared.names]
+        kept = [name for name in row_field.dataType.names if name.lower() not in ("text", *declared.names)]
         return assembled.select(*[assembled["row"][name].alias(name) for name in kept], *declared.names)

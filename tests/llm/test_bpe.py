@@ -73,7 +73,7 @@ def test_odd_rows_come_back_exactly_whatever_the_blocks(spark, setting, ranks, e
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_corpora_without_words(spark, ranks, texts):
-    assert [row.token_ids for row in bpe.encode(documents(spark, texts), ranks).collect()] == [[]] * len(texts)
+    assert bpe.encode(documents(spark, texts).select("text"), ranks).collect() == [([],)] * len(texts)
 
 
 def test_a_frequent_word_is_shuffled_once_per_block_and_encoded_once(spark, ranks):
