@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lastro.operators.frames import stacked
 from lastro.session import temporary_settings
 from lastro.sources import files
 from lastro.sources.workspace import saved, shared_folder, short_lived_steps, step_folder
@@ -174,8 +175,12 @@ def pinned(rows: DataFrame) -> DataFrame:
     return rows if _is_plain_scan(rows) else saved(rows, step_folder(rows.sparkSession))
 
 
-def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Store what ``build`` returns in the shared folder, and leave no steps or shuffle files of it behind."""
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame | list[DataFrame]]) -> DataFrame:
+    """Store what ``build`` returns in the shared folder, and leave no steps or shuffle files of it behind.
+
+    The parts of a list are computed one after another, so only one has shuffle files at a time.
+    """
     path = step_folder(spark)
     with short_lived_steps(spark), temporary_settings(spark, _SPARING_DISK):
-        return saved(build(), path)
+        parts = built if isinstance(built := build(), list) else [built]
+        return stacked([saved(part, f"{path}/{number}") for number, part in enumerate(parts)])

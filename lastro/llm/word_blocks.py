@@ -124,9 +124,16 @@ class WordBlocks:
         return map_batches(self._rows, explode, "block bigint, code int, word string, count bigint")
 
     @staticmethod
-    def joined(words: DataFrame, values: DataFrame) -> DataFrame:
-        """``block``, ``code`` and ``value``, from the rows of ``words`` and a ``value`` for each distinct ``word``."""
-        return lookup(words, values.select("word", "value"), "word").select("block", "code", "value")
+    def joined(words: DataFrame, values: DataFrame) -> list[DataFrame]:
+        """``block``, ``code`` and ``value``, from the rows of ``words`` and a ``value`` for each distinct ``word``.
+
+        This join takes more disk than any other step, so it comes in two halves for ``stored_result``.
+        """
+        in_first_half = F.xxhash64("word") < 0
+        return [
+            lookup(words.where(half), values.where(half), "word").select("block", "code", "value")
+            for half in (in_first_half, ~in_first_half)
+        ]
 
     def reassembled(
         self, joined: DataFrame, combine: Callable[[pa.Array, np.ndarray], Sequence], results: str
