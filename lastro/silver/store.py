@@ -61,6 +61,7 @@ class SilverTable:
         image = StructType([*entity.fields, *entity.derived, LOADED_AT])
         entry = schema_of(id=TEXT, acao=TEXT, campos_alterados=TEXT, antes=image, depois=image)
         self._feed = BatchLog(spark, f"{self.path}/_changes/feed", entry)
+        self._staging = f"{location}/_staging/{entity.name}"
         self._merge_note = f"{self.path}/_changes/note"
         self._refresh_note = f"{self.path}/_changes/refresh"
 
@@ -115,10 +116,13 @@ class SilverTable:
         return self._classified(entries.groupBy("id").agg(*ends).where("antes IS NOT NULL OR depois IS NOT NULL"))
 
     def refresh(self, bronze: DataFrame) -> None:
-        """Replace the table, and with it the change feed, by the outcome over all these Bronze rows."""
+        """Replace the table, and with it the change feed, by the outcome over all these Bronze rows.
+
+        Readers see the old table while the new one is computed, and keep it if that fails.
+        """
         wants_daily = self.spark.conf.get(DAILY_FOLDERS_SETTING, "false").lower() == "true"
         table = self._layout(daily=True) if wants_daily else self.table
-        table.overwrite(self._stamped(self._current(bronze)))
+        table.overwrite(self._stamped(self._current(bronze)), self._staging)
         log.info("Refreshed %s", self.path)
 
     def merge(self, bronze: DataFrame) -> None:

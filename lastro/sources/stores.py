@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -27,9 +27,11 @@ _FOLDER_NAMES = {"year": "ano", "month": "mes", "day": "dia"}
 # An empty table keeps one file without rows in this period, so that readers can still see its columns.
 _PLACEHOLDER = date(1970, 1, 1)
 
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _overwriting(rows: DataFrame, partitions: str = "static") -> DataFrameWriter:
-    options = {"partitionOverwriteMode": partitions, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    options = {"partitionOverwriteMode": partitions, _MARKS_SUCCESS: "true"}
     return rows.write.mode("overwrite").options(**options)
 
 
@@ -206,6 +208,19 @@ class PartitionedTable:
         if not self.has_folders():
             self._write_folder(_PLACEHOLDER, no_rows(self.spark, self.schema))
 
+    def overwrite_through(self, staging: str, rows: DataFrame) -> None:
+        """``overwrite``, but the old table stays until the new one is complete in ``staging``, a folder outside it.
+
+        While the periods then move in, which takes one rename each, the table counts as not yet written.
+        """
+        staged = replace(self, path=staging)
+        staged.overwrite(rows)
+        emptying = _overwriting(self.filed(no_rows(self.spark, self.schema))).option(_MARKS_SUCCESS, "false")
+        emptying.partitionBy(self.partitioning.name).parquet(self.path)
+        for folder in files.matches(self.spark, staged._folder("*")):
+            files.move(self.spark, folder, f"{self.path}/{folder.rsplit('/', 1)[1]}")
+        files.write_note(self.spark, f"{self.path}/_SUCCESS", "")
+
     def overwrite_period(self, period: date, rows: DataFrame) -> None:
         """Replace one period with those of the rows that belong in it."""
         inside = rows.where(self.partitioning.value == F.lit(period))

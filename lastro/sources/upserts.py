@@ -76,9 +76,15 @@ class KeyedTable:
             UNION ALL SELECT {columns} FROM ({self._newest_sql("pending")}) WHERE NOT retirada
         """
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. It starts with an empty log of changes, because views name that too."""
-        self.settled.overwrite(rows)
+    def overwrite(self, rows: DataFrame, staging: str | None = None) -> None:
+        """Replace the whole table. It starts with an empty log of changes, because views name that too.
+
+        With a ``staging`` folder, a write that fails leaves the table as it was.
+        """
+        if staging and files.exists(self.spark, self.path):
+            self.settled.overwrite_through(staging, rows)
+        else:
+            self.settled.overwrite(rows)
         self._pending.create()
 
     def matching(self, scope: DataFrame, on: list[str] | None = None) -> DataFrame:

@@ -129,3 +129,30 @@ def test_a_stopped_merge_is_completed_with_each_change_fed_once(spark, setting,
     assert_same_rows(silver.read().drop("atualizado_em"), news)
     feed = sorted((row["id"], row["acao"], row["campos_alterados"]) for row in records(silver.changes()))
     assert feed == [("moved", "atualizado", "data_transacao"), ("new", "inserido", None)]
+
+
+def test_a_refresh_that_fails_leaves_the_table_and_its_merges(spark, tmp_path):
+    silver = SilverTable(spark, str(tmp_path), TRANSACOES)
+    silver.refresh(bronze(spark, TRANSACOES, [sale("old")]))
+    silver.merge(bronze(spark, TRANSACOES, [sale("merged")]))
+    unreadable = "IF(id_transacao = 'new', raise_error('unreadable'), metodo_pagamento) AS metodo_pagamento"
+    with pytest.raises(Exception, match="unreadable"):
+        silver.refresh(bronze(spark, TRANSACOES, [sale("new")]).selectExpr("* EXCEPT (metodo_pagamento)", unreadable))
+    assert sorted(row.id_transacao for row in spark.sql(silver.sql()).collect()) == ["merged", "old"]
+
+    silver.refresh(bronze(spark, TRANSACOES, [sale("new")]))
+    assert [row.id_transacao for row in spark.sql(silver.sql()).collect()] == ["new"]
+    assert silver.changes().isEmpty()
+
+
+def test_a_refresh_stopped_while_moving_in_is_not_taken_for_a_table(spark, tmp_path):
+    silver = SilverTable(spark, str(tmp_path), TRANSACOES)
+    silver.refresh(bronze(spark, TRANSACOES, [sale("old", data_transacao=at("2024-05-05"))]))
+    news = bronze(spark, TRANSACOES, [sale("january"), sale("march", data_transacao=LATER)])
+    with stopped_at(files, "move", after=True):
+        silver.refresh(news)
+    assert not silver.exists()
+
+    silver.refresh(news)
+    assert_same_rows(silver.read().drop("atualizado_em"), news)
+    assert not list(tmp_path.glob("_staging/**/*.parquet"))
