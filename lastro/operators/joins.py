@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.frames import is_small
@@ -10,8 +10,8 @@ from lastro.sources.workspace import materialized
 
 TILE_SIDE = 512
 
-# The Bloom filter of ``having_keys`` has at most this many rows of two bigints, however many keys it
-# holds. With ten million keys it lets about 1% of the other rows through.
+# A Bloom filter has at most this many rows of two bigints, however many keys it holds.
+# With ten million keys it lets about 1% of the other rows through.
 _FILTER_WORDS = 2**21
 
 
@@ -29,6 +29,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str
     return joined.drop("_route")
 
 
+def _bloom_filter(wanted: DataFrame) -> tuple[DataFrame, Column]:
+    """The filter over these keys, and the join condition under which a row passes it."""
+    digest = f"xxhash64({', '.join(wanted.columns)})"
+    word = f"pmod({digest}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48))
+    words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
+    return F.broadcast(words), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0")
+
+
 def having_keys(table: DataFrame, batch: DataFrame, on: str | list[str]) -> DataFrame:
     """The rows of a large table whose keys occur in a much smaller batch, without shuffling the table.
 
@@ -38,14 +47,25 @@ def having_keys(table: DataFrame, batch: DataFrame, on: str | list[str]) -> Data
     keys = [on] if isinstance(on, str) else on
     wanted = batch.select(keys)
     if not is_small(wanted):
-        digest = f"xxhash64({', '.join(keys)})"
-        word = f"pmod({digest}, {_FILTER_WORDS})"
-        bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48))
-        words = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bits})").alias("_bits"))
-        table = table.join(F.broadcast(words), F.expr(f"_word = {word} AND ({bits}) & ~_bits = 0"), "left_semi")
+        table = table.join(*_bloom_filter(wanted), "left_semi")
     return lookup(table, wanted, keys, "left_semi")
 
 
+def lacking_keys(table: DataFrame, batch: DataFrame, on: str | list[str]) -> DataFrame:
+    """The rows that ``having_keys`` leaves out, also without shuffling the table.
+
+    For a batch that is too large to broadcast, the table is scanned twice: for the rows that the Bloom
+    filter clears, and for the few that have to be compared.
+    """
+    keys = [on] if isinstance(on, str) else on
+    unwanted = batch.select(keys)
+    if is_small(unwanted):
+        return lookup(table, unwanted, keys, "left_anti")
+    words, passes = _bloom_filter(unwanted)
+    doubtful, cleared = (table.join(words, passes, how) for how in ("left_semi", "left_anti"))
+    return lookup(doubtful, unwanted, keys, "left_anti").unionByName(cleared)
+
+
 def tiled_pairs(members: DataFrame, group: list[str], member: str, side: int | None = TILE_SIDE) -> DataFrame:
     """Pairs of distinct members of a group, as structs ``a`` and ``b`` with a's member the smaller.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from lastro.operators.frames import stacked
-from lastro.operators.joins import having_keys, lookup
+from lastro.operators.joins import having_keys, lacking_keys, lookup
 from lastro.operators.key_ranges import near_keys, within
 from lastro.schemas import DATE, schema_of
 from lastro.sources import files
@@ -187,9 +187,7 @@ class KeyedTable:
         if pending is None:
             return settled
         incoming = self.settled.filed(self._newest(pending).where("NOT retirada"))
-        return incoming.unionByName(
-            lookup(settled, pending.where("NOT inedita").select(self.keys), self.keys, "left_anti")
-        )
+        return incoming.unionByName(lacking_keys(settled, pending.where("NOT inedita"), self.keys))
 
     def _staged(self, folder: str) -> tuple[PartitionedTable, BatchLog]:
         return replace(self.settled, path=f"{folder}/periods"), replace(self._pending, path=f"{folder}/pending")
