@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lastro.llm.tasks import text_of, unused_name, with_text_results
 from lastro.llm.tokens import Tokens, bounds_of, gram_hashes, split_folded
 from lastro.operators.frames import spread, stacked
-from lastro.operators.joins import lookup
+from lastro.operators.joins import lacking_keys, lookup
 from lastro.sources.workspace import materialized
 
 BLOCK_BYTES = 16 * 2**20
@@ -197,4 +197,4 @@ def drop_contaminated(
     key, row = unused_name(documents, "_key"), unused_name(documents, "_row")
     hits = _hits(documents, items, budget, block_bytes).select(F.struct("doc_id", "row_key").alias(key))
     keyed = documents.select(F.struct("doc_id", _row_key().alias("row_key")).alias(key), F.struct("*").alias(row))
-    return lookup(keyed, materialized(hits.distinct()), key, "left_anti").select(f"{row}.*")
+    return lacking_keys(keyed, materialized(hits.distinct()), key).select(f"{row}.*")

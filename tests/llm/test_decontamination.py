@@ -74,6 +74,16 @@ def test_odd_rows_spelling_and_short_items(spark):
     assert {row.doc_id: row.n_items for row in report if row.contaminated} == {None: 2, 1: 2, 2: 1}
 
 
+def test_hits_that_are_too_many_to_broadcast_drop_the_same_rows(spark, monkeypatch, setting):
+    monkeypatch.setattr("lastro.operators.frames._SMALL_BYTES", -1)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    corpus = documents(spark, [QUESTION, QUESTION, "clean", "clean", None], [None, 1, None, 1, 2], _word="w", _bits="b")
+    kept = drop_contaminated(corpus, items(spark, [QUESTION]))
+    assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == [
+        (1, "clean"), (2, None), (None, "clean")
+    ]
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), items(spark, [QUESTION])).collect() == []
     assert drop_contaminated(documents(spark, [QUESTION]), items(spark, [])).count() == 1
