@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.llm.tasks import text_of
+from lastro.operators.iteration import step
+from lastro.operators.joins import having_keys, lacking_keys
 
 PART = "struct<type string, text string, uri string, width int, height int, seconds double, pages int>"
 
@@ -83,7 +85,7 @@ class Flattener(PartVisitor):
         return self._flat(kind, F.lit(f"<|{kind}|>"), part["uri"], tokens)
 
     def text(self, part: Column) -> Column:
-        text = F.coalesce(part["text"], F.lit(""))
+        text = F.make_valid_utf8(F.coalesce(part["text"], F.lit("")))
         estimate = F.ceil(F.octet_length(text) / self.bytes_per_token)
         return self._flat("text", escaped(text), F.lit(None).cast("string"), estimate)
 
@@ -167,29 +169,74 @@ def parsed_turns(formatted: Column) -> Column:
 
 
 def learned_text(formatted: Column, loss_spans: Column) -> Column:
-    """All text under the loss mask, unescaped, in order and with nothing between."""
-    texts = F.transform(
-        loss_spans, lambda span: unescaped(formatted.substr((span["start"] + 1).cast("int"), span["length"]))
-    )
-    return F.array_join(texts, "")
+    """All text under the loss mask, unescaped, in order and with nothing between.
 
+    Spans are cut from UTF-32, because finding each in UTF-8 would take a walk from the start of the string.
+    """
 
-def read_back_digests(conversations: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of what a reader gets out of ``formatted`` and ``loss_spans``, to audit an export.
+    def under(wide: Column, span: Column) -> Column:
+        # The character before the span is decoded with it, or a U+FEFF at its start would pass for a byte order mark.
+        cut = wide.substr((4 * span["start"] - 3).cast("int"), 4 * span["length"] + 4)
+        return unescaped(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
 
-    ``turns_sha256`` is over role, line break, text and line break of each turn.
-    """
+    once = F.array(F.encode(formatted, "UTF-32"))
+    return F.array_join(F.transform(once, lambda wide: F.transform(loss_spans, lambda span: under(wide, span)))[0], "")
+
+
+def _read_back(conversations: DataFrame) -> DataFrame:
     formatted = F.col("formatted")
     read = conversations.select(
         "*", parsed_turns(formatted).alias("turns"), learned_text(formatted, F.col("loss_spans")).alias("learned")
     )
     return read.selectExpr(
-        "conv_id",
+        *_ROW,
+        r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS said",
+        "learned",
         "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
-        "bigint(length(learned)) AS loss_chars",
-        "sha2(learned, 256) AS loss_sha256",
         "bigint(length(formatted)) AS formatted_chars",
         "bigint(size(attachments)) AS n_attachments",
         "expanded_tokens",
     )
+
+
+def _digests(read: DataFrame) -> DataFrame:
+    return read.selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(said, 256) AS turns_sha256",
+        "bigint(length(learned)) AS loss_chars",
+        "sha2(learned, 256) AS loss_sha256",
+        "formatted_chars",
+        "n_attachments",
+        "expanded_tokens",
+    )
+
+
+def read_back_digests(conversations: DataFrame) -> DataFrame:
+    """Counts and SHA-256 digests of what a reader gets out of ``formatted`` and ``loss_spans``, to audit an export.
+
+    ``turns_sha256`` is over role, line break, text and line break of each turn.
+    """
+    return _digests(_read_back(conversations))
+
+
+def round_trip_digests(messages: DataFrame, turns_per_row: int = 4_096) -> DataFrame:
+    """Format the messages and give the ``read_back_digests`` of each whole conversation.
+
+    One with more than ``turns_per_row`` messages is formatted and read back in segments, by many tasks, with the
+    same result. SHA-256 cannot be put together from parts, so its two plain texts still meet in one row.
+    """
+    keyed = messages.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "role", "parts")
+    crowded, found = step(keyed.groupBy("key").count().where(F.col("count") > turns_per_row), any=F.count("*"))
+    if not found["any"]:
+        return read_back_digests(format_conversations(messages))
+
+    def rejoined(text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(F.isnull("segment"), "segment", text)))[text], "")
+
+    segments = _read_back(format_conversations(having_keys(keyed, crowded, "key"), turns_per_row=turns_per_row))
+    long_ones = segments.groupBy("conv_id").agg(
+        *[rejoined(text).alias(text) for text in ("said", "learned")],
+        *[F.sum(count).alias(count) for count in ("n_turns", "formatted_chars", "n_attachments", "expanded_tokens")],
+    )
+    return _digests(long_ones).unionByName(read_back_digests(format_conversations(lacking_keys(keyed, crowded, "key"))))

@@ -8,7 +8,15 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from lastro.llm.chat import PART, format_conversations, learned_text, parsed_turns, read_back_digests, with_text_parts
+from lastro.llm.chat import (
+    PART,
+    format_conversations,
+    learned_text,
+    parsed_turns,
+    read_back_digests,
+    round_trip_digests,
+    with_text_parts,
+)
 from lastro.llm.tables import SCHEMAS, read_table
 from tests.llm.corpus import stored
 
@@ -73,6 +81,8 @@ def test_any_role_and_text_comes_back_and_forges_no_control_string(spark):
         "$1",
         "\n",
         "🙂",
+        "\ufeff",
+        "\0",
     ]
     turns = [
         (chance.choice(["assistant", chance.choice(bits)]), "".join(chance.choices(bits, k=chance.randrange(7))))
@@ -113,3 +123,22 @@ def test_the_conversations_read_back_after_one_shuffle_and_no_python(spark, medi
             len(learned[key]), *(hashlib.sha256(texts[key].encode()).hexdigest() for texts in (said, learned))
         ) for key in said
     }
+
+
+def test_segments_of_crowded_conversations_give_the_digests_of_whole_ones(spark):
+    turns = [None, -3, 0, 1, 1, 2, 5, 11, 40]
+    rows = [(key, turn, "assistant", f"<s>{turn}é") for key in (None, 1) for turn in turns] + [(2, 0, "user", None)]
+    messages = plain(spark, rows).selectExpr("*", "0 AS key", "0 AS count")
+    whole = read_back_digests(format_conversations(messages)).collect()
+    assert sorted(round_trip_digests(messages, turns_per_row=2).collect(), key=str) == sorted(whole, key=str)
+    assert round_trip_digests(plain(spark, [])).collect() == []
+
+
+def test_a_conversation_with_a_third_of_all_rows(spark):
+    messages = spark.range(90_000).selectExpr(
+        "IF(id % 3 = 0, -1, id DIV 9) AS conv_id", "id AS turn", "'assistant' AS role", "repeat('é', 50) || id AS text"
+    )
+    report = {row.conv_id: row for row in round_trip_digests(with_text_parts(messages)).collect()}
+    learned = "".join("é" * 50 + str(turn) for turn in range(0, 90_000, 3))
+    assert (report[-1].n_turns, report[-1].loss_sha256) == (30_000, hashlib.sha256(learned.encode()).hexdigest())
+    assert len(report) == 10_001
