@@ -22,7 +22,7 @@ from lastro.llm.minhash import MinHash
 from lastro.llm.near_duplicates import near_duplicate_groups
 from lastro.llm.neighbours import nearest_neighbours
 from lastro.llm.quality import learn_from_labels, rank_quality
-from lastro.llm.secret_scan import MODEL_KIND, RULES, learn_secrets, rule_labelled_findings, scan_secrets
+from lastro.llm.secret_scan import KINDS, MODEL_KIND, RULES, learn_secrets, rule_labelled_findings, scan_secrets
 from lastro.llm.sharding import shuffle_into_shards
 from lastro.llm.tables import in_fold, read_table, tokenizer_file
 from lastro.llm.toxicity import THRESHOLD, ToxicityModel, learn_toxicity, score_toxicity
@@ -109,12 +109,17 @@ def document_likelihood(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: its matches per rule, a digest of them, and all spans, the network's included."""
+    """For every document: its matches per rule, a digest of them, and all spans, the network's included.
+
+    A match is reported whole, so that of an assignment begins with the name.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scanned = scan_secrets(documents, learn_secrets(rule_labelled_findings(documents)))
 
     def listed(spans: str) -> Column:
-        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+        order = f"span.match_start, array_position(array{tuple(KINDS)}, span.kind)"
+        entry = "concat_ws(':', span.kind, span.match_start, span.end) AS entry"
+        return F.expr(f"array_join(sort_array(transform({spans}, span -> struct({order}, {entry}))).entry, ',')")
 
     return scanned.select(
         "doc_id",

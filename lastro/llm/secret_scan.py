@@ -44,36 +44,36 @@ _ASSIGNMENT = re.compile(r"""[:=] *["']?\Z""")
 # A text without this holds no candidate and no match of a rule.
 _ANY_SIGN = r"[0-9_+/:=]|[a-z][A-Z]|AKIA|[a-f]{32}"
 
-# A span is a kind, its start and end in code points, and the network's probability.
-Span = tuple[str, int, int, float]
-_SPANS = "array<struct<kind string, start int, end int, probability double>>"
+# A span is a kind, the secret's start and end in code points, the network's probability, and the match's start.
+Span = tuple[str, int, int, float, int]
+_SPANS = "array<struct<kind string, start int, end int, probability double, match_start int>>"
 
 
-def candidates(text: str) -> list[tuple[str, int, int]]:
-    """Kind, start and end of every match of a rule, and of every candidate that lies in none of them."""
+def candidates(text: str) -> list[tuple[str, int, int, int]]:
+    """Kind, start, end and start of the match of every secret that a rule finds, and of every other candidate."""
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(1), match.start())
         for kind, (pattern, least) in RULES.items()
         for match in pattern.finditer(text)
         if match.end(1) - match.start(1) >= least
     ]
     covered = bytearray(len(text))
-    for _, start, end in found:
+    for _, start, end, _ in found:
         covered[start:end] = b"\1" * (end - start)
     for run in _RUN.finditer(text):
         start, end = run.span()
         if _UNLIKE_A_WORD.search(run[0]) or _ASSIGNMENT.search(text, max(start - 4, 0), start):
             if covered.find(0, start, end) >= 0:
-                found.append((MODEL_KIND, start, end))
+                found.append((MODEL_KIND, start, end, start))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
-def _all_candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, Snippet]]:
+def _all_candidates(texts: pa.Array) -> Iterator[tuple[int, str, int, int, int, Snippet]]:
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
         text = texts[row].as_py()
-        for kind, start, end in candidates(text):
+        for kind, start, end, match_start in candidates(text):
             snippet = text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER]
-            yield row, kind, start, end, snippet
+            yield row, kind, start, end, match_start, snippet
 
 
 def _are_assigned(snippets: Sequence[Snippet]) -> np.ndarray:
@@ -105,9 +105,9 @@ class SecretModel:
         snippets = [candidate[-1] for candidate in found]
         probabilities = self.probabilities(snippets)
         accepted = probabilities >= np.take(self.thresholds, _are_assigned(snippets))
-        for (row, kind, start, end, _), probability, likely in zip(found, probabilities, accepted, strict=True):
+        for (row, kind, start, end, match_start, _), chance, likely in zip(found, probabilities, accepted, strict=True):
             if likely or kind != MODEL_KIND:
-                spans[row].append((kind, start, end, probability))
+                spans[row].append((kind, start, end, chance, match_start))
         return spans
 
 
@@ -119,7 +119,7 @@ def rule_labelled_findings(documents: DataFrame) -> DataFrame:
 
     def label(texts: pa.Array) -> Sequence:
         findings = [[] for _ in range(len(texts))]
-        for row, kind, _, _, snippet in _all_candidates(texts):
+        for row, kind, *_, snippet in _all_candidates(texts):
             findings[row].append((*snippet, kind != MODEL_KIND))
         return [findings]
 
@@ -175,15 +175,16 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
     """The rows with ``secrets``: ``kind``, ``start``, ``end`` and ``probability`` of each, by start and then kind.
 
     Offsets count code points from 0, and the end is exclusive. A span covers the secret and not the name that it
-    is assigned to. Matches of the rules always stay, and may overlap; the network adds spans of the kind
-    ``model``. Null and empty texts have no spans, long ones are read whole, and repeated rows get equal spans.
+    is assigned to; ``match_start`` is where the whole match begins, that name included. Matches of the rules
+    always stay, and may overlap; the network adds spans of the kind ``model``. Null and empty texts have no
+    spans, long ones are read whole, and repeated rows get equal spans.
     """
     return with_text_results(spread(documents), "text", lambda texts: [model.spans(texts)], f"secrets {_SPANS}")
 
 
 def _redacted(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
-    for _, start, end, _ in spans:
+    for _, start, end, *_ in spans:
         if start >= done:
             pieces += [text[done:start], PLACEHOLDER]
         done = max(done, end)

@@ -27,9 +27,10 @@ HEX = "0123456789abcdef" * 2
 RANDOM_TOKEN = "Zq7Lk2Vx9TbR4mWc8YhN3pJd6GsF"
 
 
-def plain_rules(text: str) -> list[tuple[str, int, int]]:
+def plain_rules(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *match.span(2)) for match in re.finditer(assigned, text, re.I | re.A) if len(match[2]) >= 8]
+    assignments = re.finditer(assigned, text, re.I | re.A)
+    spans = [("assign", *match.span(group)) for match in assignments if len(match[2]) >= 8]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 16]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 32]
     return sorted(spans, key=lambda span: span[1])
@@ -136,10 +137,18 @@ def test_odd_rows_and_redaction(spark, model):
 def test_the_corpus_report_holds_every_match_of_the_rules(spark, medium_dir):
     report, added = by_id(document_secrets(spark, medium_dir)), 0
     for document in stored(medium_dir, "documents"):
-        row, spans = report[document["doc_id"]], plain_rules(document["text"])
+        row, spans = report[document["doc_id"]], plain_rules(document["text"], group=0)
         listed = [":".join(map(str, span)) for span in spans]
         assert row["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert set(listed) <= set(row["spans"].split(","))
         added += not spans and row["spans"] != ""
     assert added <= len(report) / 200
+
+
+def test_the_report_begins_an_assignment_at_its_name(spark, tmp_path):
+    documents(spark, [f'🙂 Token = "{HEX}"', "token=short", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(document_secrets(spark, str(tmp_path)).collect())
+    expected = ["assign:2:43,hex:11:43", "", ""]
+    assert [row.spans for row in report] == expected
+    assert [row.base_sha256 for row in report] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
