@@ -4,19 +4,28 @@ Every community picks the neighbour whose merge is the most significant (Noack a
 "Multi-level algorithms for modularity clustering"). Two that pick each other merge; one that nobody
 picked joins its choice, provided that still pays if all its fellow guests join too. Modularity
 therefore rises in every pass, a hub cannot swallow the graph, and the graph shrinks as it goes.
+
+A hub with more guests than it can take would gain only one in each pass that way. After the first
+passes, guests therefore queue, the most attached first, and each reckons only with those ahead of it.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.frames import first_per_group
 from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
+from lastro.operators.sequences import Sequence, total_before
 from lastro.session import side_by_side
 from lastro.sources.workspace import materialized
 
+_PASSES_WITHOUT_QUEUES = 10
+_SLICES_PER_QUEUE = 4096
+
 
 def _choices(arcs: DataFrame, total_weight: float) -> DataFrame:
     """The best ``neighbour`` of each node that has one with more weight between them than chance gives."""
@@ -29,7 +38,7 @@ def _choices(arcs: DataFrame, total_weight: float) -> DataFrame:
     return first_per_group(options, ["node"], ["(weight - chance) / sqrt(chance) DESC", tie_break, "neighbour"])
 
 
-def _moves(choices: DataFrame, total_weight: float) -> DataFrame:
+def _moves(choices: DataFrame, total_weight: float, queued: bool) -> DataFrame:
     """The nodes that merge in this pass, with their ``host``."""
     picked = choices.select(F.col("neighbour").alias("node"), F.lit(True).alias("picked")).distinct()
     returned = choices.selectExpr("node AS neighbour", "neighbour AS returned")
@@ -37,10 +46,15 @@ def _moves(choices: DataFrame, total_weight: float) -> DataFrame:
     is_junior_partner = F.expr("returned = node AND (strength, node) < (host_strength, neighbour)")
     juniors = rows.where(is_junior_partner).select(F.col("node").alias("neighbour"))
     guests = lookup(rows.where(is_junior_partner | F.isnull("picked")), juniors, "neighbour", "left_anti")
-    crowds = guests.groupBy("neighbour").agg(F.sum("strength").alias("crowd"))
-    others = F.expr("host_strength + crowd - strength")
-    still_pays = F.col("weight") > F.col("strength") * others / total_weight
-    accepted = lookup(guests, crowds, "neighbour").where(is_junior_partner | still_pays)
+    if queued:
+        turn = F.when(is_junior_partner, -2.0).otherwise(-F.col("weight") / F.col("strength"))
+        queues = Sequence(["neighbour"], ["turn", "node"], F.floor(F.col("turn") * _SLICES_PER_QUEUE))
+        guests = queues.scan(materialized(guests.withColumn("turn", turn)), fellows=total_before("strength"))
+    else:
+        crowds = guests.groupBy("neighbour").agg(F.sum("strength").alias("crowd"))
+        guests = lookup(guests, crowds, "neighbour").withColumn("fellows", F.expr("crowd - strength"))
+    still_pays = F.col("weight") > F.expr("strength * (host_strength + fellows)") / total_weight
+    accepted = guests.where(is_junior_partner | still_pays)
     return accepted.select("node", F.col("neighbour").alias("host"))
 
 
@@ -57,8 +71,11 @@ def communities(arcs: DataFrame) -> DataFrame:
     """
     members = arcs.select("node").distinct().withColumn("community", F.col("node"))
     total_weight = arcs.agg(F.sum("weight")).first()[0]
-    while total_weight:
-        moves, progress = step(_moves(materialized(_choices(arcs, total_weight)), total_weight), made=F.count("*"))
+    if not total_weight:
+        return members
+    for done in itertools.count():
+        choices = materialized(_choices(arcs, total_weight))
+        moves, progress = step(_moves(choices, total_weight, done >= _PASSES_WITHOUT_QUEUES), made=F.count("*"))
         if not progress["made"]:
             break
         merged = _renamed(_renamed(arcs, "node", moves), "neighbour", moves)

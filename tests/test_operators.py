@@ -17,6 +17,7 @@ from lastro.operators.communities import communities
 from lastro.operators.components import connected_components
 from lastro.operators.frames import stacked
 from lastro.operators.itemsets import Baskets
+from lastro.operators.iteration import step
 from lastro.operators.joins import having_keys, tiled_pairs
 from lastro.operators.pagerank import both_ways, pagerank
 from lastro.operators.ranks import scan_whole_table, value_ranks
@@ -192,6 +193,21 @@ def test_communities_end_only_when_no_merge_pays(spark, chance):
     assert all(a == b or weight * strength.total() <= strength[a] * strength[b] for (a, b), weight in between.items())
 
 
+def test_a_hub_with_too_many_guests_does_not_take_them_one_per_pass(spark, monkeypatch):
+    passes = []
+
+    def counted(rows, **figures):
+        passes.append(rows)
+        assert len(passes) <= 15
+        return step(rows, **figures)
+
+    monkeypatch.setattr("lastro.operators.communities.step", counted)
+    edges = [edge for guest in range(1, 451) for edge in ((0, guest, 1), (guest, guest, 1))]
+    found = records(communities(both_ways(table(spark, "a b w", edges), "a", "b", "w")))
+    # A guest gains while 3 * (450 + 3 * guests) < 1800.
+    assert Counter(Counter(row["community"] for row in found).values()) == {51: 1, 1: 400}
+
+
 def _edits(one: str, other: str) -> int:
     row = list(range(len(other) + 1))
     for i, left in enumerate(one, 1):
