@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import midnight
 from lastro.models import logistic
 from lastro.models.fraud import fraud_scoring
+from lastro.operators.broadcasts import stored_dimension
 from lastro.periods import QUARTER_START
 from lastro.sources.tables import read_fraud_confirmations
 from lastro.sources.workspace import materialized, new_folder
@@ -26,11 +27,15 @@ def fraud_chances(
 ) -> DataFrame:
     """Fit on what was known at the cutoff, and give every transaction too young to be an example its chance.
 
-    ``scored`` has the columns of ``fraud_scoring``. ``confirmada`` is the outcome so far, to check the model by.
+    ``scored`` has the columns of ``fraud_scoring`` and is read several times. ``confirmada`` is the outcome so far,
+    to check the model by.
     """
-    known = confirmations.groupBy("id_transacao").agg(F.min("confirmado_em").alias("confirmado_em"))
-    rows = materialized(scored.join(known, "id_transacao", "left"))
+    known = stored_dimension(confirmations.groupBy("id_transacao").agg(F.min("confirmado_em").alias("confirmado_em")))
     parts = [name for name in scored.columns if name.startswith("surpresa_")]
+    rows = scored.select("id_transacao", "data_transacao", "valor_total", "pontuacao", *parts)
+    rows = rows.join(known.rows, "id_transacao", "left")
+    if not known.is_broadcast:
+        rows = materialized(rows)
     features = [*map(F.log1p, parts), *map(F.sqrt, parts), F.log("valor_total")]
     is_example = F.col("data_transacao") < midnight(cutoff - timedelta(days=settling_days))
     was_confirmed = (F.col("confirmado_em") < midnight(cutoff)).eqNullSafe(True)
