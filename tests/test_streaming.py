@@ -179,3 +179,11 @@ def test_state_has_its_own_number_of_partitions_and_the_session_keeps_its_settin
     alerts.stream_pending_timeouts(spark, deliver(tmp_path / "in", bronze_transacoes=[sale()]), str(tmp_path))
     assert len(list(tmp_path.glob("_checkpoints/pagamentos/state/0/[0-9]*"))) == 3
     assert spark.conf.getAll == before
+
+
+def test_a_backlog_of_a_few_hundred_megabytes_gets_more_state_partitions_than_cores(spark, monkeypatch, tmp_path):
+    wanted = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr("lastro.streaming.runner.estimated_bytes", lambda backlog: wanted * 16 * 2**20)
+    source = deliver(tmp_path / "in", bronze_transacoes=[sale()], bronze_produtos=[product()])
+    assert sales.stream_category_windows(spark, source, str(tmp_path)).count() == 4
+    assert len(list(tmp_path.glob("_checkpoints/janelas/state/0/[0-9]*"))) == wanted
