@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastro.operators.broadcasts import stored_dimension
 from lastro.operators.joins import lookup
 from lastro.schemas import TRANSACOES
 from lastro.silver.frames import Silver
@@ -18,10 +19,17 @@ _PRODUCT_ATTRIBUTES = ["categoria", "subcategoria", "fornecedor", "custo"]
 
 
 def sales_fact(silver: Silver) -> DataFrame:
-    """Every Silver transaction, of any status, with what is known of its customer and product."""
+    """Every Silver transaction, of any status, with what is known of its customer and product, gathered by month.
+
+    A catalog that fits in memory is joined last, so that its attributes are in no shuffle.
+    """
     customers = silver.clientes.select("id_cliente", *_CUSTOMER_ATTRIBUTES, F.lit(True).alias("cliente_conhecido"))
     products = silver.produtos.select("id_produto", *_PRODUCT_ATTRIBUTES, F.lit(True).alias("produto_conhecido"))
-    wide = lookup(lookup(silver.by_month(), customers, "id_cliente", "left"), products, "id_produto", "left")
+    catalog, rows = stored_dimension(products), lookup(silver.by_month(), customers, "id_cliente", "left")
+    if catalog.is_broadcast:
+        wide = lookup(rows.hint("rebalance", "mes"), catalog.rows, "id_produto", "left")
+    else:
+        wide = lookup(rows, catalog.rows, "id_produto", "left").hint("rebalance", "mes")
     return wide.select(
         *TRANSACOES.columns,
         "mes",
@@ -32,12 +40,12 @@ def sales_fact(silver: Silver) -> DataFrame:
 
 
 def export_fact(fact: DataFrame, path: str, month: date | None = None) -> DataFrame:
-    """Replace the whole export, or only the folder of one month, and return the table as stored."""
+    """Replace the whole export by a ``sales_fact``, or only the folder of one month, and return the table as stored."""
     table = PartitionedTable(fact.sparkSession, path, fact.schema, by_period(F.col("mes"), "month"))
     if month:
         table.overwrite_period(month.replace(day=1), fact)
     else:
-        table.overwrite(fact)
+        table.overwrite(fact, is_gathered=True)
     return table.read()
 
 
