@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import utc_date
 from lastro.models.buyers import HORIZON_MONTHS
 from lastro.operators.frames import first_per_group, spread, stacked, top_per_group
+from lastro.operators.iteration import step
 from lastro.operators.joins import lookup
 from lastro.operators.ranks import scan_whole_table
 from lastro.operators.sequences import total_before
 from lastro.periods import QUARTER_START
+from lastro.session import sized_for_narrow_rows
 from lastro.silver.frames import Silver
 from lastro.sources.workspace import materialized, new_folder, saved
 
@@ -84,14 +86,17 @@ def recommendations(sales: DataFrame, products: DataFrame, cutoff: date, output:
     """Fit on sales of known products before the cutoff; ``comprou`` marks the hits of the quarter after."""
     day = utc_date("data_transacao")
     products = materialized(products.select("id_produto", "categoria", "subcategoria"))
-    purchases = materialized(
+    purchases, size = step(
         lookup(sales.where(day < F.add_months(F.lit(cutoff), HORIZON_MONTHS)), products, "id_produto", "left_semi")
         .groupBy(_PAIR)
-        .agg((F.min(day) >= F.lit(cutoff)).alias("comprou"))
+        .agg((F.min(day) >= F.lit(cutoff)).alias("comprou")),
+        pairs=F.count("*"),
+        buyers=F.approx_count_distinct("id_cliente"),
     )
     owned = purchases.where("NOT comprou").select(_PAIR)
-    tastes, rankings = fit(owned, products, f"{output}/modelo_recomendacao")
-    lists = saved(recommend(owned, tastes, rankings, count), f"{output}/recomendacoes")
+    with sized_for_narrow_rows(sales.sparkSession, size["pairs"] + count * size["buyers"]):
+        tastes, rankings = fit(owned, products, f"{output}/modelo_recomendacao")
+        lists = saved(recommend(owned, tastes, rankings, count), f"{output}/recomendacoes")
     return lists.join(purchases.where("comprou"), _PAIR, "left").fillna(False).select(*lists.columns, "comprou")
 
 

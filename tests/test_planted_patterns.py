@@ -103,6 +103,16 @@ def test_the_first_recommendation_completes_the_shelf(spark, two_shelves):
     assert first == {f"{shelf}{buyer}": f"{shelf}{buyer % 6}" for shelf in "ab" for buyer in range(12)}
 
 
+def test_recommendation_tasks_follow_the_number_of_candidates(spark, small_dir, setting, monkeypatch, tmp_path):
+    monkeypatch.setattr("lastro.session._NARROW_ROWS_PER_TASK", 500)
+    setting("spark.sql.shuffle.partitions", 1)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    before = spark.conf.getAll
+    product_recommendations(spark, small_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("recomendacoes/*.parquet"))) >= 3
+    assert spark.conf.getAll == before
+
+
 def test_communities_show_the_product_that_is_filed_wrongly(spark, two_shelves):
     members = product_communities(spark, two_shelves).toArrow()
     assert all(name == f"{key[0]}0" for key, name in by_key(members, "id_produto", "comunidade").items())
