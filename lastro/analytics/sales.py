@@ -28,27 +28,36 @@ def with_category(rows: DataFrame, products: DataFrame, how: str = "inner") -> D
 def cube(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales by month, category and state with all subtotals; ``nivel`` flags what is left out as 4, 2, 1.
 
-    A buyer has one state, so exact buyer counts add up across states. Only month and category are
-    expanded per buyer, which halves the rows of a plain cube and needs no distinct count.
+    A buyer has one state, so exact buyer counts add up across states. Of a buyer's rows by month and category,
+    one stands for the buyer in each subtotal, so nothing is expanded per buyer and no distinct count is needed.
     """
+
+    def first_with_its(dimension: str) -> Column:
+        return F.rank().over(buyer.orderBy(dimension)) == F.row_number().over(buyer.orderBy(dimension))
+
+    buyer, dimensions = Window.partitionBy("id_cliente"), ["mes", "categoria", "estado"]
     sums = [F.sum(name).alias(name) for name in ("vendas", "quantidade", "receita")]
-    subsets = [["id_cliente", *dimensions] for dimensions in ([], ["mes"], ["categoria"], ["mes", "categoria"])]
-    per_buyer = (
-        with_category(sales, products, "left")
-        .withColumns({"mes": sale_month(), "vendas": F.lit(1), "receita": F.col("valor_total")})
-        .groupingSets(subsets, "id_cliente", "mes", "categoria")
-        .agg((F.grouping("mes") * 4 + F.grouping("categoria") * 2).alias("level"), *sums)
-    )
-    per_state = (
-        lookup(per_buyer, customers.select("id_cliente", F.col("estado").alias("state")), "id_cliente", "left")
-        .groupBy("level", "mes", "categoria", "state")
-        .agg(*sums, F.count("*").alias("buyers"))
+    stands_for_buyer = {
+        "buyers_0": F.lit(True),
+        "buyers_2": first_with_its("mes"),
+        "buyers_4": first_with_its("categoria"),
+        "buyers_6": F.row_number().over(buyer.orderBy("mes")) == 1,
+    }
+    cells = (
+        with_category(sales.withColumn("mes", sale_month()), products, "left")
+        .withColumns({"vendas": F.lit(1), "receita": F.col("valor_total")})
+        .groupBy("id_cliente", "mes", "categoria")
+        .agg(*sums)
+        .withColumns(stands_for_buyer)
+        .join(customers.select("id_cliente", "estado"), "id_cliente", "left")
+        .groupBy(dimensions)
+        .agg(*sums, *[F.count_if(name).alias(name) for name in stands_for_buyer])
     )
-    return (
-        per_state.selectExpr("*", "stack(2, level, state, level + 1, NULL) AS (nivel, estado)")
-        .groupBy("nivel", "mes", "categoria", "estado")
-        .agg(*sums, F.sum("buyers").alias("clientes_unicos"))
+    totals = cells.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("nivel"), *sums, F.array(*map(F.sum, stands_for_buyer)).alias("buyers")
     )
+    buyers = F.expr("buyers[shiftright(nivel, 1)] AS clientes_unicos")
+    return totals.select("nivel", *dimensions, "vendas", "quantidade", "receita", buyers)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastro.analytics.identity import namesakes
+from lastro.analytics.sales import sales_cube
 from lastro.bronze.documents import bronze_rows, judge
 from lastro.gold.export import sales_fact
 from lastro.gold.views import view, view_over
@@ -74,6 +75,11 @@ def test_two_common_names_that_nearly_match_are_paired_by_many_tasks(spark, sett
     assert sum(pairs) == 1_500**2 and max(pairs) < sum(pairs) / 2
 
 
+def test_the_cube_expands_its_cells_and_not_the_rows_of_buyers(spark, small_dir):
+    (expansion,) = [line for line in plan_of(sales_cube(spark, small_dir)).splitlines() if "Expand" in line]
+    assert "id_cliente" not in expansion
+
+
 def test_a_filter_does_not_parse_documents_again(spark, small_dir):
     documents = judge(read_landing(spark, small_dir))
     plan = plan_of(bronze_rows(documents.where("status = 'sucesso'"), TRANSACOES))
