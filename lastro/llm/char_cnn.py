@@ -6,8 +6,9 @@ string itself and the text after it, and a hidden layer turns that into one logi
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,7 @@ BEFORE, BODY, AFTER = 24, 40, 8
 _ZONES = slice(0, BEFORE), slice(BEFORE, BEFORE + BODY), slice(BEFORE + BODY, BEFORE + BODY + AFTER)
 _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 12, 5, 24, 24
 _BATCH = 64
+_LEAST_STEPS = 150
 
 # Embeddings start out knowing these classes. Code 0 is padding, and 127 stands for everything beyond ASCII.
 _CLASSES = string.ascii_lowercase, string.ascii_uppercase, string.digits, "aeiouAEIOU", string.punctuation
@@ -60,6 +62,15 @@ class CharCnn:
         head = layer(4 * _FILTERS, _HIDDEN), np.zeros(_HIDDEN), layer(_HIDDEN)
         return cls(*[weights.astype(dtype) for weights in (embedding, *convolution, *head)])
 
+    def flat_weights(self) -> np.ndarray:
+        return np.concatenate([layer.ravel() for layer in vars(self).values()])
+
+    def with_weights(self, flat: np.ndarray) -> CharCnn:
+        """A network of this shape with a copy of these weights, given in the order of ``flat_weights``."""
+        layers = vars(self).values()
+        parts = np.split(flat, np.cumsum([layer.size for layer in layers])[:-1])
+        return CharCnn(*[part.reshape(like.shape).astype(like.dtype) for part, like in zip(parts, layers, strict=True)])
+
     def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
         seen = sliding_window_view(np.pad(rows, ((0, 0), (_KERNEL // 2, _KERNEL // 2))), _KERNEL, axis=1)
         patches = self.embedding.take(seen, axis=0).reshape(rows.size, _KERNEL * _EMBEDDING)
@@ -76,10 +87,10 @@ class CharCnn:
         scored = [self._forward(rows[start : start + 4 * _BATCH])[0] for start in range(0, len(rows), 4 * _BATCH)]
         return np.maximum.reduceat(np.concatenate(scored), bounds[:-1]).astype(float)
 
-    def gradients(self, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-        """Of the mean logistic loss over the rows, in the order of the fields."""
+    def gradients(self, rows: np.ndarray, labels: np.ndarray, shares: np.ndarray | int = 1) -> list[np.ndarray]:
+        """Of the mean logistic loss over the rows, each counted with its share, in the order of the fields."""
         logits, hidden, pooled, maps, patches, seen = self._forward(rows)
-        at_logits = ((sigmoid(logits) - labels) / len(rows)).astype(logits.dtype)
+        at_logits = (shares * (sigmoid(logits) - labels) / len(rows)).astype(logits.dtype)
         at_hidden = np.outer(at_logits, self.output) * (hidden > 0)
         *at_maxima, at_mean = np.hsplit(at_hidden @ self.hidden.T, 4)
         at_maps = np.zeros_like(maps)
@@ -93,19 +104,39 @@ class CharCnn:
         return [at_embedding, *convolution, pooled.T @ at_hidden, at_hidden.sum(axis=0), hidden.T @ at_logits]
 
 
-def train(snippets: Sequence[Snippet], labels: np.ndarray, steps: int = 700, seed: int = 0) -> CharCnn:
-    """Fit a network with Adam, on random batches and with a falling learning rate."""
-    generator = np.random.default_rng(seed)
-    network = CharCnn.untrained(generator)
-    rows, bounds = windows(snippets)
+def _descend(network: CharCnn, batches: Iterable[tuple], steps: int, first_rate: float) -> CharCnn:
+    """A copy of the network after a step of Adam for each batch, with a learning rate that falls over ``steps``."""
+    network = network.with_weights(network.flat_weights())
     weights = list(vars(network).values())
     moments = [np.zeros((2, *layer.shape)) for layer in weights]
-    for step in range(1, steps + 1):
-        chosen = generator.integers(len(snippets), size=_BATCH)
-        gradients = network.gradients(rows[generator.integers(bounds[chosen], bounds[chosen + 1])], labels[chosen])
-        rate = 0.02 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
-        for layer, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
+    for step, batch in enumerate(batches, 1):
+        rate = first_rate * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        for layer, gradient, (mean, square) in zip(weights, network.gradients(*batch), moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             layer -= rate * mean / (np.sqrt(square) + 1e-6)
     return network
+
+
+def train(snippets: Sequence[Snippet], labels: np.ndarray, steps: int = 700, seed: int = 0) -> CharCnn:
+    """Fit a new network on random batches. Without snippets it stays untrained."""
+    generator = np.random.default_rng(seed)
+    network = CharCnn.untrained(generator)
+    if not snippets:
+        return network
+    rows, bounds = windows(snippets)
+    draws = (generator.integers(len(snippets), size=_BATCH) for _ in range(steps))
+    batches = ((rows[generator.integers(bounds[chosen], bounds[chosen + 1])], labels[chosen]) for chosen in draws)
+    return _descend(network, batches, steps, 0.02)
+
+
+def train_further(network: CharCnn, snippets: Sequence[Snippet], labels: np.ndarray, seed: int) -> CharCnn:
+    """The network after a pass over every window, or several if there are few. A snippet's windows share one vote."""
+    generator = np.random.default_rng(seed)
+    rows, bounds = windows(snippets)
+    sizes = np.diff(bounds)
+    labels, shares = np.repeat(labels, sizes), np.repeat(1 / sizes, sizes)
+    passes = math.ceil(_LEAST_STEPS * _BATCH / len(rows))
+    order = np.concatenate([generator.permutation(len(rows)) for _ in range(passes)])
+    draws = np.array_split(order, math.ceil(len(order) / _BATCH))
+    return _descend(network, ((rows[chosen], labels[chosen], shares[chosen]) for chosen in draws), len(draws), 0.005)

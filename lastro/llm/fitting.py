@@ -30,23 +30,30 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float, prior: np.ndarray | None = None) -> np.ndarray:
+def fit_logistic(
+    features: np.ndarray,
+    labels: np.ndarray,
+    ridge: float,
+    prior: np.ndarray | None = None,
+    counts: np.ndarray | int = 1,
+) -> np.ndarray:
     """The weights that minimise the logistic loss plus ``ridge / 2`` times their squared distance from ``prior``.
 
     The loss is strictly convex, so Newton's method with step halving always gets there. Without rows
-    the result is the prior.
+    the result is the prior. ``counts`` says how many examples each row stands for.
     """
     prior = np.zeros(features.shape[1]) if prior is None else np.asarray(prior, float)
 
     def loss(weights: np.ndarray) -> float:
         logits = features @ weights
-        return (np.logaddexp(0, logits) - labels * logits).sum() + ridge / 2 * np.square(weights - prior).sum()
+        losses = counts * (np.logaddexp(0, logits) - labels * logits)
+        return losses.sum() + ridge / 2 * np.square(weights - prior).sum()
 
     weights, current = prior, loss(prior)
     while True:
         chances = sigmoid(features @ weights)
-        gradient = features.T @ (chances - labels) + ridge * (weights - prior)
-        curvature = (features.T * (chances * (1 - chances))) @ features + ridge * np.eye(len(prior))
+        gradient = features.T @ (counts * (chances - labels)) + ridge * (weights - prior)
+        curvature = (features.T * (counts * chances * (1 - chances))) @ features + ridge * np.eye(len(prior))
         step = np.linalg.solve(curvature, gradient)
         while (reached := loss(weights - step)) > current:
             step /= 2

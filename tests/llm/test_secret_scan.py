@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from lastro.llm import secret_scan
 from lastro.llm.char_cnn import BODY, CharCnn, windows
 from lastro.llm.jobs import document_secrets
 from lastro.llm.secret_examples import generated_findings
@@ -152,3 +154,25 @@ def test_the_report_begins_an_assignment_at_its_name(spark, tmp_path):
     expected = ["assign:2:43,hex:11:43", "", ""]
     assert [row.spans for row in report] == expected
     assert [row.base_sha256 for row in report] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
+def test_a_threshold_counts_every_secret_of_a_histogram():
+    chances, counts = np.array([0.9, 0.2, 0.6]), np.array([80, 9, 10])
+    assert recall_threshold(chances, 0.9, counts) == recall_threshold(np.repeat(chances, counts), 0.9) == 0.6
+
+
+def test_one_long_finding_among_thousands_counts_and_partitions_do_not(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "_WINDOWS_PER_SHARD", 2_000)
+    columns = "'' AS before", "IF(id % 2 = 0, md5(string(id)), 'page_' || id) AS value", "'' AS after"
+    many = spark.range(6_000).selectExpr(*columns, "id % 2 = 0 AS is_secret")
+
+    def with_one_more(held_out: bool):
+        values = ("x" * length for length in range(5_000, 5_100))
+        value = next(value for value in values if (zlib.crc32(value.encode()) % 4 == 0) == held_out)
+        one = spark.range(1).selectExpr("''", f"'{value}'", "''", "true")
+        return learn_secrets(many.union(one).repartition(3), generated=0)
+
+    plain, trained, checked = learn_secrets(many, generated=0), with_one_more(False), with_one_more(True)
+    assert not np.array_equal(trained.network.output, plain.network.output)
+    assert np.array_equal(checked.network.output, plain.network.output) and checked.calibration != plain.calibration
+    assert (plain.probabilities([("", HEX, ""), ("", "page_77777", "")]) > 0.5).tolist() == [True, False]
