@@ -28,6 +28,12 @@ def test_the_two_sides_are_exact_however_full_the_filter_is(spark, monkeypatch,
     assert sorted(row.id for row in lacking_keys(table, batch, "key").collect()) == sorted({*range(1_000)} - {*matched})
 
 
+def test_a_filter_is_a_fraction_of_its_keys_and_still_stops_nearly_all_others(spark):
+    words, passes = joins._bloom_filter(spark.range(20_000))
+    assert words.count() <= 5_001
+    assert spark.range(20_000, 120_000).join(words, passes, "left_semi").count() < 1_000
+
+
 def test_an_empty_batch_drops_nothing(spark):
     assert lacking_keys(spark.range(10), spark.range(0), "id").count() == 10
 
